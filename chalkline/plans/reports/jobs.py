@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators.summaries import percent_of_group
 from chalkline.plans.reports import publish, sizes, usage, utilization
 from chalkline.plans.reports.rules import SLOT_USAGE_RULES
-from chalkline.sources.exports import DEPT_SCHEDULE, read_export
+from chalkline.sources.exports import DEPT_SCHEDULE, SCHEDULE, read_export
 from chalkline.sources.scratch import materialize, scratch_folder
 from chalkline.sources.tables import table_path
 
@@ -51,6 +51,12 @@ def size_share_by_year(spark: SparkSession, data_dir: str, output: str | None =
     return _report(spark, "size_share_by_year", data_dir, output)
 
 
+def run_all_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All five text reports in one run, as the numbered lines that their folders hold."""
+    inputs = (table_path(data_dir, layout.table) for layout in (SCHEDULE, DEPT_SCHEDULE))
+    return publish.run_all_reports(spark, *inputs, output or scratch_folder(spark, "reports"))
+
+
 def write_report_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The room usage report as the numbered text lines that its folder holds."""
     output = output or _scratch_report(spark, "room_usage_by_semester_day")

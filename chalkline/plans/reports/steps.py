@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators import cleaning, derive, summaries
 from chalkline.plans.reports import sizes, usage, utilization
 from chalkline.plans.reports.rules import ROOM_USAGE_RULES, UTILIZATION_RULES, YEAR_SIZE_RULES
-from chalkline.sources.exports import read_export
+from chalkline.sources import exports
+from chalkline.sources.exports import DEPT_SCHEDULE, SCHEDULE, read_export
+from chalkline.sources.tables import table_path
 
 _SEMESTER_DAY = ["semester", "day"]
 
@@ -23,6 +25,16 @@ def _room_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.room_day_counts(_meetings(spark, data_dir))
 
 
+def scan_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the nine-field export in named columns, unchecked."""
+    return exports.scan_schedule(spark, table_path(data_dir, SCHEDULE.table))
+
+
+def scan_dept_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the eleven-field export in named columns, unchecked."""
+    return exports.scan_dept_schedule(spark, table_path(data_dir, DEPT_SCHEDULE.table))
+
+
 def filter_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that are neither too short nor too long for the usage reports."""
     lines = read_export(spark, data_dir).select("line_id", "n_fields")
