@@ -13,8 +13,7 @@ def with_calendar(rows: DataFrame, semesters: DataFrame) -> DataFrame:
 
 
 def _entries(semesters: DataFrame) -> list[Row]:
-    in_order = semesters.orderBy("starts_on", "semester").select("semester", "calendar_year")
-    entries = in_order.take(MAX_SEMESTERS + 1)
+    entries = semesters.orderBy("starts_on", "semester").take(MAX_SEMESTERS + 1)
     if len(entries) > MAX_SEMESTERS:
         raise ValueError(f"the calendar lists more than {MAX_SEMESTERS} semesters")
     return entries
@@ -28,3 +27,8 @@ def all_semesters(semesters: DataFrame) -> Column:
 def all_years(semesters: DataFrame) -> Column:
     """A constant array of the distinct calendar years, oldest first."""
     return F.lit(sorted({entry.calendar_year for entry in _entries(semesters)})).cast("array<int>")
+
+
+def all_seasons(semesters: DataFrame) -> list[str]:
+    """The distinct seasons, in alphabetical order."""
+    return sorted({entry.season for entry in _entries(semesters)})

@@ -34,3 +34,8 @@ def latest_changes(changes: DataFrame, columns: Sequence[str], *periods: str) ->
         *(f"edit.{name}" for name in (*stamp, "is_deleted")),
         *(f"if(edit.is_deleted, NULL, edit.{name}) AS {name}" for name in columns),
     )
+
+
+def deleted_sections(changes: DataFrame) -> DataFrame:
+    """The `section_id` of every section whose last edit deletes it."""
+    return latest_changes(changes, []).where("is_deleted").select("section_id")

@@ -59,6 +59,11 @@ def room_fit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return seating.room_fit_matrix(*read_tables(spark, data_dir, "sections", "rooms"))
 
 
+def capacity_utilization_by_hall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hall report measured against seats instead of against the largest class seen."""
+    return seating.capacity_utilization_by_hall(read_table(spark, data_dir, "sections"))
+
+
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how widely seat fill varies on each campus."""
     return seating.approx_fill_quantiles(*read_tables(spark, data_dir, "sections", "rooms"))

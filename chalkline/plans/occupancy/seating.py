@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from chalkline.functions.places import hall
 from chalkline.functions.sizes import SIZE_BUCKETS, size_bucket
 from chalkline.operators.derive import MEETING
-from chalkline.operators.meetings import meetings, timed_meetings_in_rooms
+from chalkline.operators.meetings import meetings, scheduled, timed_meetings_in_rooms
+from chalkline.operators.summaries import extremes
 from chalkline.operators.timeline import load_curve
+from chalkline.plans.reports.utilization import filter_min_support, room_totals, room_utilization
 
 MIN_SIZES = list(SIZE_BUCKETS.values())
 
@@ -43,6 +45,16 @@ def room_fit_matrix(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
+def capacity_utilization_by_hall(sections: DataFrame) -> DataFrame:
+    """Each hall's emptiest and fullest room by stated capacity, and the mean over its rooms."""
+    attended = scheduled(sections).where("enrolled > 0 AND capacity > 0")
+    rooms = room_utilization(filter_min_support(room_totals(attended, basis="capacity")))
+    halls = rooms.groupBy("hall").agg(
+        F.count("*"), *extremes("utilization", "room"), F.avg("utilization")
+    )
+    return halls.toDF("hall", "n_rooms", "min_util", "min_room", "max_util", "max_room", "mean_util")
+
+
 def approx_fill_quantiles(
     sections: DataFrame, rooms: DataFrame, rank_error: float = 0.001
 ) -> DataFrame:

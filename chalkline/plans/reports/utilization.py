@@ -18,18 +18,13 @@ MIN_SUPPORT = 10
 Basis = Literal["enrolled", "capacity"]
 
 
-def room_enrollment_stats(
-    schedule: DataFrame,
-    *periods: str,
-    rules: CleaningRules = UTILIZATION_RULES,
-    basis: Basis = "enrolled",
-) -> DataFrame:
+def room_totals(classes: DataFrame, *periods: str, basis: Basis = "enrolled") -> DataFrame:
     """Per room, and per any `periods` columns: `total` enrollment, `n_rows` and `peak`.
 
     The peak is the largest value of the `basis` column, and at least 1.
     """
     return (
-        with_hall_room(clean(schedule, rules))
+        with_hall_room(classes)
         .groupBy(*periods, "hall", "room")
         .agg(
             F.sum("enrolled").alias("total"),
@@ -39,6 +34,16 @@ def room_enrollment_stats(
     )
 
 
+def room_enrollment_stats(
+    schedule: DataFrame,
+    *periods: str,
+    rules: CleaningRules = UTILIZATION_RULES,
+    basis: Basis = "enrolled",
+) -> DataFrame:
+    """The `room_totals` of the lines that the hall report keeps."""
+    return room_totals(clean(schedule, rules), *periods, basis=basis)
+
+
 def filter_min_support(stats: DataFrame, min_rows: int = MIN_SUPPORT) -> DataFrame:
     """Drop rooms with too few classes for their mean to say anything."""
     return stats.where(F.col("n_rows") >= min_rows)
