@@ -1,7 +1,8 @@
 """Catch each stream up with a folder of tables, and return the table that it keeps.
 
 Run a job again with the same `output` to process only the files that have arrived since.
-Without `output` it starts from the beginning, in a scratch folder.
+Without `output` it starts from the beginning, in a scratch folder. Given an interval as `every`,
+it keeps looking for new files until it is stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,69 +13,73 @@ from chalkline.sources.tables import read_tables, stream_table
 from chalkline.streaming import edits, exports, requests
 
 
-def stream_line_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_line_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The lines of both exports in one table with common columns, each line once."""
     output = output or scratch_folder(spark, "stream")
     schedule = stream_table(spark, data_dir, "schedule_lines")
     dept_schedule = stream_table(spark, data_dir, "dept_schedule_lines")
-    exports.ingest_lines(schedule, dept_schedule, output).awaitTermination()
+    exports.ingest_lines(schedule, dept_schedule, output, every).awaitTermination()
     return exports.accepted_lines(spark, output)
 
 
-def stream_room_usage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_room_usage(
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """The room usage report, kept current from arriving schedule files."""
     output = output or scratch_folder(spark, "stream")
     lines = stream_table(spark, data_dir, "schedule_lines")
-    exports.keep_room_usage(lines, output).awaitTermination()
+    exports.keep_room_usage(lines, output, every).awaitTermination()
     return exports.room_usage_table(spark, output).read()
 
 
 def stream_size_share_by_dept(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Class size counts and shares per department, kept current from arriving files."""
     output = output or scratch_folder(spark, "stream")
     lines = stream_table(spark, data_dir, "dept_schedule_lines")
-    exports.keep_dept_sizes(lines, output).awaitTermination()
+    exports.keep_dept_sizes(lines, output, every).awaitTermination()
     return exports.dept_sizes_table(spark, output).read()
 
 
 def stream_section_state(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Where every edited section stands after its most recent edit."""
     output = output or scratch_folder(spark, "stream")
     changes = stream_table(spark, data_dir, "section_changes")
-    edits.keep_section_state(changes, output).awaitTermination()
+    edits.keep_section_state(changes, output, every).awaitTermination()
     return edits.section_state_table(spark, output).read()
 
 
 def stream_change_activity(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """How many edits are made per day, and how many of them arrive late."""
     output = output or scratch_folder(spark, "stream")
     changes = stream_table(spark, data_dir, "section_changes")
-    edits.keep_change_activity(changes, output).awaitTermination()
+    edits.keep_change_activity(changes, output, every).awaitTermination()
     return edits.change_activity_table(spark, output).read()
 
 
 def stream_capacity_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """When edits put a section over its capacity, by how much, and when that ended."""
     output = output or scratch_folder(spark, "stream")
     changes = stream_table(spark, data_dir, "section_changes")
-    edits.keep_capacity_alerts(changes, output).awaitTermination()
+    edits.keep_capacity_alerts(changes, output, every).awaitTermination()
     return edits.capacity_alerts_table(spark, output).read()
 
 
 def stream_request_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """For each arriving room request, how many rooms are free and which fits best."""
     output = output or scratch_folder(spark, "stream")
     book = published_book(*read_tables(spark, data_dir, "sections", "rooms"))
     arriving = stream_table(spark, data_dir, "room_requests")
-    requests.keep_answering(arriving, book, output).awaitTermination()
+    requests.keep_answering(arriving, book, output, every).awaitTermination()
     return requests.answers_table(spark, output).read()
