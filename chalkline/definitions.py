@@ -9,10 +9,14 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def with_terms(query: str) -> str:
+    """A complete statement from a query that uses the vocabulary of `terms.sql`."""
+    return f"{(_PACKAGE / 'terms.sql').read_text(encoding='utf-8')}SELECT * FROM (\n{query})"
+
+
 def sql_definitions() -> dict[str, str]:
     """A complete statement for every `sql/<name>.sql` file in the library, by name."""
-    terms = (_PACKAGE / "terms.sql").read_text(encoding="utf-8")
     return {
-        path.stem: f"{terms}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+        path.stem: with_terms(path.read_text(encoding="utf-8"))
         for path in sorted(_PACKAGE.glob("**/sql/*.sql"))
     }

@@ -13,7 +13,7 @@ from chalkline.operators.meetings import has_weekly_time, scheduled, with_weekly
 from chalkline.operators.summaries import top_per_group
 from chalkline.sources.scratch import materialize
 
-REQUEST_ORDER = ["requested_at", "request_id"]
+REQUEST_ORDER = ["requested_micros", "request_id"]
 
 
 def published_book(sections: DataFrame, rooms: DataFrame) -> RoomBook:
@@ -28,7 +28,9 @@ def _is_valid() -> Column:
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests that state a semester, a campus, a weekly time and a positive size."""
-    return with_weekly_time(requests.where(_is_valid()))
+    valid = with_weekly_time(requests.where(_is_valid()))
+    # As a plain number, the time passes through Arrow whatever the session's time zone.
+    return valid.withColumn("requested_micros", F.unix_micros("requested_at"))
 
 
 def _status(location: str, success: str) -> Column:

@@ -47,9 +47,9 @@ def usage_profiles(sections: DataFrame, rooms: DataFrame, min_bookings: int = 10
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
     """Add `cluster`, from 0, by k-means. No cluster stays empty while profiles differ within one."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
     centres = _fit_centres(profiles, n_clusters, seed)
+    if not centres:
+        return profiles.withColumn("cluster", F.lit(0))
     while True:
         assigned = _with_nearest(profiles, centres)
         outermost = F.max(F.struct("distance", *_PARTS))
@@ -67,7 +67,11 @@ def _fit_centres(profiles: DataFrame, n_clusters: int, seed: int) -> list[Centre
     cells = profiles.groupBy(rounded.alias("shares")).count()
     # In a fixed order, the seed alone decides where the search starts.
     cells = materialize(cells.coalesce(1).sortWithinPartitions("shares")).coalesce(1)
-    k_means = KMeans(k=n_clusters, seed=seed, weightCol="count", tol=0.1 / SHARE_STEPS)
+    if len(first := cells.take(n_clusters + 1)) <= n_clusters:
+        return [cell.shares for cell in first]
+    k_means = KMeans(
+        k=n_clusters, initSteps=n_clusters, tol=0.1 / SHARE_STEPS, seed=seed, weightCol="count"
+    )
     model = k_means.fit(cells.withColumn("features", array_to_vector("shares")))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
