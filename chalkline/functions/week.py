@@ -76,7 +76,9 @@ def is_timed(time_slot: ColumnOrName) -> Column:
 
 def _minute_at(time_slot: ColumnOrName, position: int) -> Column:
     hours = F.substring(time_slot, position, 2).try_cast("int")
-    return hours * 60 + F.substring(time_slot, position + 3, 2).try_cast("int")
+    minutes = F.substring(time_slot, position + 3, 2).try_cast("int")
+    # If it could be null, every join on it would parse the slot once more to find out.
+    return F.coalesce(hours * 60 + minutes, F.lit(0))
 
 
 def slot_start(time_slot: ColumnOrName) -> Column:

@@ -21,8 +21,8 @@ from chalkline.operators.ordered import OrderedGroups
 from chalkline.operators.tasks import apply_with_context
 from chalkline.sources.scratch import materialize
 
-ROOMS_PER_SHARD = 4_096
-ASKS_PER_TASK = 50_000
+ROOMS_PER_SHARD = 16_384
+ASKS_PER_TASK = 200_000
 
 SITE = ["campus", "semester"]
 ASK = [*SITE, *WEEKLY_TIME, "seats_needed"]
@@ -30,17 +30,6 @@ ASK = [*SITE, *WEEKLY_TIME, "seats_needed"]
 _SHARD = [*SITE, "shard"]
 
 
-def as_bookings(grants: DataFrame) -> DataFrame:
-    """The grants of `RoomBook.allocate` in the form that `RoomBook.with_bookings` takes."""
-    return grants.selectExpr(
-        "semester",
-        "granted_location AS location",
-        "day_mask",
-        "granted_start AS start_minute",
-        "granted_start + end_minute - start_minute AS end_minute",
-    )
-
-
 @dataclass(frozen=True)
 class RoomBook:
     """The rooms with known seats, numbered within their campus, and the times they are taken."""
@@ -62,10 +51,6 @@ class RoomBook:
         )
         return cls(numbered, _as_bit_sets(bookings, numbered))
 
-    def with_bookings(self, bookings: DataFrame) -> Self:
-        """The book with these bookings added."""
-        return replace(self, busy=self.busy.unionByName(_as_bit_sets(bookings, self.rooms)))
-
     def materialized(self) -> Self:
         """The same book, written down for repeated use."""
         return replace(self, busy=materialize(self.busy))
@@ -76,14 +61,13 @@ class RoomBook:
         Adds `room_no`, which orders the rooms by seats and location, the room's `location` and
         `seats`, and `n_free`, the number of fitting rooms in its shard.
         """
-        columns = _ask_columns(asks)
-        distinct = materialize(asks.select(columns).distinct())
-        lanes = distinct.groupBy(SITE).agg(F.expr(f"int(ceil(count(*) / {ASKS_PER_TASK})) AS lanes"))
+        distinct = materialize(asks.select(ASK).distinct())
+        lanes = distinct.groupBy(SITE).agg(F.expr(f"ceil(count(*) / {ASKS_PER_TASK}) AS lanes"))
         shards = self.rooms.groupBy("campus").agg(F.max("shard").alias("last_shard"))
         sites = materialize(lanes.join(shards, "campus"))
         every_shard = "explode(sequence(0, last_shard)) AS shard"
         spread = distinct.join(sites, SITE).selectExpr(
-            *columns, f"pmod(hash({', '.join(columns)}), lanes) AS lane", every_shard
+            *ASK, f"pmod(hash({', '.join(ASK)}), lanes) AS lane", every_shard
         )
         tasks = sites.selectExpr(*SITE, "explode(sequence(0, lanes - 1)) AS lane", every_shard)
         added = "room_no bigint, location string, seats int, n_free bigint"
@@ -93,9 +77,7 @@ class RoomBook:
     def allocate(self, asks: DataFrame, order: Sequence[str]) -> DataFrame:
         """Serve the asks of each campus and semester in `order`; a grant binds all later asks.
 
-        Returns the served asks with `granted_location` and `granted_start`. Each gets the
-        tightest free room, or its own `location` if it has one that fits. Asks with a
-        `max_busy_share` take the nearest start at which less than that share of rooms is in use.
+        Returns the asks that got a room, the tightest free one, with it as `granted_location`.
 
         Since every ask prefers smaller rooms, a shard only needs to see the asks that all
         smaller shards have turned away. So asks enter a batch at a time and move on one shard
@@ -121,16 +103,17 @@ class RoomBook:
             if not unfinished:
                 return reduce(DataFrame.unionByName, grants)
             sites = materialize(reduce(DataFrame.union, unfinished).distinct())
-            busy = book.with_bookings(as_bookings(grants[-1])).busy
+            granted = grants[-1].withColumn("location", F.col("granted_location"))
+            busy = book.busy.unionByName(_as_bit_sets(granted, self.rooms))
             book = replace(book, busy=busy.join(sites, SITE, "semi")).materialized()
             if waiting is not None:
                 # Rooms only get busier, so an ask that nothing fits now need not wait its turn.
-                hopeful = materialize(book.offers(waiting, 1).select(_ask_columns(asks)).distinct())
-                waiting = waiting.join(hopeful, hopeful.columns, "semi")
+                hopeful = materialize(book.offers(waiting, 1).select(ASK).distinct())
+                waiting = waiting.join(hopeful, ASK, "semi")
 
     def _serve(self, queue: DataFrame) -> DataFrame:
         tasks = queue.select(_SHARD).distinct()
-        added = "granted_location string, granted_start int"
+        added = "granted_location string"
         return materialize(self._per_task(queue, tasks, week_grid.grant_in_turn, added))
 
     def _per_task(self, asks: DataFrame, tasks: DataFrame, work: Callable, added: str) -> DataFrame:
@@ -141,10 +124,6 @@ class RoomBook:
         return apply_with_context(asks, shards, tasks.columns, work, added)
 
 
-def _ask_columns(asks: DataFrame) -> list[str]:
-    return [name for name in (*ASK, "max_busy_share") if name in asks.columns]
-
-
 def _as_bit_sets(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per shard and weekly time, the booked rooms in words of 64."""
     position = f"int(room_no % {ROOMS_PER_SHARD})"

@@ -1,12 +1,22 @@
 """Running a sequential step on groups that Spark has already cut to a bounded size."""
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with the tasks, so that executors need no copy of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+ship_with_tasks(__name__)
+
+
 def apply_with_context(
     rows: DataFrame,
     context: DataFrame,
@@ -22,3 +32,8 @@ def apply_with_context(
     left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (rows, context))
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)])
     return left.cogroup(right).applyInArrow(work, schema)
+
+
+def rows_of(table: pa.Table, *names: str) -> Iterator[tuple]:
+    """The named columns as tuples of Python values. Only text columns may hold nulls."""
+    return zip(*(table[name].to_numpy().tolist() for name in names))

@@ -59,16 +59,20 @@ def overlap_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return terms.groupBy(*keys, *WEEKLY_TIME, "day_no").agg(F.sum("term").alias("n_overlapping"))
 
 
+def earlier_that_day(keys: Sequence[str]) -> WindowSpec:
+    """For a row of `with_covered_until`, the rows of its group and day that sort before it."""
+    return (
+        Window.partitionBy(*keys, "day_no")
+        .orderBy("start_minute", "end_minute", "day_mask")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
 def with_covered_until(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct weekly time and `day_no`, with `covered_until`.
 
     That is the latest end among the group's times that sort earlier that day, or null for the
     first. A row that starts after it follows a gap; one that starts before it overlaps.
     """
-    earlier = (
-        Window.partitionBy(*keys, "day_no")
-        .orderBy("start_minute", "end_minute", "day_mask")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     days = explode_weekdays(times.repartition(*keys))
-    return days.withColumn("covered_until", F.max("end_minute").over(earlier))
+    return days.withColumn("covered_until", F.max("end_minute").over(earlier_that_day(keys)))

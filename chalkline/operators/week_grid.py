@@ -1,111 +1,114 @@
-"""What one task does with one shard of a `RoomBook`: test and set bits."""
+"""What one task does with a bounded set of rooms: test and set bits."""
 
-import math
-import sys
+import operator
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-from chalkline.functions.week import CLOSES_AT, MINUTES_PER_DAY, OPENS_AT, WEEK
+from chalkline.functions.week import WEEK
+from chalkline.operators.meetings import WEEKLY_TIME
+from chalkline.operators.tasks import rows_of, ship_with_tasks
 
-# Send this module along with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-# A class that is moved in time starts on a multiple of this many minutes.
-START_STEP = 30
 
-_DAYS_OF_MASK = [
-    [day for day in range(len(WEEK)) if mask >> day & 1] for mask in range(1 << len(WEEK))
-]
+class Moments:
+    """Numbers for the moments of the week at which something starts.
 
+    Two weekly times overlap exactly if one covers a start of the other. So these few moments
+    are all that needs to be watched, for clashes and for peaks alike.
+    """
 
-def _positions(bits: int) -> Iterator[int]:
-    while bits:
-        yield (bits & -bits).bit_length() - 1
-        bits &= bits - 1
+    def __init__(self, starts: Iterable[int]):
+        self._starts = sorted(set(starts))
+        self._covered: dict[tuple[int, int, int], list[int]] = {}
+
+    def __len__(self) -> int:
+        return len(self._starts) * len(WEEK)
+
+    def covered_by(self, day_mask: int, start: int, end: int) -> list[int]:
+        """The moments of a weekly time, whose start must be one of the known ones."""
+        if (time := (day_mask, start, end)) not in self._covered:
+            days = [day for day in range(len(WEEK)) if day_mask >> day & 1]
+            clock = range(bisect_left(self._starts, start), bisect_left(self._starts, end))
+            self._covered[time] = [tick * len(WEEK) + day for tick in clock for day in days]
+        return self._covered[time]
 
 
 class WeekGrid:
-    """For each minute of the week, the busy rooms as a bit set with the smallest room first."""
-
-    def __init__(self, shard: pa.Table):
-        self.rooms = shard.select(["room_no", "location", "seats"]).drop_null().sort_by("room_no")
-        self.seats = self.rooms["seats"].to_pylist()
-        words = math.ceil(len(self.seats) / 64)
-        self.busy = np.zeros((len(WEEK), MINUTES_PER_DAY, words), "<u8")
-        booked = shard.select(["day_mask", "start_minute", "end_minute", "word", "bits"])
-        *when, word, bits = (column.to_numpy() for column in booked.drop_null().columns)
-        times, time_no = np.unique(np.column_stack(when), axis=0, return_inverse=True)
-        rooms_at = np.zeros((len(times), words), "<u8")
-        np.bitwise_or.at(rooms_at, (time_no.ravel(), word), bits.astype("<u8"))
-        for (mask, start, end), rooms in zip(times.tolist(), rooms_at):
-            self.busy[_DAYS_OF_MASK[mask], start:end] |= rooms
-        self.in_use = np.bitwise_count(self.busy).sum(axis=2)
-
-    def search(self, ask: dict) -> tuple[int | None, int]:
-        """The first acceptable start at which rooms fit the ask, and these rooms as a bit set."""
-        days, length = _DAYS_OF_MASK[ask["day_mask"]], ask["end_minute"] - ask["start_minute"]
-        large_enough = (1 << len(self.seats)) - (1 << bisect_left(self.seats, ask["seats_needed"]))
-        for start in self._starts(ask, days, length) if large_enough else ():
-            taken = np.bitwise_or.reduce(self.busy[days, start : start + length], axis=(0, 1))
-            if free := large_enough & ~int.from_bytes(taken.tobytes(), "little"):
-                return start, free
-        return None, 0
-
-    def book(self, ask: dict, start: int, position: int) -> None:
-        """Take the room at this position for the ask, from the given start."""
-        days, length = _DAYS_OF_MASK[ask["day_mask"]], ask["end_minute"] - ask["start_minute"]
-        self.busy[days, start : start + length, position // 64] |= np.uint64(1 << position % 64)
-        self.in_use[days, start : start + length] += 1
-
-    def _starts(self, ask: dict, days: list[int], length: int) -> Iterator[int]:
-        wanted = ask["start_minute"]
-        if "max_busy_share" not in ask:
-            return iter([wanted])
-        ceiling = max(1, round(ask["max_busy_share"] * len(self.seats)))
-        is_full = (self.in_use[days] >= ceiling).any(axis=0)
-        starts = {wanted, *range(OPENS_AT, CLOSES_AT - length + 1, START_STEP)}
-        nearest_first = sorted(starts, key=lambda start: (abs(start - wanted), start))
-        return (start for start in nearest_first if not is_full[start : start + length].any())
+    """For each moment, the busy rooms as a bit set. Rooms are ordered by their `seats`."""
+
+    def __init__(self, seats: list[int], moments: Moments):
+        self.seats = seats
+        self.covered_by = moments.covered_by
+        self._busy = [0] * len(moments)
+
+    def free_rooms(self, moments: list[int], seats_needed: int) -> int:
+        """The rooms that are free at all of the moments, with enough seats and at least one."""
+        n_too_small = bisect_left(self.seats, max(seats_needed, 1))
+        large_enough = (1 << len(self.seats)) - (1 << n_too_small)
+        return large_enough & ~reduce(operator.or_, [self._busy[moment] for moment in moments])
+
+    def most_in_use(self, moments: list[int]) -> int:
+        """The number of busy rooms at the busiest of the moments."""
+        return max([self._busy[moment].bit_count() for moment in moments])
+
+    def book(self, moments: list[int], rooms: int) -> None:
+        """Mark the rooms as busy at all of the moments."""
+        for moment in moments:
+            self._busy[moment] |= rooms
+
+
+def positions(rooms: int) -> Iterator[int]:
+    """The rooms of a bit set, the tightest first."""
+    while rooms:
+        yield (rooms & -rooms).bit_length() - 1
+        rooms &= rooms - 1
+
+
+def _open_shard(asks: pa.Table, shard: pa.Table) -> tuple[pa.Table, WeekGrid]:
+    """The rooms of one shard of a `RoomBook`, and their bookings on a grid that suits the asks."""
+    rooms = shard.select(["room_no", "location", "seats"]).drop_null().sort_by("room_no")
+    booked = shard.select([*WEEKLY_TIME, "word", "bits"]).drop_null()
+    moments = Moments(start for rows in (asks, booked) for [start] in rows_of(rows, "start_minute"))
+    grid = WeekGrid(rooms["seats"].to_pylist(), moments)
+    for day_mask, start, end, word, bits in rows_of(booked, *booked.column_names):
+        grid.book(grid.covered_by(day_mask, start, end), bits % 2**64 << 64 * word)
+    return rooms, grid
 
 
 def offer_up_to(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task that lists each ask's `limit` tightest free rooms, and how many are free in all."""
 
     def list_offers(asks: pa.Table, shard: pa.Table) -> pa.Table:
-        grid = WeekGrid(shard)
+        rooms, grid = _open_shard(asks, shard)
         offers = []
-        for index, ask in enumerate(asks.to_pylist()):
-            _, free = grid.search(ask)
-            offers += [(index, room, free.bit_count()) for room in islice(_positions(free), limit)]
+        for index, (*time, seats_needed) in enumerate(rows_of(asks, *WEEKLY_TIME, "seats_needed")):
+            free = grid.free_rooms(grid.covered_by(*time), seats_needed)
+            offers += [(index, room, free.bit_count()) for room in islice(positions(free), limit)]
         ask_no, position, n_free = np.array(offers, np.int64).reshape(-1, 3).T
         return pa.table(
-            [*asks.take(ask_no).columns, *grid.rooms.take(position).columns, n_free],
-            names=[*asks.column_names, *grid.rooms.column_names, "n_free"],
+            [*asks.take(ask_no).columns, *rooms.take(position).columns, n_free],
+            names=[*asks.column_names, *rooms.column_names, "n_free"],
         )
 
     return list_offers
 
 
 def grant_in_turn(asks: pa.Table, shard: pa.Table) -> pa.Table:
-    """Give each ask in turn the room that it is in, if that fits, or else the tightest free one."""
-    grid = WeekGrid(shard)
-    position_of = {name: index for index, name in enumerate(grid.rooms["location"].to_pylist())}
+    """Give each ask in turn the tightest free room, if there is one."""
+    rooms, grid = _open_shard(asks, shard)
     asks = asks.sort_by("turn")
-    positions, starts = [], []
-    for ask in asks.to_pylist():
-        start, free = grid.search(ask)
-        position = position_of.get(ask.get("location"))
-        if position is None or not free >> position & 1:
-            position = next(_positions(free), None)
+    granted = []
+    for *time, seats_needed in rows_of(asks, *WEEKLY_TIME, "seats_needed"):
+        moments = grid.covered_by(*time)
+        position = next(positions(grid.free_rooms(moments, seats_needed)), None)
         if position is not None:
-            grid.book(ask, start, position)
-        positions.append(position)
-        starts.append(start)
-    locations = grid.rooms["location"].take(pa.array(positions, pa.int32()))
-    granted = asks.append_column("granted_location", locations)
-    return granted.append_column("granted_start", pa.array(starts, pa.int32()))
+            grid.book(moments, 1 << position)
+        granted.append(position)
+    locations = rooms["location"].take(pa.array(granted, pa.int32()))
+    return asks.append_column("granted_location", locations)

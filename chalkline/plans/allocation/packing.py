@@ -1,23 +1,27 @@
 """How few rooms a campus could do with, if its meetings kept their times but not their rooms."""
 
-import sys
+import math
+from collections import defaultdict
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from chalkline.functions.sizes import size_bucket
-from chalkline.functions.week import MINUTES_PER_DAY, WEEK
+from chalkline.operators.availability import SITE
 from chalkline.operators.derive import MEETING
 from chalkline.operators.meetings import WEEKLY_TIME, timed_meetings_in_rooms
 from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.tasks import rows_of, ship_with_tasks
+from chalkline.operators.week_grid import Moments
 from chalkline.sources.scratch import materialize
 
-# Send this module along with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
-_POOL = ["campus", "semester", "size_bucket"]
-_ALIKE = [*_POOL, *WEEKLY_TIME]
+# A long range of rooms is spelled out by several tasks, in pieces of this many.
+ROOMS_PER_PIECE = 10_000
+
+_ALIKE = [*SITE, "size_bucket", *WEEKLY_TIME]
+_RANGE = ["first_place", "last_place", "shift"]
 
 
 def pack_rooms(sections: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -33,21 +37,22 @@ def pack_rooms(sections: DataFrame, rooms: DataFrame) -> DataFrame:
         )
     )
     times = classes.groupBy(_ALIKE).count()
-    schema = times.selectExpr("*", "0L AS first_place", "0L AS last_place", "0L AS shift").schema
-    ranges = materialize(times.groupBy(_POOL).applyInArrow(_first_fit, schema))
+    schema = times.selectExpr("*", *(f"0L AS {name}" for name in _RANGE)).schema
+    piece_end = f"least(piece + {ROOMS_PER_PIECE - 1}, last_place)"
+    numbers = (
+        times.groupBy(SITE)
+        .applyInArrow(_first_fit, schema)
+        .selectExpr("*", f"explode(sequence(first_place, last_place, {ROOMS_PER_PIECE})) AS piece")
+        .repartition(*_ALIKE, "piece")
+        .selectExpr(*_ALIKE, "shift", f"explode(sequence(piece, {piece_end})) AS place")
+    )
     placed = OrderedGroups.of(classes, _ALIKE, MEETING).with_row_number("place").rows
-    return (
-        placed.join(ranges, _ALIKE)
-        .where("place BETWEEN first_place AND last_place")
-        .selectExpr(*MEETING, "campus", "size_bucket", "int(place + shift) AS room_no")
+    # Spark would take the numbers to be as few as the ranges, and broadcast them.
+    return placed.join(numbers.hint("merge"), [*_ALIKE, "place"]).selectExpr(
+        *MEETING, "campus", "size_bucket", "int(place + shift) AS room_no"
     )
 
 
-def _minutes_of_week(day_mask: int, start: int, end: int) -> int:
-    one_day = (1 << end) - (1 << start)
-    return sum(one_day << day * MINUTES_PER_DAY for day in range(len(WEEK)) if day_mask >> day & 1)
-
-
 def _first_fit(times: pa.Table) -> pa.Table:
     """Give each weekly time, earliest start first, the `count` lowest rooms that are free for it.
 
@@ -57,21 +62,21 @@ def _first_fit(times: pa.Table) -> pa.Table:
     times = times.sort_by(
         [("start_minute", "ascending"), ("end_minute", "descending"), ("day_mask", "descending")]
     )
-    counts = times["count"].to_pylist()
-    runs = [(sum(counts), 0)]
+    moments = Moments(start for [start] in rows_of(times, "start_minute"))
+    runs_of_size = defaultdict(lambda: [(0, math.inf, 0)])
     ranges = []
-    for index, time in enumerate(zip(*(times[name].to_pylist() for name in WEEKLY_TIME))):
-        minutes, placed, rooms_before, updated = _minutes_of_week(*time), 0, 0, []
-        for n_rooms, booked in runs:
-            taken = 0 if booked & minutes else min(n_rooms, counts[index] - placed)
-            if taken:
+    demands = rows_of(times, "size_bucket", "count", *WEEKLY_TIME)
+    for index, (size, count, *time) in enumerate(demands):
+        wanted = sum(1 << moment for moment in moments.covered_by(*time))
+        runs, placed = runs_of_size[size], 0
+        for run_no, (rooms_before, n_rooms, booked) in enumerate(runs):
+            if not booked & wanted:
+                taken = min(n_rooms, count - placed)
                 ranges.append((index, placed + 1, placed + taken, rooms_before - placed))
-                updated.append((taken, booked | minutes))
-            if taken < n_rooms:
-                updated.append((n_rooms - taken, booked))
-            placed += taken
-            rooms_before += n_rooms
-        runs = updated
+                runs[run_no] = rooms_before, taken, booked | wanted
+                if taken < n_rooms:
+                    runs.insert(run_no + 1, (rooms_before + taken, n_rooms - taken, booked))
+                if (placed := placed + taken) == count:
+                    break
     time_no, *bounds = (pa.array(column, pa.int64()) for column in zip(*ranges))
-    names = [*times.column_names, "first_place", "last_place", "shift"]
-    return pa.table([*times.take(time_no).columns, *bounds], names=names)
+    return pa.table([*times.take(time_no).columns, *bounds], names=times.column_names + _RANGE)

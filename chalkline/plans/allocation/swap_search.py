@@ -1,14 +1,17 @@
 """What one task does with one zone of rooms: breadth-first search for chains of moves."""
 
-import sys
 from collections import deque
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Send this module along with the tasks, so that executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from chalkline.operators.tasks import rows_of, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MOVE = (
+    "new_location string, new_seats int, place bigint, chain_no bigint, step bigint, n_steps bigint"
+)
 
 # A kind of class, by its index, and the room that one class of that kind goes to.
 _Move = tuple[int, int]
@@ -23,11 +26,12 @@ class Zone:
     def __init__(self, kinds: pa.Table, rooms: pa.Table):
         self.seats = rooms["seats"].to_numpy()
         number = {name: index for index, name in enumerate(rooms["location"].to_pylist())}
-        self.room = np.array([number[name] for name in kinds["location"].to_pylist()], int)
-        names = ["day_mask", "start_minute", "end_minute", "headcount", "count", "has_moved"]
-        self.mask, self.start, self.end, self.size, self.count, self.has_moved = (
+        self.room = np.array([number[name] for [name] in rows_of(kinds, "location")], int)
+        names = ["day_mask", "start_minute", "end_minute", "headcount", "count"]
+        self.mask, self.start, self.end, self.size, self.count = (
             kinds[name].to_numpy().copy() for name in names
         )
+        self.has_moved = np.zeros(len(kinds), bool)
 
     def shortest_chain(self, first: int) -> list[_Move]:
         """The fewest moves that seat a class of this kind, or none if no chain does.
@@ -75,7 +79,7 @@ def find_chains(kinds: pa.Table, rooms: pa.Table) -> pa.Table:
     `place` numbers the classes of a kind as they move. Each chain builds on those before it.
     """
     rooms = rooms.sort_by([("seats", "ascending"), ("location", "ascending")])
-    order = ["headcount", "location", "day_mask", "start_minute", "end_minute", "has_moved"]
+    order = ["headcount", "location", "day_mask", "start_minute", "end_minute"]
     kinds = kinds.sort_by([(name, "ascending") for name in order])
     zone = Zone(kinds, rooms)
     initial = zone.count.copy()

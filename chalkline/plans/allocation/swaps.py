@@ -1,31 +1,19 @@
-"""Seat overfull classes at unchanged times, by moving other classes out of the way.
-
-The search runs per campus and semester. A campus with more rooms than one task should hold is
-dealt at random into zones, each a cross-section of its rooms. While such a campus still has
-overfull classes and the last deal seated some, it is dealt anew.
-"""
-
-import itertools
-from functools import reduce
+"""Seat overfull classes at unchanged times, by moving other classes out of the way."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.availability import SITE
 from chalkline.operators.derive import MEETING
-from chalkline.operators.meetings import WEEKLY_TIME, timed_meetings_in_rooms
+from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.ordered import OrderedGroups
-from chalkline.operators.tasks import apply_with_context
-from chalkline.plans.allocation.swap_search import find_chains
+from chalkline.plans.allocation import zones
+from chalkline.plans.allocation.swap_search import MOVE, find_chains
+from chalkline.plans.allocation.zones import ZONE
 from chalkline.sources.scratch import materialize
 
-ROOMS_PER_ZONE = 1_000
-
 _IS_OVERFULL = "seats > 0 AND headcount > seats"
-_KIND = [*SITE, "location", *WEEKLY_TIME, "headcount", "has_moved"]
-_MOVE = (
-    "new_location string, new_seats int, place bigint, chain_no bigint, step bigint, n_steps bigint"
-)
+_KIND = [*ZONE, "location", *WEEKLY_TIME, "headcount"]
 
 
 def room_swap_chains(sections: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -34,29 +22,19 @@ def room_swap_chains(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     Step 1 of a chain is an overfull class, and each further step is the class that has to leave
     the room which the step before takes. The `outcome` is `free_room` for a single move,
     `swap_chain` for several, or `unseated`. All chains together create no clash, every class
-    that moves is seated, and none moves twice. Carry them out in the order of `chain_id`.
+    that moves is seated, and none moves twice. Within a campus and semester, carry them out in
+    the order of `chain_id`.
     """
-    published = materialize(timed_meetings_in_rooms(sections, rooms))
-    classes = published.withColumn("has_moved", F.lit(False))
-    sizes = rooms.groupBy("campus").agg(F.expr(f"ceil(count(*) / {ROOMS_PER_ZONE}) AS n_zones"))
-    sizes = materialize(sizes)
-    found = []
-    for deal in itertools.count(1):
-        zones = rooms.join(sizes, "campus").selectExpr(
-            "campus",
-            "location",
-            "coalesce(seats, 0) AS seats",
-            f"pmod(xxhash64({deal}, location), n_zones) AS zone",
-        )
-        moves = materialize(_moves(classes, zones, deal))
-        found.append(moves)
-        again = moves.join(sizes.where("n_zones > 1"), "campus").select(SITE).distinct()
-        if again.isEmpty():
-            break
-        classes = materialize(_after(classes, moves).join(materialize(again), SITE, "semi"))
-    moves = reduce(DataFrame.unionByName, found)
-    unseated = published.where(_IS_OVERFULL).join(moves, MEETING, "anti")
+    rooms = zones.with_zones(rooms)
+    classes = materialize(zones.zoned_classes(sections, rooms))
+    overfull = classes.where(_IS_OVERFULL)
+    moves = materialize(_chains_within_zones(classes, rooms))
+    untried = overfull.where("n_zones > 1").join(moves, MEETING, "anti")
+    if not untried.isEmpty():
+        last_moves = _moves_across_zones(materialize(untried), classes, moves, rooms)
+        moves = moves.unionByName(last_moves, allowMissingColumns=True)
     outcome = "CASE WHEN n_steps = 1 THEN 'free_room' WHEN n_steps > 1 THEN 'swap_chain' END"
+    unseated = overfull.join(moves, MEETING, "anti")
     return moves.unionByName(unseated, allowMissingColumns=True).selectExpr(
         "campus",
         *MEETING,
@@ -70,24 +48,29 @@ def room_swap_chains(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     )
 
 
-def _moves(classes: DataFrame, zones: DataFrame, deal: int) -> DataFrame:
+def _chains_within_zones(classes: DataFrame, rooms: DataFrame) -> DataFrame:
     """Search every zone that has an overfull class, and return the classes that move."""
-    task = [*SITE, "zone"]
+    in_need = materialize(classes.where(_IS_OVERFULL).select(ZONE).distinct())
     # Alike classes enter the search as one row with a count, which bounds even a crowded room.
-    kinds = classes.groupBy(_KIND).count().join(zones.select("location", "zone"), "location")
-    overfull = classes.where(_IS_OVERFULL).select("semester", "location").distinct()
-    tasks = materialize(overfull.join(zones, "location").select(task).distinct())
-    kinds, rooms = kinds.join(tasks, task, "semi"), zones.join(tasks, ["campus", "zone"])
-    moves = materialize(apply_with_context(kinds, rooms, task, find_chains, _MOVE))
+    kinds = classes.join(in_need, ZONE, "semi").groupBy(_KIND).count()
+    moves = materialize(zones.per_zone(kinds, in_need, rooms, find_chains, MOVE))
     of_moved_kinds = OrderedGroups.of(classes.join(moves, _KIND, "semi"), _KIND, MEETING, classes)
     named = of_moved_kinds.with_row_number("place").rows.join(moves, [*_KIND, "place"])
-    return named.withColumn("chain_id", F.format_string(f"{deal:03d}-%d-%07d", "zone", "chain_no"))
+    return named.withColumn("chain_id", F.format_string("%d-%07d", "zone", "chain_no"))
 
 
-def _after(classes: DataFrame, moves: DataFrame) -> DataFrame:
-    """The classes in the rooms where the moves leave them."""
-    moved = moves.withColumns(
-        {"location": F.col("new_location"), "seats": F.col("new_seats"), "has_moved": F.lit(True)}
+def _moves_across_zones(
+    untried: DataFrame, classes: DataFrame, moves: DataFrame, rooms: DataFrame
+) -> DataFrame:
+    """Move the classes that have seen only part of their campus to any room that is still free."""
+    booking = [*SITE, *WEEKLY_TIME]
+    stayed = classes.join(moves, MEETING, "anti").select(*booking, "location")
+    bookings = stayed.union(moves.select(*booking, "new_location"))
+    asks = untried.selectExpr("*", "headcount AS seats_needed", "-headcount AS minus_headcount")
+    return (
+        zones.grant_across_zones(asks, ["minus_headcount", *MEETING], bookings, rooms)
+        .withColumnRenamed("granted_location", "new_location")
+        .join(rooms.selectExpr("location AS new_location", "seats AS new_seats"), "new_location")
+        .withColumn("chain_id", F.concat_ws(" ", F.lit("then"), "new_location", "days", "time_slot"))
+        .selectExpr("*", "1L AS step", "1L AS n_steps")
     )
-    stayed = classes.join(moves, [*MEETING, "has_moved"], "anti")
-    return stayed.unionByName(moved.select(classes.columns))

@@ -1,41 +1,24 @@
-"""Rebuild the timetable of every campus and semester, changing as little as possible.
+"""Rebuild the timetable of every campus and semester, changing as little as possible."""
 
-1. A class stays put if its room seats it, it clashes with no class that stays, and its time is
-   not needed to bring the campus's peak down.
-2. The other classes, largest first, take the nearest time below the new peak at which a room
-   fits them. That is usually their own time.
-3. Classes that are still without a place settle for the seats they had, at any time. Then the
-   requests are served in the order they came, below the new peak.
-4. The remaining requests may go above it.
-
-Weekdays and duration never change. This is a greedy method: the result has no clash, but it is
-not proven to be the best possible.
-"""
-
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.week import slot_label
-from chalkline.operators.availability import ASK, SITE, RoomBook, as_bookings
-from chalkline.operators.meetings import (
-    ROOM_SEMESTER,
-    WEEKLY_TIME,
-    explode_weekdays,
-    timed_meetings_in_rooms,
-)
+from chalkline.operators.availability import SITE
+from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.ordered import OrderedGroups
-from chalkline.operators.summaries import top_per_group
-from chalkline.operators.timeline import load_curve, with_covered_until
+from chalkline.plans.allocation import zones
 from chalkline.plans.allocation.requests import REQUEST_ORDER, valid_requests
+from chalkline.plans.allocation.timetable_search import PLACEMENT, rebuild_below
+from chalkline.plans.allocation.zones import ZONE
 from chalkline.sources.scratch import materialize
 
-# The peak is thinned out on a grid of this many minutes.
-TICK_MINUTES = 15
+# More than the opening hours of a zone's rooms can hold. The whole campus serves any others.
+ENTRIES_PER_TASK = 100_000
 
 # Classes have no request time, and nulls sort first: so classes, largest first, then requests.
 _PRIORITY = [*REQUEST_ORDER, "minus_students", "location", "days", "time_slot", "course_name"]
+_ENTRY = [*ZONE, "rank"]
 
 
 def optimize_timetable(
@@ -43,98 +26,62 @@ def optimize_timetable(
 ) -> DataFrame:
     """A room and a time for every timed class in a listed room and for every valid request.
 
-    The target for the number of classes at once is `peak_share` of the published peak. The
-    `outcome` is `kept`, `new_room`, `new_time`, `as_requested` or `unplaced`. A class that no
-    room of its campus can seat keeps as many seats as it had, and shows `missing_seats`.
+    The target for the number of classes at once is `peak_share` of the published peak. Weekdays
+    and duration never change. The `outcome` is `kept`, `new_room`, `new_time`, `as_requested`
+    or `unplaced`. A class that cannot be seated keeps as many seats as it had, and shows
+    `missing_seats`. The result has no clash, but it is not proven to be the best possible.
     """
-    entries = materialize(_entries(sections, rooms, requests, peak_share))
-    classes = entries.where("request_id IS NULL")
-    servable = entries.where("request_id IS NULL OR students <= largest")
-    staying = materialize(_below_ceiling(materialize(_free_of_clashes(classes))))
-    book = RoomBook.of(rooms, staying).materialized()
-    places = [staying.selectExpr("entry_id", "location", "start_minute")]
-
-    below_ceiling, unlimited = F.expr("ceiling / n_rooms"), F.lit(1.0)
-    settling = {
-        "seats_needed": F.least("seats_needed", "seats"),
-        "max_busy_share": F.when(F.isnull("request_id"), unlimited).otherwise(below_ceiling),
-    }
-    for asks in (
-        classes.withColumn("max_busy_share", below_ceiling),
-        servable.withColumns(settling),
-        servable.where("request_id IS NOT NULL").withColumn("max_busy_share", unlimited),
-    ):
-        asks = asks.select("entry_id", *ASK, "max_busy_share", *_PRIORITY)
-        waiting = materialize(asks.join(reduce(DataFrame.union, places), "entry_id", "anti"))
-        if not waiting.isEmpty():
-            grants = book.allocate(waiting, _PRIORITY)
-            book = book.with_bookings(as_bookings(grants))
-            places.append(grants.select("entry_id", "granted_location", "granted_start"))
-    return _timetable(entries, reduce(DataFrame.union, places), rooms)
-
-
-def _entries(
-    sections: DataFrame, rooms: DataFrame, requests: DataFrame, peak_share: float
-) -> DataFrame:
-    """Classes and requests in common columns, with the limits of their campus and semester."""
-    classes = materialize(timed_meetings_in_rooms(sections, rooms))
-    ceilings = (
-        load_curve(classes, SITE, {"at_once": F.lit(1)})
-        .groupBy(SITE)
-        .agg(F.ceil(F.max("at_once") * peak_share).alias("ceiling"))
-    )
-    campuses = rooms.groupBy("campus").agg(
-        F.max("seats").alias("largest"), F.greatest(F.count("seats"), F.lit(1)).alias("n_rooms")
-    )
-    wishes = valid_requests(requests).drop("dept").withColumnRenamed("seats_needed", "students")
-    return (
-        classes.withColumnRenamed("headcount", "students")
-        .unionByName(wishes, allowMissingColumns=True)
-        .join(materialize(campuses), "campus", "left")
-        .join(materialize(ceilings), SITE, "left")
-        .fillna({"ceiling": 1})
-        .selectExpr(
-            "*",
-            "if(students <= largest, students, coalesce(seats, 0)) AS seats_needed",
-            "-students AS minus_students",
-            "monotonically_increasing_id() AS entry_id",
-        )
+    rooms = zones.with_zones(rooms)
+    entries = materialize(_entries(sections, rooms, requests))
+    ranked = OrderedGroups.of(entries, ZONE, _PRIORITY).with_row_number("rank").rows
+    ranked = ranked.drop("requested_micros", "minus_students")
+    in_task = F.col("rank") <= ENTRIES_PER_TASK
+    in_use, rebuild = entries.select(ZONE).distinct(), rebuild_below(peak_share)
+    solved = zones.per_zone(ranked.where(in_task), in_use, rooms, rebuild, PLACEMENT)
+    solved = materialize(solved.unionByName(ranked.where(~in_task), allowMissingColumns=True))
+    untried = solved.where(F.isnull("new_location") & ((F.col("n_zones") > 1) | ~in_task))
+    if not untried.isEmpty():
+        solved = _place_across_zones(solved, untried, rooms)
+    return _timetable(solved)
+
+
+def _entries(sections: DataFrame, rooms: DataFrame, requests: DataFrame) -> DataFrame:
+    """Classes in the zone of their room, and requests dealt over the zones of their campus."""
+    wishes = (
+        valid_requests(requests)
+        .join(rooms.select("campus", "n_zones").distinct(), "campus", "left")
+        .withColumn("zone", F.expr("pmod(xxhash64(request_id), coalesce(n_zones, 1))"))
+        .withColumnRenamed("seats_needed", "students")
+        .drop("dept", "requested_at")
     )
+    classes = zones.zoned_classes(sections, rooms).withColumnRenamed("headcount", "students")
+    entries = classes.drop("seats").unionByName(wishes, allowMissingColumns=True)
+    return entries.withColumn("minus_students", -F.col("students"))
 
 
-def _free_of_clashes(classes: DataFrame) -> DataFrame:
-    """The classes that fit their room and win it: by starting first, then by being larger."""
-    room_and_time = [*ROOM_SEMESTER, *WEEKLY_TIME]
-    claims = top_per_group(classes.where("seats >= seats_needed"), room_and_time, _PRIORITY, 1)
-    beaten = with_covered_until(claims.select(room_and_time), ROOM_SEMESTER).where(
-        "start_minute < covered_until"
+def _place_across_zones(solved: DataFrame, untried: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Give the entries that have seen only part of their campus any room free at their own time."""
+    bookings = solved.selectExpr(
+        *SITE,
+        "new_location AS location",
+        "day_mask",
+        "new_start AS start_minute",
+        "new_start + end_minute - start_minute AS end_minute",
     )
-    return claims.join(beaten, room_and_time, "anti")
-
-
-def _below_ceiling(classes: DataFrame) -> DataFrame:
-    """Keep of each weekly time the share that fits under the ceiling at its busiest moment.
-
-    Every time that covers a moment gives up at least that moment's excess share, so together
-    they stay under the ceiling. The smallest classes are the ones that give way.
-    """
-    site_time = [*SITE, *WEEKLY_TIME]
-    times = classes.groupBy(*site_time, "ceiling").count().repartition(*SITE)
-    ticks = f"sequence(start_minute div {TICK_MINUTES}, (end_minute - 1) div {TICK_MINUTES})"
-    quotas = (
-        explode_weekdays(times)
-        .selectExpr("*", f"explode({ticks}) AS tick")
-        .withColumn("at_once", F.sum("count").over(Window.partitionBy(*SITE, "day_no", "tick")))
-        .groupBy(site_time)
-        .agg(F.expr("min(count * ceiling div at_once) AS quota"))
+    asks = untried.selectExpr(*_ENTRY, *WEEKLY_TIME, "students AS seats_needed")
+    seats = rooms.selectExpr("location AS granted_location", "seats AS granted_seats")
+    grants = (
+        zones.grant_across_zones(asks, ["rank", "zone"], bookings, rooms)
+        .join(seats, "granted_location")
+        .selectExpr(*_ENTRY, "granted_location", "granted_seats", "start_minute AS granted_start")
+    )
+    parts = ("location", "seats", "start")
+    return solved.join(grants, _ENTRY, "left").withColumns(
+        {f"new_{part}": F.coalesce(f"new_{part}", f"granted_{part}") for part in parts}
     )
-    ranked = OrderedGroups.of(classes, site_time, _PRIORITY).with_row_number("rank").rows
-    return ranked.join(materialize(quotas), site_time).where("rank <= quota")
 
 
-def _timetable(entries: DataFrame, places: DataFrame, rooms: DataFrame) -> DataFrame:
-    seats = rooms.selectExpr("location AS new_location", "seats AS new_seats")
-    seated = places.toDF("entry_id", "new_location", "new_start").join(seats, "new_location")
+def _timetable(solved: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.isnull("new_location"), "unplaced")
         .when(F.expr("new_start <> start_minute"), "new_time")
@@ -143,7 +90,7 @@ def _timetable(entries: DataFrame, places: DataFrame, rooms: DataFrame) -> DataF
         .otherwise("kept")
     )
     new_end = F.expr("new_start + end_minute - start_minute")
-    return entries.join(seated, "entry_id", "left").select(
+    return solved.select(
         *SITE,
         "request_id",
         "course_name",

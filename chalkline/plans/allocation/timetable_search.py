@@ -1,0 +1,108 @@
+"""What one task does with one zone of rooms: place its classes and requests greedily.
+
+1. Classes, largest first, stay put if their room seats them and is still free, and if their
+   time is still below the new peak.
+2. The other classes take the nearest time below the new peak at which a room fits them, which
+   is usually their own. Failing that they may exceed the peak, and failing that too they settle
+   for the seats they had.
+3. Requests are served in the order they came: below the new peak, and then above it.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+import pyarrow as pa
+
+from chalkline.functions.week import CLOSES_AT, OPENS_AT
+from chalkline.operators.meetings import WEEKLY_TIME
+from chalkline.operators.tasks import rows_of, ship_with_tasks
+from chalkline.operators.week_grid import Moments, WeekGrid, positions
+
+ship_with_tasks(__name__)
+
+PLACEMENT = "new_location string, new_seats int, new_start int"
+# Whatever is moved in time starts on the hour or the half hour, within the opening hours.
+NEW_STARTS = range(OPENS_AT, CLOSES_AT, 30)
+
+
+@dataclass
+class _Entry:
+    day_mask: int
+    start: int
+    end: int
+    students: int
+    room: int | None
+    new_room: int | None = None
+    new_start: int | None = None
+
+    def starts_nearest_first(self) -> list[int]:
+        others = (start for start in NEW_STARTS if start + self.end - self.start <= CLOSES_AT)
+        return sorted({self.start, *others}, key=lambda start: (abs(start - self.start), start))
+
+    def place(self, grid: WeekGrid, starts: Iterable[int], seats: int, ceiling: float) -> bool:
+        """Take a room at the first start that allows it: its own, or else the tightest."""
+        for start in starts:
+            moments = grid.covered_by(self.day_mask, start, start + self.end - self.start)
+            free = grid.free_rooms(moments, seats)
+            if free and grid.most_in_use(moments) < ceiling:
+                stays = self.room is not None and free >> self.room & 1
+                self.new_room = self.room if stays else next(positions(free))
+                self.new_start = start
+                grid.book(moments, 1 << self.new_room)
+                return True
+        return False
+
+
+def _move(grid: WeekGrid, entries: list[_Entry], ceiling: float, settle: bool = False) -> None:
+    # Rooms only get busier, so a wish that has failed once need not be tried again.
+    hopeless = set()
+    for entry in entries:
+        seats = min(entry.students, grid.seats[entry.room]) if settle else entry.students
+        wish = entry.day_mask, entry.start, entry.end, seats
+        if entry.new_room is not None or wish in hopeless:
+            continue
+        if not entry.place(grid, entry.starts_nearest_first(), seats, ceiling):
+            hopeless.add(wish)
+
+
+def _rebuild(grid: WeekGrid, entries: list[_Entry], peak_share: float) -> None:
+    classes = [entry for entry in entries if entry.room is not None]
+    requests = [entry for entry in entries if entry.room is None]
+    published = [grid.covered_by(entry.day_mask, entry.start, entry.end) for entry in classes]
+    at_once = Counter(moment for moments in published for moment in moments)
+    ceiling = peak_share * max(at_once.values(), default=math.inf)
+    for entry, moments in zip(classes, published):
+        # A class that no room can seat has nothing to gain from leaving its own.
+        seats = entry.students if entry.students <= grid.seats[-1] else 0
+        if grid.free_rooms(moments, seats) >> entry.room & 1:
+            entry.place(grid, [entry.start], seats, ceiling)
+    _move(grid, classes, ceiling)
+    _move(grid, classes, math.inf)
+    _move(grid, classes, math.inf, settle=True)
+    _move(grid, requests, ceiling)
+    _move(grid, requests, math.inf)
+
+
+def rebuild_below(peak_share: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task that adds the `PLACEMENT` columns to the entries of a zone."""
+
+    def rebuild_zone(table: pa.Table, rooms: pa.Table) -> pa.Table:
+        table = table.sort_by("rank")
+        rooms = rooms.sort_by([("seats", "ascending"), ("location", "ascending")])
+        number = {name: index for index, name in enumerate(rooms["location"].to_pylist())}
+        entries = [
+            _Entry(*values, number.get(location))
+            for *values, location in rows_of(table, *WEEKLY_TIME, "students", "location")
+        ]
+        moments = Moments([*NEW_STARTS, *(entry.start for entry in entries)])
+        _rebuild(WeekGrid(rooms["seats"].to_pylist(), moments), entries, peak_share)
+        taken = rooms.take(pa.array([entry.new_room for entry in entries], pa.int32()))
+        starts = pa.array([entry.new_start for entry in entries], pa.int32())
+        return pa.table(
+            [*table.columns, taken["location"], taken["seats"], starts],
+            names=[*table.column_names, "new_location", "new_seats", "new_start"],
+        )
+
+    return rebuild_zone

@@ -1,0 +1,56 @@
+"""Zones: the sets of rooms within which one task reschedules the classes of a semester.
+
+Most campuses are a single zone. A larger one is dealt at random into several, each a
+cross-section of its rooms, so the work spreads evenly however large the campus is. What a zone
+cannot place is afterwards offered every free room of the whole campus.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.operators.availability import SITE, RoomBook
+from chalkline.operators.meetings import meetings, with_weekly_time
+from chalkline.operators.tasks import apply_with_context
+from chalkline.sources.scratch import materialize
+
+ROOMS_PER_ZONE = 1_000
+
+ZONE = [*SITE, "zone"]
+
+
+def with_zones(rooms: DataFrame) -> DataFrame:
+    """The rooms with their `zone` and their campus's `n_zones`. Unknown seats count as 0."""
+    sizes = rooms.groupBy("campus").agg(F.expr(f"ceil(count(*) / {ROOMS_PER_ZONE}) AS n_zones"))
+    return materialize(
+        rooms.join(sizes, "campus").selectExpr(
+            "campus",
+            "location",
+            "greatest(seats, 0) AS seats",
+            "pmod(xxhash64(location), n_zones) AS zone",
+            "n_zones",
+        )
+    )
+
+
+def zoned_classes(sections: DataFrame, zoned_rooms: DataFrame) -> DataFrame:
+    """The meetings that have a weekly time and a listed room, with that room's columns."""
+    return with_weekly_time(meetings(sections)).join(zoned_rooms, "location")
+
+
+def per_zone(
+    rows: DataFrame, zones: DataFrame, zoned_rooms: DataFrame, work: Callable, added: str
+) -> DataFrame:
+    """Run `work` on the rows and the rooms of each of the distinct `zones`."""
+    rooms = zoned_rooms.join(zones, ["campus", "zone"]).drop("n_zones")
+    return apply_with_context(rows, rooms, ZONE, work, added)
+
+
+def grant_across_zones(
+    asks: DataFrame, order: Sequence[str], bookings: DataFrame, zoned_rooms: DataFrame
+) -> DataFrame:
+    """Serve the asks from all the rooms that the bookings leave free, as `RoomBook.allocate`."""
+    sites = materialize(asks.select(SITE).distinct())
+    rooms = zoned_rooms.join(sites, "campus", "semi")
+    return RoomBook.of(rooms, bookings.join(sites, SITE, "semi")).allocate(asks, order)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.places import hall, has_room, room
-from chalkline.functions.sizes import at_least_zero
 from chalkline.functions.text import ascii_lower, folded_name
 from chalkline.operators.derive import MEETING, project_meetings
 from chalkline.operators.histograms import value_counts, with_median
@@ -19,18 +18,24 @@ _ROOM_AND_TIME = ["semester", "location", "days", "time_slot"]
 def cross_listed_meetings(sections: DataFrame) -> DataFrame:
     """The meetings with two or more course numbers, and their combined headcount."""
     listings = scheduled(sections).select(*MEETING, "course_num", "dept", "enrolled")
-    return (
+    # A meeting gets one row per course number, which holds the totals, and one per department.
+    by_course, by_dept = [*MEETING, "course_num"], [*MEETING, "dept"]
+    sides = (
         without_loners(listings, MEETING)
-        .groupBy(MEETING)
+        .groupingSets([by_course, by_dept], *by_course, "dept")
         .agg(
-            F.count_distinct("course_num").alias("n_courses"),
-            F.min("course_num").alias("first_course"),
-            F.count_distinct("dept").alias("n_depts"),
-            F.count("*").alias("n_sections"),
-            F.sum(at_least_zero("enrolled")).alias("headcount"),
+            F.expr("count(*) * grouping(dept) AS n_sections"),
+            F.expr("sum(greatest(enrolled, 0)) * grouping(dept) AS headcount"),
         )
-        .where("n_courses > 1")
     )
+    combined = sides.groupBy(MEETING).agg(
+        F.count("course_num").alias("n_courses"),
+        F.min("course_num").alias("first_course"),
+        F.count("dept").alias("n_depts"),
+        F.sum("n_sections").alias("n_sections"),
+        F.sum("headcount").alias("headcount"),
+    )
+    return combined.where("n_courses > 1")
 
 
 def near_duplicate_meetings(sections: DataFrame) -> DataFrame:

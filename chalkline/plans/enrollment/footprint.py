@@ -42,13 +42,8 @@ def prime_time_share(sections: DataFrame, prime_slots: int = 5) -> DataFrame:
     A cross-listed meeting counts for each of its departments, but only once for its slot.
     """
     weekly = scheduled(sections).where(has_weekdays("days") & (F.col("time_slot") != ""))
-    listings = weekly.select(*MEETING, "dept").distinct()
     # One row per meeting and department, and one with a null department for the meeting itself.
-    counted = (
-        listings.repartition(*MEETING)
-        .withColumn("dept", F.expr("explode(array(dept, NULL))"))
-        .distinct()
-    )
+    counted = weekly.selectExpr(*MEETING, "explode(array(dept, NULL)) AS dept").distinct()
     weights = materialize(
         counted.groupBy("semester", "time_slot", "dept").agg(
             F.sum(F.bit_count(weekday_mask("days"))).alias("weight")

@@ -21,8 +21,12 @@ from chalkline.operators.meetings import (
     weekly_bookings,
 )
 from chalkline.operators.summaries import label_of_max
-from chalkline.operators.timeline import load_curve, overlap_counts, with_covered_until
-from chalkline.sources.scratch import materialize
+from chalkline.operators.timeline import (
+    earlier_that_day,
+    load_curve,
+    overlap_counts,
+    with_covered_until,
+)
 
 SHORTEST_CLASS_MINUTES = 50
 
@@ -31,7 +35,7 @@ def double_bookings(sections: DataFrame) -> DataFrame:
     """The bookings that overlap others in their room, with the number of those others."""
     bookings = weekly_bookings(sections)
     contested = overlap_counts(bookings, ROOM_SEMESTER).where("n_overlapping > 1")
-    return bookings.join(materialize(contested), [*ROOM_SEMESTER, *WEEKLY_TIME]).select(
+    return bookings.join(contested, [*ROOM_SEMESTER, *WEEKLY_TIME]).select(
         *ROOM_SEMESTER,
         weekday_letter("day_no").alias("weekday"),
         slot_label("start_minute", "end_minute").alias("time_slot"),
@@ -43,20 +47,25 @@ def double_bookings(sections: DataFrame) -> DataFrame:
 def room_booked_time(sections: DataFrame) -> DataFrame:
     """Per room and semester: minutes booked, minutes double-booked, and share of opening hours."""
     times = weekly_bookings(sections).groupBy(*ROOM_SEMESTER, *WEEKLY_TIME).count()
-    in_use = load_curve(times, ROOM_SEMESTER, {"classes": F.col("count")}).where("classes > 0")
-    open_minutes = f"greatest(least(until, {CLOSES_AT}) - greatest(minute, {OPENS_AT}), 0)"
-    minutes = in_use.groupBy(ROOM_SEMESTER).agg(
-        F.expr("sum(until - minute) AS booked_minutes"),
-        F.expr("sum(if(classes > 1, until - minute, 0)) AS clash_minutes"),
+    # Each time adds the minutes after those covered so far, and shares the minutes before.
+    shared_end = F.expr("if(count > 1, end_minute, least(end_minute, coalesce(covered_until, 0)))")
+    days = (
+        with_covered_until(times, ROOM_SEMESTER)
+        .withColumn("new_from", F.greatest("start_minute", "covered_until"))
+        .withColumn("shared_end", shared_end)
+        .withColumn("shared_until", F.max("shared_end").over(earlier_that_day(ROOM_SEMESTER)))
+    )
+    shared_minutes = "greatest(shared_end - greatest(start_minute, shared_until), 0)"
+    open_minutes = f"greatest(least(end_minute, {CLOSES_AT}) - greatest(new_from, {OPENS_AT}), 0)"
+    return days.groupBy(ROOM_SEMESTER).agg(
+        F.expr("sum(count) AS n_bookings"),
+        F.expr("sum(greatest(end_minute - new_from, 0)) AS booked_minutes"),
+        F.expr(f"sum({shared_minutes}) AS clash_minutes"),
         F.expr(
             f"sum(if(day_no < {OPEN_DAYS}, {open_minutes}, 0))"
             f" / {OPEN_DAYS * (CLOSES_AT - OPENS_AT)} AS open_share"
         ),
     )
-    counts = times.groupBy(ROOM_SEMESTER).agg(
-        F.expr("sum(count * bit_count(day_mask)) AS n_bookings")
-    )
-    return counts.join(minutes, ROOM_SEMESTER)
 
 
 def free_room_windows(

@@ -18,15 +18,18 @@ from chalkline.sources import folders
 _folders_in_scope: ContextVar[list[str] | None] = ContextVar("folders_in_scope", default=None)
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For a local session that names no folder. It is removed when the program ends."""
+    return tempfile.TemporaryDirectory(prefix="chalkline-", ignore_cleanup_errors=True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
+    if not root and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chalkline-"))
-    return context.getCheckpointDir()
+    return root or _local_folder().name
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
