@@ -22,6 +22,9 @@ MINUTES_PER_DAY = 24 * 60
 OPENS_AT = 8 * 60
 CLOSES_AT = 22 * 60
 OPEN_DAYS = 5
+OPEN_MINUTES_PER_WEEK = OPEN_DAYS * (CLOSES_AT - OPENS_AT)
+# Whatever is moved in time starts on the hour or the half hour, within the opening hours.
+NEW_STARTS = range(OPENS_AT, CLOSES_AT, 30)
 
 _DAY_RANGES = "|".join(f"{first}-[{WEEK[index:]}]" for index, first in enumerate(WEEK))
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.availability import RoomBook
-from chalkline.plans.allocation import groups, packing, requests, swaps, timetable
+from chalkline.plans.allocation import closures, groups, packing, requests, swaps, timetable
 from chalkline.sources.scratch import materialize
 from chalkline.sources.tables import read_table, read_tables
 
@@ -18,11 +18,26 @@ def room_request_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_candidates(*_requests_and_book(spark, data_dir))
 
 
+def request_alternative_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Another time, with a room, to suggest for each request that nothing fits as it stands."""
+    return requests.alternative_times(*_requests_and_book(spark, data_dir))
+
+
 def assign_rooms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand out rooms in the order of the requests, and write the decisions to a new folder."""
     return materialize(requests.assign_rooms(*_requests_and_book(spark, data_dir)), output)
 
 
+def request_refusal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each refused request needs a larger room, another time or an earlier turn."""
+    return requests.refusal_reasons(*_requests_and_book(spark, data_dir))
+
+
+def room_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many classes would have nowhere to go if a room were closed for a semester."""
+    return closures.room_closure_impact(*read_tables(spark, data_dir, "sections", "rooms"))
+
+
 def pack_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meetings repacked into numbered rooms per size, to show how many a campus needs."""
     return packing.pack_rooms(*read_tables(spark, data_dir, "sections", "rooms"))
@@ -34,6 +49,12 @@ def optimize_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     return timetable.optimize_timetable(*tables)
 
 
+def timetable_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt timetable against the published one, to decide where it is worth adopting."""
+    rebuilt = optimize_timetable(spark, data_dir)
+    return timetable.timetable_scorecard(rebuilt, read_table(spark, data_dir, "rooms"))
+
+
 def room_swap_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room changes, one class making way for the next, that seat overfull classes."""
     return swaps.room_swap_chains(*read_tables(spark, data_dir, "sections", "rooms"))

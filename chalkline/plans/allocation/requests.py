@@ -8,6 +8,7 @@ and among equals the smallest location.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chalkline.functions.week import CLOSES_AT, NEW_STARTS, slot_label
 from chalkline.operators.availability import ASK, RoomBook
 from chalkline.operators.meetings import has_weekly_time, scheduled, with_weekly_time
 from chalkline.operators.summaries import top_per_group
@@ -62,10 +63,60 @@ def answer_requests(requests: DataFrame, book: RoomBook) -> DataFrame:
     )
 
 
+def alternative_times(requests: DataFrame, book: RoomBook) -> DataFrame:
+    """For each valid request that no room fits, the nearest time on its days at which one does.
+
+    `shift_minutes` is negative for an earlier time, which also wins a tie. A request that no
+    time helps has no row.
+    """
+    book, asks = book.materialized(), valid_requests(requests)
+    blocked = materialize(asks.select(ASK).distinct().join(book.offers(asks, 1), ASK, "anti"))
+    shifts = blocked.select("*", F.explode(F.lit(list(NEW_STARTS))).alias("new_start")).selectExpr(
+        "*", "new_start - start_minute AS shift_minutes"
+    )
+    shift = F.col("shift_minutes")
+    shifted = materialize(_moved(shifts, shift).where(F.col("end_minute") <= CLOSES_AT))
+    possible = _moved(shifted.join(book.offers(shifted, 1), ASK), -shift)
+    nearest = top_per_group(possible, ASK, [F.abs(shift), shift, "room_no"], 1)
+    return _moved(asks.join(nearest, ASK), shift).select(
+        "request_id", slot_label("start_minute", "end_minute").alias("time_slot"), shift, "location"
+    )
+
+
+def _moved(asks: DataFrame, shift: Column) -> DataFrame:
+    return asks.withColumns({name: F.col(name) + shift for name in ("start_minute", "end_minute")})
+
+
+def _grants(requests: DataFrame, book: RoomBook) -> DataFrame:
+    grants = book.allocate(valid_requests(requests).select(*ASK, *REQUEST_ORDER), REQUEST_ORDER)
+    return grants.selectExpr("request_id", "granted_location AS location")
+
+
 def assign_rooms(requests: DataFrame, book: RoomBook) -> DataFrame:
     """Grant requests the tightest fitting room, first come, first served, without any clash."""
-    grants = book.allocate(valid_requests(requests).select(*ASK, *REQUEST_ORDER), REQUEST_ORDER)
-    rooms = grants.selectExpr("request_id", "granted_location AS location")
-    return requests.join(rooms, "request_id", "left").select(
+    return requests.join(_grants(requests, book), "request_id", "left").select(
         "request_id", _status("location", "granted"), "location"
     )
+
+
+def refusal_reasons(requests: DataFrame, book: RoomBook) -> DataFrame:
+    """The valid requests that `assign_rooms` turns down, each with the `reason`.
+
+    It is `too_large` for every room of the campus, `fully_booked` by the published schedule, or
+    `too_late` where earlier requests took the rooms that were free.
+    """
+    book = book.materialized()
+    asks = valid_requests(requests)
+    refused = materialize(asks.join(_grants(requests, book), "request_id", "anti"))
+    once_free = book.offers(refused, 1).groupBy(ASK).agg(F.sum("n_free").alias("n_free"))
+    largest = book.rooms.groupBy("campus").agg(F.max("seats").alias("largest"))
+    reason = (
+        F.when(F.isnotnull("n_free"), "too_late")
+        .when(F.col("seats_needed") <= F.col("largest"), "fully_booked")
+        .otherwise("too_large")
+    )
+    return (
+        refused.join(once_free, ASK, "left")
+        .join(largest, "campus", "left")
+        .select("request_id", "campus", "semester", "dept", "seats_needed", reason.alias("reason"))
+    )

@@ -1,0 +1,17 @@
+WITH classes AS MATERIALIZED (
+    SELECT row_number() OVER () AS class_no, m.*, campus
+    FROM meetings m JOIN rooms USING (location)
+    WHERE is_timed AND len(weekdays) > 0
+),
+movable AS (
+    SELECT DISTINCT class_no, true AS can_move
+    FROM classes c
+    JOIN rooms r ON r.campus = c.campus AND r.seats >= greatest(c.headcount, 1)
+    ANTI JOIN bookings b
+        ON b.semester = c.semester AND b.location = r.location AND list_contains(c.weekdays, b.weekday)
+        AND b.start_minute < c.end_minute AND c.start_minute < b.end_minute
+)
+SELECT campus, semester, location, count(*) AS n_meetings, count(*) - count(can_move) AS n_stranded,
+    sum(if(can_move, 0, headcount))::BIGINT AS stranded_students
+FROM classes LEFT JOIN movable USING (class_no)
+GROUP BY ALL

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.week import slot_label
 from chalkline.operators.availability import SITE
-from chalkline.operators.meetings import WEEKLY_TIME
+from chalkline.operators.meetings import WEEKLY_TIME, with_weekly_time
 from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.timeline import load_curve
 from chalkline.plans.allocation import zones
 from chalkline.plans.allocation.requests import REQUEST_ORDER, valid_requests
 from chalkline.plans.allocation.timetable_search import PLACEMENT, rebuild_below
@@ -45,6 +46,34 @@ def optimize_timetable(
     return _timetable(solved)
 
 
+def timetable_scorecard(timetable: DataFrame, rooms: DataFrame) -> DataFrame:
+    """What a rebuilt timetable costs in moves and gains in seats and peak, per campus and semester.
+
+    The peak is the most classes at once as published, and with the served requests afterwards.
+    """
+    is_class = "request_id IS NULL"
+    seats = rooms.selectExpr("location", "greatest(seats, 0) AS seats")
+    counts = (
+        timetable.join(seats, "location", "left")
+        .groupBy(SITE)
+        .agg(
+            F.expr(f"count_if({is_class}) AS n_classes"),
+            F.expr(f"count_if({is_class} AND outcome = 'new_room') AS n_new_room"),
+            F.expr(f"count_if({is_class} AND outcome = 'new_time') AS n_new_time"),
+            F.expr(f"count_if({is_class} AND outcome = 'unplaced') AS n_unplaced"),
+            F.expr("count_if(students > seats) AS unseated_before"),
+            F.expr(f"count_if({is_class} AND missing_seats > 0) AS unseated_after"),
+            F.expr("count(request_id) AS n_requests"),
+            F.expr(f"count_if(NOT {is_class} AND outcome <> 'unplaced') AS n_served"),
+        )
+    )
+    slots = f"stack(2, 0, if({is_class}, time_slot, NULL), 1, new_time_slot) AS (is_new, time_slot)"
+    both = with_weekly_time(timetable.selectExpr(*SITE, "days", slots))
+    loads = {"peak_before": 1 - F.col("is_new"), "peak_after": F.col("is_new")}
+    peaks = load_curve(both, SITE, loads).groupBy(SITE).agg(*(F.max(x).alias(x) for x in loads))
+    return counts.join(peaks, SITE, "left").fillna(0)
+
+
 def _entries(sections: DataFrame, rooms: DataFrame, requests: DataFrame) -> DataFrame:
     """Classes in the zone of their room, and requests dealt over the zones of their campus."""
     wishes = (

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 
-from chalkline.functions.week import CLOSES_AT, OPENS_AT
+from chalkline.functions.week import CLOSES_AT, NEW_STARTS
 from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.tasks import rows_of, ship_with_tasks
 from chalkline.operators.week_grid import Moments, WeekGrid, positions
@@ -23,8 +23,6 @@ from chalkline.operators.week_grid import Moments, WeekGrid, positions
 ship_with_tasks(__name__)
 
 PLACEMENT = "new_location string, new_seats int, new_start int"
-# Whatever is moved in time starts on the hour or the half hour, within the opening hours.
-NEW_STARTS = range(OPENS_AT, CLOSES_AT, 30)
 
 
 @dataclass

@@ -64,6 +64,12 @@ def capacity_utilization_by_hall(spark: SparkSession, data_dir: str) -> DataFram
     return seating.capacity_utilization_by_hall(read_table(spark, data_dir, "sections"))
 
 
+def seat_hour_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its seats' time each type of room puts to use, per campus and semester."""
+    tables = read_tables(spark, data_dir, "sections", "rooms", "semesters")
+    return seating.seat_hour_utilization(*tables)
+
+
 def approx_fill_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how widely seat fill varies on each campus."""
     return seating.approx_fill_quantiles(*read_tables(spark, data_dir, "sections", "rooms"))

@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.places import hall
 from chalkline.functions.sizes import SIZE_BUCKETS, size_bucket
+from chalkline.functions.week import OPEN_MINUTES_PER_WEEK
+from chalkline.operators.calendar import all_semesters
 from chalkline.operators.derive import MEETING
-from chalkline.operators.meetings import meetings, scheduled, timed_meetings_in_rooms
+from chalkline.operators.meetings import (
+    meetings,
+    scheduled,
+    timed_meetings_in_rooms,
+    with_weekly_time,
+)
 from chalkline.operators.summaries import extremes
 from chalkline.operators.timeline import load_curve
 from chalkline.plans.reports.utilization import filter_min_support, room_totals, room_utilization
@@ -55,6 +62,42 @@ def capacity_utilization_by_hall(sections: DataFrame) -> DataFrame:
     return halls.toDF("hall", "n_rooms", "min_util", "min_room", "max_util", "max_room", "mean_util")
 
 
+def seat_hour_utilization(sections: DataFrame, rooms: DataFrame, semesters: DataFrame) -> DataFrame:
+    """Time and fill in one measure, per campus, type of room and semester.
+
+    `hours_per_room` is the weekly teaching time of the average room, idle ones included, and
+    `seat_fill` the share of seats taken during that time. `utilization` is the student hours as
+    a share of what all seats offer in the opening hours. Students beyond the seats do not count.
+    """
+    group = ["campus", "room_type", "semester"]
+    seated = rooms.where("seats > 0")
+    offered = seated.select("*", F.explode(all_semesters(semesters)).alias("semester"))
+    used = (
+        with_weekly_time(meetings(sections.join(semesters, "semester", "semi")))
+        .join(seated, "location")
+        .selectExpr("*", "bigint(bit_count(day_mask) * (end_minute - start_minute)) AS minutes")
+    )
+    totals = (
+        offered.unionByName(used, allowMissingColumns=True)
+        .groupBy(group)
+        .agg(
+            F.expr("count_if(minutes IS NULL) AS n_rooms"),
+            F.expr("sum(if(minutes IS NULL, seats, 0)) AS n_seats"),
+            F.expr("coalesce(sum(minutes), 0) AS room_minutes"),
+            F.expr("sum(minutes * seats) AS seat_minutes"),
+            F.expr("coalesce(sum(minutes * least(headcount, seats)), 0) AS student_minutes"),
+        )
+    )
+    return totals.selectExpr(
+        *group,
+        "n_rooms",
+        "n_seats",
+        "room_minutes / 60 / n_rooms AS hours_per_room",
+        "student_minutes / seat_minutes AS seat_fill",
+        f"student_minutes / n_seats / {OPEN_MINUTES_PER_WEEK} AS utilization",
+    )
+
+
 def approx_fill_quantiles(
     sections: DataFrame, rooms: DataFrame, rank_error: float = 0.001
 ) -> DataFrame:

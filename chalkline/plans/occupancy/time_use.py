@@ -7,6 +7,7 @@ from chalkline.functions.week import (
     CLOSES_AT,
     MINUTES_PER_DAY,
     OPEN_DAYS,
+    OPEN_MINUTES_PER_WEEK,
     OPENS_AT,
     slot_label,
     weekday_letter,
@@ -63,7 +64,7 @@ def room_booked_time(sections: DataFrame) -> DataFrame:
         F.expr(f"sum({shared_minutes}) AS clash_minutes"),
         F.expr(
             f"sum(if(day_no < {OPEN_DAYS}, {open_minutes}, 0))"
-            f" / {OPEN_DAYS * (CLOSES_AT - OPENS_AT)} AS open_share"
+            f" / {OPEN_MINUTES_PER_WEEK} AS open_share"
         ),
     )
 

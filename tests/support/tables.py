@@ -47,7 +47,8 @@ def change(section_id, day, op="update", **values):
 
 
 def room(location, seats, campus="North"):
-    return {"location": location, "campus": campus, "seats": seats}
+    room_type = "lecture" if (seats or 0) >= 100 else None
+    return {"location": location, "campus": campus, "seats": seats, "room_type": room_type}
 
 
 def request(**values):

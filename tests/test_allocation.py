@@ -41,6 +41,21 @@ def test_rooms_are_assigned_as_if_one_request_at_a_time(spark, data_dir):
     assert bag(jobs.assign_rooms(spark, data_dir)) == Counter(expected)
 
 
+def test_each_refusal_is_traced_to_its_cause(spark, awkward, awkward_dir):
+    status = dict(jobs.assign_rooms(spark, awkward_dir).drop("location").collect())
+    published, nothing = plain.busy_minutes(awkward["sections"]), plain.busy_minutes([])
+
+    def reason(ask):
+        if plain.fitting_rooms(ask, awkward["rooms"], published):
+            return "too_late"
+        return "fully_booked" if plain.fitting_rooms(ask, awkward["rooms"], nothing) else "too_large"
+
+    asks = [ask for ask in awkward["room_requests"] if status[ask["request_id"]] == "no_room"]
+    reasons = jobs.request_refusal_reasons(spark, awkward_dir).select("request_id", "reason")
+    assert bag(reasons) == Counter((ask["request_id"], reason(ask)) for ask in asks)
+    assert len(set(map(reason, asks))) == 3
+
+
 def test_a_campus_with_many_equal_rooms_hands_out_each_once(spark, tmp_path):
     rooms = [room(f"Ash {number:03d}", 20) for number in range(150)]
     taken = [section(location=entry["location"]) for entry in rooms[63::64]]
@@ -108,6 +123,7 @@ def test_swaps_seat_classes_without_making_a_clash(spark, data_dir):
 
 
 def peaks(rows, slot):
+    """The most rows at once, summed over campuses and semesters."""
     at_once = defaultdict(Counter)
     for row in rows:
         at_once[row.campus, row.semester].update(plain.week_minutes(row.days, row[slot]))
@@ -150,3 +166,21 @@ def test_the_new_timetable_seats_more_students_at_a_lower_peak(spark, medium_dir
     assert outcomes["kept"] > 0.7 * len(classes) and outcomes["unplaced"] < 0.01 * len(classes)
     wishes = [row for row in rows if row.request_id is not None]
     assert sum(row.outcome != "unplaced" for row in wishes) > 0.8 * len(wishes)
+
+
+def test_the_scorecard_adds_up_the_timetable(spark, awkward, awkward_dir):
+    seats = {entry["location"]: entry["seats"] or 0 for entry in awkward["rooms"]}
+    by_site = defaultdict(list)
+    for row in jobs.optimize_timetable(spark, awkward_dir).collect():
+        by_site[row.campus, row.semester].append(row)
+    expected = []
+    for site, rows in by_site.items():
+        classes = [row for row in rows if row.request_id is None]
+        outcomes = Counter(row.outcome for row in classes)
+        moves = [outcomes[name] for name in ("new_room", "new_time", "unplaced")]
+        before = sum(row.students > seats[row.location] for row in classes)
+        after = sum(row.missing_seats > 0 for row in classes)
+        served = [bool(row.new_location) for row in rows if row.request_id is not None]
+        loads = peaks(classes, "time_slot"), peaks(rows, "new_time_slot")
+        expected.append((*site, len(classes), *moves, before, after, len(served), sum(served), *loads))
+    assert bag(jobs.timetable_scorecard(spark, awkward_dir)) == Counter(expected)
