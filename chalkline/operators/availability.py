@@ -74,6 +74,12 @@ class RoomBook:
         offers = self._per_task(spread, tasks, week_grid.offer_up_to(limit), added)
         return offers.drop("lane", "shard")
 
+    def answers(self, asks: DataFrame) -> DataFrame:
+        """The distinct asks that some room fits, with `n_free` and the tightest `best_location`."""
+        by_ask = self.offers(asks, 1).groupBy(ASK)
+        best = F.min_by("location", "room_no").alias("best_location")
+        return materialize(by_ask.agg(F.sum("n_free").alias("n_free"), best))
+
     def allocate(self, asks: DataFrame, order: Sequence[str]) -> DataFrame:
         """Serve the asks of each campus and semester in `order`; a grant binds all later asks.
 
@@ -108,8 +114,7 @@ class RoomBook:
             book = replace(book, busy=busy.join(sites, SITE, "semi")).materialized()
             if waiting is not None:
                 # Rooms only get busier, so an ask that nothing fits now need not wait its turn.
-                hopeful = materialize(book.offers(waiting, 1).select(ASK).distinct())
-                waiting = waiting.join(hopeful, ASK, "semi")
+                waiting = waiting.join(book.answers(waiting), ASK, "semi")
 
     def _serve(self, queue: DataFrame) -> DataFrame:
         tasks = queue.select(_SHARD).distinct()
@@ -117,7 +122,7 @@ class RoomBook:
         return materialize(self._per_task(queue, tasks, week_grid.grant_in_turn, added))
 
     def _per_task(self, asks: DataFrame, tasks: DataFrame, work: Callable, added: str) -> DataFrame:
-        """Run `work` on the asks of each task, together with the rooms and bookings of its shard."""
+        """Run `work` on the asks of each task, with the rooms and bookings of its shard."""
         shards = self.rooms.join(tasks, ["campus", "shard"]).unionByName(
             self.busy.join(tasks, _SHARD), allowMissingColumns=True
         )

@@ -18,8 +18,9 @@ def connected_groups(
 ) -> DataFrame:
     """Name each distinct `member` after the smallest one that it is connected with.
 
-    Members whose rows in `links` agree on the `link` columns are connected. Each value of
-    `scope` is a graph of its own. Returns the scope, `member`, `smallest` and `size`.
+    Members are connected if their rows in `links`, which is read twice, agree on the `link`
+    columns. Each value of `scope` is a graph of its own. Returns the scope, `member`, `smallest`
+    and `size`.
     """
     scope = list(scope)
     roots = _roots(_star_edges(links, [*scope, *link], scope), scope)
@@ -38,9 +39,8 @@ def connected_groups(
 
 def _star_edges(links: DataFrame, link: list[str], scope: list[str]) -> DataFrame:
     """Tie the members of each link to its smallest one: as many edges as members, not as pairs."""
-    pairs = materialize(links.select(*link, "member").distinct())
-    hubs = pairs.groupBy(link).agg(F.min("member").alias("hub"), F.count("*").alias("n"))
-    edges = pairs.join(materialize(hubs.where("n > 1")), link).where("member <> hub")
+    hubs = links.groupBy(link).agg(F.min("member").alias("hub"), F.count("*").alias("n"))
+    edges = links.join(materialize(hubs.where("n > 1")), link).where("member <> hub")
     return edges.selectExpr(*scope, "hub AS a", "member AS b").distinct()
 
 

@@ -15,15 +15,14 @@ def room_closure_impact(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     Each is judged alone, against the published schedule.
     """
     needs = timed_meetings_in_rooms(sections, rooms).withColumnRenamed("headcount", "seats_needed")
-    classes = materialize(needs.select("location", *ASK))
-    offers = RoomBook.of(rooms, classes).offers(classes, 1)
-    havens = offers.groupBy(ASK).agg(F.sum("n_free").alias("n_free"))
+    classes = materialize(needs.groupBy("location", *ASK).count())
+    movable = RoomBook.of(rooms, classes).answers(classes)
     return (
-        classes.join(havens, ASK, "left")
+        classes.join(movable, ASK, "left")
         .groupBy("campus", *ROOM_SEMESTER)
         .agg(
-            F.expr("count(*) AS n_meetings"),
-            F.expr("count_if(n_free IS NULL) AS n_stranded"),
-            F.expr("sum(if(n_free IS NULL, seats_needed, 0)) AS stranded_students"),
+            F.expr("sum(count) AS n_meetings"),
+            F.expr("sum(if(n_free IS NULL, count, 0)) AS n_stranded"),
+            F.expr("sum(if(n_free IS NULL, count * seats_needed, 0)) AS stranded_students"),
         )
     )

@@ -6,12 +6,13 @@ from chalkline.operators.components import connected_groups
 from chalkline.operators.derive import MEETING
 from chalkline.operators.matching import without_loners
 from chalkline.operators.meetings import scheduled
+from chalkline.sources.scratch import materialize
 
 
 def room_pools(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each semester's listed rooms in pools, so that no course meets in two different pools."""
-    listed = scheduled(sections).join(rooms, "location", "semi")
-    uses = listed.selectExpr("semester", "course_num", "location AS member")
+    uses = scheduled(sections).selectExpr("semester", "course_num", "location AS member").distinct()
+    uses = materialize(uses.join(rooms.selectExpr("location AS member"), "member", "semi"))
     links = uses.where("course_num IS NOT NULL")
     pools = connected_groups(uses, links, ["course_num"], scope=["semester"])
     return pools.toDF("semester", "location", "pool", "pool_size")
@@ -21,5 +22,6 @@ def cross_listing_families(sections: DataFrame) -> DataFrame:
     """The course numbers in families, so that numbers which ever share a meeting are in one."""
     numbered = scheduled(sections).where("course_num IS NOT NULL")
     listings = numbered.selectExpr(*MEETING, "course_num AS member")
-    families = connected_groups(listings, without_loners(listings, MEETING), MEETING)
+    links = materialize(without_loners(listings, MEETING).distinct())
+    families = connected_groups(listings, links, MEETING)
     return families.toDF("course_num", "family", "family_size")

@@ -51,10 +51,7 @@ def request_candidates(requests: DataFrame, book: RoomBook, choices: int = 3) ->
 def answer_requests(requests: DataFrame, book: RoomBook) -> DataFrame:
     """For every request its `status`, the number of fitting rooms and the tightest of them."""
     asks = valid_requests(requests)
-    answers = book.offers(asks, 1).groupBy(ASK).agg(
-        F.sum("n_free").alias("n_free"), F.min_by("location", "room_no").alias("best_location")
-    )
-    found = asks.join(materialize(answers), ASK).select("request_id", "n_free", "best_location")
+    found = asks.join(book.answers(asks), ASK).select("request_id", "n_free", "best_location")
     return requests.join(found, "request_id", "left").select(
         "request_id",
         _status("best_location", "available"),
@@ -70,7 +67,7 @@ def alternative_times(requests: DataFrame, book: RoomBook) -> DataFrame:
     time helps has no row.
     """
     book, asks = book.materialized(), valid_requests(requests)
-    blocked = materialize(asks.select(ASK).distinct().join(book.offers(asks, 1), ASK, "anti"))
+    blocked = asks.select(ASK).distinct().join(book.offers(asks, 1), ASK, "anti")
     shifts = blocked.select("*", F.explode(F.lit(list(NEW_STARTS))).alias("new_start")).selectExpr(
         "*", "new_start - start_minute AS shift_minutes"
     )
@@ -108,7 +105,6 @@ def refusal_reasons(requests: DataFrame, book: RoomBook) -> DataFrame:
     book = book.materialized()
     asks = valid_requests(requests)
     refused = materialize(asks.join(_grants(requests, book), "request_id", "anti"))
-    once_free = book.offers(refused, 1).groupBy(ASK).agg(F.sum("n_free").alias("n_free"))
     largest = book.rooms.groupBy("campus").agg(F.max("seats").alias("largest"))
     reason = (
         F.when(F.isnotnull("n_free"), "too_late")
@@ -116,7 +112,7 @@ def refusal_reasons(requests: DataFrame, book: RoomBook) -> DataFrame:
         .otherwise("too_large")
     )
     return (
-        refused.join(once_free, ASK, "left")
+        refused.join(book.answers(refused), ASK, "left")
         .join(largest, "campus", "left")
         .select("request_id", "campus", "semester", "dept", "seats_needed", reason.alias("reason"))
     )

@@ -71,6 +71,6 @@ def _moves_across_zones(
         zones.grant_across_zones(asks, ["minus_headcount", *MEETING], bookings, rooms)
         .withColumnRenamed("granted_location", "new_location")
         .join(rooms.selectExpr("location AS new_location", "seats AS new_seats"), "new_location")
-        .withColumn("chain_id", F.concat_ws(" ", F.lit("then"), "new_location", "days", "time_slot"))
+        .withColumn("chain_id", F.expr("concat_ws(' ', 'then', new_location, days, time_slot)"))
         .selectExpr("*", "1L AS step", "1L AS n_steps")
     )

@@ -29,7 +29,7 @@ def _funnel(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def cleaning_funnel(schedule: DataFrame, dept_schedule: DataFrame) -> DataFrame:
-    """Lines per report and outcome: kept, or the first rule that drops them. One scan per export."""
+    """Lines per report and outcome: kept, or the first rule that drops them."""
     outcomes = _funnel(schedule, SCHEDULE).union(_funnel(dept_schedule, DEPT_SCHEDULE))
     return outcomes.groupBy("report", "outcome").agg(F.count("*").alias("n_lines"))
 

@@ -96,7 +96,8 @@ def export_reconciliation(schedule: DataFrame, dept_schedule: DataFrame) -> Data
     """The classes that only one export lists, or whose enrollment differs between the two."""
 
     def classes(lines: DataFrame, layout: Layout, name: str) -> DataFrame:
-        counted = cast_valid_integers(filter_field_count(lines, 0, len(layout.fields)), ["enrolled"])
+        fitting = filter_field_count(lines, 0, len(layout.fields))
+        counted = cast_valid_integers(fitting, ["enrolled"])
         return counted.select(*_CLASS, F.col("enrolled").alias(name))
 
     both = classes(schedule, SCHEDULE, "schedule_enrolled").unionByName(
@@ -142,11 +143,13 @@ def _matching_files(lines: DataFrame, seed: int) -> DataFrame:
         label_of_min("source_file", "arrived_at").alias("original_file"),
         F.count("*").alias("n_files"),
     )
-    return files.join(materialize(alike.where("n_files > 1")), ["n_lines", "fingerprint"])
+    matches = files.join(materialize(alike.where("n_files > 1")), ["n_lines", "fingerprint"])
+    return matches.withColumn("file_id", F.monotonically_increasing_id())
 
 
 def _disagreements(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """The lines that the files of a match do not all hold equally often."""
     match = ["original_file", "n_files"]
-    per_file = value_counts(lines.join(matches, "source_file"), [*match, "source_file"], "line")
+    # Counting by the key of the join would keep all the lines of a file in one task.
+    per_file = value_counts(lines.join(matches, "source_file"), [*match, "file_id"], "line")
     return per_file.groupBy(*match, "line", "n").count().where("count <> n_files")

@@ -19,7 +19,8 @@ def _sized_sections(sections: DataFrame, semesters: DataFrame) -> DataFrame:
 
 def _year_before(value: str, keys: Sequence[str]) -> Column:
     """The value in the calendar year just before; null if that year has no row."""
-    return F.max(value).over(Window.partitionBy(*keys).orderBy("calendar_year").rangeBetween(-1, -1))
+    by_year = Window.partitionBy(*keys).orderBy("calendar_year")
+    return F.max(value).over(by_year.rangeBetween(-1, -1))
 
 
 def dept_enrollment_growth(sections: DataFrame, semesters: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ Centre = Sequence[float]
 
 
 def usage_profiles(sections: DataFrame, rooms: DataFrame, min_bookings: int = 10) -> DataFrame:
-    """Each listed room's share of bookings on weekday mornings, afternoons, evenings and weekends."""
+    """Each listed room's share of bookings in the morning, afternoon, evening and at weekends."""
     on_weekdays = f"bit_count(day_mask % {1 << OPEN_DAYS})"
     counts = (
         weekly_bookings(sections)
@@ -45,7 +45,7 @@ def usage_profiles(sections: DataFrame, rooms: DataFrame, min_bookings: int = 10
 
 
 def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add `cluster`, from 0, by k-means. No cluster stays empty while profiles differ within one."""
+    """Add `cluster`, from 0, by k-means. There are fewer clusters only for fewer profiles."""
     profiles = materialize(profiles)
     centres = _fit_centres(profiles, n_clusters, seed)
     if not centres:
@@ -66,7 +66,7 @@ def _fit_centres(profiles: DataFrame, n_clusters: int, seed: int) -> list[Centre
     rounded = F.array([F.rint(F.col(part) * SHARE_STEPS) / SHARE_STEPS for part in _PARTS])
     cells = profiles.groupBy(rounded.alias("shares")).count()
     # In a fixed order, the seed alone decides where the search starts.
-    cells = materialize(cells.coalesce(1).sortWithinPartitions("shares")).coalesce(1)
+    cells = materialize(cells.repartition(1).sortWithinPartitions("shares")).coalesce(1)
     if len(first := cells.take(n_clusters + 1)) <= n_clusters:
         return [cell.shares for cell in first]
     k_means = KMeans(

@@ -26,12 +26,17 @@ def _classes(lines: DataFrame, layout: Layout) -> DataFrame:
     return lines.where(is_whole & (F.col("course_num") != ""))
 
 
-def course_names(schedule: DataFrame) -> DataFrame:
-    """Every distinct `course_name` of every `course_num` in the nine-field export."""
-    return _classes(schedule, SCHEDULE).select("course_num", "course_name").distinct()
+def course_words(schedule: DataFrame) -> DataFrame:
+    """Every distinct `word` in the names of each `course_num` in the nine-field export.
 
+    All courses have the empty word, which stands for knowing nothing else about them.
+    """
+    names = _classes(schedule, SCHEDULE).select("course_num", "course_name").distinct()
+    words = F.split(F.concat(F.lit(" "), ascii_lower("course_name")), r"[^\p{L}\p{M}\p{N}]+")
+    return names.select("course_num", F.explode(words).alias("word")).distinct()
 
-def labelled_courses(names: DataFrame, dept_schedule: DataFrame) -> DataFrame:
+
+def labelled_courses(words: DataFrame, dept_schedule: DataFrame) -> DataFrame:
     """Each course with its `known_dept`, the commonest in the other export, and `held_out`.
 
     Which courses are held out depends on nothing but a hash of their number.
@@ -45,20 +50,14 @@ def labelled_courses(names: DataFrame, dept_schedule: DataFrame) -> DataFrame:
         .agg(label_of_max("dept", "n").alias("known_dept"))
     )
     held_out = f"known_dept IS NOT NULL AND pmod(xxhash64(course_num), {HOLD_OUT_ONE_IN}) = 0"
-    courses = names.select("course_num").distinct().join(known, "course_num", "left")
+    courses = words.select("course_num").distinct().join(known, "course_num", "left")
     return courses.withColumn("held_out", F.expr(held_out))
 
 
-def _words(names: DataFrame) -> DataFrame:
-    """The words of each name, and the empty word, which stands for knowing nothing else."""
-    words = F.split(F.concat(F.lit(" "), ascii_lower("course_name")), r"[^\p{L}\p{M}\p{N}]+")
-    return names.withColumn("word", F.explode(F.array_distinct(words))).drop("course_name")
-
-
-def train_departments(names: DataFrame, courses: DataFrame, path: str) -> None:
-    """Learn from the names of the courses that have a `known_dept`, and save the list."""
+def train_departments(words: DataFrame, courses: DataFrame, path: str) -> None:
+    """Learn from the words of the courses that have a `known_dept`, and save the list."""
     known = courses.where("known_dept IS NOT NULL").selectExpr("course_num", "known_dept AS dept")
-    uses = value_counts(_words(names.join(known, "course_num")).distinct(), ["word"], "dept")
+    uses = value_counts(words.join(known, "course_num"), ["word"], "dept")
     rules = uses.groupBy("word").agg(
         label_of_max("dept", "n").alias("dept"),
         (F.max("n") / (F.sum("n") + DOUBT)).alias("reliability"),
@@ -66,12 +65,8 @@ def train_departments(names: DataFrame, courses: DataFrame, path: str) -> None:
     rules.write.parquet(path)
 
 
-def predict_departments(names: DataFrame, path: str) -> DataFrame:
+def predict_departments(words: DataFrame, path: str) -> DataFrame:
     """The `predicted_dept` of each course. There are no rows if the model had no examples."""
-    rules = names.sparkSession.read.schema(_MODEL).parquet(path)
-    return (
-        _words(names)
-        .join(rules, "word")
-        .groupBy("course_num")
-        .agg(label_of_max("dept", "reliability").alias("predicted_dept"))
-    )
+    rules = words.sparkSession.read.schema(_MODEL).parquet(path)
+    by_course = words.join(rules, "word").groupBy("course_num")
+    return by_course.agg(label_of_max("dept", "reliability").alias("predicted_dept"))

@@ -72,11 +72,11 @@ def dept_from_course_name(
 ) -> DataFrame:
     """The department that each course's name points to, beside the one on record, if any."""
     output = _new_folder(spark, output)
-    names = materialize(departments.course_names(read_export(spark, data_dir)))
+    words = materialize(departments.course_words(read_export(spark, data_dir)))
     dept_schedule = read_export(spark, data_dir, DEPT_SCHEDULE)
-    courses = materialize(departments.labelled_courses(names, dept_schedule))
-    departments.train_departments(names, courses.where("NOT held_out"), f"{output}/model")
-    predicted = departments.predict_departments(names, f"{output}/model")
+    courses = materialize(departments.labelled_courses(words, dept_schedule))
+    departments.train_departments(words, courses.where("NOT held_out"), f"{output}/model")
+    predicted = departments.predict_departments(words, f"{output}/model")
     scored = _write_predictions(courses.join(predicted, "course_num", "left"), output)
     quality.report(quality.department_quality(scored), f"{output}/quality")
     return scored

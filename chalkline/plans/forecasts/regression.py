@@ -48,7 +48,7 @@ class Regression:
             )
             features = cells.withColumn("features", array_to_vector(F.array(values)))
             model = estimator.fit(features.coalesce(1))
-            coefficients = {_INTERCEPT: model.intercept, **dict(zip(self.terms, model.coefficients))}
+            coefficients = {_INTERCEPT: model.intercept} | dict(zip(self.terms, model.coefficients))
         table = pa.table({"term": list(coefficients), "coefficient": list(coefficients.values())})
         examples.sparkSession.createDataFrame(table, _COEFFICIENTS).coalesce(1).write.parquet(path)
 
@@ -61,9 +61,10 @@ class Regression:
         return 1 / (1 + F.exp(-total)) if self.family == "binomial" else total
 
     def _cells(self, examples: DataFrame) -> DataFrame:
-        grid = [(F.rint(F.col(name) / GRID_STEP) * GRID_STEP).alias(name) for name in self.logarithms]
-        cells = examples.groupBy(*grid, *self.categories).agg(
+        grid = {name: F.rint(F.col(name) / GRID_STEP) * GRID_STEP for name in self.logarithms}
+        by_cell = examples.withColumns(grid).groupBy(*grid, *self.categories)
+        cells = by_cell.agg(
             F.expr("sum(weight * bigint(rint(label * 1000))) / sum(weight) / 1000 AS label"),
             F.expr("sum(weight) AS weight"),
         )
-        return cells.coalesce(1).sortWithinPartitions(*self.logarithms, *self.categories)
+        return cells.repartition(1).sortWithinPartitions(*grid, *self.categories)

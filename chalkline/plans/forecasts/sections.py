@@ -75,8 +75,8 @@ def predict_overflow(sections: DataFrame, seasons: Sequence[str], path: str) ->
 
 def train_cancellation(sections: DataFrame, seasons: Sequence[str], path: str) -> None:
     """Learn `cancelled` from the enrollment at publication and the season."""
-    examples = _with_log_enrolled(sections).selectExpr("*", "int(cancelled) AS label", "1 AS weight")
-    _cancellation_model(seasons).fit(examples, f"{path}/coefficients")
+    labelled = sections.selectExpr("*", "int(cancelled) AS label", "1 AS weight")
+    _cancellation_model(seasons).fit(_with_log_enrolled(labelled), f"{path}/coefficients")
 
 
 def predict_cancellation(sections: DataFrame, seasons: Sequence[str], path: str) -> DataFrame:
@@ -133,7 +133,7 @@ def _with_log_enrolled(sections: DataFrame) -> DataFrame:
 
 
 def _size_model(family: str, seasons: Sequence[str]) -> Regression:
-    """A known course is judged by its usual size and how that fills the room, a new one by the room."""
+    """A known course is judged by how its usual size fills the room, a new one by the room."""
     fill = "log_usual - log_capacity"
     terms = {
         "known course": F.expr("log_usual IS NOT NULL"),

@@ -56,10 +56,11 @@ def capacity_utilization_by_hall(sections: DataFrame) -> DataFrame:
     """Each hall's emptiest and fullest room by stated capacity, and the mean over its rooms."""
     attended = scheduled(sections).where("enrolled > 0 AND capacity > 0")
     rooms = room_utilization(filter_min_support(room_totals(attended, basis="capacity")))
-    halls = rooms.groupBy("hall").agg(
-        F.count("*"), *extremes("utilization", "room"), F.avg("utilization")
+    return (
+        rooms.groupBy("hall")
+        .agg(F.count("*"), *extremes("utilization", "room"), F.avg("utilization"))
+        .toDF("hall", "n_rooms", "min_util", "min_room", "max_util", "max_room", "mean_util")
     )
-    return halls.toDF("hall", "n_rooms", "min_util", "min_room", "max_util", "max_room", "mean_util")
 
 
 def seat_hour_utilization(sections: DataFrame, rooms: DataFrame, semesters: DataFrame) -> DataFrame:
@@ -122,7 +123,8 @@ def _per_min_size(rows: DataFrame, keys: Sequence[str], aggregate: str, name: st
 def peak_demand(classes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and `min_size`, the most timed classes of that `headcount` that meet at once."""
     weights = {f"from_{size}": F.expr(f"int(headcount >= {size})") for size in MIN_SIZES}
-    return _per_min_size(load_curve(classes, keys, weights), keys, "max(from_{size})", "peak_demand")
+    loads = load_curve(classes, keys, weights)
+    return _per_min_size(loads, keys, "max(from_{size})", "peak_demand")
 
 
 def room_supply(rooms: DataFrame, keys: Sequence[str]) -> DataFrame:

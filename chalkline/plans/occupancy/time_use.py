@@ -128,9 +128,9 @@ def hourly_occupancy(sections: DataFrame) -> DataFrame:
     hours = explode_weekdays(by_room).selectExpr(
         "*", "explode(sequence(int(start_minute / 60), int((end_minute - 1) / 60))) AS clock_hour"
     )
-    within_hour = "least(end_minute, clock_hour * 60 + 60) - greatest(start_minute, clock_hour * 60)"
+    in_hour = "least(end_minute, clock_hour * 60 + 60) - greatest(start_minute, clock_hour * 60)"
     room_hours = hours.groupBy("semester", "hall", "room", "day_no", "clock_hour").agg(
-        F.expr("sum(count) AS n_bookings"), F.expr(f"sum(count * ({within_hour})) AS class_minutes")
+        F.expr("sum(count) AS n_bookings"), F.expr(f"sum(count * ({in_hour})) AS class_minutes")
     )
     weekday = weekday_letter("day_no").alias("weekday")
     return room_hours.groupBy("semester", "hall", weekday, "clock_hour").agg(

@@ -45,7 +45,7 @@ def section_history(sections: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def hall_moves(sections: DataFrame, changes: DataFrame) -> DataFrame:
-    """How often, and for how many sections, an edit moved a class from one hall's room to another's.
+    """How often, and for how many sections, an edit changed the room, by old and new hall.
 
     A class that is cancelled or without a room in between has not moved.
     """

@@ -2,7 +2,8 @@
 
 A written table outlives any executor. Unlike a cached or checkpointed one it also has a known
 size and separate columns, so Spark broadcasts it only when it really is small and reads only
-the columns that the next step needs.
+the columns that the next step needs. Spark can also split a hot key in a join with it, which it
+cannot do in a join with an aggregate that is still being computed.
 """
 
 import tempfile

@@ -66,9 +66,9 @@ def capacity_excess(changes: DataFrame) -> DataFrame:
 
 
 def capacity_alerts(edits: DataFrame) -> DataFrame:
-    """One alert per unbroken run of a section's edits that have an `excess`."""
+    """One alert per unbroken run of a section's edits that have an `excess`. Repeats do no harm."""
     runs = (
-        OrderedGroups.of(edits.distinct(), ["section_id"], EDIT_ORDER, sized_by=edits)
+        OrderedGroups.of(edits, ["section_id"], EDIT_ORDER)
         .with_running_count("n_within", F.isnull("excess"))
         # The edit that ends a run is counted to that run.
         .rows.selectExpr("*", "n_within - int(excess IS NULL) AS run")
@@ -80,7 +80,11 @@ def capacity_alerts(edits: DataFrame) -> DataFrame:
         )
     )
     return runs.where("max_excess IS NOT NULL").selectExpr(
-        "raised.change_id", "section_id", "raised.changed_at AS raised_at", "cleared_at", "max_excess"
+        "raised.change_id",
+        "section_id",
+        "raised.changed_at AS raised_at",
+        "cleared_at",
+        "max_excess",
     )
 
 
@@ -109,7 +113,7 @@ def keep_capacity_alerts(
     )
 
     def apply(edits: DataFrame, label: str) -> None:
-        log.append(edits, label)
+        log.append(edits.distinct(), label)
         ever_over = log.read().where("excess IS NOT NULL").select("section_id").distinct()
         touched = materialize(ever_over.join(edits.select("section_id").distinct(), "section_id"))
         standing = materialize(capacity_alerts(log.read().join(touched, "section_id", "semi")))

@@ -43,7 +43,8 @@ def ingest_lines(
     lines = _common_columns(dept_lines, DEPT_SIZE_RULES).unionByName(
         _common_columns(schedule_lines, ROOM_USAGE_RULES), allowMissingColumns=True
     )
-    return configured(lines, output, every).start(f"{output}/lines", "parquet", partitionBy="status")
+    writer = configured(lines, output, every)
+    return writer.start(f"{output}/lines", "parquet", partitionBy="status")
 
 
 def _ingested(spark: SparkSession, output: str, status: str) -> DataFrame:
@@ -59,7 +60,8 @@ def accepted_lines(spark: SparkSession, output: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, output: str) -> DataFrame:
     """The lines that `ingest_lines` has set aside so far."""
-    return _ingested(spark, output, "quarantined").select("layout", "line_id", "source_file", "line")
+    set_aside = _ingested(spark, output, "quarantined")
+    return set_aside.select("layout", "line_id", "source_file", "line")
 
 
 def room_usage_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -85,7 +87,8 @@ def keep_room_usage(lines: DataFrame, output: str, every: str | None = None) ->
         added = materialize(room_day_counts(new_meetings))
         counts.accumulate(added, label, {"meetings": F.sum})
         days = materialize(added.select(*report.key).distinct())
-        report.upsert(summarize_room_days(counts.read().join(days, days.columns, "semi")), label)
+        # Spark moves this filter before the summary whenever the days are few enough to broadcast.
+        report.upsert(summarize_room_days(counts.read()).join(days, days.columns, "semi"), label)
 
     kept = clean(with_fields(lines, ROOM_USAGE_RULES.layout), ROOM_USAGE_RULES)
     return start_batches(first_sightings(project_meetings(kept)), output, every, apply)

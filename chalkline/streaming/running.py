@@ -10,7 +10,7 @@ from chalkline.sources.scratch import materialize, scratch_scope
 
 
 def configured(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
-    """A writer that looks for input `every` interval, or without one stops when it has caught up."""
+    """A writer that looks for input `every` interval, or else stops when it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
     return writer.trigger(**trigger)

@@ -19,7 +19,8 @@ _VALUES = {
     "semester_id": (["1", "2"], ["", None]),
     "semester": (
         [entry["semester"] for entry in _CALENDAR] + ["Fall 2021"] * 4,
-        ["Fall", "Fall ", "Fall  2021", " Fall 2021", "fall 2021", "Fall 21", "Fall 2021 B", "", None],
+        ["Fall", "Fall ", "Fall  2021", " Fall 2021", "fall 2021", "Fall 21", "Fall 2021 B"]
+        + ["", None],
     ),
     "dept": (["MATH", "MATH", "BIOL", "ARTS"], ["math", " MATH", "Ärzte", "", None]),
     "location": (
@@ -29,7 +30,8 @@ _VALUES = {
     ),
     "days": (
         ["M", "W", "MW", "MWF", "TR", "M-W", "MTW", "M-F", "S"],
-        ["MM", "S-U", "M-M", "F-M", "M-WF", "MW-F", "M-", "mwf", "M W", "TBA", "unk", "ARR", "", None],
+        ["MM", "S-U", "M-M", "F-M", "M-WF", "MW-F", "M-", "mwf", "M W", "TBA", "unk", "ARR"]
+        + ["", None],
     ),
     "time_slot": (
         ["08:00-08:50", "09:00-10:00", "09:00-10:00", "09:30-11:00", "10:00-10:50", "16:59-18:00"],

@@ -48,7 +48,9 @@ def test_each_refusal_is_traced_to_its_cause(spark, awkward, awkward_dir):
     def reason(ask):
         if plain.fitting_rooms(ask, awkward["rooms"], published):
             return "too_late"
-        return "fully_booked" if plain.fitting_rooms(ask, awkward["rooms"], nothing) else "too_large"
+        if plain.fitting_rooms(ask, awkward["rooms"], nothing):
+            return "fully_booked"
+        return "too_large"
 
     asks = [ask for ask in awkward["room_requests"] if status[ask["request_id"]] == "no_room"]
     reasons = jobs.request_refusal_reasons(spark, awkward_dir).select("request_id", "reason")
@@ -61,7 +63,7 @@ def test_a_campus_with_many_equal_rooms_hands_out_each_once(spark, tmp_path):
     taken = [section(location=entry["location"]) for entry in rooms[63::64]]
     asks = [request(request_id=number) for number in range(160)]
     data_dir = write_tables(tmp_path, rooms=rooms, sections=taken, room_requests=asks)
-    granted = [row.location for row in jobs.assign_rooms(spark, data_dir).sort("request_id").collect()]
+    granted = [row.location for row in sorted(jobs.assign_rooms(spark, data_dir).collect())]
     free = [entry["location"] for entry in rooms if entry not in rooms[63::64]]
     assert granted == free + [None] * 12
 
@@ -104,7 +106,7 @@ def test_swaps_seat_classes_without_making_a_clash(spark, data_dir):
     rooms = {entry["location"]: entry for entry in tables["rooms"]}
     meetings = listed_meetings(tables)
     rows = jobs.room_swap_chains(spark, data_dir).collect()
-    overfull = {m for m, headcount in meetings.items() if headcount > (rooms[m[1]]["seats"] or 0) > 0}
+    overfull = {m for m, size in meetings.items() if size > (rooms[m[1]]["seats"] or 0) > 0}
     assert len(set(map(meeting_of, rows))) == len(rows)
     assert overfull <= set(map(meeting_of, rows))
     assert {meeting_of(row) for row in rows if row.step in (1, None)} <= overfull
@@ -182,5 +184,6 @@ def test_the_scorecard_adds_up_the_timetable(spark, awkward, awkward_dir):
         after = sum(row.missing_seats > 0 for row in classes)
         served = [bool(row.new_location) for row in rows if row.request_id is not None]
         loads = peaks(classes, "time_slot"), peaks(rows, "new_time_slot")
-        expected.append((*site, len(classes), *moves, before, after, len(served), sum(served), *loads))
+        wishes = len(served), sum(served)
+        expected.append((*site, len(classes), *moves, before, after, *wishes, *loads))
     assert bag(jobs.timetable_scorecard(spark, awkward_dir)) == Counter(expected)

@@ -19,7 +19,8 @@ def data_dir(request):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,
-        """SELECT semester, count(*), count(DISTINCT (semester, location, days, time_slot, course_name)),
+        """SELECT semester, count(*),
+            count(DISTINCT (semester, location, days, time_slot, course_name)),
             count(DISTINCT location), count(DISTINCT course_num)
         FROM schedule WHERE in_rooms GROUP BY ROLLUP (semester)""",
     )

@@ -26,6 +26,7 @@ PARTS = ["morning", "afternoon", "evening", "weekend"]
 CALENDAR = [semester("Fall", year) for year in range(2019, 2024)]
 NEWEST = """(SELECT * FROM sections JOIN semesters USING (semester)
     QUALIFY calendar_year = max(calendar_year) OVER ())"""
+IS_GONE = "section_id NOT IN (SELECT section_id FROM current_sections)"
 
 
 def reported(spark, output):
@@ -62,7 +63,7 @@ def test_risks_rank_well_and_are_calibrated(spark, tmp_path, medium_dir, job, to
     [
         (jobs.enrollment_forecast, "enrolled", "true"),
         (jobs.overflow_risk, "if(enrolled < 0, NULL, enrolled > capacity)", "capacity > 0"),
-        (jobs.cancellation_risk, "section_id NOT IN (SELECT section_id FROM current_sections)", "true"),
+        (jobs.cancellation_risk, IS_GONE, "true"),
     ],
 )
 def test_every_new_section_is_scored_without_looking_at_its_outcome(
@@ -78,8 +79,9 @@ def test_every_new_section_is_scored_without_looking_at_its_outcome(
         deletes = [change(section_id, 999, "delete") for section_id in newest]
         other = {"section_changes": awkward["section_changes"] + deletes}
     else:
-        resized = (s | {"enrolled": 77} if s["section_id"] in newest else s for s in awkward["sections"])
-        other = {"sections": list(resized)[::-1]}
+        rows = reversed(awkward["sections"])
+        resized = [row | {"enrolled": 77} if row["section_id"] in newest else row for row in rows]
+        other = {"sections": resized}
     again = job(spark, write_tables(tmp_path, **awkward | other)).collect()
     assert {row[0]: row[2] for row in again} == {row[0]: row[2] for row in scored}
 
@@ -109,7 +111,8 @@ def test_held_out_departments_influence_no_prediction(spark, tmp_path, awkward,
         awkward_dir,
         """SELECT DISTINCT course_num, (
             SELECT upper(trim(dept)) AS name FROM dept_schedule d
-            WHERE d.course_num = s.course_num AND n_fields <= 11 AND enrolled IS NOT NULL AND name <> ''
+            WHERE d.course_num = s.course_num AND n_fields <= 11 AND enrolled IS NOT NULL
+                AND name <> ''
             GROUP BY name ORDER BY count(*) DESC, name LIMIT 1
         ) FROM schedule s WHERE n_fields <= 9 AND enrolled IS NOT NULL AND course_num <> ''""",
     )
@@ -182,9 +185,10 @@ def test_the_outlook_continues_the_trend_of_classes_and_requests(spark, tmp_path
 def test_the_outlook_covers_most_of_a_year_that_it_has_not_seen(spark, tmp_path, medium_dir):
     tables = read_rows(medium_dir)
     newest = max(entry["calendar_year"] for entry in tables["semesters"])
-    tables["semesters"] = [entry for entry in tables["semesters"] if entry["calendar_year"] < newest]
+    tables["semesters"] = [term for term in tables["semesters"] if term["calendar_year"] < newest]
     earlier = jobs.room_demand_outlook(spark, write_tables(tmp_path, **tables))
-    actual = {row[:2]: row.last_peak for row in jobs.room_demand_outlook(spark, medium_dir).collect()}
+    latest = jobs.room_demand_outlook(spark, medium_dir)
+    actual = {row[:2]: row.last_peak for row in latest.collect()}
     forecasts = earlier.where(f"calendar_year = {newest}").collect()
     covered = [row.low_rooms <= actual[row[:2]] <= row.high_rooms for row in forecasts]
     assert len(covered) == len(actual) and np.mean(covered) >= 0.75

@@ -45,7 +45,8 @@ def test_one_edit_neighbours_against_all_pairs(spark):
     long = ["a" * 90 + middle + "b" * 60 for middle in short[:40]]
     texts = [(group, text) for group in "xy" for text in short + long if rng.random() < 0.7]
     rows = [(*text, rng.randrange(1, 4), f"{rng.random()}") for text in texts]
-    found = one_edit_neighbours(spark.createDataFrame(rows, ["g", "text", "weight", "label"]), ["g"])
+    spellings = spark.createDataFrame(rows, ["g", "text", "weight", "label"])
+    found = one_edit_neighbours(spellings, ["g"])
     assert found.count() == len(rows)
     for row in found.collect():
         near = [other for other in rows if other[0] == row.g and is_one_edit(other[1], row.text)]

@@ -124,7 +124,8 @@ def test_a_report_refuses_an_existing_folder(spark, tmp_path):
 
 def test_the_hall_report_logs_broken_lines(spark, tmp_path):
     # Made-up damage: cut-off lines, a bad number, and lines that are passed over on purpose.
-    broken = {"": "missing_field", "1,F,Ash": "missing_field", "1,F,A 1,M,9,1,X,n/a,9": "bad_number"}
+    broken = dict.fromkeys(["", "1,F,Ash"], "missing_field")
+    broken["1,F,A 1,M,9,1,X,n/a,9"] = "bad_number"
     passed_over = ["1,F,Arr", "1,F,Ash,M,9,1,X", "1,F,A 1,M,9,1,X,Y,n/a,9", "1,F,A 1,M,9,1,X,0,9"]
     source = write_text(tmp_path / "in.csv", [*HALL_LINES, *broken, *passed_over])
     publish.run_report(spark, "utilization_by_hall", source, f"{tmp_path}/out")
@@ -134,7 +135,8 @@ def test_the_hall_report_logs_broken_lines(spark, tmp_path):
 
 
 def test_scans_keep_every_line_and_count_its_fields(spark, tmp_path):
-    source = write_text(tmp_path / "in.csv", ["a,b,,,", "a,,c", ",a", 'a,"b,c"', "", ",,", "x," * 12])
+    lines = ["a,b,,,", "a,,c", ",a", 'a,"b,c"', "", ",,", "x," * 12]
+    source = write_text(tmp_path / "in.csv", lines)
     assert list(map(tuple, scan_schedule(spark, source).collect())) == [
         (2, "a", "b", *[None] * 7),
         (3, "a", "", "c", *[None] * 6),
@@ -148,7 +150,8 @@ def test_scans_keep_every_line_and_count_its_fields(spark, tmp_path):
 
 
 def test_the_mean_can_be_taken_over_rooms(spark):
-    report = usage.room_usage_by_semester_day(split_lines(spark, SCHEDULE_LINES), distinct_mean=False)
+    lines = split_lines(spark, SCHEDULE_LINES)
+    report = usage.room_usage_by_semester_day(lines, distinct_mean=False)
     assert report.where("semester = 'Fall 2015' AND day = 'M'").first().avg_meetings == 1
 
 

@@ -19,7 +19,8 @@ def with_only(tmp_path_factory, awkward):
     """The awkward tables, with only a slice of one of them."""
 
     def with_only(name, part):
-        return write_tables(tmp_path_factory.mktemp("part"), **awkward | {name: awkward[name][part]})
+        tables = awkward | {name: awkward[name][part]}
+        return write_tables(tmp_path_factory.mktemp("part"), **tables)
 
     return with_only
 
