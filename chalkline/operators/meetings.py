@@ -22,6 +22,7 @@ from chalkline.functions.week import (
 from chalkline.operators.cleaning import Placeholders, filter_assigned_room, filter_sentinels
 from chalkline.operators.derive import MEETING
 
+# The prefixes with which a section says that its place or its time is not settled.
 SECTION_PLACEHOLDERS = Placeholders(location=("UNK", "ARR", "R25"), timing=("UNK", "ARR"))
 
 # When in the week something takes place. The clock limits how many such times there can be,

@@ -3,8 +3,10 @@
 import logging
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.operators.cleaning import CleaningRules
@@ -28,6 +30,7 @@ class Report:
     logs_malformed: bool = False
 
 
+# The five reports, each with the format and the order of its text lines.
 REPORTS = {
     "room_usage_by_semester_day": Report(
         usage.room_usage_by_semester_day,
@@ -107,28 +110,29 @@ def run_all_reports(
     if not resume:
         folders.require_absent(spark, output)
     inputs = {SCHEDULE: schedule_path, DEPT_SCHEDULE: dept_schedule_path}
-    failures = {}
-    for name, report in REPORTS.items():
-        folder = f"{output}/{name}"
-        if folders.is_finished(spark, folder):
-            logger.info("keeping finished report %s", name)
-            continue
-        try:
-            _set_aside_unfinished(spark, folder)
-            with scratch_scope(spark):
-                run_report(spark, name, inputs[report.rules.layout], folder)
-        except Exception as error:
-            failures[name] = error
+    # Side by side, the small last stages of one report do not leave the cluster idle.
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        runs = {}
+        for name, report in REPORTS.items():
+            finish = inheritable_thread_target(spark)(_finish_report)
+            runs[name] = pool.submit(finish, spark, name, inputs[report.rules.layout], output)
+    failures = {name: run.exception() for name, run in runs.items() if run.exception()}
     if failures:
         raise ExceptionGroup(f"failed reports: {', '.join(failures)}", list(failures.values()))
     return read_reports(spark, *(f"{output}/{name}" for name in REPORTS))
 
 
-def _set_aside_unfinished(spark: SparkSession, folder: str) -> None:
-    """Keep what a stopped run left behind, under a name that says so."""
+def _finish_report(spark: SparkSession, name: str, input_path: str, output: str) -> None:
+    """Write a report unless it is finished. What a stopped run left is kept under another name."""
+    folder = f"{output}/{name}"
+    if folders.is_finished(spark, folder):
+        logger.info("keeping finished report %s", name)
+        return
     for path in (folder, malformed_log_path(folder)):
         if folders.exists(spark, path):
             folders.rename(spark, path, f"{path}.unfinished-{uuid.uuid4().hex[:8]}")
+    with scratch_scope(spark):
+        run_report(spark, name, input_path, folder)
 
 
 def read_reports(spark: SparkSession, *paths: str) -> DataFrame:
