@@ -47,17 +47,19 @@ class WeekGrid:
         self.covered_by = moments.covered_by
         self._busy = [0] * len(moments)
 
-    def free_rooms(self, moments: list[int], seats_needed: int) -> int:
-        """The rooms that are free at all of the moments, with enough seats and at least one."""
-        n_too_small = bisect_left(self.seats, max(seats_needed, 1))
-        large_enough = (1 << len(self.seats)) - (1 << n_too_small)
-        return large_enough & ~reduce(operator.or_, [self._busy[moment] for moment in moments])
+    def seating(self, students: int) -> int:
+        """The rooms that have seats, and enough of them."""
+        return (1 << len(self.seats)) - (1 << bisect_left(self.seats, max(students, 1)))
+
+    def free(self, rooms: int, moments: list[int]) -> int:
+        """Those of the rooms that are free at all of the moments."""
+        return rooms & ~reduce(operator.or_, [self._busy[moment] for moment in moments])
 
     def most_in_use(self, moments: list[int]) -> int:
         """The number of busy rooms at the busiest of the moments."""
         return max([self._busy[moment].bit_count() for moment in moments])
 
-    def book(self, moments: list[int], rooms: int) -> None:
+    def book(self, rooms: int, moments: list[int]) -> None:
         """Mark the rooms as busy at all of the moments."""
         for moment in moments:
             self._busy[moment] |= rooms
@@ -77,7 +79,7 @@ def _open_shard(asks: pa.Table, shard: pa.Table) -> tuple[pa.Table, WeekGrid]:
     moments = Moments(start for rows in (asks, booked) for [start] in rows_of(rows, "start_minute"))
     grid = WeekGrid(rooms["seats"].to_pylist(), moments)
     for day_mask, start, end, word, bits in rows_of(booked, *booked.column_names):
-        grid.book(grid.covered_by(day_mask, start, end), bits % 2**64 << 64 * word)
+        grid.book(bits % 2**64 << 64 * word, grid.covered_by(day_mask, start, end))
     return rooms, grid
 
 
@@ -88,7 +90,7 @@ def offer_up_to(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         rooms, grid = _open_shard(asks, shard)
         offers = []
         for index, (*time, seats_needed) in enumerate(rows_of(asks, *WEEKLY_TIME, "seats_needed")):
-            free = grid.free_rooms(grid.covered_by(*time), seats_needed)
+            free = grid.free(grid.seating(seats_needed), grid.covered_by(*time))
             offers += [(index, room, free.bit_count()) for room in islice(positions(free), limit)]
         ask_no, position, n_free = np.array(offers, np.int64).reshape(-1, 3).T
         return pa.table(
@@ -106,9 +108,9 @@ def grant_in_turn(asks: pa.Table, shard: pa.Table) -> pa.Table:
     granted = []
     for *time, seats_needed in rows_of(asks, *WEEKLY_TIME, "seats_needed"):
         moments = grid.covered_by(*time)
-        position = next(positions(grid.free_rooms(moments, seats_needed)), None)
+        position = next(positions(grid.free(grid.seating(seats_needed), moments)), None)
         if position is not None:
-            grid.book(moments, 1 << position)
+            grid.book(1 << position, moments)
         granted.append(position)
     locations = rooms["location"].take(pa.array(granted, pa.int32()))
     return asks.append_column("granted_location", locations)

@@ -5,6 +5,7 @@ from collections import deque
 import numpy as np
 import pyarrow as pa
 
+from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.tasks import rows_of, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -18,7 +19,7 @@ _Move = tuple[int, int]
 
 
 class Zone:
-    """Rooms, smallest first, and the kinds of classes in them as parallel arrays.
+    """Rooms, smallest first, and the kinds of classes in them, smallest first, as parallel arrays.
 
     Classes of one kind share room, weekly time and headcount; `count` says how many there are.
     """
@@ -27,50 +28,52 @@ class Zone:
         self.seats = rooms["seats"].to_numpy()
         number = {name: index for index, name in enumerate(rooms["location"].to_pylist())}
         self.room = np.array([number[name] for [name] in rows_of(kinds, "location")], int)
-        names = ["day_mask", "start_minute", "end_minute", "headcount", "count"]
-        self.mask, self.start, self.end, self.size, self.count = (
-            kinds[name].to_numpy().copy() for name in names
-        )
-        self.has_moved = np.zeros(len(kinds), bool)
+        when = np.column_stack([kinds[name].to_numpy() for name in WEEKLY_TIME])
+        self.times, self.time = np.unique(when, axis=0, return_inverse=True)
+        self.size, self.count = kinds["headcount"].to_numpy(), kinds["count"].to_numpy().copy()
+        self.n_published = len(kinds)
 
     def shortest_chain(self, first: int) -> list[_Move]:
-        """The fewest moves that seat a class of this kind, or none if no chain does.
+        """The fewest moves that seat a class of this kind, or none if the search finds no chain.
 
         Each move but the last goes to a room where exactly one class is in the way, and that
         class moves next. The last goes to a free room, which may be one that the chain has left.
+        Of the classes at one weekly time the smallest fits most easily, so only it is followed.
         """
         queue = deque([(first, [])])
-        seen = self.has_moved.copy()
-        seen[first] = True
+        smallest = np.full(len(self.times), np.inf)
+        smallest[self.time[first]] = self.size[first]
         while queue:
             kind, chain = queue.popleft()
-            shares_day = self.mask & self.mask[kind] > 0
-            overlaps = shares_day & (self.start < self.end[kind]) & (self.end > self.start[kind])
-            staying = self.count.copy()
+            staying = self.count * self._overlapping(kind)
             staying[[moved for moved, _ in chain]] -= 1
-            in_the_way = np.flatnonzero(overlaps & (staying > 0))
+            in_the_way = np.flatnonzero(staying > 0)
             per_room = np.bincount(self.room[in_the_way], staying[in_the_way], len(self.seats))
             suits = self.seats >= max(self.size[kind], 1)
             suits[[self.room[kind], *(room for _, room in chain)]] = False
             free = np.flatnonzero(suits & (per_room == 0))
             if len(free):
                 return [*chain, (kind, free[0])]
-            alone = (suits & (per_room == 1))[self.room[in_the_way]]
-            following = in_the_way[alone & ~seen[in_the_way]]
-            seen[following] = True
+            alone = in_the_way[(suits & (per_room == 1))[self.room[in_the_way]]]
+            is_smaller = self.size[alone] < smallest[self.time[alone]]
+            movable = alone[is_smaller & (alone < self.n_published)]
+            following = movable[np.unique(self.time[movable], return_index=True)[1]]
+            smallest[self.time[following]] = self.size[following]
             queue.extend((other, [*chain, (kind, self.room[other])]) for other in following)
         return []
 
     def move(self, kind: int, room: int) -> None:
         """Turn one class into a kind of its own in the new room, where it then stays."""
         self.count[kind] -= 1
-        self.mask, self.start, self.end, self.size = (
-            np.append(values, values[kind])
-            for values in (self.mask, self.start, self.end, self.size)
-        )
-        self.room = np.append(self.room, room)
         self.count = np.append(self.count, 1)
-        self.has_moved = np.append(self.has_moved, True)
+        self.room = np.append(self.room, room)
+        self.time = np.append(self.time, self.time[kind])
+        self.size = np.append(self.size, self.size[kind])
+
+    def _overlapping(self, kind: int) -> np.ndarray:
+        masks, starts, ends = self.times.T
+        mask, start, end = self.times[self.time[kind]]
+        return ((masks & mask > 0) & (starts < end) & (ends > start))[self.time]
 
 
 def find_chains(kinds: pa.Table, rooms: pa.Table) -> pa.Table:
@@ -79,14 +82,17 @@ def find_chains(kinds: pa.Table, rooms: pa.Table) -> pa.Table:
     `place` numbers the classes of a kind as they move. Each chain builds on those before it.
     """
     rooms = rooms.sort_by([("seats", "ascending"), ("location", "ascending")])
-    order = ["headcount", "location", "day_mask", "start_minute", "end_minute"]
-    kinds = kinds.sort_by([(name, "ascending") for name in order])
+    kinds = kinds.sort_by([(name, "ascending") for name in ("headcount", "location", *WEEKLY_TIME)])
     zone = Zone(kinds, rooms)
-    initial = zone.count.copy()
-    seats = zone.seats[zone.room]
-    moves, n_chains = [], 0
+    initial, seats = zone.count.copy(), zone.seats[zone.room]
+    n_too_small = np.searchsorted(zone.seats, zone.size)
+    moves, n_chains, hopeless = [], 0, set()
     for first in np.flatnonzero((seats > 0) & (zone.size > seats))[::-1]:
-        while zone.count[first] and (chain := zone.shortest_chain(first)):
+        plight = zone.room[first], zone.time[first], n_too_small[first]
+        while zone.count[first] and plight not in hopeless:
+            if not (chain := zone.shortest_chain(first)):
+                hopeless.add(plight)
+                break
             n_chains += 1
             for step, (kind, room) in enumerate(chain, 1):
                 zone.move(kind, room)

@@ -34,9 +34,9 @@ def optimize_timetable(
     """
     rooms = zones.with_zones(rooms)
     entries = materialize(_entries(sections, rooms, requests))
-    ranked = OrderedGroups.of(entries, ZONE, _PRIORITY).with_row_number("rank").rows
-    ranked = ranked.drop("requested_micros", "minus_students")
-    in_task = F.col("rank") <= ENTRIES_PER_TASK
+    by_zone = OrderedGroups.of(entries, ZONE, _PRIORITY)
+    ranked = by_zone.with_row_number("rank").rows.drop("requested_micros", "minus_students")
+    in_task = F.col("rank") <= ENTRIES_PER_TASK if by_zone.has_hot_groups else F.lit(True)
     in_use, rebuild = entries.select(ZONE).distinct(), rebuild_below(peak_share)
     solved = zones.per_zone(ranked.where(in_task), in_use, rooms, rebuild, PLACEMENT)
     solved = materialize(solved.unionByName(ranked.where(~in_task), allowMissingColumns=True))

@@ -10,8 +10,9 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 
@@ -29,53 +30,60 @@ PLACEMENT = "new_location string, new_seats int, new_start int"
 class _Entry:
     day_mask: int
     start: int
-    end: int
+    length: int
     students: int
     room: int | None
     new_room: int | None = None
     new_start: int | None = None
 
-    def starts_nearest_first(self) -> list[int]:
-        others = (start for start in NEW_STARTS if start + self.end - self.start <= CLOSES_AT)
-        return sorted({self.start, *others}, key=lambda start: (abs(start - self.start), start))
-
-    def place(self, grid: WeekGrid, starts: Iterable[int], seats: int, ceiling: float) -> bool:
-        """Take a room at the first start that allows it: its own, or else the tightest."""
-        for start in starts:
-            moments = grid.covered_by(self.day_mask, start, start + self.end - self.start)
-            free = grid.free_rooms(moments, seats)
-            if free and grid.most_in_use(moments) < ceiling:
-                stays = self.room is not None and free >> self.room & 1
-                self.new_room = self.room if stays else next(positions(free))
-                self.new_start = start
-                grid.book(moments, 1 << self.new_room)
-                return True
-        return False
+    def moments(self, grid: WeekGrid, start: int) -> list[int]:
+        return grid.covered_by(self.day_mask, start, start + self.length)
+
+    def other_starts(self) -> list[int]:
+        """The starts that it can be moved to, the nearest first."""
+        starts = (start for start in NEW_STARTS if start + self.length <= CLOSES_AT)
+        return sorted(starts, key=lambda start: abs(start - self.start))
+
+    def place(self, grid: WeekGrid, start: int, rooms: int, ceiling: float) -> bool:
+        """Take one of the rooms at this start, if possible: its own, or else the tightest."""
+        moments = self.moments(grid, start)
+        free = grid.free(rooms, moments)
+        if not free or grid.most_in_use(moments) >= ceiling:
+            return False
+        stays = self.room is not None and free >> self.room & 1
+        self.new_room = self.room if stays else next(positions(free))
+        self.new_start = start
+        grid.book(1 << self.new_room, moments)
+        return True
+
+
+def _keep(grid: WeekGrid, classes: list[_Entry], ceiling: float) -> None:
+    for entry in classes:
+        # A class that no room can seat has nothing to gain from leaving its own.
+        seats_needed = entry.students if entry.students <= grid.seats[-1] else 0
+        entry.place(grid, entry.start, grid.seating(seats_needed) & 1 << entry.room, ceiling)
 
 
 def _move(grid: WeekGrid, entries: list[_Entry], ceiling: float, settle: bool = False) -> None:
-    # Rooms only get busier, so a wish that has failed once need not be tried again.
+    # Rooms only get busier, so a search of the whole day that has failed need not be repeated.
     hopeless = set()
-    for entry in entries:
-        seats = min(entry.students, grid.seats[entry.room]) if settle else entry.students
-        wish = entry.day_mask, entry.start, entry.end, seats
-        if entry.new_room is not None or wish in hopeless:
+    for entry in (entry for entry in entries if entry.new_room is None):
+        rooms = grid.seating(entry.students)
+        if settle:
+            rooms |= grid.seating(grid.seats[entry.room])
+        wish = entry.day_mask, entry.length, rooms
+        if entry.place(grid, entry.start, rooms, ceiling) or wish in hopeless:
             continue
-        if not entry.place(grid, entry.starts_nearest_first(), seats, ceiling):
+        if not any(entry.place(grid, start, rooms, ceiling) for start in entry.other_starts()):
             hopeless.add(wish)
 
 
 def _rebuild(grid: WeekGrid, entries: list[_Entry], peak_share: float) -> None:
     classes = [entry for entry in entries if entry.room is not None]
     requests = [entry for entry in entries if entry.room is None]
-    published = [grid.covered_by(entry.day_mask, entry.start, entry.end) for entry in classes]
-    at_once = Counter(moment for moments in published for moment in moments)
+    at_once = Counter(chain.from_iterable(entry.moments(grid, entry.start) for entry in classes))
     ceiling = peak_share * max(at_once.values(), default=math.inf)
-    for entry, moments in zip(classes, published):
-        # A class that no room can seat has nothing to gain from leaving its own.
-        seats = entry.students if entry.students <= grid.seats[-1] else 0
-        if grid.free_rooms(moments, seats) >> entry.room & 1:
-            entry.place(grid, [entry.start], seats, ceiling)
+    _keep(grid, classes, ceiling)
     _move(grid, classes, ceiling)
     _move(grid, classes, math.inf)
     _move(grid, classes, math.inf, settle=True)
@@ -90,9 +98,10 @@ def rebuild_below(peak_share: float) -> Callable[[pa.Table, pa.Table], pa.Table]
         table = table.sort_by("rank")
         rooms = rooms.sort_by([("seats", "ascending"), ("location", "ascending")])
         number = {name: index for index, name in enumerate(rooms["location"].to_pylist())}
+        rows = rows_of(table, *WEEKLY_TIME, "students", "location")
         entries = [
-            _Entry(*values, number.get(location))
-            for *values, location in rows_of(table, *WEEKLY_TIME, "students", "location")
+            _Entry(day_mask, start, end - start, students, number.get(location))
+            for day_mask, start, end, students, location in rows
         ]
         moments = Moments([*NEW_STARTS, *(entry.start for entry in entries)])
         _rebuild(WeekGrid(rooms["seats"].to_pylist(), moments), entries, peak_share)

@@ -85,6 +85,8 @@ def run_report(
     report = REPORTS[name]
     options = {"rules": report.rules, **options}
     folders.require_absent(spark, output_path)
+    if report.logs_malformed:
+        folders.require_absent(spark, malformed_log_path(output_path))
     lines = with_fields(read_lines(spark, input_path), options["rules"].layout)
     rows = materialize(report.plan(lines, **options))
     if report.logs_malformed:

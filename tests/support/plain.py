@@ -10,10 +10,39 @@ _WEEK = "MTWRFSU"
 _PADDING = "".join(map(chr, range(33)))
 
 
+def fields(text, separator=","):
+    pieces = text.split(separator)
+    while pieces and not pieces[-1]:
+        pieces.pop()
+    return pieces
+
+
+def integer(text):
+    is_number = re.fullmatch("[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31
+    return int(text) if is_number else None
+
+
+def hall_and_room(location):
+    """The two as a list, or None if the location has no room."""
+    place = [piece.strip(_PADDING) for piece in fields(location, " ")[:2]]
+    return place if len(place) == 2 and place[1].upper() not in ("", "ARR") else None
+
+
+def has_placeholder(text, *prefixes):
+    return text.strip(_PADDING).upper().startswith(prefixes)
+
+
+def day_letters(days):
+    if "-" not in days:
+        return days
+    if len(days) < 3 or not {days[0], days[2]} <= set(_WEEK):
+        return ""
+    return _WEEK[_WEEK.index(days[0]) : _WEEK.index(days[2]) + 1]
+
+
 def weekdays(days):
-    if re.fullmatch(f"[{_WEEK}]-[{_WEEK}]", days or ""):
-        return set(_WEEK[_WEEK.index(days[0]) : _WEEK.index(days[2]) + 1])
-    return set(days) if days and set(days) <= set(_WEEK) else set()
+    is_strict = re.fullmatch(f"[{_WEEK}]+|[{_WEEK}]-[{_WEEK}]", days or "")
+    return set(day_letters(days)) if is_strict else set()
 
 
 def minutes(time_slot):
@@ -30,18 +59,12 @@ def week_minutes(days, time_slot):
     return frozenset((day, minute) for day in weekdays(days) for minute in minutes(time_slot))
 
 
-def _starts_with(text, *prefixes):
-    return text.strip(_PADDING).upper().startswith(prefixes)
-
-
 def is_scheduled(section):
-    if any(section[name] is None for name in MEETING):
-        return False
-    room = (section["location"] + " ").split(" ")[1].strip(_PADDING)
-    return not (
-        room.upper() in ("", "ARR")
-        or _starts_with(section["location"], "UNK", "ARR", "R25")
-        or any(_starts_with(section[name], "UNK", "ARR") for name in ("days", "time_slot"))
+    return (
+        all(section[name] is not None for name in MEETING)
+        and hall_and_room(section["location"])
+        and not has_placeholder(section["location"], "UNK", "ARR", "R25")
+        and not any(has_placeholder(section[name], "UNK", "ARR") for name in ("days", "time_slot"))
     )
 
 

@@ -101,6 +101,18 @@ def test_a_chain_makes_way_when_no_large_room_is_free(spark, tmp_path):
     ]
 
 
+def test_two_classes_trade_rooms_and_one_that_fits_nowhere_is_listed(spark, tmp_path):
+    rooms = [room("Ash 1", 10), room("Ash 2", 50), room("Ash 3", 50)]
+    sizes = {"Ash 1": 45, "Ash 2": 8, "Ash 3": 51}
+    classes = [section(location=location, enrolled=size) for location, size in sizes.items()]
+    moves = jobs.room_swap_chains(spark, write_tables(tmp_path, rooms=rooms, sections=classes))
+    assert sorted(bag(moves.select("location", "new_location", "outcome"))) == [
+        ("Ash 1", "Ash 2", "swap_chain"),
+        ("Ash 2", "Ash 1", "swap_chain"),
+        ("Ash 3", None, "unseated"),
+    ]
+
+
 def test_swaps_seat_classes_without_making_a_clash(spark, data_dir):
     tables = read_rows(data_dir)
     rooms = {entry["location"]: entry for entry in tables["rooms"]}

@@ -1,5 +1,7 @@
 """The command line, which joins the session of the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from chalkline.catalog import JOBS
@@ -15,6 +17,11 @@ def test_list_describes_every_job(capsys):
     assert [words[0] for words in described if len(words) > 4] == list(JOBS)
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_report_takes_options_and_fails_on_existing_output(tmp_path):
     source = write_text(tmp_path / "in.csv", DEPT_LINES)
     command = ["report", "size_share_by_dept", source, f"{tmp_path}/out", "--keep-ties"]

@@ -1,9 +1,16 @@
 """How single values are read."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from chalkline.functions import dates, places, sizes, text, week
+from chalkline.operators.derive import explode_days
+from chalkline.sources.exports import SCHEDULE
+from tests.support import plain
+from tests.support.tables import bag, split_lines
 
 
 @pytest.fixture
@@ -86,3 +93,38 @@ def test_padding_never_cuts_a_number(check):
 
 def test_folding_a_name_leaves_other_alphabets_alone(check):
     check(text.folded_name("x"), {" Intro \t TO  Art\t": "intro to art", "ÄRZTE": "Ärzte"})
+
+
+@pytest.fixture(scope="module")
+def noise():
+    """Made-up scraps of text, from the pieces that the rules are sensitive to."""
+    pieces = [*"MWFUm--,,,   \t\n\x00+07", "arr", "ARR", "Unk", "r25", "é", "🎓", "\xa0", "\x85"]
+    rng = random.Random(0)
+    return sorted({"".join(rng.choices(pieces, k=rng.randrange(7))) for _ in range(20_000)})
+
+
+def test_any_text_is_read_as_plain_python_reads_it(spark, noise):
+    rows = split_lines(spark, noise).select(
+        "line",
+        F.slice(F.array(*SCHEDULE.fields), 1, "n_fields"),
+        F.array(dates.season("line"), dates.year("line")),
+        F.when(places.has_room("line"), F.array(places.hall("line"), places.room("line"))),
+        text.has_placeholder("line", ["UNK", "ARR", "R25"]),
+        text.integer("line"),
+        F.when(week.has_weekdays("line"), week.weekday_mask("line")).otherwise(0),
+    )
+    for line, *actual in rows.collect():
+        season, *later = plain.fields(line, " ") or [""]
+        assert actual == [
+            plain.fields(line),
+            [season, later[0] if later else None],
+            plain.hall_and_room(line),
+            plain.has_placeholder(line, "UNK", "ARR", "R25"),
+            plain.integer(line),
+            sum(1 << week.WEEK.index(day) for day in plain.weekdays(line)),
+        ], line
+
+
+def test_any_day_code_gives_one_row_per_day_letter(spark, noise):
+    days = explode_days(split_lines(spark, noise).selectExpr("line AS days"))
+    assert bag(days) == Counter((code, day) for code in noise for day in plain.day_letters(code))
