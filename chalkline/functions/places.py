@@ -1,7 +1,6 @@
 """Expressions over locations, which are written as `<hall> <room>`."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from chalkline.functions.text import PADDING, ColumnOrName, first_piece, second_piece, trimmed
 

@@ -7,6 +7,7 @@ tests an ask against a whole shard at once. Both the rooms and the asks of a tas
 however large a campus is.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -23,6 +24,7 @@ from chalkline.sources.scratch import materialize
 
 ROOMS_PER_SHARD = 16_384
 ASKS_PER_TASK = 200_000
+WAVE_GROWTH = 4
 
 SITE = ["campus", "semester"]
 ASK = [*SITE, *WEEKLY_TIME, "seats_needed"]
@@ -85,42 +87,60 @@ class RoomBook:
 
         Returns the asks that got a room, the tightest free one, with it as `granted_location`.
 
+        A queue too long for one task is served in growing waves. Rooms only get busier, so after
+        each wave the asks that nothing fits any more are refused at once, in parallel.
+        """
+        book, waiting, grants = self, asks, []
+        for wave in itertools.count():
+            turns = materialize(OrderedGroups.of(waiting, SITE, order).with_row_number("turn").rows)
+            in_wave = F.col("turn") <= ASKS_PER_TASK * WAVE_GROWTH**wave
+            grants.append(book._pass_through_shards(turns.where(in_wave)))
+            waiting = turns.where(~in_wave).drop("turn")
+            if waiting.isEmpty():
+                return reduce(DataFrame.unionByName, grants).drop("turn", "shard")
+            book = book._after(grants[-1], waiting)
+            waiting = waiting.join(book.answers(waiting), ASK, "semi")
+
+    def _pass_through_shards(self, turns: DataFrame) -> DataFrame:
+        """The grants for numbered asks, exactly as if they were served one by one.
+
         Since every ask prefers smaller rooms, a shard only needs to see the asks that all
         smaller shards have turned away. So asks enter a batch at a time and move on one shard
-        per pass, with exactly the result of serving them one by one. Most campuses take one pass.
+        per pass, all shards working at once. Most campuses take a single pass.
         """
-        book, waiting, queue, grants = self, asks, [], []
-        while True:
-            if waiting is not None:
-                ordered = OrderedGroups.of(waiting, SITE, order)
-                turns = materialize(ordered.with_row_number("turn").rows)
-                queue.append(turns.where(f"turn <= {ASKS_PER_TASK}").withColumn("shard", F.lit(0)))
-                later = turns.where(f"turn > {ASKS_PER_TASK}").drop("turn")
-                waiting = None if later.isEmpty() else later
-            served = book._serve(reduce(DataFrame.unionByName, queue))
-            grants.append(served.where("granted_location IS NOT NULL").drop("turn", "shard"))
+
+        def batch(number: int) -> DataFrame:
+            is_due = F.col("turn").between(number * ASKS_PER_TASK + 1, (number + 1) * ASKS_PER_TASK)
+            return turns.where(is_due).withColumn("shard", F.lit(0))
+
+        later_shards = self.rooms.where(f"shard > 0 AND room_no % {ROOMS_PER_SHARD} = 0")
+        book, queue, grants = self, batch(0), []
+        for next_batch in itertools.count(1):
+            served = book._serve(queue)
+            grants.append(served.where("granted_location IS NOT NULL"))
             passed_on = (
                 served.where("granted_location IS NULL")
-                .selectExpr(*asks.columns, "turn", "shard + 1 AS shard")
-                .join(self.rooms.where("shard > 0"), ["campus", "shard"], "semi")
+                .selectExpr(*turns.columns, "shard + 1 AS shard")
+                .join(later_shards, ["campus", "shard"], "semi")
             )
-            queue = [] if passed_on.isEmpty() else [materialize(passed_on)]
-            unfinished = [rows.select(SITE) for rows in (*queue, waiting) if rows is not None]
-            if not unfinished:
+            queue = passed_on.unionByName(batch(next_batch))
+            if queue.isEmpty():
                 return reduce(DataFrame.unionByName, grants)
-            sites = materialize(reduce(DataFrame.union, unfinished).distinct())
-            granted = grants[-1].withColumn("location", F.col("granted_location"))
-            busy = book.busy.unionByName(_as_bit_sets(granted, self.rooms))
-            book = replace(book, busy=busy.join(sites, SITE, "semi")).materialized()
-            if waiting is not None:
-                # Rooms only get busier, so an ask that nothing fits now need not wait its turn.
-                waiting = waiting.join(book.answers(waiting), ASK, "semi")
+            queue = materialize(queue)
+            book = book._after(grants[-1], queue)
 
     def _serve(self, queue: DataFrame) -> DataFrame:
         tasks = queue.select(_SHARD).distinct()
         added = "granted_location string"
         return materialize(self._per_task(queue, tasks, week_grid.grant_in_turn, added))
 
+    def _after(self, grants: DataFrame, asks: DataFrame) -> Self:
+        """The book with the grants entered, cut down to where these asks are still open."""
+        sites = materialize(asks.select(SITE).distinct())
+        granted = grants.withColumn("location", F.col("granted_location"))
+        busy = self.busy.unionByName(_as_bit_sets(granted, self.rooms))
+        return replace(self, busy=busy.join(sites, SITE, "semi")).materialized()
+
     def _per_task(self, asks: DataFrame, tasks: DataFrame, work: Callable, added: str) -> DataFrame:
         """Run `work` on the asks of each task, with the rooms and bookings of its shard."""
         shards = self.rooms.join(tasks, ["campus", "shard"]).unionByName(

@@ -31,8 +31,14 @@ def one_edit_neighbours(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     for all of its texts at once.
     """
     texts = materialize(texts.withColumn("text_id", F.monotonically_increasing_id()))
+    near = _neighbours_by_pattern(_patterns(texts, keys), keys)
+    return texts.join(near, "text_id", "left").fillna({"near_weight": 0}).drop("text_id")
+
+
+def _patterns(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per text and pattern that it may share: the place of the `hole`, and the `rest`."""
     stretches = _stretches_in_question(texts, keys).join(texts, "text_id")
-    patterns = stretches.selectExpr("*", "explode(sequence(low, high - 1)) AS hole").selectExpr(
+    return stretches.selectExpr("*", "explode(sequence(low, high - 1)) AS hole").selectExpr(
         *keys,
         "text_id",
         "weight",
@@ -43,6 +49,10 @@ def one_edit_neighbours(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Deleting any character of a run gives the same text, so only the first may count.
         "fills AND (hole = 0 OR substring(text, hole, 1) <> substring(text, hole + 1, 1)) AS leads",
     )
+
+
+def _neighbours_by_pattern(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Texts that fill a hole are neighbours of each other, and of the short text without it."""
     # A pattern has at most one text per code point, which bounds this window.
     pattern = Window.partitionBy(*keys, "hole", "rest")
     totals = {}
@@ -50,7 +60,7 @@ def one_edit_neighbours(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         totals[f"{side}_weight"] = F.expr(f"sum(if({member}, weight, 0))").over(pattern)
         totals[f"{side}_label"] = F.expr(f"min(if({member}, label, NULL))").over(pattern)
     runner_up = F.expr("min(if(fills AND label > filling_label, label, NULL))").over(pattern)
-    near = (
+    return (
         patterns.withColumns(totals)
         .withColumn("runner_up", runner_up)
         .selectExpr(
@@ -62,7 +72,6 @@ def one_edit_neighbours(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy("text_id")
         .agg(F.sum("n").alias("near_weight"), F.min("best").alias("near_label"))
     )
-    return texts.join(near, "text_id", "left").fillna({"near_weight": 0}).drop("text_id")
 
 
 def _stretches_in_question(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ def room_closure_impact(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     """Per used room and semester, its timed meetings and those that no other room could take.
 
     A meeting is stranded if no room of its campus is both large enough and free at its time.
-    Each is judged alone, against the published schedule.
+    Each is tried alone, against the published schedule.
     """
     needs = timed_meetings_in_rooms(sections, rooms).withColumnRenamed("headcount", "seats_needed")
     classes = materialize(needs.groupBy("location", *ASK).count())

@@ -67,23 +67,24 @@ def alternative_times(requests: DataFrame, book: RoomBook) -> DataFrame:
     time helps has no row.
     """
     book, asks = book.materialized(), valid_requests(requests)
-    blocked = asks.select(ASK).distinct().join(book.offers(asks, 1), ASK, "anti")
-    shifts = blocked.select("*", F.explode(F.lit(list(NEW_STARTS))).alias("new_start")).selectExpr(
-        "*", "new_start - start_minute AS shift_minutes"
+    shifted = materialize(
+        asks.join(book.answers(asks), ASK, "anti")
+        .select("request_id", *ASK, F.explode(F.lit(list(NEW_STARTS))).alias("new_start"))
+        .withColumn("shift_minutes", F.expr("new_start - start_minute"))
+        .withColumn("start_minute", F.col("new_start"))
+        .withColumn("end_minute", F.expr("end_minute + shift_minutes"))
+        .where(F.col("end_minute") <= CLOSES_AT)
     )
-    shift = F.col("shift_minutes")
-    shifted = materialize(_moved(shifts, shift).where(F.col("end_minute") <= CLOSES_AT))
-    possible = _moved(shifted.join(book.offers(shifted, 1), ASK), -shift)
-    nearest = top_per_group(possible, ASK, [F.abs(shift), shift, "room_no"], 1)
-    return _moved(asks.join(nearest, ASK), shift).select(
-        "request_id", slot_label("start_minute", "end_minute").alias("time_slot"), shift, "location"
+    possible = shifted.join(book.answers(shifted), ASK)
+    nearest = top_per_group(possible, ["request_id"], [F.abs("shift_minutes"), "shift_minutes"], 1)
+    return nearest.select(
+        "request_id",
+        slot_label("start_minute", "end_minute").alias("time_slot"),
+        "shift_minutes",
+        F.col("best_location").alias("location"),
     )
 
 
-def _moved(asks: DataFrame, shift: Column) -> DataFrame:
-    return asks.withColumns({name: F.col(name) + shift for name in ("start_minute", "end_minute")})
-
-
 def _grants(requests: DataFrame, book: RoomBook) -> DataFrame:
     grants = book.allocate(valid_requests(requests).select(*ASK, *REQUEST_ORDER), REQUEST_ORDER)
     return grants.selectExpr("request_id", "granted_location AS location")

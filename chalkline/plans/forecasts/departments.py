@@ -15,7 +15,7 @@ from chalkline.operators.summaries import label_of_max
 from chalkline.sources.exports import DEPT_SCHEDULE, SCHEDULE, Layout
 
 HOLD_OUT_ONE_IN = 5
-# A word is judged as if this many more courses had contradicted it, so rare words count less.
+# A word is rated as if this many more courses had contradicted it, so rare words count less.
 DOUBT = 2
 
 _MODEL = "word string, dept string, reliability double"

@@ -39,18 +39,7 @@ def room_demand_outlook(peaks: DataFrame, rooms: DataFrame, years_ahead: int = 3
     `min_size` seats, as does `supply`. `rooms_short` and `rooms_short_at_high` say how many more
     are needed for the expected and for the high figure.
     """
-    lines = materialize(
-        peaks.groupBy(_SERIES).agg(
-            F.expr("int(count(*)) AS n_years"),
-            F.expr("max(calendar_year) AS last_year"),
-            F.expr("max_by(peak, calendar_year) AS last_peak"),
-            F.expr("avg(calendar_year) AS mean_year"),
-            F.expr("avg(peak) AS mean_peak"),
-            F.expr("coalesce(regr_slope(peak, calendar_year), 0) AS growth"),
-            F.expr("regr_sxx(peak, calendar_year) AS year_squares"),
-            F.expr("regr_syy(peak, calendar_year) AS peak_squares"),
-        )
-    )
+    lines = materialize(_trend_lines(peaks))
     newest = F.lit(lines.agg(F.max("last_year")).first()[0]).cast("int")
     unexplained = "greatest(peak_squares - growth * growth * year_squares, 0) / (n_years - 2)"
     error = F.expr(f"sqrt({unexplained} * (1 + 1 / n_years + ahead * ahead / year_squares))")
@@ -74,3 +63,16 @@ def room_demand_outlook(peaks: DataFrame, rooms: DataFrame, years_ahead: int = 3
             "if(high_rooms < supply, 0, ceil(high_rooms) - supply) AS rooms_short_at_high",
         )
     )
+
+
+def _trend_lines(peaks: DataFrame) -> DataFrame:
+    return peaks.groupBy(_SERIES).agg(
+        F.expr("int(count(*)) AS n_years"),
+        F.expr("max(calendar_year) AS last_year"),
+        F.expr("max_by(peak, calendar_year) AS last_peak"),
+        F.expr("avg(calendar_year) AS mean_year"),
+        F.expr("avg(peak) AS mean_peak"),
+        F.expr("coalesce(regr_slope(peak, calendar_year), 0) AS growth"),
+        F.expr("regr_sxx(peak, calendar_year) AS year_squares"),
+        F.expr("regr_syy(peak, calendar_year) AS peak_squares"),
+    )

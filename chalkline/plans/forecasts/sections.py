@@ -133,7 +133,7 @@ def _with_log_enrolled(sections: DataFrame) -> DataFrame:
 
 
 def _size_model(family: str, seasons: Sequence[str]) -> Regression:
-    """A known course is judged by how its usual size fills the room, a new one by the room."""
+    """A known course is rated by how its usual size fills the room, a new one by the room."""
     fill = "log_usual - log_capacity"
     terms = {
         "known course": F.expr("log_usual IS NOT NULL"),

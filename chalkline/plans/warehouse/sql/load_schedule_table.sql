@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE
             WHEN n_fields <> 9 THEN 'field_count'
@@ -10,6 +10,6 @@ WITH judged AS (
 SELECT line_id, reason, season_text AS season, TRY_CAST(year_text AS INT) AS year,
     if(is_housed, hall, NULL) AS hall, if(is_housed, room, NULL) AS room,
     days, time_slot, course_num, course_name, enrolled, capacity
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 UNION ALL BY NAME
-SELECT line_id, reason FROM judged WHERE reason IS NOT NULL
+SELECT line_id, reason FROM checked WHERE reason IS NOT NULL

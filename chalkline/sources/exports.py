@@ -7,7 +7,6 @@ empty fields do not count. Reading checks nothing and drops nothing.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chalkline.sources.tables import read_table
 

@@ -3,10 +3,10 @@
 import pytest
 
 from chalkline.plans.enrollment.jobs import dashboard_cube
-from chalkline.plans.warehouse import current, jobs, loading
+from chalkline.plans.warehouse import current, jobs, loading, room_totals
 from chalkline.sources.stored import KeyedTable
 from tests.support.duck import assert_as_defined, query
-from tests.support.tables import bag, write_tables
+from tests.support.tables import bag, delivered, frame, write_tables
 
 
 @pytest.fixture
@@ -76,6 +76,14 @@ def test_room_totals_resume_at_the_first_unfinished_year(spark, output, awkward_
         assert_as_defined(result.toArrow(), "incremental_room_utilization", awkward_dir)
 
 
+def test_a_batch_that_is_offered_twice_counts_once(spark, output):
+    table = room_totals.room_totals_table(spark, output)
+    for label, enrolled in [("monday", 20), ("tuesday", 5), ("monday", 20)]:
+        lines = [delivered(f"1,Fall 2021,Ash 1,M,9AM,101,Algebra,{enrolled},40")]
+        room_totals.merge_batch(frame(spark, "schedule_lines", lines), label, table)
+    assert bag(table.read()) == {("Ash", "1", 25, 2, 20): 1}
+
+
 def test_a_new_dashboard_extract_replaces_the_earlier_one(spark, output, small_dir, awkward_dir):
     dashboard_cube(spark, small_dir, output)
     result = dashboard_cube(spark, awkward_dir, output)
