@@ -10,18 +10,18 @@ from chalkline.operators.meetings import scheduled
 from chalkline.operators.summaries import top_per_group
 from chalkline.plans.reports.rules import YEAR_SIZE_RULES
 from chalkline.sources.scratch import materialize
-from chalkline.sources.stored import KeyedTable
+from chalkline.sources.stored import PlainTable
 
 _DIMENSIONS = ["calendar_year", "season", "dept"]
 
 
-def cube_table(spark: SparkSession, path: str) -> KeyedTable:
+def cube_table(spark: SparkSession, path: str) -> PlainTable:
     """The stored cube. Readers see the earlier extract until a new one is complete."""
     schema = (
         "rollup_level int, calendar_year int, season string, dept string, n_sections bigint, "
         "n_locations bigint, total_enrolled bigint, mean_enrolled double"
     )
-    return KeyedTable(spark, path, schema)
+    return PlainTable(spark, path, schema)
 
 
 def dashboard_cube(sections: DataFrame, semesters: DataFrame) -> DataFrame:

@@ -59,23 +59,26 @@ def room_usage_with_idle_rooms(
     sections: DataFrame, rooms: DataFrame, semesters: DataFrame
 ) -> DataFrame:
     """Bookings per room summarized by campus, semester and weekday, with idle rooms as 0."""
-    per_day = (f"'{day}', sum(bit_get(day_mask, {bit}))" for bit, day in enumerate(WEEK))
-    booked = (
-        weekly_bookings(sections)
-        .groupBy(ROOM_SEMESTER)
-        .agg(F.expr(f"map({', '.join(per_day)}) AS per_day"))
-    )
-    room_days = (
+    per_day = (F.expr(f"sum(bit_get(day_mask, {bit})) AS {day}") for bit, day in enumerate(WEEK))
+    booked = weekly_bookings(sections).groupBy(ROOM_SEMESTER).agg(*per_day)
+    # The days stay side by side until the end, so that there is one row per room to sort.
+    day_summaries = [
+        F.struct(
+            F.lit(day).alias("weekday"),
+            F.expr("count(*) AS n_rooms"),
+            F.expr(f"count_if({day} = 0) AS idle_rooms"),
+            *extremes(day, "location"),
+            F.expr(f"avg({day}) AS mean_bookings"),
+        )
+        for day in WEEK
+    ]
+    summary = (
         rooms.select("campus", "location", F.explode(all_semesters(semesters)).alias("semester"))
         .join(booked, ROOM_SEMESTER, "left")
-        .withColumn("weekday", F.explode(F.lit(list(WEEK))))
-        .withColumn("bookings", F.expr("coalesce(per_day[weekday], 0)"))
-    )
-    summary = room_days.groupBy("campus", "semester", "weekday").agg(
-        F.count("*").alias("n_rooms"),
-        F.expr("count_if(bookings = 0) AS idle_rooms"),
-        *extremes("bookings", "location"),
-        F.avg("bookings").alias("mean_bookings"),
+        .fillna(0)
+        .groupBy("campus", "semester")
+        .agg(F.array(day_summaries).alias("week"))
+        .select("campus", "semester", F.inline("week"))
     )
     return summary.withColumnsRenamed(
         {

@@ -8,10 +8,10 @@ from chalkline.functions.places import hall, room
 from chalkline.functions.text import integer
 from chalkline.operators.meetings import is_housed
 from chalkline.sources.exports import SCHEDULE, with_fields
-from chalkline.sources.stored import AppendOnlyTable
+from chalkline.sources.stored import PlainTable
 
 
-def schedule_table(spark: SparkSession, path: str) -> AppendOnlyTable:
+def schedule_table(spark: SparkSession, path: str) -> PlainTable:
     """The typed lines under `status=loaded`, by year, and the quarantine under `status=rejected`.
 
     Both are written by one commit, so no stop can leave a load half done.
@@ -21,15 +21,15 @@ def schedule_table(spark: SparkSession, path: str) -> AppendOnlyTable:
         "days string, time_slot string, course_num string, course_name string, enrolled int, "
         "capacity int, line string, source_file string, status string"
     )
-    return AppendOnlyTable(spark, path, schema, partition_by=("status", "year"))
+    return PlainTable(spark, path, schema, partition_by=("status", "year"))
 
 
-def loaded_lines(table: AppendOnlyTable) -> DataFrame:
+def loaded_lines(table: PlainTable) -> DataFrame:
     """The typed schedule. A filter on `year` reads only that year's files."""
     return table.read().where("status = 'loaded'").drop("status", "reason", "line", "source_file")
 
 
-def quarantined_lines(table: AppendOnlyTable) -> DataFrame:
+def quarantined_lines(table: PlainTable) -> DataFrame:
     """The rejected lines with their text, their file and the reason."""
     rejected = table.read().where("status = 'rejected'")
     return rejected.select("line_id", "line", "source_file", "reason")
@@ -63,7 +63,7 @@ def type_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_schedule(lines: DataFrame, table: AppendOnlyTable) -> None:
+def load_schedule(lines: DataFrame, table: PlainTable) -> None:
     """Add the lines whose `line_id` the table lacks, and check that every line is accounted for."""
     before = table.read()
     table.append(type_lines(lines.join(before, "line_id", "anti")))

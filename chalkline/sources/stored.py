@@ -8,6 +8,7 @@ harmless. Nothing is ever overwritten or removed. A table has one writer at a ti
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from chalkline.sources import folders
 
-# After this many updates a keyed table is written out in full, which keeps reading it cheap.
+# After this many small commits a table is written out in full, which keeps reading it cheap.
 MAX_UPDATES = 16
 
 _LABEL = r"[A-Za-z0-9_.-]+"
@@ -37,24 +38,44 @@ class _Commit(NamedTuple):
 
 
 @dataclass
-class _CommittedFolders:
+class StoredTable(ABC):
+    """The commits at `path` of a table with a DDL `schema`, stored by `partition_by` columns."""
+
     spark: SparkSession
     path: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
-        """The names in the table's DDL schema."""
+        """The names in the table's schema."""
         return StructType.fromDDL(self.schema).names
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows."""
+
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
         return [commit.label for commit in self._commits()]
 
-    def _commits(self) -> list[_Commit]:
-        pattern = f"{self.path}/commit=*/kind=*/label=*/{folders.SUCCESS_MARKER}"
-        found = (_COMMIT_FOLDER.match(path).groups() for path in folders.glob(self.spark, pattern))
-        return sorted(_Commit(int(number), kind, label) for number, kind, label in found)
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make these rows the whole table."""
+        self._commit(rows.select(self.columns), "full", label)
+
+    def consolidate(self) -> None:
+        """Write the table out in full if its rows have come to lie in many commits."""
+        _, updates = self._in_effect()
+        if len(updates) >= MAX_UPDATES:
+            self.replace(self.read())
+
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        label = label or f"{kind}-{uuid.uuid4().hex}"
+        if not re.fullmatch(_LABEL, label):
+            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+        if label not in self.labels():
+            writer = rows.write.options(**folders.MARK_SUCCESS).partitionBy(*self.partition_by)
+            writer.parquet(f"{self.path}/{_Commit(self._catch_up(), kind, label).folder}")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = f"{self.schema}, removed boolean, commit int, kind string, label string"
@@ -63,40 +84,56 @@ class _CommittedFolders:
         paths = [f"{self.path}/{commit.folder}" for commit in commits]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _commit(
-        self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
-    ) -> None:
-        label = label or f"{kind}-{uuid.uuid4().hex}"
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label in self.labels():
-            return
-        begun = folders.glob(self.spark, f"{self.path}/commit=*")
-        number = 1 + max((int(path.rpartition("=")[2]) for path in begun), default=0)
-        writer = rows.write.options(**folders.MARK_SUCCESS).partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{_Commit(number, kind, label).folder}")
+    def _in_effect(self, as_of: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
+        """The latest full commit, if there is one, and the commits since."""
+        commits = self._commits()
+        if as_of is not None:
+            commits = commits[: [commit.label for commit in commits].index(as_of) + 1]
+        base = [commit for commit in commits if commit.kind == "full"][-1:]
+        since = base[0].number if base else 0
+        return base, [commit for commit in commits if commit.number > since]
 
+    def _commits(self) -> list[_Commit]:
+        self._catch_up()
+        return self._known
 
-@dataclass
-class AppendOnlyTable(_CommittedFolders):
-    """A table that only gains rows, stored by the `partition_by` columns."""
+    @cached_property
+    def _known(self) -> list[_Commit]:
+        return self._finished("*")
+
+    def _catch_up(self) -> int:
+        """Look for commits after the last known one only, and return the first unused number."""
+        number = self._known[-1].number + 1 if self._known else 1
+        while folders.exists(self.spark, f"{self.path}/commit={number}"):
+            self._known.extend(self._finished(number))
+            number += 1
+        return number
+
+    def _finished(self, numbers: int | str) -> list[_Commit]:
+        pattern = f"{self.path}/commit={numbers}/kind=*/label=*/{folders.SUCCESS_MARKER}"
+        found = (_COMMIT_FOLDER.match(path).groups() for path in folders.glob(self.spark, pattern))
+        return sorted(_Commit(int(number), kind, label) for number, kind, label in found)
 
-    partition_by: Sequence[str] = ()
+
+@dataclass
+class PlainTable(StoredTable):
+    """A table without a key, which is added to or replaced as a whole."""
 
     def read(self) -> DataFrame:
-        """All rows of all finished commits."""
-        return self._scan(self._commits()).select(self.columns)
+        """The current rows."""
+        base, appended = self._in_effect()
+        return self._scan([*base, *appended]).select(self.columns)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of the rows or, if the write stops, none."""
-        self._commit(rows.select(self.columns), "append", label, self.partition_by)
+        self._commit(rows.select(self.columns), "append", label)
 
 
-@dataclass
-class KeyedTable(_CommittedFolders):
+@dataclass(kw_only=True)
+class KeyedTable(StoredTable):
     """A table with one row per value of `key`, whose columns hold no nulls."""
 
-    key: Sequence[str] = ()
+    key: Sequence[str]
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or the rows right after the commit with the label `as_of`."""
@@ -118,16 +155,10 @@ class KeyedTable(_CommittedFolders):
         updates = [commit for commit in self._commits() if commit.kind == "update"]
         return self._scan(updates).where("NOT removed").select("label", *self.columns)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make these rows the whole table."""
-        self._commit(rows.select(self.columns), "full", label)
-
     def upsert(self, rows: DataFrame, label: str | None = None, remove_if: str = "false") -> None:
         """Set the row of each given key, or take the key out where `remove_if` holds."""
         self._commit(rows.selectExpr(*self.columns, f"{remove_if} AS removed"), "update", label)
-        _, updates = self._in_effect()
-        if len(updates) >= MAX_UPDATES:
-            self.replace(self.read())
+        self.consolidate()
 
     def accumulate(
         self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]
@@ -136,12 +167,3 @@ class KeyedTable(_CommittedFolders):
         stored = self.read().join(rows, list(self.key), "semi")
         totals = (function(name).alias(name) for name, function in combine.items())
         self.upsert(stored.unionByName(rows).groupBy(*self.key).agg(*totals), label)
-
-    def _in_effect(self, as_of: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
-        """The latest full commit, if there is one, and the updates since."""
-        commits = self._commits()
-        if as_of is not None:
-            commits = commits[: [commit.label for commit in commits].index(as_of) + 1]
-        base = [commit for commit in commits if commit.kind == "full"][-1:]
-        since = base[0].number if base else 0
-        return base, [commit for commit in commits if commit.number > since]

@@ -8,7 +8,7 @@ from chalkline.functions.dates import utc_date
 from chalkline.operators.changes import EDIT_ORDER, is_delete, latest_changes
 from chalkline.operators.ordered import OrderedGroups
 from chalkline.sources.scratch import materialize
-from chalkline.sources.stored import AppendOnlyTable, KeyedTable
+from chalkline.sources.stored import KeyedTable, PlainTable
 from chalkline.streaming.running import first_sightings, start_batches
 
 # An edit that takes longer than this to arrive is late.
@@ -106,7 +106,7 @@ def keep_capacity_alerts(
     sections in a batch are derived anew from their whole log.
     """
     alerts = capacity_alerts_table(changes.sparkSession, output)
-    log = AppendOnlyTable(
+    log = PlainTable(
         changes.sparkSession,
         f"{output}/edits",
         "section_id bigint, changed_at timestamp, change_id bigint, excess int",
@@ -114,6 +114,7 @@ def keep_capacity_alerts(
 
     def apply(edits: DataFrame, label: str) -> None:
         log.append(edits.distinct(), label)
+        log.consolidate()
         ever_over = log.read().where("excess IS NOT NULL").select("section_id").distinct()
         touched = materialize(ever_over.join(edits.select("section_id").distinct(), "section_id"))
         standing = materialize(capacity_alerts(log.read().join(touched, "section_id", "semi")))

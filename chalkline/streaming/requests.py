@@ -5,14 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators.availability import RoomBook
 from chalkline.plans.allocation.requests import answer_requests
-from chalkline.sources.stored import AppendOnlyTable
+from chalkline.sources.stored import PlainTable
 from chalkline.streaming.running import start_batches
 
 
-def answers_table(spark: SparkSession, output: str) -> AppendOnlyTable:
+def answers_table(spark: SparkSession, output: str) -> PlainTable:
     """The answers as `keep_answering` stores them."""
     schema = "request_id bigint, status string, n_free bigint, best_location string"
-    return AppendOnlyTable(spark, f"{output}/answers", schema)
+    return PlainTable(spark, f"{output}/answers", schema)
 
 
 def keep_answering(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chalkline.sources import stored
 from chalkline.sources.scratch import materialize, scratch_folder, scratch_scope
-from chalkline.sources.stored import AppendOnlyTable, KeyedTable
+from chalkline.sources.stored import KeyedTable, PlainTable
 
 SCHEMA = "name string, n bigint"
 
@@ -19,7 +19,7 @@ def counts(spark, **values):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), SCHEMA, key=["name"])
+    return KeyedTable(spark, f"file://{tmp_path}/room counts", SCHEMA, key=["name"])
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_nothing_else(spark, tmp_path):
@@ -49,7 +49,7 @@ def test_upserts_set_remove_and_restore_keys(spark, table):
 
 
 def test_a_label_is_applied_once(spark, tmp_path):
-    log = AppendOnlyTable(spark, str(tmp_path), SCHEMA)
+    log = PlainTable(spark, str(tmp_path), SCHEMA)
     for label in ["monday", "tuesday", "monday"]:
         log.append(counts(spark, a=1), label)
     assert (log.labels(), log.read().count()) == (["monday", "tuesday"], 2)
@@ -65,6 +65,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert dict(table.read().collect()) == {"a": 2, "b": 3}
 
 
+def test_a_reader_sees_what_the_writer_commits_later(spark, table):
+    reader = KeyedTable(spark, table.path, SCHEMA, key=["name"])
+    for n in range(3):
+        table.upsert(counts(spark, a=n))
+        assert dict(reader.read().collect()) == {"a": n}
+
+
 def test_totals_survive_being_written_out_in_full(spark, table, monkeypatch):
     monkeypatch.setattr(stored, "MAX_UPDATES", 2)
     for label, name in ["1a", "2b", "3a", "1a"]:

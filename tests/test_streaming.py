@@ -21,8 +21,9 @@ def forget_commit(output, batch_id):
 
 @pytest.mark.parametrize("name", SUBJECTS["streams"])
 def test_arrival_order_restarts_and_replays_change_nothing(
-    spark, tmp_path, awkward, awkward_dir, name
+    spark, tmp_path, monkeypatch, awkward, awkward_dir, name
 ):
+    monkeypatch.setattr("chalkline.sources.stored.MAX_UPDATES", 2)
     fixed = {table: rows for table, rows in awkward.items() if table not in STREAMED}
     data_dir, output = write_tables(tmp_path / "tables", **fixed), tmp_path / "out"
     for part in range(3):
