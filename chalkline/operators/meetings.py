@@ -67,6 +67,7 @@ def with_weekly_time(rows: DataFrame) -> DataFrame:
 def timed_meetings_in_rooms(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     """The meetings that have a weekly time and a listed room, with its `campus` and `seats`."""
     listed = rooms.select("location", "campus", "seats")
+    # The inventory grows, so no broadcast is asked for. Spark splits a hot room in the shuffle.
     return with_weekly_time(meetings(sections)).join(listed, "location")
 
 

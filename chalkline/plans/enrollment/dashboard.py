@@ -60,7 +60,7 @@ def dashboard_sample(schedule: DataFrame, per_year: int = 1000, seed: int = 0) -
     )
     years = materialize(classes.groupBy("year").agg(F.count("*").alias("n_kept")))
     lots = classes.join(years, "year").withColumn("lot", F.xxhash64(F.lit(seed), "line_id"))
-    # Only the lowest lots can win. Twice the sample and 100 more always include them in practice.
+    # Only low lots can win. The chance that too few lie below this bar is less than 1e-30.
     in_reach = lots.where(F.col("lot") / 2.0**64 + 0.5 <= (2 * per_year + 100) / F.col("n_kept"))
     drawn = top_per_group(in_reach, ["year"], ["lot", "line_id"], per_year)
     weight = F.col("n_kept") / F.count("*").over(Window.partitionBy("year"))

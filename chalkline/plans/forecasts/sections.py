@@ -100,14 +100,14 @@ def _learn_usual_sizes(sections: DataFrame, path: str) -> DataFrame:
         )
     )
     course = Window.partitionBy("course_num").orderBy("calendar_year")
-    age = F.col("calendar_year") - F.min("calendar_year").over(course)
+    age = F.max("calendar_year").over(Window.partitionBy("course_num")) - F.col("calendar_year")
 
     def usual_up_to(last_row: int) -> Column:
         frame = course.rowsBetween(Window.unboundedPreceding, last_row)
         totals = (F.sum(F.col("weight") * F.col(name)).over(frame) for name in ("log_total", "n"))
         return F.try_divide(*totals)
 
-    sizes = years.withColumn("weight", F.pow(RECENCY, age)).select(
+    sizes = years.withColumn("weight", F.pow(RECENCY, -age)).select(
         "course_num",
         "calendar_year",
         F.lead("calendar_year").over(course).isNull().alias("is_latest"),

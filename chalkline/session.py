@@ -6,7 +6,9 @@ from pyspark.sql import SparkSession
 
 # None of these changes a result.
 SETTINGS = {
-    # Split a hot join key even where that costs the next step one more shuffle.
+    # Split hot join keys, even where that costs the next step one more shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per semester or campus in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

@@ -6,7 +6,7 @@ import pytest
 
 from chalkline.catalog import JOBS
 from chalkline.cli import main
-from tests.test_reports import DEPT_LINES, EXPECTED, SCHEDULE_LINES, read_text, write_text
+from tests.support.examples import DEPT_LINES, EXPECTED, SCHEDULE_LINES, read_text, write_text
 
 pytestmark = pytest.mark.usefixtures("spark")
 

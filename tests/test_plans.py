@@ -5,7 +5,7 @@ import re
 import pytest
 
 from chalkline.catalog import SUBJECTS
-from chalkline.plans.occupancy import time_use
+from chalkline.plans.occupancy import seating, time_use
 from chalkline.plans.reports.publish import REPORTS
 from chalkline.sources.exports import read_export
 from chalkline.sources.tables import read_table
@@ -41,13 +41,38 @@ def test_double_bookings_scan_the_sections_once(spark, small_dir, plan_of):
     assert plan_of(clashes).count("FileScan") == 1
 
 
-def test_a_room_with_a_hundred_thousand_classes_at_once_is_counted_without_pairs(spark):
-    crowd = spark.range(100_000).selectExpr(
+def crowded_sections(spark):
+    """100,000 classes that all overlap in one room, and as many spread over other rooms."""
+    return spark.range(200_000, numPartitions=8).selectExpr(
         "'Fall 2021' AS semester",
-        "'Remote 100' AS location",
+        "concat('Ash ', if(id % 2 = 0, 0, id)) AS location",
         "'M' AS days",
-        "if(id % 2 = 0, '09:00-10:00', '09:30-11:00') AS time_slot",
-        "string(id) AS course_name",
+        "if(id % 4 = 0, '09:00-10:00', '09:30-11:00') AS time_slot",
+        "md5(string(id)) AS course_name",
+        "20 AS enrolled",
     )
-    counts = time_use.double_bookings(crowd).groupBy("n_clashes").count()
-    assert dict(counts.collect()) == {99_999: 100_000}
+
+
+@pytest.fixture
+def cluster(spark):
+    """A session that treats a few megabytes as a cluster treats terabytes."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "200k")
+    return session
+
+
+def test_the_clashes_of_a_hot_room_are_counted_without_pairs_in_many_tasks(cluster, plan_of):
+    clashes = time_use.double_bookings(crowded_sections(cluster))
+    assert clashes.toArrow()["n_clashes"].to_pylist() == [99_999] * 100_000
+    assert "skew=true" in plan_of(clashes)
+
+
+def test_a_hot_room_is_split_in_the_join_with_the_inventory(cluster, plan_of):
+    rooms = cluster.range(1000).selectExpr("concat('Ash ', id) location", "'' campus", "10 seats")
+    overfull = seating.overfull_meetings(crowded_sections(cluster), rooms)
+    assert overfull.toArrow().num_rows == 100_000 + 500
+    assert "skew=true" in plan_of(overfull)
