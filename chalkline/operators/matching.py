@@ -36,25 +36,38 @@ def one_edit_neighbours(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _patterns(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per text and pattern that it may share: the place of the `hole`, and the `rest`."""
-    stretches = _stretches_in_question(texts, keys).join(texts, "text_id")
-    return stretches.selectExpr("*", "explode(sequence(low, high - 1)) AS hole").selectExpr(
+    """One row per text and pattern that it may share.
+
+    A pattern is the place of the `hole`, the `rest` of its stretch, and the `frame` around that
+    stretch. A long frame travels as its digest, so the work per hole stays small.
+    """
+    outside = "concat(left(text, low), right(text, positions - high))"
+    # As part of a generator, these are worked out once per stretch and not once per hole.
+    cut = f"""inline(array(struct(
+        if(length({outside}) < 64, {outside}, sha2({outside}, 256)) AS frame,
+        substring(text, low + 1, high - low - if(fills, 0, 1)) AS inside,
+        right(left(text, low), 1) AS before
+    )))"""
+    stretches = _stretches_in_question(texts, keys).join(texts, "text_id").selectExpr("*", cut)
+    return stretches.selectExpr("*", "explode(sequence(0, high - low - 1)) AS offset").selectExpr(
         *keys,
         "text_id",
         "weight",
         "label",
-        "hole",
         "fills",
-        "if(fills, concat(left(text, hole), substring(text, hole + 2)), text) AS rest",
+        "frame",
+        "low + offset AS hole",
+        "if(fills, concat(left(inside, offset), substring(inside, offset + 2)), inside) AS rest",
         # Deleting any character of a run gives the same text, so only the first may count.
-        "fills AND (hole = 0 OR substring(text, hole, 1) <> substring(text, hole + 1, 1)) AS leads",
+        "fills AND if(offset = 0, before, substring(inside, offset, 1))"
+        " <> substring(inside, offset + 1, 1) AS leads",
     )
 
 
 def _neighbours_by_pattern(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Texts that fill a hole are neighbours of each other, and of the short text without it."""
     # A pattern has at most one text per code point, which bounds this window.
-    pattern = Window.partitionBy(*keys, "hole", "rest")
+    pattern = Window.partitionBy(*keys, "frame", "hole", "rest")
     totals = {}
     for side, member in {"filling": "fills", "leading": "leads", "short": "NOT fills"}.items():
         totals[f"{side}_weight"] = F.expr(f"sum(if({member}, weight, 0))").over(pattern)
@@ -90,6 +103,7 @@ def _stretches_in_question(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         .selectExpr(
             "text_id",
             "fills",
+            "positions",
             "low",
             "high",
             f"xxhash64({', '.join(keys)}, positions, low,"
