@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.operators.availability import ASK, RoomBook
-from chalkline.operators.meetings import ROOM_SEMESTER, timed_meetings_in_rooms
+from chalkline.operators.meetings import ROOM_SEMESTER, WEEKLY_TIME, meetings, with_weekly_time
 from chalkline.sources.scratch import materialize
 
 
@@ -14,8 +14,9 @@ def room_closure_impact(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     A meeting is stranded if no room of its campus is both large enough and free at its time.
     Each is tried alone, against the published schedule.
     """
-    needs = timed_meetings_in_rooms(sections, rooms).withColumnRenamed("headcount", "seats_needed")
-    classes = materialize(needs.groupBy("location", *ASK).count())
+    needs = with_weekly_time(meetings(sections)).withColumnRenamed("headcount", "seats_needed")
+    alike = needs.groupBy(*ROOM_SEMESTER, *WEEKLY_TIME, "seats_needed").count()
+    classes = materialize(alike.join(rooms.select("location", "campus"), "location"))
     movable = RoomBook.of(rooms, classes).answers(classes)
     return (
         classes.join(movable, ASK, "left")

@@ -117,7 +117,8 @@ def keep_capacity_alerts(
         log.consolidate()
         ever_over = log.read().where("excess IS NOT NULL").select("section_id").distinct()
         touched = materialize(ever_over.join(edits.select("section_id").distinct(), "section_id"))
-        standing = materialize(capacity_alerts(log.read().join(touched, "section_id", "semi")))
+        histories = materialize(log.read().join(touched, "section_id", "semi"))
+        standing = materialize(capacity_alerts(histories))
         withdrawn = (
             alerts.read()
             .join(touched, "section_id", "semi")
