@@ -23,7 +23,7 @@ def connected_groups(
     and `size`.
     """
     scope = list(scope)
-    roots = _roots(_star_edges(links, [*scope, *link], scope), scope)
+    roots = component_roots(_star_edges(links, [*scope, *link], scope), scope)
     rooted = materialize(
         members.select(*scope, F.col("member").alias("node"))
         .distinct()
@@ -44,17 +44,21 @@ def _star_edges(links: DataFrame, link: list[str], scope: list[str]) -> DataFram
     return edges.selectExpr(*scope, "hub AS a", "member AS b").distinct()
 
 
-def _roots(edges: DataFrame, scope: list[str]) -> DataFrame:
-    """A `root` for every `node` of the edges, the same for all nodes that are connected.
+def component_roots(
+    edges: DataFrame, scope: Sequence[str] = (), max_edges: int | None = None
+) -> DataFrame:
+    """A `root` for every `node` of the edges from `a` to `b`, the same for all connected nodes.
 
     Each pass merges every node into the neighbour with the lowest hash. With a new hash per
     pass the graph shrinks by a constant factor whatever its shape, long chains included
-    (Bögeholz, Brand and Todor: In-database connected component analysis, 2020).
+    (Bögeholz, Brand and Todor: In-database connected component analysis, 2020). One task joins
+    the last `max_edges` edges of a scope, by default `MAX_EDGES_PER_TASK`.
     """
+    scope, max_edges = list(scope), max_edges or MAX_EDGES_PER_TASK
     merges = []
     for seed in itertools.count():
         edges = materialize(edges)
-        if edges.groupBy(scope).count().where(f"count > {MAX_EDGES_PER_TASK}").isEmpty():
+        if edges.groupBy(scope).count().where(f"count > {max_edges}").isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, scope, seed)))
         edges = _contract(edges, merges[-1], scope)
