@@ -44,17 +44,18 @@ def identified(docs: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
         F.hash(whole_text()).alias("variant"),
         whole_text(),
-        F.struct(*(_quoted(name) for name in docs.columns if name != "text")).alias("rest"),
+        F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("rest"),
     )
 
 
 def restored(rows: DataFrame, like: DataFrame, *added: str) -> DataFrame:
     """Undo `identified`: the columns of `like`, followed or replaced by the `added` ones."""
     kept = (name for name in like.columns if name.lower() not in added)
-    return rows.select(*(x if x == "text" else f"rest.{_quoted(x)}" for x in kept), *added)
+    return rows.select(*(x if x == "text" else f"rest.{quoted(x)}" for x in kept), *added)
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name in the form that keeps its dots from being read as fields."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -7,11 +7,16 @@ which is what two runs or two systems are compared by.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.llm.bpe import encode_documents
 from chalkline.llm.corpus import read_corpus
 from chalkline.llm.jaccard_join import jaccard_groups
 from chalkline.llm.line_dedup import dedup_lines
 from chalkline.llm.lm_scoring import score_documents, train_language_model
+from chalkline.llm.packing import pack_documents
+from chalkline.llm.quality import assess_quality
 from chalkline.llm.substring_dedup import dedup_substrings
+from chalkline.llm.toxicity import classify_documents, train_chain
+from chalkline.llm.vocabulary import Vocabulary
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +28,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_groups(_texts(spark, data_dir))
 
 
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The number of tokens of each document, with digests of its ids and of their decoded text."""
+    vocabulary = Vocabulary.load("word_bpe_49k.json", tokenizer_dir)
+    return encode_documents(_texts(spark, data_dir), vocabulary, with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many boilerplate lines each document loses, and a digest of what is left."""
     kept = dedup_lines(_texts(spark, data_dir))
@@ -45,6 +63,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is good enough to train on, with the measures behind the verdict."""
+    return assess_quality(read_corpus(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its checksum."""
+    vocabulary = Vocabulary.load("byte_bpe_50k.json", tokenizer_dir)
+    pieces = pack_documents(_texts(spark, data_dir), vocabulary)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is spam and how likely toxic, learned from the labelled ones."""
+    docs = _texts(spark, data_dir)
+    labels = read_corpus(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    scores = classify_documents(docs, train_chain(docs, labels, ["spam", "toxic"]))
+    return scores.selectExpr("doc_id", "toxic_score >= 0.5 AS toxic", "toxic_score", "spam_score")
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of its other words."""
     kept = dedup_substrings(_texts(spark, data_dir))

@@ -17,6 +17,18 @@ def is_not_blank(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 
+def is_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is an ASCII letter or digit, or belongs to a character beyond ASCII."""
+    folded = data | 0x20
+    is_letter = (folded >= ord("a")) & (folded <= ord("z"))
+    return is_letter | ((data >= ord("0")) & (data <= ord("9"))) | (data >= 0x80)
+
+
+def is_punctuation(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is neither blank nor alphanumeric."""
+    return is_not_blank(data) & ~is_alphanumeric(data)
+
+
 class Words:
     """The runs of bytes that meet `in_word`, in texts that are not null.
 
