@@ -7,11 +7,12 @@ Its result is written as Parquet and read again, so a lost executor never costs
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.corpus import quoted, read_corpus
+from chalkline.llm.corpus import identified, read_corpus, restored
 from chalkline.llm.jaccard_join import drop_near_duplicates
 from chalkline.llm.line_dedup import dedup_lines
 from chalkline.llm.packing import pack_documents
@@ -31,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts."""
-    return _rewritten(dedup_lines(docs), docs)
+    return _rewritten(docs, dedup_lines)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the passages that an earlier document holds."""
-    return _rewritten(dedup_substrings(docs), docs)
+    return _rewritten(docs, dedup_substrings)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,11 +73,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def _rewritten(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of the documents, with `n_chars` following the new text."""
-    if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*map(quoted, docs.columns))
+def _rewritten(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents with the operator's text, `n_chars` to match, and other columns untouched."""
+    rows = identified(docs).select("rest.doc_id", "text", "rest")
+    result = restored(operator(rows), docs)
+    if "n_chars" not in docs.columns:
+        return result
+    return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 if __name__ == "__main__":
