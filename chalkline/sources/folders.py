@@ -1,5 +1,7 @@
 """Folder operations on any file system that Spark can read: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # The file that Spark adds to a folder once every task of a write has committed.
@@ -7,6 +9,8 @@ SUCCESS_MARKER = "_SUCCESS"
 # Writer options that ask for the marker even on a cluster that turns it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_PARQUET_MAGIC = b"PAR1"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that serves the path, and the path as that system takes it."""
@@ -37,6 +41,24 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below the folder."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def is_parquet_file(spark: SparkSession, path: str) -> bool:
+    """Whether the file starts and ends as a Parquet file does, whatever its name."""
+    file_system, hadoop_path = resolve(spark, path)
+    length = file_system.getFileStatus(hadoop_path).getLen()
+    if length < 3 * len(_PARQUET_MAGIC):
+        return False
+    with closing(file_system.open(hadoop_path)) as stream:
+        head = stream.readInt()
+        stream.seek(length - len(_PARQUET_MAGIC))
+        return head == stream.readInt() == int.from_bytes(_PARQUET_MAGIC)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet in use."""
     require_absent(spark, target)

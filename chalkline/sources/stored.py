@@ -4,6 +4,9 @@ Every write is a commit in a folder of its own, which counts once Spark has mark
 So a stopped write leaves the table as it was, and an update costs what its own rows cost. A
 commit carries a label, and a label is applied only once: that is what makes a repeated batch
 harmless. Nothing is ever overwritten or removed. A table has one writer at a time.
+
+Many small commits are merged into one. An older commit joins them only once they are as large as
+it is, so a row is rewritten a logarithmic number of times however long a stream runs.
 """
 
 import re
@@ -19,10 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chalkline.sources import folders
+from chalkline.sources.scratch import materialize
 
-# After this many small commits a table is written out in full, which keeps reading it cheap.
+# When a table's rows lie in more commits than this, the newest ones are merged.
 MAX_UPDATES = 16
+# Stored rows keep their bucket, so this must not change while a bucketed table is in use.
+N_BUCKETS = 32
 
+# A commit of this kind, followed by a number, stands for all commits from that number on.
+_MERGED_SINCE = "since"
 _LABEL = r"[A-Za-z0-9_.-]+"
 _COMMIT_FOLDER = re.compile(rf".*/commit=(\d+)/kind=(\w+)/label=({_LABEL})")
 
@@ -39,21 +47,37 @@ class _Commit(NamedTuple):
 
 @dataclass
 class StoredTable(ABC):
-    """The commits at `path` of a table with a DDL `schema`, stored by `partition_by` columns."""
+    """The commits at `path` of a table with a DDL `schema`, stored by `partition_by` columns.
+
+    With `bucket_by`, rows are also stored by a hash of these columns, so that they can be looked
+    up without reading the whole table.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     partition_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
     @cached_property
     def columns(self) -> list[str]:
         """The names in the table's schema."""
         return StructType.fromDDL(self.schema).names
 
+    def read(self, as_of: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows right after the commit with the label `as_of`.
+
+        Given `near`, only the buckets that its rows fall into are read.
+        """
+        wanted = F.lit(True)
+        if near is not None and self.bucket_by:
+            wanted = F.col("bucket").isin(near.agg(F.collect_set(self._bucket())).first()[0])
+        rows = self._combined(self._in_effect(as_of), wanted)
+        return rows.where("removed IS NOT TRUE").select(self.columns)
+
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def _combined(self, commits: Sequence[_Commit], wanted: Column) -> DataFrame:
+        """What these commits together say about the `wanted` rows, removals included."""
 
     def labels(self) -> list[str]:
         """The labels of the finished commits, oldest first."""
@@ -63,35 +87,61 @@ class StoredTable(ABC):
         """Make these rows the whole table."""
         self._commit(rows.select(self.columns), "full", label)
 
-    def consolidate(self) -> None:
-        """Write the table out in full if its rows have come to lie in many commits."""
-        _, updates = self._in_effect()
-        if len(updates) >= MAX_UPDATES:
+    def _change(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        """Commit some rows. Without a label to remember, no rows make no commit."""
+        if label is None and (rows := materialize(rows)).isEmpty():
+            return
+        self._commit(rows, kind, label)
+        if len(commits := self._in_effect()) > MAX_UPDATES:
+            self._merge_newest(commits)
+
+    def _merge_newest(self, commits: list[_Commit]) -> None:
+        sizes = [folders.size(self.spark, f"{self.path}/{commit.folder}") for commit in commits]
+        first = len(commits) - max(2, MAX_UPDATES // 2)
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        if first:
+            rows = self._combined(commits[first:], F.lit(True)).select(*self.columns, "removed")
+            self._commit(rows, f"{_MERGED_SINCE}{commits[first].number}", None)
+        else:
             self.replace(self.read())
 
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
         label = label or f"{kind}-{uuid.uuid4().hex}"
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        if label not in self.labels():
-            writer = rows.write.options(**folders.MARK_SUCCESS).partitionBy(*self.partition_by)
-            writer.parquet(f"{self.path}/{_Commit(self._catch_up(), kind, label).folder}")
+        if label in self.labels():
+            return
+        stored_by = list(self.partition_by)
+        if self.bucket_by:
+            stored_by.append("bucket")
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", *stored_by)
+        writer = rows.write.options(**folders.MARK_SUCCESS).partitionBy(*stored_by)
+        writer.parquet(f"{self.path}/{_Commit(self._catch_up(), kind, label).folder}")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), F.lit(N_BUCKETS)).cast("int")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, commit int, kind string, label string"
+        schema = f"{self.schema}, removed boolean, commit int, kind string, label string, bucket int"
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{commit.folder}" for commit in commits]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _in_effect(self, as_of: str | None = None) -> tuple[list[_Commit], list[_Commit]]:
-        """The latest full commit, if there is one, and the commits since."""
-        commits = self._commits()
+    def _in_effect(self, as_of: str | None = None) -> list[_Commit]:
+        """The commits that no later one stands for, oldest first."""
+        commits, in_effect = self._commits(), []
         if as_of is not None:
             commits = commits[: [commit.label for commit in commits].index(as_of) + 1]
-        base = [commit for commit in commits if commit.kind == "full"][-1:]
-        since = base[0].number if base else 0
-        return base, [commit for commit in commits if commit.number > since]
+        for commit in commits:
+            if commit.kind == "full":
+                in_effect = []
+            elif commit.kind.startswith(_MERGED_SINCE):
+                since = int(commit.kind.removeprefix(_MERGED_SINCE))
+                in_effect = [earlier for earlier in in_effect if earlier.number < since]
+            in_effect.append(commit)
+        return in_effect
 
     def _commits(self) -> list[_Commit]:
         self._catch_up()
@@ -119,37 +169,20 @@ class StoredTable(ABC):
 class PlainTable(StoredTable):
     """A table without a key, which is added to or replaced as a whole."""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        base, appended = self._in_effect()
-        return self._scan([*base, *appended]).select(self.columns)
-
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of the rows or, if the write stops, none."""
-        self._commit(rows.select(self.columns), "append", label)
+        self._change(rows.select(self.columns), "append", label)
+
+    def _combined(self, commits: Sequence[_Commit], wanted: Column) -> DataFrame:
+        return self._scan(commits).where(wanted)
 
 
 @dataclass(kw_only=True)
 class KeyedTable(StoredTable):
-    """A table with one row per value of `key`, whose columns hold no nulls."""
+    """A table with one row per value of `key`, which holds `bucket_by` and no nulls."""
 
     key: Sequence[str]
 
-    def read(self, as_of: str | None = None) -> DataFrame:
-        """The current rows, or the rows right after the commit with the label `as_of`."""
-        base, updates = self._in_effect(as_of)
-        if not updates:
-            return self._scan(base).select(self.columns)
-        rows = updated = self._scan(updates)
-        if len(updates) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-            rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        rows = rows.where("NOT removed").select(self.columns)
-        if not base:
-            return rows
-        untouched = self._scan(base).join(updated, list(self.key), "anti")
-        return untouched.select(self.columns).union(rows)
-
     def updates(self) -> DataFrame:
         """Every row that an upsert has ever set, with the `label` of its commit."""
         updates = [commit for commit in self._commits() if commit.kind == "update"]
@@ -157,13 +190,24 @@ class KeyedTable(StoredTable):
 
     def upsert(self, rows: DataFrame, label: str | None = None, remove_if: str = "false") -> None:
         """Set the row of each given key, or take the key out where `remove_if` holds."""
-        self._commit(rows.selectExpr(*self.columns, f"{remove_if} AS removed"), "update", label)
-        self.consolidate()
+        self._change(rows.selectExpr(*self.columns, f"{remove_if} AS removed"), "update", label)
 
     def accumulate(
         self, rows: DataFrame, label: str, combine: Mapping[str, Callable[[str], Column]]
     ) -> None:
         """Fold partial aggregates into the stored ones, with one aggregate function per column."""
-        stored = self.read().join(rows, list(self.key), "semi")
+        stored = self.read(near=rows).join(rows, list(self.key), "semi")
         totals = (function(name).alias(name) for name, function in combine.items())
         self.upsert(stored.unionByName(rows).groupBy(*self.key).agg(*totals), label)
+
+    def _combined(self, commits: Sequence[_Commit], wanted: Column) -> DataFrame:
+        """The oldest commit is the largest, so it is only filtered, and the others are ranked."""
+        columns = [*self.columns, "removed"]
+        oldest, later = (self._scan(part).where(wanted) for part in (commits[:1], commits[1:]))
+        if len(commits) < 2:
+            return oldest
+        untouched = oldest.join(later, list(self.key), "anti")
+        if len(commits) > 2:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+            later = later.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        return untouched.select(columns).union(later.select(columns))

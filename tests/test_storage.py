@@ -78,3 +78,27 @@ def test_totals_survive_being_written_out_in_full(spark, table, monkeypatch):
         table.accumulate(counts(spark, **{name: 1}), label, {"n": F.sum})
     assert dict(table.read().collect()) == {"a": 2, "b": 1}
     assert not any("commit=1/" in path for path in table.read().inputFiles())
+
+
+def test_many_small_batches_read_one_bucket_and_never_rewrite_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, key=["name"], bucket_by=["name"])
+    table.replace(spark.range(100_000).selectExpr("string(id) AS name", "1L AS n"))
+    base = set(table.read().inputFiles())
+    table.upsert(counts(spark, **{"99": 0}), "removal", remove_if="true")
+    for number in range(40):
+        batch = spark.sql(f"SELECT '{number % 4}' AS name, 1L AS n")
+        table.accumulate(batch, f"batch-{number}", {"n": F.sum})
+    files = set(table.read().inputFiles())
+    assert base < files and len({x.split("commit=")[1].split("/")[0] for x in files}) <= stored.MAX_UPDATES
+    assert tuple(table.read().agg(F.count("*"), F.sum("n")).first()) == (99_999, 99_999 + 40)
+    assert dict(table.read(near=batch).collect())["3"] == 11
+    assert table.read(near=batch).count() < 2 * 100_000 / stored.N_BUCKETS
+
+
+def test_appended_commits_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPDATES", 2)
+    log = PlainTable(spark, str(tmp_path), SCHEMA)
+    for size in [50_000, 1, 1, 1, 1]:
+        log.append(spark.range(size, numPartitions=1).selectExpr("string(id) AS name", "id AS n"))
+    assert (log.read().count(), len(log.labels())) == (50_004, 8)
+    assert {x.split("commit=")[1].split("/")[0] for x in log.read().inputFiles()} == {"1", "8"}
