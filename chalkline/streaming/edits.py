@@ -94,7 +94,8 @@ def capacity_alerts_table(spark: SparkSession, output: str) -> KeyedTable:
         "change_id bigint, section_id bigint, raised_at timestamp, cleared_at timestamp, "
         "max_excess int"
     )
-    return KeyedTable(spark, f"{output}/alerts", schema, key=("change_id",))
+    key = ("section_id", "change_id")
+    return KeyedTable(spark, f"{output}/alerts", schema, key=key, bucket_by=["section_id"])
 
 
 def keep_capacity_alerts(
@@ -102,30 +103,33 @@ def keep_capacity_alerts(
 ) -> StreamingQuery:
     """Raise, correct and withdraw alerts for sections that are over capacity.
 
-    A late edit can split a run or precede it. So the edits are logged, and the alerts of the
-    sections in a batch are derived anew from their whole log.
+    Edits that come in order continue from the section's open alert. A late one can split a run or
+    precede it, so edits are also logged, and only then is that section's log read. All tables are
+    stored by section, and a batch reads only the buckets that it touches.
     """
-    alerts = capacity_alerts_table(changes.sparkSession, output)
-    log = PlainTable(
-        changes.sparkSession,
-        f"{output}/edits",
-        "section_id bigint, changed_at timestamp, change_id bigint, excess int",
-    )
+    spark, section = changes.sparkSession, ["section_id"]
+    edit = "section_id bigint, changed_at timestamp, change_id bigint"
+    alerts = capacity_alerts_table(spark, output)
+    log = PlainTable(spark, f"{output}/edits", f"{edit}, excess int", bucket_by=section)
+    newest = KeyedTable(spark, f"{output}/newest_edits", edit, key=section, bucket_by=section)
 
     def apply(edits: DataFrame, label: str) -> None:
-        log.append(edits.distinct(), label)
-        log.consolidate()
-        ever_over = log.read().where("excess IS NOT NULL").select("section_id").distinct()
-        touched = materialize(ever_over.join(edits.select("section_id").distinct(), "section_id"))
-        histories = materialize(log.read().join(touched, "section_id", "semi"))
-        standing = materialize(capacity_alerts(histories))
-        withdrawn = (
-            alerts.read()
-            .join(touched, "section_id", "semi")
-            .join(standing, "change_id", "anti")
-            .select("change_id")
+        order = F.struct(EDIT_ORDER)
+        touched = materialize(
+            edits.groupBy(section)
+            .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+            .join(newest.read(near=edits).select(*section, order.alias("known")), section, "left")
+            .selectExpr(*section, "greatest(last, known) AS last", "(first <= known) IS TRUE is_late")
         )
-        both = standing.unionByName(withdrawn, allowMissingColumns=True)
-        alerts.upsert(both, label, remove_if="section_id IS NULL")
+        late = touched.where("is_late")
+        at_stake = alerts.read(near=edits).join(touched, section)
+        at_stake = at_stake.where("is_late OR cleared_at IS NULL")
+        resumed = at_stake.where("NOT is_late").select(*section, "raised_at", "change_id", "max_excess")
+        logged = log.read(near=late).join(late, section, "semi")
+        standing = capacity_alerts(materialize(edits.union(resumed).union(logged)))
+        both = standing.join(at_stake.select(*alerts.key), list(alerts.key), "full")
+        alerts.upsert(both, label, remove_if="raised_at IS NULL")
+        log.append(edits.distinct(), label)
+        newest.upsert(touched.select(*section, "last.*"), label)
 
     return start_batches(capacity_excess(changes), output, every, apply)

@@ -74,21 +74,20 @@ def room_usage_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def keep_room_usage(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Add unseen meetings to stored room counts, and redo the report for the days they touch."""
+    """Add unseen meetings to stored room counts, and redo the report for their semesters."""
     report = room_usage_table(lines.sparkSession, output)
     counts = KeyedTable(
         lines.sparkSession,
         f"{output}/room_days",
         "semester string, day string, location string, meetings bigint",
         key=("semester", "day", "location"),
+        bucket_by=["semester"],
     )
 
     def apply(new_meetings: DataFrame, label: str) -> None:
         added = materialize(room_day_counts(new_meetings))
         counts.accumulate(added, label, {"meetings": F.sum})
-        days = materialize(added.select(*report.key).distinct())
-        # Spark moves this filter before the summary whenever the days are few enough to broadcast.
-        report.upsert(summarize_room_days(counts.read()).join(days, days.columns, "semi"), label)
+        report.upsert(summarize_room_days(counts.read(near=added)), label)
 
     kept = clean(with_fields(lines, ROOM_USAGE_RULES.layout), ROOM_USAGE_RULES)
     return start_batches(first_sightings(project_meetings(kept)), output, every, apply)

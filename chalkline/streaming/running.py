@@ -1,9 +1,9 @@
 """What all streams share: triggers, checkpoints and batches that take effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chalkline.sources.scratch import materialize, scratch_scope
@@ -27,18 +27,22 @@ def start_batches(
     def run(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(stream.sparkSession):
             # The stream's state must advance exactly once, however often `apply` reads the rows.
-            apply(materialize(batch), f"batch-{batch_id}")
+            rows = materialize(batch)
+            if not rows.isEmpty():
+                apply(rows, f"batch-{batch_id}")
 
     return configured(stream, output, every).outputMode("update").foreachBatch(run).start()
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first appears. For `start_batches`.
+    """Each distinct row once, in the batch in which it first appears.
 
-    Unlike `dropDuplicates`, an aggregate merges copies before the shuffle, so one line that is
-    repeated endlessly does not load a single task. Batches are told apart by their timestamp,
-    which the checkpoint keeps for a replay.
+    Copies are merged before the shuffle, so a line that is repeated endlessly loads no single task.
     """
-    stamped = stream.withColumn("seen_at", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema.toNullable()).dropDuplicates()

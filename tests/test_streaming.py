@@ -8,7 +8,7 @@ from chalkline.catalog import SUBJECTS
 from chalkline.sources.tables import stream_table
 from chalkline.streaming import edits, jobs
 from tests.support.duck import assert_as_defined
-from tests.support.tables import add_file, bag, change, write_tables
+from tests.support.tables import add_file, bag, change, delivered, write_tables
 
 STREAMED = ["schedule_lines", "dept_schedule_lines", "section_changes", "room_requests"]
 
@@ -58,3 +58,30 @@ def test_late_edits_split_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after((2, 31), (4, 35)) == [(2, False, 5)]
     assert alerts_after((3, 30)) == [(2, True, 1), (4, False, 5)]
     assert alerts_after((1, 32)) == [(1, True, 2), (4, False, 5)]
+
+
+def spoil(files):
+    """Overwrite stored files with made-up bytes, so that any batch which reads one fails."""
+    assert files
+    for path in files:
+        path.write_bytes(b"?" * path.stat().st_size)
+
+
+def test_edits_in_order_continue_and_clear_an_alert_without_reading_the_log(spark, tmp_path):
+    for day, size in enumerate([35, 31, 30, 33], 1):
+        add_file(tmp_path, "section_changes", [change(1, day, change_id=day, enrolled=size)])
+        alerts = jobs.stream_capacity_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+        spoil(list(tmp_path.glob("out/edits/**/*.parquet")))
+    found = alerts.selectExpr("change_id", "cleared_at IS NOT NULL", "max_excess")
+    assert sorted(bag(found)) == [(1, True, 5), (4, False, 3)]
+
+
+def test_a_batch_of_one_semester_reads_no_room_counts_of_another(spark, tmp_path):
+    def report_after(*lines):
+        add_file(tmp_path, "schedule_lines", [delivered(f"1,{x},M,9AM,101,Algebra,9,9") for x in lines])
+        return jobs.stream_room_usage(spark, str(tmp_path), f"{tmp_path}/out")
+
+    report_after(*(f"Fall 2020,Ash {number}" for number in range(2000)))
+    spoil(list(tmp_path.glob("out/room_days/**/*.parquet")))
+    report = report_after("Fall 2021,Elm 1", "Fall 2021,Elm 1", "Fall 2020,Ash 0")
+    assert sorted(bag(report.select("semester", "max_meetings"))) == [("Fall 2020", 1), ("Fall 2021", 1)]
