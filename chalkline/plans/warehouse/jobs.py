@@ -26,9 +26,9 @@ def incremental_room_utilization(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Merge deliveries year by year into stored room totals, and return each year's state."""
-    table = room_totals.room_totals_table(spark, output or scratch_folder(spark, "room-totals"))
-    room_totals.merge_yearly_batches(read_table(spark, data_dir, "schedule_lines"), table)
-    return room_totals.utilization_history(table)
+    output = output or scratch_folder(spark, "room-totals")
+    room_totals.merge_deliveries(read_table(spark, data_dir, "schedule_lines"), output)
+    return room_totals.utilization_history(room_totals.room_totals_table(spark, output))
 
 
 def apply_section_changes(

@@ -1,60 +1,74 @@
-"""Keep room utilization current from running totals, reading each delivery only once."""
+"""Keep room utilization current from stored totals, reading the text of each line only once.
 
-from pyspark.sql import DataFrame, SparkSession
+Totals are stored per year of delivery. So a year may arrive over many runs, and a late file for
+an old year corrects that year and all later ones.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.dates import utc_date
 from chalkline.plans.reports.utilization import MIN_SUPPORT, room_enrollment_stats, room_utilization
 from chalkline.sources.exports import SCHEDULE, with_fields
 from chalkline.sources.scratch import materialize
-from chalkline.sources.stored import KeyedTable
+from chalkline.sources.stored import KeyedTable, PlainTable
 
 _COMBINE = {"total": F.sum, "n_rows": F.sum, "peak": F.max}
-_YEAR_LABEL = "year-"
 
 
 def room_totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each room's enrollment total, number of classes and peak over all merged batches."""
-    schema = "hall string, room string, total bigint, n_rows bigint, peak bigint"
-    return KeyedTable(spark, path, schema, key=("hall", "room"))
-
+    """Each room's enrollment total, number of classes and peak in each year's merged lines."""
+    schema = "batch_year int, hall string, room string, total bigint, n_rows bigint, peak bigint"
+    key = ("batch_year", "hall", "room")
+    return KeyedTable(spark, f"{path}/totals", schema, key=key, bucket_by=["batch_year"])
 
-def merge_batch(lines: DataFrame, label: str, table: KeyedTable) -> None:
-    """Add one batch of lines to the totals. A label that was merged before is skipped."""
-    if label not in table.labels():
-        totals = materialize(room_enrollment_stats(with_fields(lines, SCHEDULE)))
-        table.accumulate(totals, label, _COMBINE)
 
+def merge_deliveries(lines: DataFrame, path: str) -> None:
+    """Merge the lines that have not been merged, one UTC year of delivery at a time.
 
-def merge_yearly_batches(lines: DataFrame, table: KeyedTable) -> None:
-    """Merge the lines one UTC year of delivery at a time, from the first year not yet merged.
-
-    A merged year is closed, so offer only years that are complete. The lines of closed years
-    are filtered out at the scan, and all open years are aggregated in a single pass.
+    The ids of a batch are noted first, as bit sets of 64, and count as merged once the totals hold
+    that batch's commit. So a stopped run loses nothing, and a line offered twice counts once.
     """
-    years = [label.removeprefix(_YEAR_LABEL) for label in table.labels() if _is_yearly(label)]
-    if years:
-        new_year = f"timestamp '{int(years[-1]) + 1:04d}-01-01 00:00:00 UTC'"
-        lines = lines.where(f"delivered_at >= {new_year}")
-    dated = lines.select(F.year(utc_date("delivered_at")).alias("batch_year"), "line")
-    batches = materialize(room_enrollment_stats(with_fields(dated, SCHEDULE), "batch_year"))
-    for year in sorted(batches.agg(F.collect_set("batch_year")).first()[0]):
-        batch = batches.where(F.col("batch_year") == year).drop("batch_year")
-        table.accumulate(batch, f"{_YEAR_LABEL}{year}", _COMBINE)
-
+    table = room_totals_table(lines.sparkSession, path)
+    noted = PlainTable(lines.sparkSession, f"{path}/line_ids", "batch string, word long, bits long")
+    lines = lines.select(
+        "line",
+        "delivered_at",
+        F.year(utc_date("delivered_at")).alias("batch_year"),
+        F.expr("shiftright(line_id, 6) AS word"),
+        F.expr("shiftleft(1L, int(line_id & 63)) AS bits"),
+    )
+    if table.labels():
+        lines = _unmerged(lines, noted.read().where(F.col("batch").isin(table.labels())))
+    ids = materialize(lines.groupBy("batch_year", "word").agg(F.bit_or("bits").alias("bits")))
+    totals = materialize(room_enrollment_stats(with_fields(lines, SCHEDULE), "batch_year"))
+    run = uuid.uuid4().hex
+    noted.append(ids.withColumn("batch", F.format_string(f"%d-{run}", "batch_year")))
+    for year in sorted(ids.agg(F.collect_set("batch_year")).first()[0]):
+        table.accumulate(totals.where(F.col("batch_year") == year), f"{year}-{run}", _COMBINE)
+
+
+def _unmerged(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """Find the new ids without reading any text, and skip older deliveries at the scan."""
+    known = merged.groupBy("word").agg(F.bit_or("bits").alias("known"))
+    offered = lines.groupBy("delivered_at", "word").agg(F.bit_or("bits").alias("offered"))
+    new = offered.join(known, "word", "left").selectExpr(
+        "delivered_at", "word", "offered & ~coalesce(known, 0) AS new"
+    )
+    new = materialize(new.where("new <> 0"))
+    since = F.lit(new.agg(F.min(F.unix_micros("delivered_at"))).first()[0]).cast("long")
+    recent = lines.where(F.col("delivered_at") >= F.timestamp_micros(since))
+    return recent.join(new, ["delivered_at", "word"]).where("(bits & new) <> 0").drop("new")
 
-def _is_yearly(label: str) -> bool:
-    return label.startswith(_YEAR_LABEL)
 
+def utilization_history(table: KeyedTable) -> DataFrame:
+    """The state in which each year's deliveries left the rooms that they touched.
 
-def with_supported_utilization(totals: DataFrame) -> DataFrame:
-    """Add `utilization`, which stays null until a room has enough classes."""
+    `utilization` stays null until a room has enough classes.
+    """
+    so_far = Window.partitionBy("hall", "room").orderBy("batch_year")
+    totals = {name: combine(name).over(so_far) for name, combine in _COMBINE.items()}
     supported = F.when(F.col("n_rows") >= MIN_SUPPORT, F.col("utilization"))
-    return room_utilization(totals).withColumn("utilization", supported)
-
-
-def utilization_history(table: KeyedTable) -> DataFrame:
-    """The state in which each yearly batch left the rooms that it touched."""
-    yearly = table.updates().where(F.col("label").startswith(_YEAR_LABEL))
-    batch_year = f"int(substring(label, {len(_YEAR_LABEL) + 1})) AS batch_year"
-    return with_supported_utilization(yearly.selectExpr(batch_year, *table.columns))
+    return room_utilization(table.read().withColumns(totals)).withColumn("utilization", supported)

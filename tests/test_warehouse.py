@@ -3,10 +3,10 @@
 import pytest
 
 from chalkline.plans.enrollment.jobs import dashboard_cube
-from chalkline.plans.warehouse import current, jobs, loading, room_totals
+from chalkline.plans.warehouse import current, jobs, loading
 from chalkline.sources.stored import KeyedTable
 from tests.support.duck import assert_as_defined, query
-from tests.support.tables import bag, delivered, frame, write_tables
+from tests.support.tables import at, bag, delivered, write_tables
 
 
 @pytest.fixture
@@ -43,6 +43,9 @@ def test_edits_can_be_merged_in_any_order_and_twice(spark, output, with_only, aw
     for part in [slice(300, None), slice(350), slice(100, 500)]:
         result = jobs.apply_section_changes(spark, with_only("section_changes", part), output)
     assert_as_defined(result.toArrow(), "apply_section_changes", awkward_dir)
+    labels = current.sections_table(spark, output).labels()
+    jobs.apply_section_changes(spark, awkward_dir, output)
+    assert current.sections_table(spark, output).labels() == labels
 
 
 def test_stored_room_loads_follow_the_feed(spark, output, with_only, awkward_dir):
@@ -76,12 +79,26 @@ def test_room_totals_resume_at_the_first_unfinished_year(spark, output, awkward_
         assert_as_defined(result.toArrow(), "incremental_room_utilization", awkward_dir)
 
 
-def test_a_batch_that_is_offered_twice_counts_once(spark, output):
-    table = room_totals.room_totals_table(spark, output)
-    for label, enrolled in [("monday", 20), ("tuesday", 5), ("monday", 20)]:
-        lines = [delivered(f"1,Fall 2021,Ash 1,M,9AM,101,Algebra,{enrolled},40")]
-        room_totals.merge_batch(frame(spark, "schedule_lines", lines), label, table)
-    assert bag(table.read()) == {("Ash", "1", 25, 2, 20): 1}
+def test_a_year_may_arrive_in_several_runs_late_and_twice(spark, output, tmp_path_factory):
+    def lines(count, enrolled, day):
+        line = f"1,Fall 2021,Ash 1,M,9AM,101,Algebra,{enrolled},40"
+        return [delivered(line, delivered_at=at(day)) for _ in range(count)]
+
+    first, rest_of_year, next_year, late = lines(6, 20, 0), lines(6, 20, 0), lines(1, 20, 200), lines(1, 40, -400)
+    for offered in [first, first + rest_of_year + next_year, late, first]:
+        data_dir = write_tables(tmp_path_factory.mktemp("lines"), schedule_lines=offered)
+        result = jobs.incremental_room_utilization(spark, data_dir, output)
+    assert sorted(bag(result.drop("hall", "room")).elements()) == [
+        (2020, 40, 1, 40, None),
+        (2021, 280, 13, 40, 53),
+        (2022, 300, 14, 40, 53),
+    ]
+
+
+def test_lines_merged_in_overlapping_parts_give_the_rows_of_one_run(spark, output, with_only, awkward_dir):
+    for part in [slice(0, None, 3), slice(700), slice(500, None)]:
+        result = jobs.incremental_room_utilization(spark, with_only("schedule_lines", part), output)
+    assert_as_defined(result.toArrow(), "incremental_room_utilization", awkward_dir)
 
 
 def test_a_new_dashboard_extract_replaces_the_earlier_one(spark, output, small_dir, awkward_dir):
