@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.places import hall
 from chalkline.functions.sizes import SIZE_BUCKETS, size_bucket
-from chalkline.functions.week import OPEN_MINUTES_PER_WEEK
+from chalkline.functions.week import CLOSES_AT, OPEN_DAYS, OPEN_MINUTES_PER_WEEK, OPENS_AT
 from chalkline.operators.calendar import all_semesters
 from chalkline.operators.derive import MEETING
 from chalkline.operators.meetings import (
+    ROOM_SEMESTER,
     meetings,
     scheduled,
     timed_meetings_in_rooms,
@@ -66,17 +67,20 @@ def capacity_utilization_by_hall(sections: DataFrame) -> DataFrame:
 def seat_hour_utilization(sections: DataFrame, rooms: DataFrame, semesters: DataFrame) -> DataFrame:
     """Time and fill in one measure, per campus, type of room and semester.
 
-    `hours_per_room` is the weekly teaching time of the average room, idle ones included, and
-    `seat_fill` the share of seats taken during that time. `utilization` is the student hours as
-    a share of what all seats offer in the opening hours. Students beyond the seats do not count.
+    Only the opening hours count, Monday to Friday from 08:00 to 22:00. `hours_per_room` is the
+    weekly time in which the average room is in use, idle ones included, and `seat_fill` the share
+    of seats taken during that time. `utilization` is the student hours as a share of what all
+    seats offer. Classes that share a room sit together, and students beyond its seats do not count.
     """
     group = ["campus", "room_type", "semester"]
     seated = rooms.where("seats > 0")
     offered = seated.select("*", F.explode(all_semesters(semesters)).alias("semester"))
+    classes = with_weekly_time(meetings(sections.join(semesters, "semester", "semi")))
+    loads = load_curve(classes, ROOM_SEMESTER, {"n_classes": F.lit(1), "headcount": classes.headcount})
     used = (
-        with_weekly_time(meetings(sections.join(semesters, "semester", "semi")))
+        loads.selectExpr("*", f"bigint(least(until, {CLOSES_AT}) - greatest(minute, {OPENS_AT})) minutes")
+        .where(f"n_classes > 0 AND minutes > 0 AND day_no < {OPEN_DAYS}")
         .join(seated, "location")
-        .selectExpr("*", "bigint(bit_count(day_mask) * (end_minute - start_minute)) AS minutes")
     )
     totals = (
         offered.unionByName(used, allowMissingColumns=True)

@@ -1,8 +1,20 @@
-WITH room_use AS (
-    SELECT semester, location, sum(len(weekdays) * (end_minute - start_minute)) AS minutes,
-        sum(len(weekdays) * (end_minute - start_minute) * least(headcount, seats)) AS student_minutes
-    FROM meetings JOIN rooms USING (location)
-    WHERE is_timed
+WITH open_minutes AS (
+    SELECT semester, location, weekday, minute, least(sum(headcount), any_value(seats)) AS students
+    FROM (
+        SELECT *, unnest(range(start_minute, end_minute)) AS minute
+        FROM (
+            SELECT semester, location, headcount, seats, start_minute, end_minute,
+                unnest(weekdays) AS weekday
+            FROM meetings JOIN rooms USING (location)
+            WHERE is_timed
+        )
+    )
+    WHERE weekday NOT IN ('S', 'U') AND minute >= 8 * 60 AND minute < 22 * 60
+    GROUP BY semester, location, weekday, minute
+),
+room_use AS (
+    SELECT semester, location, count(*) AS minutes, sum(students) AS student_minutes
+    FROM open_minutes
     GROUP BY ALL
 )
 SELECT campus, room_type, semester, count(*) AS n_rooms, sum(seats)::BIGINT AS n_seats,
