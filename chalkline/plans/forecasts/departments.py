@@ -68,5 +68,11 @@ def train_departments(words: DataFrame, courses: DataFrame, path: str) -> None:
 def predict_departments(words: DataFrame, path: str) -> DataFrame:
     """The `predicted_dept` of each course. There are no rows if the model had no examples."""
     rules = words.sparkSession.read.schema(_MODEL).parquet(path)
-    by_course = words.join(rules, "word").groupBy("course_num")
-    return by_course.agg(label_of_max("dept", "reliability").alias("predicted_dept"))
+    fallback = rules.where("word = ''").first()
+    # Every course has the empty word, so its one rule is applied as a constant and not by the join.
+    unknown = words.where(F.lit(fallback is not None) & (F.col("word") == "")).withColumns(
+        {name: F.lit(fallback and fallback[name]) for name in ("dept", "reliability")}
+    )
+    votes = words.where("word <> ''").join(rules, "word").unionByName(unknown)
+    best = label_of_max("dept", "reliability").alias("predicted_dept")
+    return votes.groupBy("course_num").agg(best)

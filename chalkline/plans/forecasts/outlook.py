@@ -1,5 +1,6 @@
 """How many rooms of each size a campus will need at its busiest moment in the coming years."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,12 +8,9 @@ from chalkline.operators.availability import SITE
 from chalkline.operators.calendar import with_calendar
 from chalkline.operators.meetings import WEEKLY_TIME, timed_meetings_in_rooms
 from chalkline.plans.allocation.requests import valid_requests
-from chalkline.plans.occupancy.seating import peak_demand, room_supply
+from chalkline.plans.occupancy.seating import MIN_SIZES, peak_demand, room_supply
 from chalkline.sources.scratch import materialize
 
-# The 95th percentile of Student's t for 1 to 10 degrees of freedom. More years use the last.
-T_95 = [6.314, 2.920, 2.353, 2.132, 2.015, 1.943, 1.895, 1.860, 1.833, 1.812]
-
 _SERIES = ["campus", "min_size"]
 
 
@@ -22,13 +20,32 @@ def yearly_peaks(
     """Per campus, year and `min_size`, the `peak` of classes and requests of that size at once.
 
     Requests count because they are demand that the published schedule has not met. A form that
-    was sent twice counts once.
+    was sent twice counts once. Every campus of the inventory, and no other, has a row for each
+    year of the calendar from the first to the last with any demand. Its peak may be 0.
     """
     wanted = [*SITE, *WEEKLY_TIME]
     classes = timed_meetings_in_rooms(sections, rooms).select(*wanted, "headcount")
     forms = valid_requests(requests).select(*wanted, "seats_needed", "dept").distinct()
     peaks = with_calendar(peak_demand(classes.union(forms.drop("dept")), SITE), semesters)
-    return peaks.groupBy(*_SERIES, "calendar_year").agg(F.max("peak_demand").alias("peak"))
+    campuses, key = rooms.select("campus").distinct(), [*_SERIES, "calendar_year"]
+    peaks = peaks.groupBy(key).agg(F.max("peak_demand").alias("peak"))
+    peaks = materialize(peaks.join(campuses, "campus", "semi"))
+    first, last = map(F.lit, peaks.agg(F.min("calendar_year"), F.max("calendar_year")).first())
+    observed = semesters.where(F.col("calendar_year").between(first, last))
+    years = F.lit(observed.agg(F.collect_set("calendar_year")).first()[0]).cast("array<int>")
+    series = campuses.withColumn("min_size", F.explode(F.lit(MIN_SIZES)))
+    return series.withColumn("calendar_year", F.explode(years)).join(peaks, key, "left").fillna(0)
+
+
+def student_t_bound(coverage: float, degrees_of_freedom: int) -> float:
+    """The value that Student's t stays within, on both sides, with probability `coverage`.
+
+    With t as `sqrt(degrees) * tan(angle)`, the angle's density is `cos(angle) ** (degrees - 1)`.
+    """
+    angles = np.linspace(0, np.pi / 2, 200_001)
+    density = np.cos(angles) ** (degrees_of_freedom - 1)
+    mass = np.concatenate([[0], np.cumsum(density[1:] + density[:-1])])
+    return float(degrees_of_freedom**0.5 * np.tan(np.interp(coverage * mass[-1], mass, angles)))
 
 
 def room_demand_outlook(peaks: DataFrame, rooms: DataFrame, years_ahead: int = 3) -> DataFrame:
@@ -40,10 +57,10 @@ def room_demand_outlook(peaks: DataFrame, rooms: DataFrame, years_ahead: int = 3
     are needed for the expected and for the high figure.
     """
     lines = materialize(_trend_lines(peaks))
-    newest = F.lit(lines.agg(F.max("last_year")).first()[0]).cast("int")
+    last_year, n_years = lines.agg(F.max("last_year"), F.max("n_years")).fillna(0).first()
+    newest, t_95 = F.lit(last_year), student_t_bound(0.9, max(n_years - 2, 1))
     unexplained = "greatest(peak_squares - growth * growth * year_squares, 0) / (n_years - 2)"
     error = F.expr(f"sqrt({unexplained} * (1 + 1 / n_years + ahead * ahead / year_squares))")
-    t_95 = F.get(F.lit(T_95), F.least(F.col("n_years") - 3, F.lit(len(T_95) - 1)))
     return (
         lines.join(room_supply(rooms, ["campus"]), _SERIES, "left")
         .fillna({"supply": 0})

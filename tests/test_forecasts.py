@@ -7,6 +7,7 @@ import pytest
 
 from chalkline.plans.forecasts import jobs
 from chalkline.plans.forecasts.clusters import cluster_profiles
+from chalkline.plans.forecasts.outlook import student_t_bound
 from tests.support import plain
 from tests.support.duck import query
 from tests.support.tables import (
@@ -192,3 +193,26 @@ def test_the_outlook_covers_most_of_a_year_that_it_has_not_seen(spark, tmp_path,
     forecasts = earlier.where(f"calendar_year = {newest}").collect()
     covered = [row.low_rooms <= actual[row[:2]] <= row.high_rooms for row in forecasts]
     assert len(covered) == len(actual) and np.mean(covered) >= 0.75
+
+
+def test_years_and_campuses_without_demand_count_as_zero(spark, tmp_path):
+    large = {2019: 1, 2020: 2, 2021: 3, 2022: 0, 2023: 0}
+    classes = [
+        section(semester=f"Fall {year}", course_name=f"Course {number}", enrolled=70 if number else 5)
+        for year, count in large.items()
+        for number in range(count + (year != 2022))
+    ]
+    rooms = [room("Ash 1", 80), room("Oak 1", 80, "South")]
+    data_dir = write_tables(
+        tmp_path, sections=classes, rooms=rooms, room_requests=[request(campus="Nroth")], semesters=CALENDAR
+    )
+    outlook = jobs.room_demand_outlook(spark, data_dir).where("min_size = 60 AND calendar_year = 2024")
+    north, south = sorted(outlook.collect())
+    # The line through 1, 2, 3, 0 and 0 falls by 0.4 a year from 1.2 in the middle.
+    assert (north.campus, north.n_years, north.last_peak, north.expected_rooms) == ("North", 5, 0, 0)
+    assert (south.campus, south.n_years, south.high_rooms, south.rooms_short) == ("South", 5, 0, 0)
+
+
+def test_the_interval_keeps_narrowing_with_the_years_of_history():
+    bounds = [student_t_bound(0.9, degrees) for degrees in (1, 2, 10, 30, 1000)]
+    assert bounds == pytest.approx([6.313752, 2.919986, 1.812461, 1.697261, 1.646379], abs=1e-6)
