@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
         "report", help="write one text report", argument_default=argparse.SUPPRESS
     )
     report.add_argument("name", choices=publish.REPORTS)
-    report.add_argument("input", help="a text file or folder, or a .parquet table of lines")
+    report.add_argument("input", help="a text file or folder, or a Parquet table of lines")
     report.add_argument("output", help="a folder that does not exist yet")
     switch = argparse.BooleanOptionalAction
     report.add_argument("--distinct-mean", action=switch, help="average over distinct values")

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chalkline.operators.cleaning import CleaningRules
 from chalkline.operators.ordered import OrderedGroups
 from chalkline.plans.reports import rules, sizes, usage, utilization
+from chalkline.plans.reports.shared import SharedExports
 from chalkline.sources import folders
-from chalkline.sources.exports import DEPT_SCHEDULE, SCHEDULE, read_lines, with_fields
+from chalkline.sources.exports import read_lines, with_fields
 from chalkline.sources.report_text import TextLayout, read_report_text, write_report_text
 from chalkline.sources.scratch import materialize, scratch_scope
 
@@ -105,26 +106,25 @@ def run_all_reports(
 ) -> DataFrame:
     """Write every report to a folder of its name under `output`, and return the written lines.
 
-    A new run refuses an existing `output`. With `resume`, finished reports stay as they are
-    and the others are done again. One failure does not stop the remaining reports; all
-    failures are raised together at the end.
+    Each input is read once. A new run refuses an existing `output`. With `resume`, finished
+    reports stay as they are and the others are done again. One failure does not stop the remaining
+    reports; all failures are raised together at the end.
     """
     if not resume:
         folders.require_absent(spark, output)
-    inputs = {SCHEDULE: schedule_path, DEPT_SCHEDULE: dept_schedule_path}
     # Side by side, the small last stages of one report do not leave the cluster idle.
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        runs = {}
-        for name, report in REPORTS.items():
+    with scratch_scope(spark), ThreadPoolExecutor(len(REPORTS)) as pool:
+        exports, runs = SharedExports(spark, schedule_path, dept_schedule_path), {}
+        for name in REPORTS:
             finish = inheritable_thread_target(spark)(_finish_report)
-            runs[name] = pool.submit(finish, spark, name, inputs[report.rules.layout], output)
+            runs[name] = pool.submit(finish, spark, name, exports, output)
     failures = {name: run.exception() for name, run in runs.items() if run.exception()}
     if failures:
         raise ExceptionGroup(f"failed reports: {', '.join(failures)}", list(failures.values()))
     return read_reports(spark, *(f"{output}/{name}" for name in REPORTS))
 
 
-def _finish_report(spark: SparkSession, name: str, input_path: str, output: str) -> None:
+def _finish_report(spark: SparkSession, name: str, exports: SharedExports, output: str) -> None:
     """Write a report unless it is finished. What a stopped run left is kept under another name."""
     folder = f"{output}/{name}"
     if folders.is_finished(spark, folder):
@@ -133,8 +133,9 @@ def _finish_report(spark: SparkSession, name: str, input_path: str, output: str)
     for path in (folder, malformed_log_path(folder)):
         if folders.exists(spark, path):
             folders.rename(spark, path, f"{path}.unfinished-{uuid.uuid4().hex[:8]}")
-    with scratch_scope(spark):
-        run_report(spark, name, input_path, folder)
+    if REPORTS[name].logs_malformed:
+        exports.malformed_rows().write.mode("errorifexists").parquet(malformed_log_path(folder))
+    write_report_text(exports.report(name), folder, REPORTS[name].text)
 
 
 def read_reports(spark: SparkSession, *paths: str) -> DataFrame:

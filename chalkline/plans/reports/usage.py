@@ -49,6 +49,14 @@ def summarize_room_days(counts: DataFrame, distinct_mean: bool = True) -> DataFr
     )
 
 
+def summarize_season_slots(totals: DataFrame, distinct_mean: bool = True) -> DataFrame:
+    """The time slot report from `season_slot_totals`."""
+    summary = group_summary(totals, ["season"], "meetings", "time_slot", distinct_mean)
+    return summary.toDF(
+        "season", "min_meetings", "min_slot", "max_meetings", "max_slot", "avg_meetings"
+    )
+
+
 def room_usage_by_semester_day(
     schedule: DataFrame, *, rules: CleaningRules = ROOM_USAGE_RULES, distinct_mean: bool = True
 ) -> DataFrame:
@@ -67,7 +75,4 @@ def slot_usage_by_season(
     The average is over the distinct counts; `distinct_mean=False` takes it over the slots.
     """
     totals = season_slot_totals(distinct_meetings(schedule, rules))
-    summary = group_summary(totals, ["season"], "meetings", "time_slot", distinct_mean)
-    return summary.toDF(
-        "season", "min_meetings", "min_slot", "max_meetings", "max_slot", "avg_meetings"
-    )
+    return summarize_season_slots(totals, distinct_mean)

@@ -2,12 +2,12 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.places import has_room
 from chalkline.functions.text import integer
-from chalkline.operators.cleaning import CleaningRules, clean, filter_field_count, filter_sentinels
+from chalkline.operators.cleaning import CleaningRules, clean
 from chalkline.operators.derive import with_hall_room
 from chalkline.operators.summaries import group_summary
 from chalkline.plans.reports.rules import UTILIZATION_RULES
@@ -76,17 +76,21 @@ def utilization_by_hall(
     return summary.toDF("hall", "min_util", "min_room", "max_util", "max_room", "avg_util")
 
 
-def malformed_rows(lines: DataFrame, rules: CleaningRules = UTILIZATION_RULES) -> DataFrame:
-    """The split lines that the hall report loses because they are broken: `value`, `reason`.
+def malformed_reason(rules: CleaningRules = UTILIZATION_RULES) -> Column:
+    """Why the hall report loses a split line as broken, or null if it does not.
 
-    Lines that it passes over on purpose (too long, a placeholder, no room) are not listed. A
+    Lines that it passes over on purpose (too long, a placeholder, no room) are not broken. A
     line that ends before the course name counts as cut off, whatever its room.
     """
     fewest, most = rules.field_counts
-    in_scope = filter_sentinels(filter_field_count(lines, 0, most), rules.placeholders)
-    in_scope = in_scope.where(F.col("course_name").isNull() | has_room("location"))
+    in_scope = (F.col("n_fields") <= most) & ~rules.placeholders.found()
     reason = F.when(F.col("n_fields") < fewest, "missing_field")
     for name in rules.integers:
         reason = reason.when(integer(name).isNull(), "bad_number")
-    broken = in_scope.select(F.col("line").alias("value"), reason.alias("reason"))
+    return F.when(in_scope & (F.isnull("course_name") | has_room("location")), reason)
+
+
+def malformed_rows(lines: DataFrame, rules: CleaningRules = UTILIZATION_RULES) -> DataFrame:
+    """The split lines that have a `malformed_reason`, as `value` and `reason`."""
+    broken = lines.select(F.col("line").alias("value"), malformed_reason(rules).alias("reason"))
     return broken.where("reason IS NOT NULL")

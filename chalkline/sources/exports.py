@@ -5,9 +5,11 @@ empty fields do not count. Reading checks nothing and drops nothing.
 """
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chalkline.sources import folders
 from chalkline.sources.tables import read_table
 
 
@@ -52,10 +54,16 @@ DEPT_SCHEDULE = Layout(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The column `line` of a text file or folder, or of a table whose path ends in `.parquet`."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("line")
-    return spark.read.text(path).toDF("line")
+    """The column `line` of a text file or folder, or of a Parquet table of any name.
+
+    The contents of the first and the last file decide, and they must agree.
+    """
+    text = spark.read.text(path)
+    files = sorted(text.inputFiles())
+    formats = {folders.is_parquet_file(spark, unquote(uri)) for uri in files[:1] + files[-1:]}
+    if len(formats) > 1:
+        raise ValueError(f"{path} holds both text and Parquet files")
+    return spark.read.parquet(path).select("line") if True in formats else text.toDF("line")
 
 
 def with_fields(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -11,6 +11,7 @@ from chalkline.catalog import JOBS
 from chalkline.operators.components import connected_groups
 from chalkline.operators.matching import one_edit_neighbours
 from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.summaries import order_by_group_metric
 from tests.support.duck import assert_as_defined
 from tests.support.tables import bag
 
@@ -75,3 +76,11 @@ def test_contraction_joins_long_chains_and_large_stars(spark, tiny_limits):
 )
 def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, tiny_limits, name):
     assert_as_defined(JOBS[name](spark, awkward_dir).toArrow(), name, awkward_dir)
+
+
+def test_rows_are_ordered_by_group_then_by_number_then_by_label(spark, small_dir):
+    ordered = [("CS", -1, "z"), ("CS", 9, "b"), ("CS", 10, "a"), ("CS", 10, "c"), ("CSE", 2, "a")]
+    rows = spark.createDataFrame(ordered[::-1], "dept string, pct int, label string")
+    assert list(map(tuple, order_by_group_metric(rows, ["dept"], "pct", "label").collect())) == ordered
+    shares = JOBS["order_by_group_metric"](spark, small_dir).collect()
+    assert shares == sorted(shares, key=lambda row: (row.year, row.pct, row.size_bucket))

@@ -1,9 +1,12 @@
 """The five reports from text to text, against results worked out by hand."""
 
+from pathlib import Path
+
 import pytest
 
 from chalkline.plans.reports import publish, sizes, usage, utilization
-from chalkline.sources.exports import DEPT_SCHEDULE, scan_dept_schedule, scan_schedule
+from chalkline.plans.reports.shared import SharedExports
+from chalkline.sources.exports import DEPT_SCHEDULE, read_lines, scan_dept_schedule, scan_schedule
 from tests.support.duck import assert_as_defined
 from tests.support.examples import (
     DEPT_LINES,
@@ -14,7 +17,7 @@ from tests.support.examples import (
     read_text,
     write_text,
 )
-from tests.support.tables import bag, frame, section, split_lines
+from tests.support.tables import bag, delivered, frame, section, split_lines
 
 
 @pytest.mark.parametrize("name", publish.REPORTS)
@@ -66,6 +69,27 @@ def test_scans_keep_every_line_and_count_its_fields(spark, tmp_path):
     assert scan_dept_schedule(spark, source).columns == ["n_fields", *DEPT_SCHEDULE.fields]
 
 
+def test_the_format_of_an_input_is_told_by_its_contents_and_not_by_its_name(spark, tmp_path):
+    table = f"{tmp_path}/delivered lines+100%"
+    frame(spark, "schedule_lines", [delivered("a,b")]).write.parquet(table)
+    assert bag(read_lines(spark, table)) == {("a,b",): 1}
+    text = write_text(tmp_path / "lines.parquet", ["PAR1,Fall 2021,Ash 1"])
+    assert bag(read_lines(spark, text)) == {("PAR1,Fall 2021,Ash 1",): 1}
+    write_text(Path(table, "z.csv"), ["c,d"])
+    with pytest.raises(ValueError, match="both text and Parquet"):
+        read_lines(spark, table)
+
+
+def test_a_full_run_needs_the_export_only_until_its_first_report(spark, tmp_path):
+    source = write_text(tmp_path / "in.csv", [*SCHEDULE_LINES, *HALL_LINES])
+    names = [name for name in publish.REPORTS if name != "size_share_by_dept"]
+    expected = [bag(publish.REPORTS[name].plan(scan_schedule(spark, source))) for name in names]
+    exports = SharedExports(spark, source, "unused")
+    exports.malformed_rows()
+    write_text(tmp_path / "in.csv", [])
+    assert [bag(exports.report(name)) for name in names] == expected
+
+
 def test_the_mean_can_be_taken_over_rooms(spark):
     lines = split_lines(spark, SCHEDULE_LINES)
     report = usage.room_usage_by_semester_day(lines, distinct_mean=False)
