@@ -25,6 +25,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def values_of(rows: pa.Array, kind: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `binary_rows`."""
+    data, bounds = bytes_of(rows)
+    return data.view(kind), bounds // np.dtype(kind).itemsize
+
+
 def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per row, holding the row's values as they lie in memory."""
     offsets = pa.py_buffer(np.asarray(bounds, np.int64) * values.itemsize)

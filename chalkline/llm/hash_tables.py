@@ -7,7 +7,7 @@ them through the shuffle as one array per shard.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import binary_rows, run_starts
+from chalkline.llm.arrays import binary_rows, run_starts, values_of
 from chalkline.llm.corpus import Columns, blocks_of, map_tasks, text_bytes
 from chalkline.llm.layouts import Layout, SortedArrays
 from chalkline.llm.staging import staged
@@ -82,11 +82,12 @@ def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     return shards[starts].astype(np.int32), np.append(starts, len(keys))
 
 
-def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of batches that hold large values, copied out one at a time."""
+def runs_of(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """Each run of rows in a batch that agree in the named columns: their values, then the rows."""
     for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(value.as_py() for value in row)
+        columns = [batch[name].to_numpy() for name in names]
+        for start, end in pairwise([*np.flatnonzero(run_starts(*columns)), len(batch)]):
+            yield *(int(column[start]) for column in columns), batch[start:end]
 
 
 def in_lots(parts: Iterable, n_keys: Callable[..., int]) -> Iterator[list]:
@@ -118,10 +119,10 @@ def _pieces(keys: np.ndarray, amounts: np.ndarray, n_shards: int) -> Columns:
 
 def _assemble(pieces: DataFrame, amount_type: type, n_shards: int, layout: Layout) -> HashTable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, rows in groupby(rows_in(batches), itemgetter(0)):
+        for shard, runs in groupby(runs_of(batches, "shard"), itemgetter(0)):
             parts = (
-                (np.frombuffer(keys, np.uint64), np.frombuffer(amounts, amount_type))
-                for _, keys, amounts in rows
+                (values_of(run["keys"], np.uint64)[0], values_of(run["amounts"], amount_type)[0])
+                for _, run in runs
             )
             so_far = []
             for lot in in_lots(parts, lambda part: len(part[0])):

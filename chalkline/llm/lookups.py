@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import binary_rows
-from chalkline.llm.corpus import Columns, map_blocks, map_tasks, schema_with
-from chalkline.llm.hash_tables import HashTable, by_shard, rows_in
+from chalkline.llm.arrays import binary_rows, values_of
+from chalkline.llm.corpus import Columns, blocks_of, map_blocks, map_tasks, schema_with
+from chalkline.llm.hash_tables import HashTable, by_shard, runs_of
 from chalkline.llm.layouts import Layout
 from chalkline.llm.staging import staged
 
@@ -79,35 +79,35 @@ def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
     layouts, shard_counts = [x.layout for x in tables], [x.n_shards for x in tables]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, _, block, data in rows_in(batches):
-            for source, keys in enumerate(inquire(_thawed(data)).keys):
+        for block, run in runs_of(batches, "block"):
+            for source, keys in enumerate(inquire(_thawed(run)).keys):
                 distinct, _ = np.unique(keys, return_counts=True)
                 shards, bounds = by_shard(distinct, shard_counts[source])
-                sender = {"source": [source] * len(shards), "block": [block] * len(shards)}
-                yield {**sender, "shard": shards, "data": binary_rows(distinct, bounds)}
+                yield {
+                    "source": np.full(len(shards), source),
+                    "shard": shards,
+                    "block": np.full(len(shards), block),
+                    "data": binary_rows(distinct, bounds),
+                }
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = {}
-        for batch in batches:
-            replies = []
-            for source, shard, block, data in rows_in([batch]):
-                if block == _NONE:
-                    held = {(source, shard): data}
-                    continue
-                keys = np.frombuffer(data, np.uint64)
-                replies.append(_probe(layouts[source], held.get((source, shard)), keys).tobytes())
-            senders = batch.drop_columns("data").filter(batch["block"].to_numpy() != _NONE)
-            yield {**dict(zip(senders.column_names, senders.columns)), "data": replies}
+        for source, shard, run in runs_of(blocks_of(batches, "data"), "source", "shard"):
+            if run["block"][0].as_py() == _NONE:
+                held, run = {(source, shard): run["data"][0].as_py()}, run[1:]
+            keys, bounds = values_of(run["data"], np.uint64)
+            values = _probe(layouts[source], held.get((source, shard)), keys)
+            yield dict(zip(run.column_names, run.columns), data=binary_rows(values, bounds))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, messages in groupby(rows_in(batches), itemgetter(2)):
-            block = _thawed(next(messages)[3])
-            replies = [bytearray() for _ in layouts]
-            for source, _, _, data in messages:
-                replies[source] += data
+        for _, runs in groupby(runs_of(batches, "block", "source"), itemgetter(0)):
+            block = _thawed(next(runs)[-1])
+            replies = [[np.zeros(0)] for _ in layouts]
+            for _, source, run in runs:
+                replies[source].append(values_of(run["data"], np.float64)[0])
             keys, conclude = inquire(block)
             places = (np.unique(wanted, return_inverse=True)[1] for wanted in keys)
-            values = (np.frombuffer(reply)[place] for reply, place in zip(replies, places))
+            values = (np.concatenate(reply)[place] for reply, place in zip(replies, places))
             yield {**{name: block[name] for name in carry}, **conclude(*values)}
 
     # Blocks are written down with their numbers, so a task that is run again meets the same ones.
@@ -130,5 +130,5 @@ def _frozen(block: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _thawed(data: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(data).read_next_batch()
+def _thawed(message: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.ipc.open_stream(message["data"][0].as_py()).read_next_batch()

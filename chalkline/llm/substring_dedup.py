@@ -14,7 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import list_rows, mix, rows_from, run_starts, smeared, window_hashes
+from chalkline.llm.arrays import (
+    list_rows,
+    mix,
+    rows_from,
+    run_starts,
+    smeared,
+    values_of,
+    window_hashes,
+)
 from chalkline.llm.corpus import IDENTITY, Columns, identified, map_blocks, restored
 from chalkline.llm.hash_tables import count_keys, shards_for
 from chalkline.llm.layouts import LogFrequencyFilter
@@ -87,7 +95,7 @@ def _probe(block_words: int, texts: pa.RecordBatch) -> Inquiry:
 
 
 def _hit_anchors(hits: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(hits["hits"].to_pylist()), np.uint64)
+    return values_of(hits["hits"], np.uint64)[0]
 
 
 def _extend(block_words: int, min_words: int, rows: pa.RecordBatch) -> Inquiry:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from chalkline.llm.arrays import binary_rows, bytes_of, list_rows
+from chalkline.llm.arrays import binary_rows, bytes_of, list_rows, values_of
 
 ID = np.dtype("<u4")
 
@@ -107,8 +107,7 @@ class Codec:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each row of ids, special tokens included and unknown ids skipped."""
-        data, bounds = bytes_of(ids)
-        flat, bounds = data.view(ID), bounds // ID.itemsize
+        flat, bounds = values_of(ids, ID)
         all_known = not self._tokens.null_count and flat.max(initial=0) < len(self._tokens)
         if self._tokenizer.decoder is None and all_known:
             return pc.binary_join(list_rows(self._tokens.take(flat), bounds), " ")
