@@ -89,9 +89,9 @@ def concatenate(codec: Codec, stretches: Sequence[Stretch]) -> Stretch:
 def _spliced(codec: Codec, left: Stretch, right: Stretch, width: int) -> np.ndarray | None:
     """The ids of both stretches together, if a window of `width` on each side settles them."""
     before, after = left.text[-width:], right.text[:width]
-    window = codec.encode_text(before + after)
-    head = _handover(left.ids, codec.encode_text(before), window, before == left.text)
-    tail = _handover(right.ids[::-1], codec.encode_text(after)[::-1], window[::-1], after == right.text)
+    before_ids, after_ids, window = map(codec.encode_text, (before, after, before + after))
+    head = _handover(left.ids, before_ids, window, before == left.text)
+    tail = _handover(right.ids[::-1], after_ids[::-1], window[::-1], after == right.text)
     if head is None or tail is None or head[1] + tail[1] > len(window):
         return None
     middle = window[head[1] : len(window) - tail[1]]
@@ -128,7 +128,8 @@ def _encoded_leaves(texts: DataFrame, vocabulary: Vocabulary, leaf_chars: int) -
     # This shuffle spreads the leaves of one text over the cluster, and folds repeated rows.
     leaves = leaves.groupBy(leaves.columns).agg(F.count("*").alias("copies"))
     encoded = _with_codec(leaves, vocabulary, _encode, "ids binary", leaves.columns)
-    leaf = F.struct("leaf", "text", F.struct(F.length("text").alias("n_chars"), "ids").alias("code"))
+    code = F.struct(F.length("text").alias("n_chars"), "ids").alias("code")
+    leaf = F.struct("leaf", "text", code)
     gathered = encoded.groupBy(*row, "copies").agg(F.sort_array(F.collect_list(leaf)).alias("all"))
     text = F.array_join("all.text", "").alias("text")
     return gathered.select("doc_id", "copies", text, F.col("all.code").alias("leaves"))

@@ -100,8 +100,8 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
 
     def turns_of(halves: Column) -> Column:
         role = template.unescape(F.replace(halves[0], F.lit(template.begin))).alias("role")
-        texts = split(halves[1], template.next_turn)
-        return F.transform(texts, lambda text: F.struct(role, template.unescape(text).alias("text")))
+        texts = F.transform(split(halves[1], template.next_turn), template.unescape)
+        return F.transform(texts, lambda text: F.struct(role, text.alias("text")))
 
     messages = F.array_remove(split(formatted, template.end), "")
     halved = F.transform(messages, lambda message: split(message, template.body))

@@ -64,7 +64,9 @@ def text_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def blocks_of(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
+def blocks_of(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold about `BLOCK_BYTES` in the column `sized_by`."""
     for batch in batches:
         lengths = pc.binary_length(batch[sized_by]).fill_null(0).to_numpy()

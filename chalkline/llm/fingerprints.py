@@ -47,7 +47,8 @@ def order_minhash(
         def component(ranked: Column, number: Column) -> Column:
             first = count_below(ranked, number * (_HASH // n_components), steps)
             minimal = _let(first, lambda at: F.sequence(at, at + (tuple_size - 1)))
-            positions = F.transform(minimal, lambda at: _position(F.get(ranked, at % F.size(ranked))))
+            n_kmers = F.size(ranked)
+            positions = F.transform(minimal, lambda at: _position(F.get(ranked, at % n_kmers)))
             return F.hash(F.transform(F.sort_array(positions), kmer_at))
 
         kmers = F.sort_array(F.transform(words, lambda _, at: _entry(kmer_at(at), at)))

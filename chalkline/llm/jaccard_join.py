@@ -81,7 +81,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
         profiles = staged(_profiles(docs, shingle_words, share))
         own = F.struct(*IDENTITY, "doc_id")
         sets = _distinct_sets(profiles.withColumn("leader", own))
-        members = sets.select("node", "digest", "leader").join(_connect(sets, share), "node", "left")
+        members = sets.drop("size", "ranks").join(_connect(sets, share), "node", "left")
         members = staged(members.withColumn("root", F.coalesce("root", "node")))
         leaders = staged(members.groupBy("root").agg(F.min("leader").alias("leader")))
         led = staged(members.drop("leader").join(leaders, "root").select("digest", "leader"))
@@ -170,12 +170,11 @@ def _prefix_postings(sets: DataFrame, share: Fraction) -> DataFrame:
     part, whole = share.numerator, share.denominator
     least_overlap = f"(size * {part} + {whole - 1}) div {whole}"
     prefix = f"slice(ranks, 1, int(size(ranks) - {least_overlap} + 1))"
+    reach = f"(n_shared - place) * {part + whole} div {part} - size"
     postings = (
         sets.selectExpr("node", "size", "bigint(size(ranks)) AS n_shared", f"{prefix} AS prefix")
         .selectExpr("node", "size", "n_shared", "posexplode(prefix) AS (place, rank)")
-        .selectExpr(
-            "rank", "node", "size", f"(n_shared - place) * {part + whole} div {part} - size AS reach"
-        )
+        .selectExpr("rank", "node", "size", f"{reach} AS reach")
     )
     # The set with the fewest rarer shingles is the most typical one: the original among copies.
     most_typical = "shiftleft(reach * 4096 div size, 30) + pmod(xxhash64(node), 1073741824)"

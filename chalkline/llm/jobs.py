@@ -68,12 +68,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_corpus(spark, data_dir))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     vocabulary = Vocabulary.load("byte_bpe_50k.json", tokenizer_dir)
     pieces = pack_documents(_texts(spark, data_dir), vocabulary)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    piece = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32")]
+    return pieces.select(*piece, "doc_tokens", "sequence_id", "offset")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

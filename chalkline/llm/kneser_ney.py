@@ -57,8 +57,9 @@ def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
         }
     )
     both = "stack(2, 0, gram, share, 1, context, leftover) AS (is_context, symbols, value)"
-    entries = shares.selectExpr("language", "n", "is_first", both).where("is_context = 0 OR is_first")
-    return KneserNeyModel(store_entries(staged(entries), _entries), order)
+    entries = shares.selectExpr("language", "n", "is_first", both)
+    entries = staged(entries.where("is_context = 0 OR is_first"))
+    return KneserNeyModel(store_entries(entries, _entries), order)
 
 
 def log_probabilities(order: int, block: pa.RecordBatch) -> Inquiry:
@@ -86,7 +87,7 @@ def log_probabilities(order: int, block: pa.RecordBatch) -> Inquiry:
 
 
 def _ngrams_by_language(order: int, block: pa.RecordBatch) -> Iterator[tuple]:
-    """Each language, its rows, the n-gram that ends at each of their bytes, and the rows' bounds."""
+    """Each language, its rows, the n-gram that ends at each of their bytes, and their bounds."""
     languages, texts = block["language"].to_numpy(), block["text"].cast(pa.binary())
     for language in np.unique(languages):
         rows = np.flatnonzero(languages == language)

@@ -34,7 +34,8 @@ def pack_documents(
     tokenized = staged(_tokenize(docs.select("doc_id", whole_text()), vocabulary, end_id))
     placed = tokenized.join(F.broadcast(_partition_starts(tokenized)), "partition")
     placed = placed.withColumn("first", F.col("partition_start") + F.col("local_start"))
-    spanned = f"sequence(first div {sequence_tokens}, (first + doc_tokens - 1) div {sequence_tokens})"
+    last = "(first + doc_tokens - 1)"
+    spanned = f"sequence(first div {sequence_tokens}, {last} div {sequence_tokens})"
     return placed.selectExpr("*", f"explode({spanned}) AS sequence_id").selectExpr(
         "doc_id",
         f"greatest(sequence_id * {sequence_tokens} - first, 0) AS start",
@@ -46,7 +47,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = 1024, pad_id: int = 0
+) -> DataFrame:
     """One row per sequence: its padded `ids`, its `n_tokens` and the `boundaries` of its pieces."""
     boundary = F.struct("offset", "length", "doc_id", "start").alias("boundary")
     sequences = pieces.groupBy("sequence_id").agg(

@@ -81,8 +81,8 @@ def train_chain(
         chosen = _telling_terms(examples, len(categories), max_terms, n_folds)
         terms = np.unique(np.concatenate([*chosen.values()]))
         reduce = partial(_reduced, terms)
-        table = map_blocks(examples, reduce, "terms array<int>", ["example", "fold", "marks"])
-        table = table.toArrow().sort_by("example")
+        table = map_blocks(examples, reduce, "terms array<int>", ["doc_id", "fold", "marks"])
+        table = table.toArrow().sort_by("doc_id")
     places = {model: np.searchsorted(terms, own) for model, own in chosen.items()}
     links = _fit_links(table, len(terms), places, len(categories), n_folds)
     return ClassifierChain(tuple(categories), terms, links)
@@ -129,14 +129,14 @@ def _selected_in(texts: pa.Array, selected: np.ndarray) -> tuple[np.ndarray, np.
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], max_examples: int, n_folds: int
 ) -> DataFrame:
-    """The sample as `example`, `text`, `fold` and `marks`, which has one bit per category."""
+    """The sample as `doc_id`, `text`, `fold` and `marks`, which has one bit per category."""
     bits = ((labels[x].cast("int") > 0).cast("int") * 2**at for at, x in enumerate(categories))
     marked = labels.select("doc_id", sum(bits).alias("marks")).dropna()
     marked = marked.groupBy("doc_id").agg(F.bit_or("marks").alias("marks"))
     present = marked.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text()).join(F.broadcast(sample), "doc_id")
-    texts = texts.groupBy(F.col("doc_id").alias("example"), "marks").agg(F.min("text").alias("text"))
+    texts = texts.groupBy("doc_id", "marks").agg(F.min("text").alias("text"))
     # Copies of a text share a fold, or each would give the other away.
     return texts.withColumn("fold", F.pmod(F.hash("text"), F.lit(n_folds)))
 
@@ -173,7 +173,7 @@ def _telling_terms(
     merits = f"posexplode(array({', '.join(merit(*x) for x in models)})) AS (model, merit)"
     rated = counts.groupBy("term").agg(*sums).selectExpr("term", merits).where("merit > 0")
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("merit"), "term"))
-    best = rated.withColumn("rank", rank).where(F.col("rank") <= max_terms).toArrow().sort_by("rank")
+    best = rated.withColumn("rank", rank).where(f"rank <= {max_terms}").toArrow().sort_by("rank")
     terms, model = best["term"].to_numpy(), best["model"].to_numpy()
     return {name: terms[model == number] for number, name in enumerate(models)}
 

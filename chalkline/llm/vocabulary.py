@@ -45,7 +45,7 @@ _WORD_LOCAL_STEPS = [
 # The UTF-8 bytes that white space beyond ASCII starts with.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Short Latin words, whose characters every regular expression engine classes alike.
-_PLAIN_WORD = re.compile(r"[\t\n\x20-\x7e\xc0-ɏ]{1,200}")
+_PLAIN_WORD = re.compile(r"[\t\n\x20-\x7e\xc0-\u024f]{1,200}")
 # The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 

@@ -56,9 +56,8 @@ def dedup_lines(docs, min_chars=40, min_docs=5):
     for doc_id, text in docs:
         for line in (text or "").split("\n"):
             holders[lower(line.strip(BLANKS))].add(place(doc_id))
-    owners = {
-        key: max(ids) for key, ids in holders.items() if len(key) >= min_chars and len(ids) >= min_docs
-    }
+    common = (key for key, ids in holders.items() if len(key) >= min_chars and len(ids) >= min_docs)
+    owners = {key: max(holders[key]) for key in common}
     result = []
     for doc_id, text in docs:
         lines, own = (text or "").split("\n"), place(doc_id)

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 WORDS = [f"w{number}" for number in range(300)]
-WORDS += ["The", "the", "THE", "É", "é", "naïve", "日本語", "🎓", "a b", "x" * 70, "\x00", "#|"]
+WORDS += ["The", "the", "THE", "É", "é", "naïve", "日本語", "🎓", "a\u00a0b", "x" * 70, "\x00", "#|"]
+GAPS = [" "] * 60 + ["  ", "\n", "\n", "\n", "\t", "\r\n", "\x0b", "\x0c"]
 
 # Columns that are named like those which the operators work with or return.
 CLASHING = ["doc", "variant", "rest", "keep", "spans", "size", "language", "ids", "count", "a.b"]
@@ -18,7 +19,7 @@ CLASHING += ["n_lines", "N_WORDS", "score", "kept", "signature", "partition", "s
 
 
 def prose(rng, n_words):
-    gaps = rng.choices([" ", "  ", "\n", "\t", "\r\n", "\x0b", "\x0c"], [60, 1, 3, 1, 1, 1, 1], k=n_words)
+    gaps = rng.choices(GAPS, k=n_words)
     return "".join(word + gap for word, gap in zip(rng.choices(WORDS, k=n_words), gaps))
 
 
@@ -38,7 +39,8 @@ def odd_documents(seed=1):
     for _ in range(110):
         texts.append(edited(rng, rng.choice(texts), rng.randrange(6)))
     for _ in range(50):
-        chosen = (rng.choice(["", " ", "\t"]) + line for line in rng.choices(lines, k=rng.randrange(4)))
+        chosen = rng.choices(lines, k=rng.randrange(4))
+        chosen = [rng.choice(["", " ", "\t"]) + line for line in chosen]
         texts.append("\n".join([*chosen, rng.choice(texts)[:300], lines[0].upper()]))
     texts += [None, None, "", " \n\t", "\n", "one", "One", "one two", "la " * 60, "la " * 40]
     long = prose(rng, 20_000)

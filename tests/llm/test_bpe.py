@@ -18,8 +18,8 @@ from tests.llm.samples import table
 from tests.support.tables import bag
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "the", "ING", "a", "'s", "'"]
-PIECES += ["é", "̣", "İ", "Σ", "ß", "×", "日本", "🎓", "12", "!", "<|endoftext|>", "<|", "|>"]
+PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "the", "ING", "a", "'s", "'"]
+PIECES += ["e\u0301", "\u0323", "İ", "Σ", "ß", "×", "日本", "🎓", "12", "!", "<|endoftext|>", "<|", "|>"]
 
 
 @cache
@@ -61,7 +61,7 @@ def test_concatenated_leaves_equal_the_whole_text(name, leaf_chars):
     _, codec, library = tools(name)
     rng = random.Random(leaf_chars)
     texts = ["a" * 3001, "ab" * 1500, " " * 2500 + "x", "'" * 2001 + "s", "<|endoftext|>" * 200]
-    texts += ["e" + "́" * 2000 + "̣", "".join(rng.choices("acgt", k=4000))]
+    texts += ["e" + "\u0301" * 2000 + "\u0323", "".join(rng.choices("acgt", k=4000))]
     texts += ["".join(rng.choices(PIECES, k=1500)) for _ in range(8)]
     for text in texts:
         leaves = [text[start : start + leaf_chars] for start in range(0, len(text), leaf_chars)]

@@ -13,7 +13,7 @@ from chalkline.llm.staging import staged, staged_outcome
 from chalkline.llm.words import Words
 from tests.llm import plain
 
-PIECES = ["a", "b", "\x00", "é", "🎓", " ", "\x1f", "x" * 7, "x" * 57, *plain.BLANKS]
+PIECES = ["a", "b", "\x00", "é", "🎓", "\u00a0", "\x1f", "x" * 7, "x" * 57, *plain.BLANKS]
 
 
 @settings(database=None, deadline=None, derandomize=True)

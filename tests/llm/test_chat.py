@@ -25,7 +25,8 @@ def odd_turns():
         )
         for _ in range(400)
     ]
-    return turns + turns[:10] + [(20, 0, "assistant", "long </s> " * 50_000), (21, None, None, None)]
+    long, blank = (20, 0, "assistant", "long </s> " * 50_000), (21, None, None, None)
+    return [*turns, *turns[:10], long, blank]
 
 
 def test_adjacent_turns_merge_and_control_strings_are_escaped(spark):
@@ -52,7 +53,10 @@ def test_odd_turns_are_read_back_exactly(spark, request, turns_per_part):
         assert len(found) <= turns_per_part
         assert masked == [turn.text for turn in found if turn.role == "assistant"]
         actual[conv_id] += map(tuple, found)
-    filled = [(x, -99 if n is None else n, role or "", text or "") for x, n, role, text in odd_turns()]
+    filled = [
+        (conv_id, -99 if turn is None else turn, role or "", text or "")
+        for conv_id, turn, role, text in odd_turns()
+    ]
     for conv_id, _, role, text in sorted(filled, key=lambda turn: turn[1:]):
         expected[conv_id].append((role, text))
     assert actual == expected

@@ -13,7 +13,9 @@ from tests.llm.samples import edited, prose, table
 from tests.support.tables import bag
 
 BY_ROWS = r"""
-WITH words AS (SELECT doc_id, posexplode(split(coalesce(text, ''), '\\s+')) AS (at, word) FROM {docs}),
+WITH words AS (
+    SELECT doc_id, posexplode(split(coalesce(text, ''), '\\s+')) AS (at, word) FROM {docs}
+),
 kmers AS (
     SELECT doc_id, at, xxhash64(word, lead(word, 1) OVER text, lead(word, 2) OVER text) AS kmer
     FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY at)
@@ -71,12 +73,13 @@ def test_likeness_follows_edits_moves_and_repetition(spark):
     assert estimates[0] == 1 and estimates[3] < 0.6 and estimates[4] < 0.4 and estimates[5] == 0
 
 
-def test_odd_documents_have_equal_fingerprints_for_equal_texts_without_python(odd_table, odd, capsys):
+def test_equal_odd_texts_get_equal_fingerprints_without_python(odd_table, odd, capsys):
     signed = with_fingerprints(odd_table)
     rows = signed.select("doc_id", "text", "fingerprint").collect()
     assert Counter(row[:2] for row in rows) == Counter(odd)
     assert all(re.fullmatch("[0-9a-f]{512}", row.fingerprint) for row in rows)
-    assert len({(row.text or "", row.fingerprint) for row in rows}) == len({x or "" for _, x in odd})
+    texts = {text or "" for _, text in odd}
+    assert len({(row.text or "", row.fingerprint) for row in rows}) == len(texts)
     signed.explain()
     assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
 

@@ -20,8 +20,8 @@ def test_odd_documents_are_grouped_exactly(session, odd):
 
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_no_link_is_lost_where_most_pairs_are_near_the_threshold(spark, threshold):
-    rng = random.Random(2)
-    docs = [(n, " ".join(rng.sample("abcdefghijklmnopqrstuvwx", rng.randint(3, 14)))) for n in range(250)]
+    rng, letters = random.Random(2), "abcdefghijklmnopqrstuvwx"
+    docs = [(n, " ".join(rng.sample(letters, rng.randint(3, 14)))) for n in range(250)]
     groups = jaccard_groups(table(spark, docs), shingle_words=1, threshold=threshold)
     assert bag(groups) == Counter(plain.jaccard_groups(docs, 1, threshold))
 
@@ -46,7 +46,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
     # Neighbours share 6 of 8 shingles, exactly the threshold, while the ends share only 5 of 9.
     chain = [(7, run_of(0, 11)), (9, run_of(1, 12)), (8, run_of(2, 13)), (7, run_of(0, 11))]
-    others = [(1, run_of(4, 15)), (2, None), (3, ""), (3, ""), (None, "alone"), (None, run_of(0, 11))]
+    others = [(1, run_of(4, 15)), (2, None), (3, ""), (3, "")]
+    others += [(None, "alone"), (None, run_of(0, 11))]
     docs = table(spark, chain + others, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

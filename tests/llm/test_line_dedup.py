@@ -13,19 +13,20 @@ RESULT = ["doc_id", "text", "n_lines", "n_dropped"]
 
 def test_odd_documents_lose_exactly_their_common_lines(session, odd):
     result = dedup_lines(table(session, odd, clashing=True))
-    expected = plain.dedup_lines(odd)
-    assert bag(result.select(*RESULT, "keep", "`a.b`")) == Counter((*x, "keep", "a.b") for x in expected)
+    expected = [(*row, "keep", "a.b") for row in plain.dedup_lines(odd)]
+    assert bag(result.select(*RESULT, "keep", "`a.b`")) == Counter(expected)
     assert sum(row[3] for row in expected) > 50
 
 
 def test_a_line_that_spans_many_ranges_is_counted_over_all_of_them(in_pieces):
     in_pieces.conf.set("spark.sql.shuffle.partitions", "16")
-    hot, five, four, short = "h" * 40, "é" * 40, "f" * 40, "s" * 39
+    hot, five, four, short = "h" * 40, "é" * 40, "f" * 40, "s" * 39 + " "
     docs = [
-        (n, "\n".join([hot, f" {short} "] + [five] * (n < 5) + [four] * (n < 4) * 3 + [hot.upper()]))
+        (n, "\n".join([hot, short] + [five] * (n < 5) + [four] * (n < 4) * 3 + [hot.upper()]))
         for n in range(12)
     ]
-    assert bag(dedup_lines(table(in_pieces, docs)).select(RESULT)) == Counter(plain.dedup_lines(docs))
+    result = dedup_lines(table(in_pieces, docs))
+    assert bag(result.select(RESULT)) == Counter(plain.dedup_lines(docs))
 
 
 def test_the_verdict_is_a_compressed_bitmap_for_each_document_that_loses_a_line(spark):

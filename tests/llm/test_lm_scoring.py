@@ -68,7 +68,8 @@ def test_broadcast_and_shuffled_lookups_give_the_same_scores(in_pieces, odd):
 
 def test_word_order_matters_for_unseen_texts(spark):
     training = [(n, f"the class meets in room {n} every week") for n in range(300)]
-    unseen = [(1, "the class meets in room x every week"), (2, "week every x room in meets class the")]
+    sentence = "the class meets in room x every week"
+    unseen = [(1, sentence), (2, " ".join(reversed(sentence.split())))]
     model = train_language_model(table(spark, training))
     natural, reversed_ = sorted(score_documents(table(spark, unseen), model).collect())
     assert natural.unigram_score == pytest.approx(reversed_.unigram_score)

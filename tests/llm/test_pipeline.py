@@ -23,7 +23,8 @@ def documents(spark, small_dir, odd_table):
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path, documents):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
-    written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    names = [name for name, _ in corpus_pipeline.STAGES[:-1]]
+    written = [spark.read.parquet(f"{tmp_path}/out/{name}") for name in names]
     assert all(stage.dtypes == documents.dtypes for stage in written)
     assert written[-1].where(~F.col("n_chars").eqNullSafe(F.length("text"))).isEmpty()
     assert set(written[-1].where("lang IS NULL").first()) >= set(CLASHING)

@@ -28,8 +28,8 @@ def test_odd_documents_lose_exactly_their_repeated_words(session, odd):
 def test_the_shortest_repeat_is_found_at_every_alignment(spark, width):
     docs = [(0, run_of(0, 1000))]
     for shift in range(2 * width):
-        length = width - shift % 2
-        docs.append((shift + 1, f"pad{shift} " * (shift % 3) + run_of(37 * shift, 37 * shift + length)))
+        passage = run_of(37 * shift, 37 * shift + width - shift % 2)
+        docs.append((shift + 1, f"pad{shift} " * (shift % 3) + passage))
     expected = plain.dedup_substrings(docs, width)
     assert outcome(dedup_substrings(table(spark, docs), width)) == Counter(expected)
     assert sum(row[3] for row in expected) == width * width
