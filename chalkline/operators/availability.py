@@ -8,15 +8,16 @@ however large a campus is.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators import week_grid
+from chalkline.operators import free_rooms, week_grid
 from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.ordered import OrderedGroups
 from chalkline.operators.tasks import apply_with_context
@@ -32,31 +33,37 @@ ASK = [*SITE, *WEEKLY_TIME, "seats_needed"]
 _SHARD = [*SITE, "shard"]
 
 
+def shard_of_room() -> Column:
+    """The shard that a `room_no` lies in."""
+    return F.expr(f"int(room_no div {ROOMS_PER_SHARD})")
+
+
 @dataclass(frozen=True)
 class RoomBook:
     """The rooms with known seats, numbered within their campus, and the times they are taken."""
 
     rooms: DataFrame
     busy: DataFrame
+    most_shards: int
 
     @classmethod
     def of(cls, rooms: DataFrame, bookings: DataFrame) -> Self:
         """Start from the inventory and from rows with `semester`, `location` and a weekly time."""
         sized = rooms.where("seats IS NOT NULL").select("campus", "location", "seats")
         ranked = OrderedGroups.of(sized, ["campus"], ["seats", "location"]).with_row_number("rank")
-        numbered = materialize(
-            ranked.rows.selectExpr(
-                *sized.columns,
-                "rank - 1 AS room_no",
-                f"int(room_no div {ROOMS_PER_SHARD}) AS shard",
-            )
-        )
-        return cls(numbered, _as_bit_sets(bookings, numbered))
+        numbered = ranked.rows.selectExpr(*sized.columns, "rank - 1 AS room_no")
+        numbered = materialize(numbered.withColumn("shard", shard_of_room()))
+        most_shards = 1 + (numbered.agg(F.max("shard")).first()[0] or 0)
+        return cls(numbered, _as_bit_sets(bookings, numbered), most_shards)
 
     def materialized(self) -> Self:
         """The same book, written down for repeated use."""
         return replace(self, busy=materialize(self.busy))
 
+    def with_bookings(self, bookings: DataFrame) -> Self:
+        """The book with further bookings entered."""
+        return replace(self, busy=self.busy.unionByName(_as_bit_sets(bookings, self.rooms)))
+
     def offers(self, asks: DataFrame, limit: int) -> DataFrame:
         """For each distinct ask, the `limit` tightest free rooms of every shard. Nothing is booked.
 
@@ -64,17 +71,25 @@ class RoomBook:
         `seats`, and `n_free`, the number of fitting rooms in its shard.
         """
         distinct = materialize(asks.select(ASK).distinct())
-        lanes = distinct.groupBy(SITE).agg(F.expr(f"ceil(count(*) / {ASKS_PER_TASK}) AS lanes"))
-        shards = self.rooms.groupBy("campus").agg(F.max("shard").alias("last_shard"))
-        sites = materialize(lanes.join(shards, "campus"))
-        every_shard = "explode(sequence(0, last_shard)) AS shard"
-        spread = distinct.join(sites, SITE).selectExpr(
-            *ASK, f"pmod(hash({', '.join(ASK)}), lanes) AS lane", every_shard
-        )
-        tasks = sites.selectExpr(*SITE, "explode(sequence(0, lanes - 1)) AS lane", every_shard)
+        lanes, work = self.lanes_for(distinct), free_rooms.offer_up_to(limit)
         added = "room_no bigint, location string, seats int, n_free bigint"
-        offers = self._per_task(spread, tasks, week_grid.offer_up_to(limit), added)
-        return offers.drop("lane", "shard")
+        return self.ask_every_shard(distinct, lanes, self.busy, work, added)
+
+    def lanes_for(self, asks: DataFrame) -> DataFrame:
+        """Per campus and semester, the `lanes` to deal its asks over, and its `last_shard`."""
+        lanes = asks.groupBy(SITE).agg(F.expr(f"ceil(count(*) / {ASKS_PER_TASK}) AS lanes"))
+        shards = self.rooms.groupBy("campus").agg(F.max("shard").alias("last_shard"))
+        return materialize(lanes.join(shards, "campus"))
+
+    def ask_every_shard(
+        self, asks: DataFrame, lanes: DataFrame, bookings: DataFrame, work: Callable, added: str
+    ) -> DataFrame:
+        """Run `work` on each lane of asks with each shard of rooms and of the `bookings`."""
+        every_shard = F.expr("explode(sequence(0, last_shard))").alias("shard")
+        lane = F.pmod(F.hash(*asks.columns), F.col("lanes")).alias("lane")
+        spread = asks.join(lanes, SITE).select(*asks.columns, lane, every_shard)
+        tasks = lanes.select(*SITE, F.expr("explode(sequence(0, lanes - 1)) AS lane"), every_shard)
+        return self._per_task(spread, tasks, bookings, work, added).drop("lane", "shard")
 
     def answers(self, asks: DataFrame) -> DataFrame:
         """The distinct asks that some room fits, with `n_free` and the tightest `best_location`."""
@@ -86,23 +101,53 @@ class RoomBook:
         """Serve the asks of each campus and semester in `order`; a grant binds all later asks.
 
         Returns the asks that got a room, the tightest free one, with it as `granted_location`.
+        An ask for which the optional column `any_time` holds takes the tightest room that is free
+        at any start in the opening hours. It is returned at the nearest such start.
 
         A queue too long for one task is served in growing waves. Rooms only get busier, so after
         each wave the asks that nothing fits any more are refused at once, in parallel.
         """
+        if "any_time" not in asks.columns:
+            asks = asks.withColumn("any_time", F.lit(False))
         book, waiting, grants = self, asks, []
         for wave in itertools.count():
-            turns = materialize(OrderedGroups.of(waiting, SITE, order).with_row_number("turn").rows)
-            in_wave = F.col("turn") <= ASKS_PER_TASK * WAVE_GROWTH**wave
-            grants.append(book._pass_through_shards(turns.where(in_wave)))
-            waiting = turns.where(~in_wave).drop("turn")
-            if waiting.isEmpty():
+            longest = waiting.groupBy(SITE).count().agg(F.max("count")).first()[0] or 1
+            if longest <= ASKS_PER_TASK:
+                turn = F.row_number().over(Window.partitionBy(SITE).orderBy(*order))
+                turns = waiting.withColumn("turn", turn)
+            else:
+                queues = OrderedGroups.of(waiting, SITE, order)
+                turns = materialize(queues.with_row_number("turn").rows)
+            last_turn = min(longest, ASKS_PER_TASK * WAVE_GROWTH**wave)
+            grants.append(book._pass_through_shards(turns, math.ceil(last_turn / ASKS_PER_TASK)))
+            if last_turn == longest:
                 return reduce(DataFrame.unionByName, grants).drop("turn", "shard")
+            waiting = turns.where(F.col("turn") > last_turn).drop("turn")
             book = book._after(grants[-1], waiting)
-            waiting = waiting.join(book.answers(waiting), ASK, "semi")
+            fitting = book.answers(waiting.where("NOT any_time"))
+            hopeful = waiting.join(fitting, ASK, "left").where("any_time OR n_free > 0")
+            waiting = materialize(hopeful.select(waiting.columns))
 
-    def _pass_through_shards(self, turns: DataFrame) -> DataFrame:
-        """The grants for numbered asks, exactly as if they were served one by one.
+    def refusals_per_case(self, asks: DataFrame) -> DataFrame:
+        """The asks that are left over if each `case` is served alone, the largest first.
+
+        A row stands for `count` alike asks, and is returned with the number that get no room.
+        """
+        lane = "pmod(hash(`case`), lanes) AS lane"
+        queue = asks.join(self.lanes_for(asks), SITE).selectExpr("*", lane, "0 AS shard")
+        refusals = []
+        while True:
+            tasks, work = queue.select(*_SHARD, "lane").distinct(), week_grid.grant_per_case
+            served = self._per_task(queue, tasks, self.busy, work, "refused bigint")
+            left = materialize(served.where("refused > 0").withColumn("count", F.col("refused")))
+            refusals.append(left.where("shard = last_shard").select(asks.columns))
+            queue = left.where("shard < last_shard").drop("refused")
+            if queue.isEmpty():
+                return reduce(DataFrame.union, refusals)
+            queue = queue.withColumn("shard", F.col("shard") + 1)
+
+    def _pass_through_shards(self, turns: DataFrame, n_batches: int) -> DataFrame:
+        """The grants for the first batches of asks, exactly as if they were served one by one.
 
         Since every ask prefers smaller rooms, a shard only needs to see the asks that all
         smaller shards have turned away. So asks enter a batch at a time and move on one shard
@@ -111,11 +156,15 @@ class RoomBook:
 
         def batch(number: int) -> DataFrame:
             is_due = F.col("turn").between(number * ASKS_PER_TASK + 1, (number + 1) * ASKS_PER_TASK)
-            return turns.where(is_due).withColumn("shard", F.lit(0))
+            return turns.where(is_due & F.lit(number < n_batches)).withColumn("shard", F.lit(0))
 
         later_shards = self.rooms.where(f"shard > 0 AND room_no % {ROOMS_PER_SHARD} = 0")
         book, queue, grants = self, batch(0), []
-        for next_batch in itertools.count(1):
+        for next_batch in range(1, n_batches + self.most_shards):
+            if next_batch > n_batches and queue.isEmpty():
+                break
+            if grants:
+                book = book._after(grants[-1], queue)
             served = book._serve(queue)
             grants.append(served.where("granted_location IS NOT NULL"))
             passed_on = (
@@ -124,27 +173,28 @@ class RoomBook:
                 .join(later_shards, ["campus", "shard"], "semi")
             )
             queue = passed_on.unionByName(batch(next_batch))
-            if queue.isEmpty():
-                return reduce(DataFrame.unionByName, grants)
-            queue = materialize(queue)
-            book = book._after(grants[-1], queue)
+        return reduce(DataFrame.unionByName, grants)
 
     def _serve(self, queue: DataFrame) -> DataFrame:
         tasks = queue.select(_SHARD).distinct()
-        added = "granted_location string"
-        return materialize(self._per_task(queue, tasks, week_grid.grant_in_turn, added))
+        added = "granted_location string, granted_start int"
+        served = self._per_task(queue, tasks, self.busy, week_grid.grant_in_turn, added)
+        shift = F.expr("coalesce(granted_start - start_minute, 0)")
+        moved = {name: F.col(name) + shift for name in ("start_minute", "end_minute")}
+        return materialize(served.withColumns(moved).drop("granted_start"))
 
     def _after(self, grants: DataFrame, asks: DataFrame) -> Self:
         """The book with the grants entered, cut down to where these asks are still open."""
-        sites = materialize(asks.select(SITE).distinct())
-        granted = grants.withColumn("location", F.col("granted_location"))
-        busy = self.busy.unionByName(_as_bit_sets(granted, self.rooms))
+        sites = asks.select(SITE).distinct()
+        busy = self.with_bookings(grants.withColumn("location", F.col("granted_location"))).busy
         return replace(self, busy=busy.join(sites, SITE, "semi")).materialized()
 
-    def _per_task(self, asks: DataFrame, tasks: DataFrame, work: Callable, added: str) -> DataFrame:
+    def _per_task(
+        self, asks: DataFrame, tasks: DataFrame, bookings: DataFrame, work: Callable, added: str
+    ) -> DataFrame:
         """Run `work` on the asks of each task, with the rooms and bookings of its shard."""
         shards = self.rooms.join(tasks, ["campus", "shard"]).unionByName(
-            self.busy.join(tasks, _SHARD), allowMissingColumns=True
+            bookings.join(tasks, _SHARD), allowMissingColumns=True
         )
         return apply_with_context(asks, shards, tasks.columns, work, added)
 

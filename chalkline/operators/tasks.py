@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -36,4 +37,9 @@ def apply_with_context(
 
 def rows_of(table: pa.Table, *names: str) -> Iterator[tuple]:
     """The named columns as tuples of Python values. Only text columns may hold nulls."""
-    return zip(*(table[name].to_numpy().tolist() for name in names))
+    return zip(*(column.tolist() for column in arrays_of(table, *names)))
+
+
+def arrays_of(table: pa.Table, *names: str) -> list[np.ndarray]:
+    """The named columns as NumPy arrays. Only text columns may hold nulls."""
+    return [table[name].to_numpy() for name in names]

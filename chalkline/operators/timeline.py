@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 from chalkline.operators.meetings import WEEKLY_TIME, explode_weekdays
 
 
+def overlap(first: str, second: str) -> str:
+    """The SQL condition that two weekly times share a minute, given their columns' prefixes."""
+    return (
+        f"({first}day_mask & {second}day_mask) > 0"
+        f" AND {first}start_minute < {second}end_minute"
+        f" AND {second}start_minute < {first}end_minute"
+    )
+
+
 def _edges(times: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec]:
     """Every start (`step` 1) and end (`step` -1) by day and `minute`, and the order of the sweep.
 
@@ -46,13 +55,14 @@ def load_curve(rows: DataFrame, keys: Sequence[str], weights: Mapping[str, Colum
     return stretches.where("until > minute")
 
 
-def overlap_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlap_counts(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame:
     """Per weekly time and `day_no`, `n_overlapping`: the group's rows that share a minute with it.
 
     These are the rows that start before it ends, less those that have ended when it starts.
-    The rows at the time itself are included.
+    The rows at the time itself are included, and each row counts `weight` times.
     """
-    edges, sweep = _edges(rows.groupBy(*keys, *WEEKLY_TIME).count(), keys)
+    times = rows.groupBy(*keys, *WEEKLY_TIME).agg(F.sum(F.lit(weight)).alias("count"))
+    edges, sweep = _edges(times, keys)
     started = _so_far(F.expr("if(step = 1, count, 0)"), sweep)
     ended = _so_far(F.expr("if(step = 1, 0, count)"), sweep)
     terms = edges.withColumn("term", F.when(F.col("step") == 1, -ended).otherwise(started))

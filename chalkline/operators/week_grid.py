@@ -1,15 +1,16 @@
-"""What one task does with a bounded set of rooms: test and set bits."""
+"""What one task does with asks that compete for a bounded set of rooms: test and set bits."""
 
 import operator
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable
+from copy import copy
 from functools import reduce
-from itertools import islice
+from itertools import groupby
+from typing import Self
 
-import numpy as np
 import pyarrow as pa
 
-from chalkline.functions.week import WEEK
+from chalkline.functions.week import CLOSES_AT, NEW_STARTS, WEEK
 from chalkline.operators.meetings import WEEKLY_TIME
 from chalkline.operators.tasks import rows_of, ship_with_tasks
 
@@ -55,62 +56,71 @@ class WeekGrid:
         """Those of the rooms that are free at all of the moments."""
         return rooms & ~reduce(operator.or_, [self._busy[moment] for moment in moments])
 
-    def most_in_use(self, moments: list[int]) -> int:
-        """The number of busy rooms at the busiest of the moments."""
-        return max([self._busy[moment].bit_count() for moment in moments])
-
     def book(self, rooms: int, moments: list[int]) -> None:
         """Mark the rooms as busy at all of the moments."""
         for moment in moments:
             self._busy[moment] |= rooms
 
+    def fork(self) -> Self:
+        """A grid that starts like this one and is booked apart from it."""
+        forked = copy(self)
+        forked._busy = self._busy.copy()
+        return forked
 
-def positions(rooms: int) -> Iterator[int]:
-    """The rooms of a bit set, the tightest first."""
-    while rooms:
-        yield (rooms & -rooms).bit_length() - 1
-        rooms &= rooms - 1
 
+def nearest_starts(start: int, end: int) -> list[int]:
+    """A time's own start, then those in the opening hours that it can move to, nearest first."""
+    others = (other for other in NEW_STARTS if other != start and other + end - start <= CLOSES_AT)
+    return [start, *sorted(others, key=lambda other: abs(other - start))]
 
-def _open_shard(asks: pa.Table, shard: pa.Table) -> tuple[pa.Table, WeekGrid]:
-    """The rooms of one shard of a `RoomBook`, and their bookings on a grid that suits the asks."""
+
+def split_shard(shard: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rooms of one shard of a `RoomBook`, the smallest first, and their bookings."""
     rooms = shard.select(["room_no", "location", "seats"]).drop_null().sort_by("room_no")
-    booked = shard.select([*WEEKLY_TIME, "word", "bits"]).drop_null()
-    moments = Moments(start for rows in (asks, booked) for [start] in rows_of(rows, "start_minute"))
-    grid = WeekGrid(rooms["seats"].to_pylist(), moments)
+    return rooms, shard.select([*WEEKLY_TIME, "word", "bits"]).drop_null()
+
+
+def _open_shard(asks: pa.Table, shard: pa.Table) -> tuple[pa.Table, WeekGrid]:
+    rooms, booked = split_shard(shard)
+    starts = (start for rows in (asks, booked) for [start] in rows_of(rows, "start_minute"))
+    grid = WeekGrid(rooms["seats"].to_pylist(), Moments([*starts, *NEW_STARTS]))
     for day_mask, start, end, word, bits in rows_of(booked, *booked.column_names):
         grid.book(bits % 2**64 << 64 * word, grid.covered_by(day_mask, start, end))
     return rooms, grid
 
 
-def offer_up_to(limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The task that lists each ask's `limit` tightest free rooms, and how many are free in all."""
-
-    def list_offers(asks: pa.Table, shard: pa.Table) -> pa.Table:
-        rooms, grid = _open_shard(asks, shard)
-        offers = []
-        for index, (*time, seats_needed) in enumerate(rows_of(asks, *WEEKLY_TIME, "seats_needed")):
-            free = grid.free(grid.seating(seats_needed), grid.covered_by(*time))
-            offers += [(index, room, free.bit_count()) for room in islice(positions(free), limit)]
-        ask_no, position, n_free = np.array(offers, np.int64).reshape(-1, 3).T
-        return pa.table(
-            [*asks.take(ask_no).columns, *rooms.take(position).columns, n_free],
-            names=[*asks.column_names, *rooms.column_names, "n_free"],
-        )
-
-    return list_offers
-
-
 def grant_in_turn(asks: pa.Table, shard: pa.Table) -> pa.Table:
-    """Give each ask in turn the tightest free room, if there is one."""
+    """Give each ask in turn the tightest room that is free at a start it takes, the nearest one."""
     rooms, grid = _open_shard(asks, shard)
     asks = asks.sort_by("turn")
-    granted = []
-    for *time, seats_needed in rows_of(asks, *WEEKLY_TIME, "seats_needed"):
-        moments = grid.covered_by(*time)
-        position = next(positions(grid.free(grid.seating(seats_needed), moments)), None)
+    positions, starts = [], []
+    for days, start, end, need, any_time in rows_of(asks, *WEEKLY_TIME, "seats_needed", "any_time"):
+        tighter, position, granted = grid.seating(need), None, None
+        for other in nearest_starts(start, end) if any_time and tighter else [start]:
+            if free := grid.free(tighter, grid.covered_by(days, other, other + end - start)):
+                position, granted = (free & -free).bit_length() - 1, other
+                tighter &= (1 << position) - 1
         if position is not None:
-            grid.book(1 << position, moments)
-        granted.append(position)
-    locations = rooms["location"].take(pa.array(granted, pa.int32()))
-    return asks.append_column("granted_location", locations)
+            grid.book(1 << position, grid.covered_by(days, granted, granted + end - start))
+        positions.append(position)
+        starts.append(granted)
+    locations = rooms["location"].take(pa.array(positions, pa.int32()))
+    asks = asks.append_column("granted_location", locations)
+    return asks.append_column("granted_start", pa.array(starts, pa.int32()))
+
+
+def grant_per_case(asks: pa.Table, shard: pa.Table) -> pa.Table:
+    """Serve each `case` alone, the largest first, and add how many of `count` are `refused`."""
+    _, published = _open_shard(asks, shard)
+    times = [(name, "ascending") for name in WEEKLY_TIME]
+    asks = asks.sort_by([("case", "ascending"), ("seats_needed", "descending"), *times])
+    rows, refused = rows_of(asks, "case", "count", "seats_needed", *WEEKLY_TIME), []
+    for _, rivals in groupby(rows, operator.itemgetter(0)):
+        grid = published.fork()
+        for _, count, seats_needed, *time in rivals:
+            free = spare = grid.free(grid.seating(seats_needed), grid.covered_by(*time))
+            while count and spare:
+                count, spare = count - 1, spare & (spare - 1)
+            grid.book(free ^ spare, grid.covered_by(*time))
+            refused.append(count)
+    return asks.append_column("refused", pa.array(refused, pa.int64()))

@@ -5,25 +5,35 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.availability import ASK, RoomBook
 from chalkline.operators.meetings import ROOM_SEMESTER, WEEKLY_TIME, meetings, with_weekly_time
+from chalkline.operators.timeline import overlap_counts
 from chalkline.sources.scratch import materialize
 
+_ROOM_TIME = [*ROOM_SEMESTER, *WEEKLY_TIME]
+
 
 def room_closure_impact(sections: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per used room and semester, its timed meetings and those that no other room could take.
+    """Per used room and semester, its timed meetings and those that find no room if it closes.
 
-    A meeting is stranded if no room of its campus is both large enough and free at its time.
-    Each is tried alone, against the published schedule.
+    Each room is closed alone, against the published schedule. Its meetings keep their times and,
+    the largest first, take the tightest room of the campus that is still free. So meetings that
+    shared the closed room at one time now need a room each.
     """
     needs = with_weekly_time(meetings(sections)).withColumnRenamed("headcount", "seats_needed")
-    alike = needs.groupBy(*ROOM_SEMESTER, *WEEKLY_TIME, "seats_needed").count()
+    alike = needs.groupBy(*_ROOM_TIME, "seats_needed").count()
     classes = materialize(alike.join(rooms.select("location", "campus"), "location"))
-    movable = RoomBook.of(rooms, classes).answers(classes)
+    book = RoomBook.of(rooms, classes)
+    # Only meetings that overlap within their room compete, and need to be served in order.
+    shared = overlap_counts(classes, ROOM_SEMESTER, F.col("count")).where("n_overlapping > 1")
+    shared = materialize(shared.select(_ROOM_TIME).distinct())
+    alone, rivals = (classes.join(shared, _ROOM_TIME, how) for how in ("anti", "semi"))
+    outbid = book.refusals_per_case(rivals.withColumn("case", F.col("location"))).drop("case")
+    stranded = alone.join(book.answers(alone), ASK, "anti").unionByName(outbid)
     return (
-        classes.join(movable, ASK, "left")
+        classes.unionByName(stranded.withColumnRenamed("count", "lost"), allowMissingColumns=True)
         .groupBy("campus", *ROOM_SEMESTER)
         .agg(
             F.expr("sum(count) AS n_meetings"),
-            F.expr("sum(if(n_free IS NULL, count, 0)) AS n_stranded"),
-            F.expr("sum(if(n_free IS NULL, count * seats_needed, 0)) AS stranded_students"),
+            F.expr("coalesce(sum(lost), 0) AS n_stranded"),
+            F.expr("coalesce(sum(lost * seats_needed), 0) AS stranded_students"),
         )
     )

@@ -1,7 +1,6 @@
 """How few rooms a campus could do with, if its meetings kept their times but not their rooms."""
 
 import math
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,7 +39,7 @@ def pack_rooms(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     schema = times.selectExpr("*", *(f"0L AS {name}" for name in _RANGE)).schema
     piece_end = f"least(piece + {ROOMS_PER_PIECE - 1}, last_place)"
     numbers = (
-        times.groupBy(SITE)
+        times.groupBy(*SITE, "size_bucket")
         .applyInArrow(_first_fit, schema)
         .selectExpr("*", f"explode(sequence(first_place, last_place, {ROOMS_PER_PIECE})) AS piece")
         .repartition(*_ALIKE, "piece")
@@ -63,12 +62,10 @@ def _first_fit(times: pa.Table) -> pa.Table:
         [("start_minute", "ascending"), ("end_minute", "descending"), ("day_mask", "descending")]
     )
     moments = Moments(start for [start] in rows_of(times, "start_minute"))
-    runs_of_size = defaultdict(lambda: [(0, math.inf, 0)])
-    ranges = []
-    demands = rows_of(times, "size_bucket", "count", *WEEKLY_TIME)
-    for index, (size, count, *time) in enumerate(demands):
+    runs, ranges = [(0, math.inf, 0)], []
+    for index, (count, *time) in enumerate(rows_of(times, "count", *WEEKLY_TIME)):
         wanted = sum(1 << moment for moment in moments.covered_by(*time))
-        runs, placed = runs_of_size[size], 0
+        placed = 0
         for run_no, (rooms_before, n_rooms, booked) in enumerate(runs):
             if not booked & wanted:
                 taken = min(n_rooms, count - placed)

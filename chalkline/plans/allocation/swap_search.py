@@ -1,106 +1,70 @@
-"""What one task does with one zone of rooms: breadth-first search for chains of moves."""
-
-from collections import deque
+"""What one task does for the search of swap chains: find each chain's next moves in one shard."""
 
 import numpy as np
 import pyarrow as pa
 
 from chalkline.operators.meetings import WEEKLY_TIME
-from chalkline.operators.tasks import rows_of, ship_with_tasks
+from chalkline.operators.tasks import arrays_of, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MOVE = (
-    "new_location string, new_seats int, place bigint, chain_no bigint, step bigint, n_steps bigint"
+# What the search knows of a class.
+CLASS = ["class_id", "headcount", *WEEKLY_TIME]
+TIME_FIELDS = ", ".join(f"{name}: int" for name in WEEKLY_TIME)
+NEXT_MOVE = (
+    "room_no long, seats int, lot long, "
+    f"displaced struct<class_id: long, headcount: long, {TIME_FIELDS}>"
 )
 
-# A kind of class, by its index, and the room that one class of that kind goes to.
-_Move = tuple[int, int]
-
 
-class Zone:
-    """Rooms, smallest first, and the kinds of classes in them, smallest first, as parallel arrays.
+def next_moves(chains: pa.Table, shard: pa.Table) -> pa.Table:
+    """Where the class at the head of each chain can go, once the chain's `moves` are made.
 
-    Classes of one kind share room, weekly time and headcount; `count` says how many there are.
+    That is the tightest free room. Failing that, it is any room in which a single class that may
+    move is in the way. Of such classes at one weekly time the smallest fits wherever another does,
+    so only it is offered. Ties go by `lot`, which differs between chains to keep them apart.
     """
+    rooms = shard.select(["room_no", "seats"]).drop_null().sort_by("room_no")
+    classes = shard.select([*CLASS, "room_no", "may_move"]).drop_null()
+    room_nos, seats = arrays_of(rooms, "room_no", "seats")
+    ids, sizes, *times, homes, may_move = arrays_of(classes, *classes.column_names)
+    homes = np.searchsorted(room_nos, homes)
+    time_codes = times[0] << 22 | times[1] << 11 | times[2]
+
+    options = []
+    for index, chain in enumerate(chains.select(["origin", "moves", *CLASS]).to_pylist()):
+        suits, staying = seats >= max(chain["headcount"], 1), _overlap(chain, *times)
+        for move in [*chain["moves"], chain]:
+            staying &= ids != move["class_id"]
+        for move in chain["moves"]:
+            if _overlap(chain, *(move[name] for name in WEEKLY_TIME)):
+                suits &= room_nos != move["room_no"]
+        n_in_the_way = np.bincount(homes[staying], minlength=len(rooms))
+        if len(free := np.flatnonzero(suits & (n_in_the_way == 0))):
+            tightest = free[seats[free] == seats[free[0]]]
+            drawn = tightest[_lots(chain["origin"], room_nos[tightest]).argmin()]
+            options.append((index, drawn, -1))
+            continue
+        alone = np.flatnonzero(staying & may_move & (suits & (n_in_the_way == 1))[homes])
+        alone = alone[np.lexsort((_lots(chain["origin"], room_nos[homes[alone]]), sizes[alone]))]
+        smallest = alone[np.unique(time_codes[alone], return_index=True)[1]]
+        options += [(index, homes[other], other) for other in smallest]
+
+    chain_no, room, other = np.array(options, np.int64).reshape(-1, 3).T
+    chains, displaced = chains.take(chain_no), classes.take(pa.array(other, mask=other < 0))
+    lots = _lots(chains["origin"].to_numpy(), room_nos[room])
+    displaced = pa.StructArray.from_arrays([displaced[x].combine_chunks() for x in CLASS], CLASS)
+    return pa.table(
+        [*chains.columns, room_nos[room], seats[room], lots, displaced],
+        names=[*chains.column_names, "room_no", "seats", "lot", "displaced"],
+    )
 
-    def __init__(self, kinds: pa.Table, rooms: pa.Table):
-        self.seats = rooms["seats"].to_numpy()
-        number = {name: index for index, name in enumerate(rooms["location"].to_pylist())}
-        self.room = np.array([number[name] for [name] in rows_of(kinds, "location")], int)
-        when = np.column_stack([kinds[name].to_numpy() for name in WEEKLY_TIME])
-        self.times, self.time = np.unique(when, axis=0, return_inverse=True)
-        self.size, self.count = kinds["headcount"].to_numpy(), kinds["count"].to_numpy().copy()
-        self.n_published = len(kinds)
-
-    def shortest_chain(self, first: int) -> list[_Move]:
-        """The fewest moves that seat a class of this kind, or none if the search finds no chain.
-
-        Each move but the last goes to a room where exactly one class is in the way, and that
-        class moves next. The last goes to a free room, which may be one that the chain has left.
-        Of the classes at one weekly time the smallest fits most easily, so only it is followed.
-        """
-        queue = deque([(first, [])])
-        smallest = np.full(len(self.times), np.inf)
-        smallest[self.time[first]] = self.size[first]
-        while queue:
-            kind, chain = queue.popleft()
-            staying = self.count * self._overlapping(kind)
-            staying[[moved for moved, _ in chain]] -= 1
-            in_the_way = np.flatnonzero(staying > 0)
-            per_room = np.bincount(self.room[in_the_way], staying[in_the_way], len(self.seats))
-            suits = self.seats >= max(self.size[kind], 1)
-            suits[[self.room[kind], *(room for _, room in chain)]] = False
-            free = np.flatnonzero(suits & (per_room == 0))
-            if len(free):
-                return [*chain, (kind, free[0])]
-            alone = in_the_way[(suits & (per_room == 1))[self.room[in_the_way]]]
-            is_smaller = self.size[alone] < smallest[self.time[alone]]
-            movable = alone[is_smaller & (alone < self.n_published)]
-            following = movable[np.unique(self.time[movable], return_index=True)[1]]
-            smallest[self.time[following]] = self.size[following]
-            queue.extend((other, [*chain, (kind, self.room[other])]) for other in following)
-        return []
-
-    def move(self, kind: int, room: int) -> None:
-        """Turn one class into a kind of its own in the new room, where it then stays."""
-        self.count[kind] -= 1
-        self.count = np.append(self.count, 1)
-        self.room = np.append(self.room, room)
-        self.time = np.append(self.time, self.time[kind])
-        self.size = np.append(self.size, self.size[kind])
-
-    def _overlapping(self, kind: int) -> np.ndarray:
-        masks, starts, ends = self.times.T
-        mask, start, end = self.times[self.time[kind]]
-        return ((masks & mask > 0) & (starts < end) & (ends > start))[self.time]
 
+def _overlap(time: dict, masks, starts, ends):
+    mask, start, end = (time[name] for name in WEEKLY_TIME)
+    return (masks & mask > 0) & (starts < end) & (ends > start)
 
-def find_chains(kinds: pa.Table, rooms: pa.Table) -> pa.Table:
-    """Seat the overfull classes, largest first. One row per move: the kind and where it goes.
 
-    `place` numbers the classes of a kind as they move. Each chain builds on those before it.
-    """
-    rooms = rooms.sort_by([("seats", "ascending"), ("location", "ascending")])
-    kinds = kinds.sort_by([(name, "ascending") for name in ("headcount", "location", *WEEKLY_TIME)])
-    zone = Zone(kinds, rooms)
-    initial, seats = zone.count.copy(), zone.seats[zone.room]
-    n_too_small = np.searchsorted(zone.seats, zone.size)
-    moves, n_chains, hopeless = [], 0, set()
-    for first in np.flatnonzero((seats > 0) & (zone.size > seats))[::-1]:
-        plight = zone.room[first], zone.time[first], n_too_small[first]
-        while zone.count[first] and plight not in hopeless:
-            if not (chain := zone.shortest_chain(first)):
-                hopeless.add(plight)
-                break
-            n_chains += 1
-            for step, (kind, room) in enumerate(chain, 1):
-                zone.move(kind, room)
-                place = initial[kind] - zone.count[kind]
-                moves.append((kind, room, place, n_chains, step, len(chain)))
-    kind, room, *numbers = np.array(moves, np.int64).reshape(-1, 6).T
-    targets = rooms.select(["location", "seats"]).take(room)
-    added = ["new_location", "new_seats", "place", "chain_no", "step", "n_steps"]
-    return pa.table(
-        [*kinds.take(kind).columns, *targets.columns, *numbers], names=kinds.column_names + added
-    )
+def _lots(origin, room_nos: np.ndarray) -> np.ndarray:
+    """An order of the rooms for each origin. Its id is a hash, and an odd factor leaves no ties."""
+    return (room_nos + 1) * (origin | 1)

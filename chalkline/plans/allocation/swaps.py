@@ -1,76 +1,133 @@
-"""Seat overfull classes at unchanged times, by moving other classes out of the way."""
+"""Seat overfull classes at unchanged times, by moving other classes out of the way.
 
-from pyspark.sql import DataFrame
+First every overfull class that can takes a free room. The others all search the whole campus at
+once for their shortest chain, one move further in each pass. The chains that get in no larger
+class's way are carried out, and the search starts again until it finds none.
+"""
+
+import itertools
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.availability import SITE
+from chalkline.operators.availability import SITE, RoomBook, shard_of_room
 from chalkline.operators.derive import MEETING
-from chalkline.operators.meetings import WEEKLY_TIME
-from chalkline.operators.ordered import OrderedGroups
-from chalkline.plans.allocation import zones
-from chalkline.plans.allocation.swap_search import MOVE, find_chains
-from chalkline.plans.allocation.zones import ZONE
+from chalkline.operators.meetings import WEEKLY_TIME, timed_meetings_in_rooms
+from chalkline.operators.summaries import top_per_group
+from chalkline.operators.timeline import overlap
+from chalkline.plans.allocation.swap_search import CLASS, NEXT_MOVE, TIME_FIELDS, next_moves
 from chalkline.sources.scratch import materialize
 
-_IS_OVERFULL = "seats > 0 AND headcount > seats"
-_KIND = [*ZONE, "location", *WEEKLY_TIME, "headcount"]
+# A search is named after the overfull class that it starts from. Sorted, these give its priority.
+_SEARCH = [*SITE, "minus_headcount", "origin"]
+_MOVE = ["class_id", "room_no", *WEEKLY_TIME]
+_MOVES = f"array<struct<class_id: long, room_no: long, {TIME_FIELDS}>>"
+_STEP = [*SITE, *_MOVE, "origin", "round", "step", "n_steps"]
 
 
 def room_swap_chains(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     """One row per class that moves, and one per timed, overfull class that stays overfull.
 
-    Step 1 of a chain is an overfull class, and each further step is the class that has to leave
-    the room which the step before takes. The `outcome` is `free_room` for a single move,
+    Step 1 of a chain is an overfull class, and each further step is the one class that has to
+    leave the room which the step before takes. The `outcome` is `free_room` for a single move,
     `swap_chain` for several, or `unseated`. All chains together create no clash, every class
     that moves is seated, and none moves twice. Within a campus and semester, carry them out in
     the order of `chain_id`.
     """
-    rooms = zones.with_zones(rooms)
-    classes = materialize(zones.zoned_classes(sections, rooms))
-    overfull = classes.where(_IS_OVERFULL)
-    moves = materialize(_chains_within_zones(classes, rooms))
-    untried = overfull.where("n_zones > 1").join(moves, MEETING, "anti")
-    if not untried.isEmpty():
-        last_moves = _moves_across_zones(materialize(untried), classes, moves, rooms)
-        moves = moves.unionByName(last_moves, allowMissingColumns=True)
+    classes = timed_meetings_in_rooms(sections, rooms).where("seats > 0")
+    classes = materialize(classes.withColumn("class_id", F.xxhash64(*MEETING)))
+    book = RoomBook.of(rooms, classes)
+    overfull = classes.where("headcount > seats").selectExpr(
+        *SITE, *CLASS, "-headcount AS minus_headcount", "class_id AS origin"
+    )
+    steps = materialize(_direct_moves(overfull, book))
+    for number in itertools.count(1):
+        overfull = materialize(overfull.join(steps, [*SITE, "class_id"], "anti"))
+        if overfull.isEmpty():
+            break
+        chains = _shortest_chains(overfull, _occupants(classes, steps, overfull, book), book)
+        made = materialize(_without_conflicts(chains).withColumn("round", F.lit(number)))
+        steps = steps.union(made.select(_STEP))
+        # Where nothing has moved, another search would end as this one did.
+        overfull = overfull.join(made.select(SITE).distinct(), SITE, "semi")
+
+    targets = book.rooms.selectExpr("campus", "room_no", "location new_location", "seats new_seats")
+    moves = steps.drop(*WEEKLY_TIME).join(targets, ["campus", "room_no"])
     outcome = "CASE WHEN n_steps = 1 THEN 'free_room' WHEN n_steps > 1 THEN 'swap_chain' END"
-    unseated = overfull.join(moves, MEETING, "anti")
-    return moves.unionByName(unseated, allowMissingColumns=True).selectExpr(
+    listed = classes.join(moves, [*SITE, "class_id"], "left").where("step > 0 OR headcount > seats")
+    return listed.selectExpr(
         "campus",
         *MEETING,
         "headcount",
         "seats",
         f"coalesce({outcome}, 'unseated') AS outcome",
-        "chain_id",
-        "int(step) AS step",
+        "if(step > 0, format_string('%05d-%016x', round, origin), NULL) AS chain_id",
+        "step",
         "new_location",
         "new_seats",
     )
 
 
-def _chains_within_zones(classes: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Search every zone that has an overfull class, and return the classes that move."""
-    in_need = materialize(classes.where(_IS_OVERFULL).select(ZONE).distinct())
-    # Alike classes enter the search as one row with a count, which bounds even a crowded room.
-    kinds = classes.join(in_need, ZONE, "semi").groupBy(_KIND).count()
-    moves = materialize(zones.per_zone(kinds, in_need, rooms, find_chains, MOVE))
-    of_moved_kinds = OrderedGroups.of(classes.join(moves, _KIND, "semi"), _KIND, MEETING, classes)
-    named = of_moved_kinds.with_row_number("place").rows.join(moves, [*_KIND, "place"])
-    return named.withColumn("chain_id", F.format_string("%d-%07d", "zone", "chain_no"))
+def _direct_moves(overfull: DataFrame, book: RoomBook) -> DataFrame:
+    asks = overfull.withColumn("seats_needed", F.col("headcount"))
+    numbers = book.rooms.selectExpr("location AS granted_location", "room_no")
+    grants = book.allocate(asks, ["minus_headcount", "origin"]).join(numbers, "granted_location")
+    return grants.selectExpr(*SITE, *_MOVE, "origin", "0 AS round", "1 AS step", "1 AS n_steps")
 
 
-def _moves_across_zones(
-    untried: DataFrame, classes: DataFrame, moves: DataFrame, rooms: DataFrame
+def _occupants(
+    classes: DataFrame, steps: DataFrame, overfull: DataFrame, book: RoomBook
 ) -> DataFrame:
-    """Move the classes that have seen only part of their campus to any room that is still free."""
-    booking = [*SITE, *WEEKLY_TIME]
-    stayed = classes.join(moves, MEETING, "anti").select(*booking, "location")
-    bookings = stayed.union(moves.select(*booking, "new_location"))
-    asks = untried.selectExpr("*", "headcount AS seats_needed", "-headcount AS minus_headcount")
-    return (
-        zones.grant_across_zones(asks, ["minus_headcount", *MEETING], bookings, rooms)
-        .withColumnRenamed("granted_location", "new_location")
-        .join(rooms.selectExpr("location AS new_location", "seats AS new_seats"), "new_location")
-        .withColumn("chain_id", F.expr("concat_ws(' ', 'then', new_location, days, time_slot)"))
-        .selectExpr("*", "1L AS step", "1L AS n_steps")
+    """Who is in which room by now, on the campuses and in the semesters that still search."""
+    searching = classes.join(overfull.select(SITE).distinct(), SITE, "semi")
+    moved = steps.selectExpr(*SITE, "class_id", "room_no AS target")
+    placed = (
+        searching.join(book.rooms.select("location", "room_no"), "location")
+        .join(moved, [*SITE, "class_id"], "left")
+        .selectExpr(*SITE, *CLASS, "nvl(target, room_no) AS room_no", "isnull(target) AS may_move")
+    )
+    # With three classes at one time, a room stays blocked whichever of them leaves it first.
+    few = top_per_group(placed, [*SITE, "room_no", *WEEKLY_TIME], ["class_id"], 3).drop("place")
+    return materialize(few.withColumn("shard", shard_of_room()))
+
+
+def _shortest_chains(overfull: DataFrame, occupants: DataFrame, book: RoomBook) -> DataFrame:
+    """The fewest `moves` that seat each class, for those that have a chain.
+
+    A row is a chain so far, with the class that it has displaced last. A finished chain has none.
+    A search goes on only from a class that is smaller than all it has met at that weekly time.
+    """
+    known = growing = overfull.select(*_SEARCH, *CLASS, F.array().cast(_MOVES).alias("moves"))
+    lanes = book.lanes_for(overfull)
+    for length in itertools.count(1):
+        longer = book.ask_every_shard(growing, lanes, occupants, next_moves, NEXT_MOVE).selectExpr(
+            *_SEARCH,
+            "displaced.*",
+            f"array_append(moves, struct({', '.join(_MOVE)})) AS moves",
+            "seats",
+            "lot",
+        )
+        order = ["headcount", F.size("moves"), F.expr("if(class_id IS NULL, seats, 0)"), "lot"]
+        chains = longer.unionByName(known, allowMissingColumns=True).repartition(*_SEARCH)
+        best = top_per_group(chains, [*_SEARCH, *WEEKLY_TIME], [*order, "moves"], 1)
+        is_over = F.bool_or(F.isnull("class_id")).over(Window.partitionBy(_SEARCH))
+        best = best.withColumn("is_over", is_over).where("class_id IS NULL OR NOT is_over")
+        known = materialize(best.select(known.columns))
+        growing = known.where(f"class_id IS NOT NULL AND size(moves) = {length}")
+        if growing.isEmpty():
+            return known.where("class_id IS NULL")
+
+
+def _without_conflicts(chains: DataFrame) -> DataFrame:
+    """The steps of the chains that need no class, and no room at a time, that a prior one needs."""
+    steps = chains.selectExpr(*_SEARCH, "size(moves) AS n_steps", "posexplode(moves)").selectExpr(
+        *_SEARCH, "n_steps", "pos + 1 AS step", "col.*"
+    )
+    needs = "explode(array(struct(true, room_no AS id), struct(false, class_id AS id))) AS need"
+    claims = steps.selectExpr("*", "struct(minus_headcount, origin) AS priority", needs)
+    first = claims.groupBy(*SITE, "need", *WEEKLY_TIME).agg(F.min("priority").alias("priority"))
+    first = first.select(*SITE, "need", F.struct("priority", *WEEKLY_TIME).alias("prior"))
+    beaten = claims.join(first, [*SITE, "need"]).where(
+        f"prior.priority < priority AND {overlap('prior.', '')}"
     )
+    return steps.join(beaten.select(_SEARCH), _SEARCH, "anti")

@@ -1,25 +1,40 @@
-"""Rebuild the timetable of every campus and semester, changing as little as possible."""
+"""Rebuild the timetable of every campus and semester, changing as little as possible.
+
+1. Every class and request is given a start that keeps the campus below its new peak.
+2. A class stays in its room if that seats it and no class with a better claim needs it then.
+3. The others are served from all the rooms of their campus, in the `_ROUNDS` below.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chalkline.functions.week import slot_label
-from chalkline.operators.availability import SITE
-from chalkline.operators.meetings import WEEKLY_TIME, with_weekly_time
-from chalkline.operators.ordered import OrderedGroups
-from chalkline.operators.timeline import load_curve
-from chalkline.plans.allocation import zones
+from chalkline.operators.availability import SITE, RoomBook
+from chalkline.operators.meetings import (
+    ROOM_SEMESTER,
+    WEEKLY_TIME,
+    timed_meetings_in_rooms,
+    with_weekly_time,
+)
+from chalkline.operators.summaries import top_per_group
+from chalkline.operators.timeline import load_curve, overlap
+from chalkline.plans.allocation.levelling import with_planned_start
 from chalkline.plans.allocation.requests import REQUEST_ORDER, valid_requests
-from chalkline.plans.allocation.timetable_search import PLACEMENT, rebuild_below
-from chalkline.plans.allocation.zones import ZONE
 from chalkline.sources.scratch import materialize
 
-# More than the opening hours of a zone's rooms can hold. The whole campus serves any others.
-ENTRIES_PER_TASK = 100_000
-
 # Classes have no request time, and nulls sort first: so classes, largest first, then requests.
 _PRIORITY = [*REQUEST_ORDER, "minus_students", "location", "days", "time_slot", "course_name"]
-_ENTRY = [*ZONE, "rank"]
+
+# Who asks in each round, for how many seats, and whether any start in the opening hours will do.
+# A class that no room seats at any time settles for the seats it had, before requests are served.
+_ROUNDS = [
+    ("NOT is_request", "seats_needed", "false"),
+    ("NOT is_request", "seats_needed", "true"),
+    ("true", "if(is_request, seats_needed, least(seats_needed, seats))", "NOT is_request"),
+    ("is_request", "seats_needed", "true"),
+]
 
 
 def optimize_timetable(
@@ -30,20 +45,26 @@ def optimize_timetable(
     The target for the number of classes at once is `peak_share` of the published peak. Weekdays
     and duration never change. The `outcome` is `kept`, `new_room`, `new_time`, `as_requested`
     or `unplaced`. A class that cannot be seated keeps as many seats as it had, and shows
-    `missing_seats`. The result has no clash, but it is not proven to be the best possible.
+    `missing_seats`. The result has no clash, and no room of the campus is free for an unplaced
+    entry at any start, but it is not proven to be the best possible.
     """
-    rooms = zones.with_zones(rooms)
+    rooms = rooms.selectExpr("campus", "location", "greatest(seats, 0) AS seats")
     entries = materialize(_entries(sections, rooms, requests))
-    by_zone = OrderedGroups.of(entries, ZONE, _PRIORITY)
-    ranked = by_zone.with_row_number("rank").rows.drop("requested_micros", "minus_students")
-    in_task = F.col("rank") <= ENTRIES_PER_TASK if by_zone.has_hot_groups else F.lit(True)
-    in_use, rebuild = entries.select(ZONE).distinct(), rebuild_below(peak_share)
-    solved = zones.per_zone(ranked.where(in_task), in_use, rooms, rebuild, PLACEMENT)
-    solved = materialize(solved.unionByName(ranked.where(~in_task), allowMissingColumns=True))
-    untried = solved.where(F.isnull("new_location") & ((F.col("n_zones") > 1) | ~in_task))
-    if not untried.isEmpty():
-        solved = _place_across_zones(solved, untried, rooms)
-    return _timetable(solved)
+    planned = with_planned_start(entries, _PRIORITY, peak_share)
+    planned = materialize(_starting_at(planned, "planned_start"))
+    placement = ["entry", *SITE, "location", *WEEKLY_TIME]
+    placed = [materialize(_staying(planned).select(placement))]
+    book, waiting = RoomBook.of(rooms, placed[0]), planned
+    for who, seats_needed, any_time in _ROUNDS:
+        waiting = materialize(waiting.join(placed[-1], "entry", "anti"))
+        wishes = {"seats_needed": F.expr(seats_needed), "any_time": F.expr(any_time)}
+        asks = waiting.where(who).withColumns(wishes)
+        if not asks.isEmpty():
+            asks = _starting_at(asks, "if(any_time, own_start, planned_start)")
+            grants = book.allocate(asks, _PRIORITY)
+            placed.append(grants.withColumn("location", grants.granted_location).select(placement))
+            book = book.with_bookings(placed[-1])
+    return _timetable(entries, reduce(DataFrame.union, placed), rooms)
 
 
 def timetable_scorecard(timetable: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -75,51 +96,63 @@ def timetable_scorecard(timetable: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def _entries(sections: DataFrame, rooms: DataFrame, requests: DataFrame) -> DataFrame:
-    """Classes in the zone of their room, and requests dealt over the zones of their campus."""
-    wishes = (
-        valid_requests(requests)
-        .join(rooms.select("campus", "n_zones").distinct(), "campus", "left")
-        .withColumn("zone", F.expr("pmod(xxhash64(request_id), coalesce(n_zones, 1))"))
-        .withColumnRenamed("seats_needed", "students")
-        .drop("dept", "requested_at")
+    """Classes and requests in common columns. `entry` numbers them once they are written down."""
+    largest = rooms.groupBy("campus").agg(F.max("seats").alias("largest"))
+    classes = (
+        timed_meetings_in_rooms(sections, rooms)
+        .join(materialize(largest), "campus")
+        .withColumnRenamed("headcount", "students")
+        # A class that no room can seat has nothing to gain from leaving its own.
+        .withColumn("seats_needed", F.expr("if(students > largest, seats, students)"))
+    )
+    wishes = valid_requests(requests).withColumn("students", F.col("seats_needed"))
+    entries = classes.unionByName(wishes, allowMissingColumns=True)
+    return entries.drop("largest", "dept", "requested_at").selectExpr(
+        "*",
+        "monotonically_increasing_id() AS entry",
+        "request_id IS NOT NULL AS is_request",
+        "-students AS minus_students",
+        "start_minute AS own_start",
     )
-    classes = zones.zoned_classes(sections, rooms).withColumnRenamed("headcount", "students")
-    entries = classes.drop("seats").unionByName(wishes, allowMissingColumns=True)
-    return entries.withColumn("minus_students", -F.col("students"))
 
 
-def _place_across_zones(solved: DataFrame, untried: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Give the entries that have seen only part of their campus any room free at their own time."""
-    bookings = solved.selectExpr(
-        *SITE,
-        "new_location AS location",
-        "day_mask",
-        "new_start AS start_minute",
-        "new_start + end_minute - start_minute AS end_minute",
-    )
-    asks = untried.selectExpr(*_ENTRY, *WEEKLY_TIME, "students AS seats_needed")
-    seats = rooms.selectExpr("location AS granted_location", "seats AS granted_seats")
-    grants = (
-        zones.grant_across_zones(asks, ["rank", "zone"], bookings, rooms)
-        .join(seats, "granted_location")
-        .selectExpr(*_ENTRY, "granted_location", "granted_seats", "start_minute AS granted_start")
-    )
-    parts = ("location", "seats", "start")
-    return solved.join(grants, _ENTRY, "left").withColumns(
-        {f"new_{part}": F.coalesce(f"new_{part}", f"granted_{part}") for part in parts}
-    )
+def _starting_at(entries: DataFrame, start: str) -> DataFrame:
+    end = F.expr(f"{start} + end_minute - start_minute")
+    return entries.withColumns({"start_minute": F.expr(start), "end_minute": end})
 
 
-def _timetable(solved: DataFrame) -> DataFrame:
+def _staying(planned: DataFrame) -> DataFrame:
+    """The classes that keep their room: those that keep their time first, then the largest.
+
+    One class per weekly time is enough to consider, so the clock bounds the claims on a room.
+    """
+    fitting = planned.where("NOT is_request AND seats >= greatest(seats_needed, 1)")
+    fitting = fitting.withColumn("is_moved", F.expr("planned_start <> own_start"))
+    order = ["is_moved", "minus_students", "days", "time_slot", "course_name"]
+    best = top_per_group(fitting, [*ROOM_SEMESTER, *WEEKLY_TIME], order, 1)
+    claim = F.struct("is_moved", "minus_students", *WEEKLY_TIME, "entry")
+    best_first = F.sort_array(F.collect_list(claim)).alias("claims")
+    claims = best.groupBy(*SITE, "location").agg(best_first)
+    add_if_free = f"if(exists(kept, a -> {overlap('a.', 'b.')}), kept, concat(kept, array(b)))"
+    kept = f"aggregate(claims, slice(claims, 1, 0), (kept, b) -> {add_if_free})"
+    return claims.selectExpr(*SITE, "location", f"inline({kept})")
+
+
+def _timetable(entries: DataFrame, placed: DataFrame, rooms: DataFrame) -> DataFrame:
+    places = placed.join(rooms.drop("campus"), "location").select(
+        "entry",
+        F.col("location").alias("new_location"),
+        F.col("seats").alias("new_seats"),
+        slot_label("start_minute", "end_minute").alias("new_time_slot"),
+    )
     outcome = (
         F.when(F.isnull("new_location"), "unplaced")
-        .when(F.expr("new_start <> start_minute"), "new_time")
-        .when(F.isnotnull("request_id"), "as_requested")
+        .when(F.expr("new_time_slot <> time_slot"), "new_time")
+        .when(F.col("is_request"), "as_requested")
         .when(F.expr("new_location <> location"), "new_room")
         .otherwise("kept")
     )
-    new_end = F.expr("new_start + end_minute - start_minute")
-    return solved.select(
+    return entries.join(places, "entry", "left").select(
         *SITE,
         "request_id",
         "course_name",
@@ -128,7 +161,7 @@ def _timetable(solved: DataFrame) -> DataFrame:
         "location",
         "time_slot",
         "new_location",
-        slot_label("new_start", new_end).alias("new_time_slot"),
+        "new_time_slot",
         F.expr("greatest(students - coalesce(new_seats, 0), 0) AS missing_seats"),
         outcome.alias("outcome"),
     )

@@ -58,5 +58,3 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr("chalkline.operators.availability.ROOMS_PER_SHARD", 8)
     monkeypatch.setattr("chalkline.operators.availability.ASKS_PER_TASK", 12)
     monkeypatch.setattr("chalkline.plans.allocation.packing.ROOMS_PER_PIECE", 2)
-    monkeypatch.setattr("chalkline.plans.allocation.zones.ROOMS_PER_ZONE", 12)
-    monkeypatch.setattr("chalkline.plans.allocation.timetable.ENTRIES_PER_TASK", 100)

@@ -1,5 +1,6 @@
 """Room allocation against brute force, with whole campuses and with campuses cut into pieces."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -17,6 +18,24 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param.split()[0]}_dir")
 
 
+@pytest.fixture(scope="module")
+def results():
+    return {}
+
+
+@pytest.fixture
+def run(request, spark, results):
+    """The rows of a job, which is run only once per folder and per size of the pieces."""
+
+    def run(job, data_dir):
+        key = job, data_dir, "tiny_limits" in request.fixturenames
+        if key not in results:
+            results[key] = job(spark, data_dir).collect()
+        return results[key]
+
+    return run
+
+
 def meeting_of(row):
     return tuple(row[name] for name in MEETING)
 
@@ -84,13 +103,22 @@ def test_packing_has_no_conflict_and_skips_no_room(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [jobs.pack_rooms, jobs.room_swap_chains, jobs.optimize_timetable])
-def test_row_order_does_not_change_an_allocation(spark, tmp_path, awkward, awkward_dir, job):
+def test_row_order_does_not_change_an_allocation(run, tmp_path, awkward, awkward_dir, job):
     backwards = write_tables(tmp_path, **{name: rows[::-1] for name, rows in awkward.items()})
-    assert bag(job(spark, backwards)) == bag(job(spark, awkward_dir))
+    assert Counter(run(job, backwards)) == Counter(run(job, awkward_dir))
+
+
+@pytest.mark.parametrize("job", [jobs.room_swap_chains, jobs.optimize_timetable])
+def test_the_size_of_the_pieces_does_not_change_a_row(request, run, awkward_dir, job):
+    whole = run(job, awkward_dir)
+    request.getfixturevalue("tiny_limits")
+    in_pieces = run(job, awkward_dir)
+    assert in_pieces is not whole and Counter(in_pieces) == Counter(whole)
 
 
 def test_a_chain_makes_way_when_no_large_room_is_free(spark, tmp_path):
     rooms = [room("Ash 1", 10), room("Ash 2", 50), room("Ash 3", 30), room("Ash 4", 20)]
+    rooms += [room(f"Elm {number}", 1) for number in range(20_000)]
     sizes = {"Ash 1": 45, "Ash 2": 25, "Ash 3": 15}
     classes = [section(location=location, enrolled=size) for location, size in sizes.items()]
     moves = jobs.room_swap_chains(spark, write_tables(tmp_path, rooms=rooms, sections=classes))
@@ -113,11 +141,60 @@ def test_two_classes_trade_rooms_and_one_that_fits_nowhere_is_listed(spark, tmp_
     ]
 
 
-def test_swaps_seat_classes_without_making_a_clash(spark, data_dir):
-    tables = read_rows(data_dir)
-    rooms = {entry["location"]: entry for entry in tables["rooms"]}
+def has_chain(first, rooms, meetings, homes, fixed):
+    """Whether any moves seat the class, each into a room with at most one class in the way."""
+    minutes = plain.week_minutes(*first[2:4])
+    others = {meeting: home for meeting, home in homes.items() if meeting != first}
+    running = [x for x in others if not minutes.isdisjoint(plain.week_minutes(*x[2:4]))]
+    for location in (x for x, seats in rooms.items() if seats >= max(meetings[first], 1)):
+        in_the_way = [meeting for meeting in running if others[meeting] == location]
+        if not in_the_way:
+            return True
+        if len(in_the_way) == 1 and in_the_way[0] not in fixed:
+            after = homes | {first: location}
+            if has_chain(in_the_way[0], rooms, meetings, after, fixed | {first}):
+                return True
+    return False
+
+
+def assert_no_chain_is_left(rows, tables):
     meetings = listed_meetings(tables)
+    moved_to = {meeting_of(row): row.new_location for row in rows if row.new_location}
+    for row in (row for row in rows if row.outcome == "unseated"):
+        campus = (entry for entry in tables["rooms"] if entry["campus"] == row.campus)
+        rooms = {entry["location"]: entry["seats"] or 0 for entry in campus}
+        there = (x for x in meetings if x[0] == row.semester and x[1] in rooms)
+        homes = {meeting: moved_to.get(meeting, meeting[1]) for meeting in there}
+        assert not has_chain(meeting_of(row), rooms, meetings, homes, set(moved_to))
+
+
+def test_long_chains_are_found_on_campuses_that_are_nearly_full(spark, tmp_path):
+    rng, slots = random.Random(1), ["09:00-10:00", "09:30-10:30", "10:00-11:00", "09:00-11:00"]
+    rooms = [room(f"C{x} {n}", 10 * n, f"C{x}") for x in range(60) for n in range(1, 8)]
+    classes = [
+        section(location=x["location"], time_slot=rng.choice(slots), enrolled=size)
+        for x in rooms
+        if (size := x["seats"] + rng.choice([-10, -10, -10, -20, 0, 20, 30, -99])) > 0
+    ]
+    # On one more campus, the class of 50 is seated only if each other one moves a room down.
+    rooms += [room(f"Ash {n}", 10 * n) for n in range(1, 6)]
+    classes += [section(location=f"Ash {n}", enrolled=10 * (n - 1) or 50) for n in range(1, 6)]
+    data_dir = write_tables(tmp_path, rooms=rooms, sections=classes)
     rows = jobs.room_swap_chains(spark, data_dir).collect()
+    assert {row.step for row in rows} >= {None, 1, 2, 3, 4, 5}
+    assert_swaps_are_valid(rows, read_rows(data_dir))
+    assert_no_chain_is_left(rows, read_rows(data_dir))
+
+
+def test_swaps_seat_every_class_that_they_can_without_making_a_clash(run, data_dir):
+    rows = run(jobs.room_swap_chains, data_dir)
+    assert_swaps_are_valid(rows, read_rows(data_dir))
+    assert_no_chain_is_left(rows, read_rows(data_dir))
+
+
+def assert_swaps_are_valid(rows, tables):
+    rooms = {entry["location"]: entry for entry in tables["rooms"]}
+    meetings = listed_meetings(tables)
     overfull = {m for m, size in meetings.items() if size > (rooms[m[1]]["seats"] or 0) > 0}
     assert len(set(map(meeting_of, rows))) == len(rows)
     assert overfull <= set(map(meeting_of, rows))
@@ -144,10 +221,10 @@ def peaks(rows, slot):
     return sum(max(minutes.values(), default=0) for minutes in at_once.values())
 
 
-def test_the_new_timetable_is_complete_and_free_of_clashes(spark, data_dir):
+def test_the_new_timetable_is_complete_and_free_of_clashes(run, data_dir):
     tables = read_rows(data_dir)
     rooms = {entry["location"]: entry for entry in tables["rooms"]}
-    rows = jobs.optimize_timetable(spark, data_dir).collect()
+    rows = run(jobs.optimize_timetable, data_dir)
     classes = [row for row in rows if row.request_id is None]
     assert sorted((meeting_of(row), row.students) for row in classes) == sorted(
         listed_meetings(tables).items()
@@ -167,6 +244,19 @@ def test_the_new_timetable_is_complete_and_free_of_clashes(spark, data_dir):
             assert target["campus"] == row.campus
             assert row.missing_seats == max(row.students - target["seats"], 0)
             assert not row.missing_seats or target["seats"] >= (rooms[row.location]["seats"] or 0)
+    for row in (row for row in rows if row.missing_seats):
+        length = len(plain.minutes(row.time_slot))
+        for start in range(8 * 60, 22 * 60 - length + 1, 30):
+            slot = "-".join(f"{x // 60:02d}:{x % 60:02d}" for x in (start, start + length))
+            wish = row.asDict() | {"seats_needed": row.students, "time_slot": slot}
+            assert not plain.fitting_rooms(wish, tables["rooms"], booked)
+
+
+def test_one_large_room_on_a_huge_campus_seats_every_class_in_turn(spark, tmp_path):
+    rooms = [room("Gym 1", 100), *(room(f"Ash {number}", 10) for number in range(20_000))]
+    classes = [section(location=f"Ash {number}", enrolled=80) for number in range(8)]
+    rows = jobs.optimize_timetable(spark, write_tables(tmp_path, rooms=rooms, sections=classes))
+    assert bag(rows.select("new_location", "missing_seats")) == {("Gym 1", 0): 8}
 
 
 def test_the_new_timetable_seats_more_students_at_a_lower_peak(spark, medium_dir):
@@ -182,10 +272,10 @@ def test_the_new_timetable_seats_more_students_at_a_lower_peak(spark, medium_dir
     assert sum(row.outcome != "unplaced" for row in wishes) > 0.8 * len(wishes)
 
 
-def test_the_scorecard_adds_up_the_timetable(spark, awkward, awkward_dir):
+def test_the_scorecard_adds_up_the_timetable(spark, run, awkward, awkward_dir):
     seats = {entry["location"]: entry["seats"] or 0 for entry in awkward["rooms"]}
     by_site = defaultdict(list)
-    for row in jobs.optimize_timetable(spark, awkward_dir).collect():
+    for row in run(jobs.optimize_timetable, awkward_dir):
         by_site[row.campus, row.semester].append(row)
     expected = []
     for site, rows in by_site.items():
@@ -199,3 +289,30 @@ def test_the_scorecard_adds_up_the_timetable(spark, awkward, awkward_dir):
         wishes = len(served), sum(served)
         expected.append((*site, len(classes), *moves, before, after, *wishes, *loads))
     assert bag(jobs.timetable_scorecard(spark, awkward_dir)) == Counter(expected)
+
+
+def test_the_classes_of_a_closed_room_compete_for_a_spare_one(spark, tmp_path):
+    classes = [section(course_name=f"Course {size}", enrolled=size) for size in (10, 20, 30)]
+    rooms = [room("Ash 1", 90), room("Ash 2", 40)]
+    impact = jobs.room_closure_impact(spark, write_tables(tmp_path, rooms=rooms, sections=classes))
+    assert bag(impact) == {("North", "Fall 2021", "Ash 1", 3, 2, 30): 1}
+
+
+def test_each_closure_strands_what_moving_class_by_class_strands(spark, data_dir):
+    tables, by_room, expected = read_rows(data_dir), defaultdict(list), Counter()
+    campuses = {entry["location"]: entry["campus"] for entry in tables["rooms"]}
+    for (semester, location, days, slot, _), size in listed_meetings(tables).items():
+        mask = sum(2 ** "MTWRFSU".index(day) for day in plain.weekdays(days))
+        by_room[campuses[location], semester, location].append((-size, mask, slot, days))
+    published = plain.busy_minutes(tables["sections"])
+    for (campus, semester, location), classes in by_room.items():
+        busy, stranded = published.copy(), []
+        for minus_size, _, slot, days in sorted(classes):
+            wish = request(campus=campus, semester=semester, days=days, time_slot=slot)
+            wish["seats_needed"] = max(-minus_size, 1)
+            if fitting := plain.fitting_rooms(wish, tables["rooms"], busy):
+                busy[semester, fitting[0]] |= plain.week_minutes(days, slot)
+            else:
+                stranded.append(-minus_size)
+        expected[campus, semester, location, len(classes), len(stranded), sum(stranded)] += 1
+    assert bag(jobs.room_closure_impact(spark, data_dir)) == expected
