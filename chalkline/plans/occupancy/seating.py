@@ -76,9 +76,10 @@ def seat_hour_utilization(sections: DataFrame, rooms: DataFrame, semesters: Data
     seated = rooms.where("seats > 0")
     offered = seated.select("*", F.explode(all_semesters(semesters)).alias("semester"))
     classes = with_weekly_time(meetings(sections.join(semesters, "semester", "semi")))
-    loads = load_curve(classes, ROOM_SEMESTER, {"n_classes": F.lit(1), "headcount": classes.headcount})
+    open_minutes = f"bigint(least(until, {CLOSES_AT}) - greatest(minute, {OPENS_AT}))"
     used = (
-        loads.selectExpr("*", f"bigint(least(until, {CLOSES_AT}) - greatest(minute, {OPENS_AT})) minutes")
+        load_curve(classes, ROOM_SEMESTER, {"n_classes": F.lit(1), "headcount": F.col("headcount")})
+        .withColumn("minutes", F.expr(open_minutes))
         .where(f"n_classes > 0 AND minutes > 0 AND day_no < {OPEN_DAYS}")
         .join(seated, "location")
     )

@@ -123,7 +123,8 @@ class StoredTable(ABC):
         return F.pmod(F.xxhash64(*self.bucket_by), F.lit(N_BUCKETS)).cast("int")
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        schema = f"{self.schema}, removed boolean, commit int, kind string, label string, bucket int"
+        in_folder_names = "commit int, kind string, label string, bucket int"
+        schema = f"{self.schema}, removed boolean, {in_folder_names}"
         if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [f"{self.path}/{commit.folder}" for commit in commits]

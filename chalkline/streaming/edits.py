@@ -119,12 +119,15 @@ def keep_capacity_alerts(
             edits.groupBy(section)
             .agg(F.min(order).alias("first"), F.max(order).alias("last"))
             .join(newest.read(near=edits).select(*section, order.alias("known")), section, "left")
-            .selectExpr(*section, "greatest(last, known) AS last", "(first <= known) IS TRUE is_late")
+            .withColumn("is_late", F.expr("(first <= known) IS TRUE"))
+            .select(*section, "is_late", F.greatest("last", "known").alias("last"))
         )
         late = touched.where("is_late")
         at_stake = alerts.read(near=edits).join(touched, section)
         at_stake = at_stake.where("is_late OR cleared_at IS NULL")
-        resumed = at_stake.where("NOT is_late").select(*section, "raised_at", "change_id", "max_excess")
+        # An open alert stands in for the edits of its run.
+        as_edit = [*section, "raised_at", "change_id", "max_excess"]
+        resumed = at_stake.where("NOT is_late").select(as_edit)
         logged = log.read(near=late).join(late, section, "semi")
         standing = capacity_alerts(materialize(edits.union(resumed).union(logged)))
         both = standing.join(at_stake.select(*alerts.key), list(alerts.key), "full")

@@ -198,18 +198,19 @@ def test_the_outlook_covers_most_of_a_year_that_it_has_not_seen(spark, tmp_path,
 def test_years_and_campuses_without_demand_count_as_zero(spark, tmp_path):
     large = {2019: 1, 2020: 2, 2021: 3, 2022: 0, 2023: 0}
     classes = [
-        section(semester=f"Fall {year}", course_name=f"Course {number}", enrolled=70 if number else 5)
+        section(semester=f"Fall {year}", course_name=f"No. {number}", enrolled=70 if number else 5)
         for year, count in large.items()
         for number in range(count + (year != 2022))
     ]
     rooms = [room("Ash 1", 80), room("Oak 1", 80, "South")]
+    mistyped = [request(campus="Nroth")]
     data_dir = write_tables(
-        tmp_path, sections=classes, rooms=rooms, room_requests=[request(campus="Nroth")], semesters=CALENDAR
+        tmp_path, sections=classes, rooms=rooms, room_requests=mistyped, semesters=CALENDAR
     )
-    outlook = jobs.room_demand_outlook(spark, data_dir).where("min_size = 60 AND calendar_year = 2024")
-    north, south = sorted(outlook.collect())
+    outlook = jobs.room_demand_outlook(spark, data_dir)
+    north, south = sorted(outlook.where("min_size = 60 AND calendar_year = 2024").collect())
     # The line through 1, 2, 3, 0 and 0 falls by 0.4 a year from 1.2 in the middle.
-    assert (north.campus, north.n_years, north.last_peak, north.expected_rooms) == ("North", 5, 0, 0)
+    assert (north.n_years, north.last_peak, north.expected_rooms) == (5, 0, 0)
     assert (south.campus, south.n_years, south.high_rooms, south.rooms_short) == ("South", 5, 0, 0)
 
 

@@ -22,7 +22,8 @@ def test_only_seats_in_the_opening_hours_count_and_each_only_once(spark, tmp_pat
     ]
     rooms, calendar = [room(f"{name} 1", 20, name) for name in CASES], [semester("Fall", 2021)]
     data_dir = write_tables(tmp_path, sections=classes, rooms=rooms, semesters=calendar)
-    figures = {row.campus: row[-3:] for row in jobs.seat_hour_utilization(spark, data_dir).collect()}
+    rows = jobs.seat_hour_utilization(spark, data_dir).collect()
+    figures = {row.campus: row[-3:] for row in rows}
     assert figures == {name: pytest.approx(expected) for name, (_, expected) in CASES.items()}
 
 

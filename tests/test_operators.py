@@ -81,6 +81,6 @@ def test_splitting_hot_groups_changes_no_result(spark, awkward_dir, tiny_limits,
 def test_rows_are_ordered_by_group_then_by_number_then_by_label(spark, small_dir):
     ordered = [("CS", -1, "z"), ("CS", 9, "b"), ("CS", 10, "a"), ("CS", 10, "c"), ("CSE", 2, "a")]
     rows = spark.createDataFrame(ordered[::-1], "dept string, pct int, label string")
-    assert list(map(tuple, order_by_group_metric(rows, ["dept"], "pct", "label").collect())) == ordered
+    assert order_by_group_metric(rows, ["dept"], "pct", "label").collect() == ordered
     shares = JOBS["order_by_group_metric"](spark, small_dir).collect()
     assert shares == sorted(shares, key=lambda row: (row.year, row.pct, row.size_bucket))

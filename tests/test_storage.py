@@ -89,7 +89,8 @@ def test_many_small_batches_read_one_bucket_and_never_rewrite_a_large_base(spark
         batch = spark.sql(f"SELECT '{number % 4}' AS name, 1L AS n")
         table.accumulate(batch, f"batch-{number}", {"n": F.sum})
     files = set(table.read().inputFiles())
-    assert base < files and len({x.split("commit=")[1].split("/")[0] for x in files}) <= stored.MAX_UPDATES
+    assert base < files
+    assert len({x.split("commit=")[1].split("/")[0] for x in files}) <= stored.MAX_UPDATES
     assert tuple(table.read().agg(F.count("*"), F.sum("n")).first()) == (99_999, 99_999 + 40)
     assert dict(table.read(near=batch).collect())["3"] == 11
     assert table.read(near=batch).count() < 2 * 100_000 / stored.N_BUCKETS

@@ -77,11 +77,13 @@ def test_edits_in_order_continue_and_clear_an_alert_without_reading_the_log(spar
 
 
 def test_a_batch_of_one_semester_reads_no_room_counts_of_another(spark, tmp_path):
-    def report_after(*lines):
-        add_file(tmp_path, "schedule_lines", [delivered(f"1,{x},M,9AM,101,Algebra,9,9") for x in lines])
+    def report_after(*places):
+        lines = [delivered(f"1,{place},M,9AM,101,Algebra,9,9") for place in places]
+        add_file(tmp_path, "schedule_lines", lines)
         return jobs.stream_room_usage(spark, str(tmp_path), f"{tmp_path}/out")
 
     report_after(*(f"Fall 2020,Ash {number}" for number in range(2000)))
     spoil(list(tmp_path.glob("out/room_days/**/*.parquet")))
     report = report_after("Fall 2021,Elm 1", "Fall 2021,Elm 1", "Fall 2020,Ash 0")
-    assert sorted(bag(report.select("semester", "max_meetings"))) == [("Fall 2020", 1), ("Fall 2021", 1)]
+    busiest = report.select("semester", "max_meetings")
+    assert sorted(busiest.collect()) == [("Fall 2020", 1), ("Fall 2021", 1)]

@@ -84,7 +84,8 @@ def test_a_year_may_arrive_in_several_runs_late_and_twice(spark, output, tmp_pat
         line = f"1,Fall 2021,Ash 1,M,9AM,101,Algebra,{enrolled},40"
         return [delivered(line, delivered_at=at(day)) for _ in range(count)]
 
-    first, rest_of_year, next_year, late = lines(6, 20, 0), lines(6, 20, 0), lines(1, 20, 200), lines(1, 40, -400)
+    first, rest_of_year = lines(6, 20, day=0), lines(6, 20, day=0)
+    next_year, late = lines(1, 20, day=200), lines(1, 40, day=-400)
     for offered in [first, first + rest_of_year + next_year, late, first]:
         data_dir = write_tables(tmp_path_factory.mktemp("lines"), schedule_lines=offered)
         result = jobs.incremental_room_utilization(spark, data_dir, output)
@@ -95,7 +96,7 @@ def test_a_year_may_arrive_in_several_runs_late_and_twice(spark, output, tmp_pat
     ]
 
 
-def test_lines_merged_in_overlapping_parts_give_the_rows_of_one_run(spark, output, with_only, awkward_dir):
+def test_overlapping_parts_give_the_room_totals_of_one_run(spark, output, with_only, awkward_dir):
     for part in [slice(0, None, 3), slice(700), slice(500, None)]:
         result = jobs.incremental_room_utilization(spark, with_only("schedule_lines", part), output)
     assert_as_defined(result.toArrow(), "incremental_room_utilization", awkward_dir)
