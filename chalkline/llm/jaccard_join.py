@@ -152,7 +152,8 @@ def _connect(sets: DataFrame, share: Fraction) -> DataFrame:
     tried = staged(_node_pairs(with_pivots))
     links = staged(_links(tried, sets, share))
     roots = staged(component_roots(links, max_edges=_LINKS_PER_TASK))
-    untried = staged(_unconnected_pairs(postings, roots).join(tried, ["a", "b"], "anti"))
+    either_way = tried.union(tried.select("b", "a"))
+    untried = staged(_unconnected_pairs(postings, roots).join(either_way, ["a", "b"], "anti"))
     if untried.isEmpty():
         return roots
     further = staged(_links(untried, sets, share))
@@ -195,15 +196,16 @@ def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """All candidates whose sets have different roots. Groups are paired before their members."""
     rooted = postings.drop("pivot").join(roots, "node", "left")
     rooted = staged(rooted.withColumn("root", F.coalesce("root", "node")))
-    limits = F.min("size").alias("size"), F.max("reach").alias("reach")
+    limits = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n")
     groups = staged(rooted.groupBy("rank", "root").agg(*limits))
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         fields = F.struct(*(x for x in rows.columns if x not in ("rank", "root")))
         return rows.select("rank", F.col("root").alias(f"root_{name}"), fields.alias(name))
 
-    pairs = side(groups, "a").join(side(groups, "b"), "rank").where("root_a < root_b")
-    for name in "ab":
+    pairs = side(groups, "a").join(side(groups, "b"), "rank")
+    pairs = pairs.where("a.n > b.n OR a.n = b.n AND root_a < root_b")
+    for name in "ba":
         members = side(rooted, name)
         pairs = pairs.where(_MAY_LINK).drop(name).join(members, ["rank", f"root_{name}"])
     return _node_pairs(pairs)
@@ -211,16 +213,20 @@ def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _node_pairs(postings: DataFrame) -> DataFrame:
     possible = postings.where(f"a.node <> b.node AND {_MAY_LINK}")
-    ordered = possible.selectExpr("least(a.node, b.node)", "greatest(a.node, b.node)")
-    return ordered.toDF("a", "b").distinct()
+    return possible.select("a.node", "b.node").toDF("a", "b").distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The pairs whose partial overlaps, one per fragment that both reach into, add up to a link."""
+    """The pairs whose partial overlaps, one per fragment that both reach into, add up to a link.
+
+    A set that is in very many pairs is their `b`. That join comes last, when the rows have their
+    full size, and is with a staged table, so that Spark sees the skew and can split it.
+    """
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    cut = staged(_segments(sets.join(paired, "node", "semi")))
 
     def segments(name: str) -> DataFrame:
-        wanted = sets.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "semi")
-        return _segments(wanted).toDF(name, f"size_{name}", "fragment", f"segment_{name}")
+        return cut.toDF(name, f"size_{name}", "fragment", f"segment_{name}")
 
     facing = pairs.join(segments("a"), "a").join(segments("b"), ["b", "fragment"])
     overlap = F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap")
