@@ -30,8 +30,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
 
 
 def whole_text() -> Column:
-    """The column `text`, with an empty text in place of null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The column `text`, empty in place of null and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def identified(docs: DataFrame) -> DataFrame:

@@ -96,6 +96,14 @@ def test_byte_level_ids_decode_to_the_text(spark, odd_table, odd):
     assert bag(decoded) == Counter((n, text or "") for n, text in [*odd, (1000, None)])
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    vocabulary = tools(FILES[1])[0]
+    # Made-up damage: a stray byte between two letters.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF62' AS string) AS text")
+    decoded = decode_documents(encode_documents(docs, vocabulary), vocabulary)
+    assert decoded.first().text == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_an_empty_table_stays_empty(spark):
     vocabulary = tools(FILES[0])[0]
     assert decode_documents(encode_documents(table(spark, []), vocabulary), vocabulary).isEmpty()
