@@ -42,7 +42,7 @@ def identified(docs: DataFrame) -> DataFrame:
     """
     return docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc"),
-        F.hash(whole_text()).alias("variant"),
+        F.xxhash64(whole_text()).alias("variant"),
         whole_text(),
         F.struct(*(quoted(name) for name in docs.columns if name != "text")).alias("rest"),
     )

@@ -67,8 +67,8 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, shingle_words, threshold)
     leaders = groups.where("doc = leader.doc AND variant = leader.variant").select(IDENTITY)
-    kept = identified(docs).join(leaders, IDENTITY, "semi")
-    return restored(kept.dropDuplicates(IDENTITY), docs)
+    rows = identified(docs).dropDuplicates(IDENTITY)
+    return restored(rows.join(leaders.distinct(), IDENTITY, "semi"), docs)
 
 
 def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -21,7 +21,7 @@ from chalkline.llm.corpus import IDENTITY, Columns, identified, map_blocks, map_
 from chalkline.llm.staging import staged, staged_outcome
 
 _HASH = ["hash_high", "hash_low"]
-_OCCURRENCES = "hash_high long, hash_low long, doc long, variant int, position int, n_lines int"
+_OCCURRENCES = "hash_high long, hash_low long, doc long, variant long, position int, n_lines int"
 
 
 def dedup_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

@@ -33,7 +33,7 @@ from chalkline.llm.words import Words
 # A false hit only costs an extension that then agrees with nothing.
 _INDEX = LogFrequencyFilter(bits_per_event=24)
 
-_EXTENSIONS = "hash long, check int, doc long, variant int, position int, settled boolean"
+_EXTENSIONS = "hash long, check int, doc long, variant long, position int, settled boolean"
 _SPANS = "spans array<struct<start: int, end: int>>"
 
 
