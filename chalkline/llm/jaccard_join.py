@@ -71,22 +71,50 @@ def drop_near_duplicates(
     return restored(rows.join(leaders.distinct(), IDENTITY, "semi"), docs)
 
 
+def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
+    """The join itself: `doc_id`, the smaller `other_id` and their `similarity`.
+
+    Rows with the same set are only linked to the first of them, which stands for them in all other
+    links. No link between different sets is left out, so for a corpus with large groups of near
+    copies `jaccard_groups` is far cheaper. Odd rows are treated as they are there.
+    """
+    share = _as_fraction(threshold)
+
+    def passes() -> DataFrame:
+        profiles = _profiles(docs, shingle_words, share)
+        sets = _distinct_sets(profiles)
+        apart = _prefix_postings(sets, share).withColumn("root", F.col("node"))
+        links = _links(staged(_unconnected_pairs(apart)), sets, share)
+        for name in "ab":
+            links = links.join(sets.select("node", "leader").toDF(name, f"row_{name}"), name)
+        copies = profiles.selectExpr("digest", "leader AS row_a", "1D AS similarity").distinct()
+        copies = copies.join(sets.selectExpr("digest", "leader AS row_b"), "digest")
+        both = links.drop("a", "b").unionByName(copies.where("row_a <> row_b").drop("digest"))
+        ends = "greatest(row_a, row_b).doc_id AS doc_id", "least(row_a, row_b).doc_id AS other_id"
+        return both.selectExpr(*ends, "similarity")
+
+    return staged_outcome(docs.sparkSession, passes)
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
 def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """The identity, `doc_id` and set `size` of each row, and the same of its group's `leader`."""
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
+    share = _as_fraction(threshold)
 
     def passes() -> DataFrame:
-        profiles = staged(_profiles(docs, shingle_words, share))
-        own = F.struct(*IDENTITY, "doc_id")
-        sets = _distinct_sets(profiles.withColumn("leader", own))
+        profiles = _profiles(docs, shingle_words, share)
+        sets = _distinct_sets(profiles)
         members = sets.drop("size", "ranks").join(_connect(sets, share), "node", "left")
         members = staged(members.withColumn("root", F.coalesce("root", "node")))
         leaders = staged(members.groupBy("root").agg(F.min("leader").alias("leader")))
         led = staged(members.drop("leader").join(leaders, "root").select("digest", "leader"))
-        rows = profiles.join(led, "digest", "left")
-        return rows.select(*IDENTITY, "doc_id", "size", F.coalesce("leader", own).alias("leader"))
+        rows = profiles.withColumnRenamed("leader", "alone").join(led, "digest", "left")
+        return rows.selectExpr(*IDENTITY, "doc_id", "size", "coalesce(leader, alone) AS leader")
 
     return staged_outcome(docs.sparkSession, passes)
 
@@ -94,15 +122,19 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
 def _profiles(docs: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
     """Each row's set as its `size`, its `digest` and the ascending `ranks` of shared shingles.
 
-    `ranks` is empty if so many shingles are the row's own that it cannot link.
+    `ranks` is empty if so many shingles are the row's own that it cannot link. Every row starts as
+    its own `leader`.
     """
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be at least 1")
     rows = identified(docs).select(*IDENTITY, "rest.doc_id", "text")
     texts = rows.select("text")
     frequencies = count_keys(
         texts, lambda block: _shingle_sets(shingle_words, block)[0], shards_for(texts), _FREQUENCIES
     )
     inquire = partial(_rank_shingles, shingle_words, share)
-    return with_lookups(rows, [frequencies], inquire, _PROFILES, [*IDENTITY, "doc_id"])
+    profiles = staged(with_lookups(rows, [frequencies], inquire, _PROFILES, [*IDENTITY, "doc_id"]))
+    return profiles.withColumn("leader", F.struct(*IDENTITY, "doc_id"))
 
 
 def _shingle_sets(width: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -150,13 +182,14 @@ def _connect(sets: DataFrame, share: Fraction) -> DataFrame:
     postings = _prefix_postings(sets, share)
     with_pivots = postings.selectExpr("struct(node, size, reach) AS a", "pivot AS b")
     tried = staged(_node_pairs(with_pivots))
-    links = staged(_links(tried, sets, share))
+    links = staged(_links(tried, sets, share).select("a", "b"))
     roots = staged(component_roots(links, max_edges=_LINKS_PER_TASK))
     either_way = tried.union(tried.select("b", "a"))
-    untried = staged(_unconnected_pairs(postings, roots).join(either_way, ["a", "b"], "anti"))
+    rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    untried = staged(_unconnected_pairs(rooted).join(either_way, ["a", "b"], "anti"))
     if untried.isEmpty():
         return roots
-    further = staged(_links(untried, sets, share))
+    further = staged(_links(untried, sets, share).select("a", "b"))
     if further.isEmpty():
         return roots
     return component_roots(links.union(further), max_edges=_LINKS_PER_TASK)
@@ -192,10 +225,9 @@ def _prefix_postings(sets: DataFrame, share: Fraction) -> DataFrame:
     return staged(useful.select(*postings.columns, "pivot"))
 
 
-def _unconnected_pairs(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidates whose sets have different roots. Groups are paired before their members."""
-    rooted = postings.drop("pivot").join(roots, "node", "left")
-    rooted = staged(rooted.withColumn("root", F.coalesce("root", "node")))
+def _unconnected_pairs(postings: DataFrame) -> DataFrame:
+    """All candidates whose sets differ in `root`. Groups are paired before their members."""
+    rooted = staged(postings.drop("pivot"))
     limits = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n")
     groups = staged(rooted.groupBy("rank", "root").agg(*limits))
 
@@ -231,8 +263,9 @@ def _links(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     facing = pairs.join(segments("a"), "a").join(segments("b"), ["b", "fragment"])
     overlap = F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap")
     summed = facing.groupBy("a", "b", "size_a", "size_b").agg(overlap)
-    linked = f"overlap * {share.denominator} >= (size_a + size_b - overlap) * {share.numerator}"
-    return summed.where(linked).select("a", "b")
+    union = "(size_a + size_b - overlap)"
+    linked = summed.where(f"overlap * {share.denominator} >= {union} * {share.numerator}")
+    return linked.selectExpr("a", "b", f"overlap / {union} AS similarity")
 
 
 def _segments(sets: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
 from chalkline.llm import jaccard_join
-from chalkline.llm.jaccard_join import drop_near_duplicates, jaccard_groups
+from chalkline.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
 from tests.llm import plain
 from tests.llm.samples import edited, prose, table
 from tests.support.tables import bag
@@ -18,6 +19,18 @@ def test_odd_documents_are_grouped_exactly(session, odd):
     assert 20 < len({group for _, _, group in expected}) < len(odd) - 20
 
 
+def test_the_join_has_every_link_between_different_sets_and_one_per_copy(spark, odd):
+    firsts, expected = {}, Counter()
+    docs = sorted(dict(odd).items(), key=lambda doc: plain.place(doc[0]))
+    for doc_id, text in docs:
+        if own := frozenset(plain.shingles(text, 5)):
+            expected[doc_id, firsts.setdefault(own, doc_id), 1.0] += firsts[own] != doc_id
+    for (one, other_id), (other, doc_id) in combinations(firsts.items(), 2):
+        similarity = len(one & other) / (len(one) + len(other) - len(one & other))
+        expected[doc_id, other_id, similarity] += similarity >= 0.75
+    assert bag(jaccard_links(table(spark, docs + docs[:9]))) == +expected
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.75])
 def test_no_link_is_lost_where_most_pairs_are_near_the_threshold(spark, threshold):
     rng, letters = random.Random(2), "abcdefghijklmnopqrstuvwx"
