@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import bounds_from, list_rows, row_sums, rows_from, run_starts
 from chalkline.llm.corpus import IDENTITY, Columns, identified, map_blocks, map_tasks, restored
+from chalkline.llm.lookups import broadcast_if_small
 from chalkline.llm.staging import staged, staged_outcome
 
 _HASH = ["hash_high", "hash_low"]
@@ -61,6 +62,7 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 
 def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Cut the documents as their `keep_bitmaps` say. One without a bitmap keeps all its lines."""
+    bitmaps = broadcast_if_small(bitmaps, F.octet_length("keep"))
     marked = identified(docs).join(bitmaps, IDENTITY, "left").select("rest", "text", "keep")
     cut = map_blocks(marked, _kept_lines, "text string, n_lines long, n_dropped long", ["rest"])
     return restored(cut, docs, "n_lines", "n_dropped")

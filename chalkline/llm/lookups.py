@@ -1,7 +1,8 @@
-"""Looking up every n-gram of a corpus in hash tables of any size.
+"""Bringing what is known of a corpus to its texts: n-gram tables, and verdicts on documents.
 
-Tables that are small enough are broadcast. Otherwise each block of texts sends its distinct keys
-to their shards and gets the values back. Both ways give the same rows.
+What is measured to be small enough is broadcast, so that no text moves. Beyond that, each block of
+texts sends its distinct n-grams to their shards and gets the values back, and verdicts meet their
+texts in a join. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import binary_rows, values_of
@@ -24,6 +25,10 @@ from chalkline.llm.staging import staged
 MAX_BROADCAST_BYTES = 192 << 20
 MAX_BROADCAST_SETTING = "spark.chalkline.llm.maxBroadcastBytes"
 
+# A row in a join's hash table, which is held collected, hashed and serialized while it is built.
+_ROW_BYTES = 100
+_COPIES_OF_A_JOIN_TABLE = 3
+
 _MESSAGES = "source int, shard int, block long, data binary"
 # Stands for the source or block that a message has none of, and sorts it to the front.
 _NONE = -1
@@ -44,11 +49,21 @@ def with_lookups(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Like `map_blocks`, for work that reads tables. `inquire` must depend on its block alone."""
-    limit = int(texts.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    fits = sum(table.n_bytes for table in tables) <= limit
+    fits = _may_broadcast(texts.sparkSession, sum(table.n_bytes for table in tables))
     return (_by_broadcast if fits else _by_shuffle)(texts, tables, inquire, added, carry)
 
 
+def broadcast_if_small(verdicts: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
+    """Mark staged rows for broadcast if they fit. Each has a few numbers and `payload_bytes`."""
+    n_bytes = verdicts.agg(F.sum(F.lit(payload_bytes) + _ROW_BYTES)).first()[0] or 0
+    fits = _may_broadcast(verdicts.sparkSession, n_bytes * _COPIES_OF_A_JOIN_TABLE)
+    return F.broadcast(verdicts) if fits else verdicts
+
+
+def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    return n_bytes <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+
+
 def _probe(layout: Layout, packed: bytes | None, keys: np.ndarray) -> np.ndarray:
     return layout.probe(packed, keys) if packed else np.zeros(len(keys))
 
