@@ -23,7 +23,7 @@ from chalkline.llm.arrays import bounds_from, list_rows, row_sums, run_starts, w
 from chalkline.llm.corpus import IDENTITY, Columns, identified, restored
 from chalkline.llm.hash_tables import count_keys, shards_for
 from chalkline.llm.layouts import LogFrequencyFilter
-from chalkline.llm.lookups import Inquiry, with_lookups
+from chalkline.llm.lookups import Inquiry, broadcast_if_small, with_lookups
 from chalkline.llm.staging import staged, staged_outcome
 from chalkline.llm.words import Words
 from chalkline.operators.components import component_roots
@@ -66,9 +66,11 @@ def drop_near_duplicates(
     A repeated row stays once, also without words. A null text becomes an empty one.
     """
     groups = _groups(docs, shingle_words, threshold)
-    leaders = groups.where("doc = leader.doc AND variant = leader.variant").select(IDENTITY)
-    rows = identified(docs).dropDuplicates(IDENTITY)
-    return restored(rows.join(leaders.distinct(), IDENTITY, "semi"), docs)
+    leaders = groups.where("doc = leader.doc AND variant = leader.variant")
+    leaders = staged(leaders.groupBy(IDENTITY).count())
+    kept = identified(docs).join(broadcast_if_small(leaders), IDENTITY, "semi")
+    all_single = leaders.where("count > 1").isEmpty()
+    return restored(kept if all_single else kept.dropDuplicates(IDENTITY), docs)
 
 
 def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:

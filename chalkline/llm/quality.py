@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chalkline.llm.arrays import GOLDEN, row_sums, rows_from, smeared, window_hashes
 from chalkline.llm.corpus import IDENTITY, Columns, identified, restored
 from chalkline.llm.kneser_ney import log_probabilities, train_kneser_ney
-from chalkline.llm.lookups import Inquiry, with_lookups
+from chalkline.llm.lookups import Inquiry, broadcast_if_small, with_lookups
 from chalkline.llm.staging import staged, staged_outcome
 from chalkline.llm.words import Words, is_alphanumeric
 
@@ -65,8 +65,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
-    rejected = _verdicts(docs, rules).where("NOT kept").select(_ROW).distinct()
-    return restored(_with_language(docs).join(rejected, _ROW, "anti"), docs)
+    rejected = staged(_verdicts(docs, rules).where("NOT kept").select(_ROW).distinct())
+    return restored(_with_language(docs).join(broadcast_if_small(rejected), _ROW, "anti"), docs)
 
 
 def _with_language(docs: DataFrame) -> DataFrame:
