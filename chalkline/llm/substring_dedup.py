@@ -108,28 +108,37 @@ def _extend(block_words: int, min_words: int, rows: pa.RecordBatch) -> Inquiry:
         hit = np.zeros(len(blocks), bool)
         hit[whole] = levels > 0
         holds_hit = smeared(hit[::-1], min_words - block_words + 1)[::-1]
-        starts = np.flatnonzero(holds_hit & words.starts_window(min_words))
-        docs = rows["doc"].to_numpy()[words.rows[starts]]
-        windows = window_hashes(hashes, min_words)[starts]
-        order = np.lexsort((docs, windows))
-        starts, docs, windows = starts[order], docs[order], windows[order]
-        checks = blocks[starts].astype(np.int32)
-        # What an earlier text among these already holds is settled here. It is salted with its
-        # document, so that a passage which every text shares does not meet in one task.
-        new = run_starts(windows, checks)
-        settled = docs > docs[new][np.cumsum(new) - 1]
+        extended = holds_hit & words.starts_window(min_words)
+        windows, checks = window_hashes(hashes, min_words), blocks.astype(np.int32)
+        docs, settled = rows["doc"].to_numpy()[words.rows], np.zeros(len(blocks), bool)
+        settled[extended] = _held_earlier(docs[extended], windows[extended], checks[extended])
+        # A run of settled windows is covered by its two ends and a few windows in between.
+        covered = np.zeros(len(blocks), bool)
+        covered[1:-1] = settled[:-2] & settled[1:-1] & settled[2:]
+        covered[::min_words] = False
+        starts = np.flatnonzero(extended & ~covered)
+        # Settled windows are salted, so a passage that every text shares meets in no single task.
+        salts = np.where(settled[starts], ~mix(docs[starts].view(np.uint64)), 0)
         return {
-            "hash": np.where(settled, windows ^ ~mix(docs.view(np.uint64)), windows).view(np.int64),
-            "check": checks,
-            "doc": docs,
-            "variant": rows["variant"].take(words.rows[starts]),
+            "hash": (windows[starts] ^ salts).view(np.int64),
+            "check": checks[starts],
+            **{name: rows[name].take(words.rows[starts]) for name in IDENTITY},
             "position": words.positions()[starts],
-            "settled": settled,
+            "settled": settled[starts],
         }
 
     return Inquiry([blocks[whole]], conclude)
 
 
+def _held_earlier(docs: np.ndarray, windows: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Which windows a smaller id among these already holds. That settles them without a shuffle."""
+    order = np.lexsort((docs, windows))
+    new = run_starts(windows[order], checks[order])
+    earliest = np.empty_like(docs)
+    earliest[order] = docs[order][new][np.cumsum(new) - 1]
+    return docs > earliest
+
+
 def _chain(min_words: int, docs: pa.RecordBatch) -> Columns:
     """Merge repeated windows that overlap or touch."""
     rows = rows_from(docs["starts"].offsets.to_numpy())
