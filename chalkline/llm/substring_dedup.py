@@ -26,7 +26,7 @@ from chalkline.llm.arrays import (
 from chalkline.llm.corpus import IDENTITY, Columns, identified, map_blocks, restored
 from chalkline.llm.hash_tables import count_keys, shards_for
 from chalkline.llm.layouts import LogFrequencyFilter
-from chalkline.llm.lookups import Inquiry, with_lookups
+from chalkline.llm.lookups import Inquiry, broadcast_if_small, with_lookups
 from chalkline.llm.staging import staged_outcome
 from chalkline.llm.words import Words
 
@@ -47,7 +47,8 @@ def dedup_substrings(docs: DataFrame, min_words: int = 13) -> DataFrame:
     Repeats within a text, or between rows that share an id, stay. A null id is the largest, and
     a null text becomes an empty one. Every row is returned with its other columns.
     """
-    marked = identified(docs).join(repeated_spans(docs, min_words), IDENTITY, "left")
+    spans = broadcast_if_small(repeated_spans(docs, min_words), 32 * F.size("spans").cast("long"))
+    marked = identified(docs).join(spans, IDENTITY, "left")
     added = "text string, n_words long, n_removed long"
     cut = map_blocks(marked.select("rest", "text", "spans"), _without_spans, added, ["rest"])
     return restored(cut, docs, "n_words", "n_removed")
