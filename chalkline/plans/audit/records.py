@@ -45,7 +45,7 @@ def near_duplicate_meetings(sections: DataFrame) -> DataFrame:
     folded. `twin_name` is the smallest name among a meeting's twins.
     """
     spelling = [*_ROOM_AND_TIME, "text"]
-    crowded = without_loners(project_meetings(scheduled(sections)), _ROOM_AND_TIME)
+    crowded = scheduled(without_loners(project_meetings(sections), _ROOM_AND_TIME))
     named = materialize(crowded.distinct().withColumn("text", folded_name("course_name")))
     spellings = named.groupBy(spelling).agg(
         F.count("*").alias("weight"), F.min("course_name").alias("label")
