@@ -24,8 +24,9 @@ from chalkline.llm.staging import staged
 TEXT_BYTES_PER_SHARD = 8 << 20
 ENTRIES_PER_SHARD = 1 << 20
 
+PIECES = "shard int, keys binary, amounts binary"
+
 _KEYS_PER_MERGE = 1 << 20
-_PIECES = "shard int, keys binary, amounts binary"
 
 Entries = tuple[np.ndarray, np.ndarray]
 
@@ -48,20 +49,26 @@ def shards_for(texts: DataFrame, keys_per_word: float = 1) -> int:
 
 
 def count_keys(
-    rows: DataFrame,
-    keys_of: Callable[[pa.RecordBatch], np.ndarray],
-    n_shards: int,
-    layout: Layout,
-    sized_by: str = "text",
+    texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], n_shards: int, layout: Layout
 ) -> HashTable:
-    """How often `keys_of` gives each key, over blocks that are cut by the column `sized_by`."""
+    """How often `keys_of` gives each key, over all blocks of the texts."""
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for found in in_lots(map(keys_of, blocks_of(batches, sized_by)), len):
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield _pieces(keys, counts.astype(np.uint32), n_shards)
+        for found in in_lots(map(keys_of, blocks_of(batches)), len):
+            yield counted_pieces(np.concatenate(found), n_shards)
+
+    return table_of_counts(map_tasks(texts, count_in_task, PIECES), n_shards, layout)
+
+
+def counted_pieces(keys: np.ndarray, n_shards: int) -> Columns:
+    """The counts of the keys as rows of `PIECES`, one for each shard."""
+    distinct, counts = np.unique(keys, return_counts=True)
+    return _pieces(distinct, counts.astype(np.uint32), n_shards)
+
 
-    return _assemble(map_tasks(rows, count_in_task, _PIECES), np.uint32, n_shards, layout)
+def table_of_counts(pieces: DataFrame, n_shards: int, layout: Layout) -> HashTable:
+    """Add up the `counted_pieces` of all tasks."""
+    return _assemble(pieces, np.uint32, n_shards, layout)
 
 
 def store_entries(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries]) -> HashTable:
@@ -72,7 +79,7 @@ def store_entries(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Entrie
         for batch in batches:
             yield _pieces(*summed([entries_of(batch)]), n_shards)
 
-    return _assemble(map_tasks(rows, cut, _PIECES), np.float64, n_shards, SortedArrays())
+    return _assemble(map_tasks(rows, cut, PIECES), np.float64, n_shards, SortedArrays())
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,17 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import (
-    list_rows,
-    mix,
-    rows_from,
-    run_starts,
-    smeared,
-    values_of,
-    window_hashes,
-)
+from chalkline.llm.arrays import list_rows, mix, rows_from, run_starts, smeared, window_hashes
 from chalkline.llm.corpus import IDENTITY, Columns, identified, map_blocks, restored
-from chalkline.llm.hash_tables import count_keys, shards_for
+from chalkline.llm.hash_tables import (
+    PIECES,
+    count_keys,
+    counted_pieces,
+    shards_for,
+    table_of_counts,
+)
 from chalkline.llm.layouts import LogFrequencyFilter
 from chalkline.llm.lookups import Inquiry, broadcast_if_small, with_lookups
 from chalkline.llm.staging import staged_outcome
@@ -68,8 +66,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 13) -> DataFrame:
         texts = rows.select("text")
         n_shards = shards_for(texts, 1 / block_words)
         anchors = count_keys(texts, partial(_anchors, block_words), n_shards, _INDEX)
-        hits = with_lookups(texts, [anchors], partial(_probe, block_words), "hits binary")
-        anchors_hit = count_keys(hits, _hit_anchors, n_shards, _INDEX, sized_by="hits")
+        hits = with_lookups(texts, [anchors], partial(_probe, block_words, n_shards), PIECES)
+        anchors_hit = table_of_counts(hits, n_shards, _INDEX)
         extend = partial(_extend, block_words, min_words)
         extensions = with_lookups(rows, [anchors_hit], extend, _EXTENSIONS)
         rank = F.rank().over(Window.partitionBy("hash", "check").orderBy("doc"))
@@ -86,17 +84,13 @@ def _anchors(block_words: int, texts: pa.RecordBatch) -> np.ndarray:
     return window_hashes(words.hashes(), block_words)[aligned]
 
 
-def _probe(block_words: int, texts: pa.RecordBatch) -> Inquiry:
+def _probe(block_words: int, n_shards: int, texts: pa.RecordBatch) -> Inquiry:
     """Try every rolling window. One that is an anchor itself needs a second anchor to be a hit."""
     words = Words(texts["text"])
     whole = words.starts_window(block_words)
     probes = window_hashes(words.hashes(), block_words)[whole]
     own_level = (words.positions() % block_words == 0)[whole]
-    return Inquiry([probes], lambda levels: {"hits": [probes[levels > own_level].tobytes()]})
-
-
-def _hit_anchors(hits: pa.RecordBatch) -> np.ndarray:
-    return values_of(hits["hits"], np.uint64)[0]
+    return Inquiry([probes], lambda levels: counted_pieces(probes[levels > own_level], n_shards))
 
 
 def _extend(block_words: int, min_words: int, rows: pa.RecordBatch) -> Inquiry:
