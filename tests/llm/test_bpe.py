@@ -18,8 +18,9 @@ from tests.llm.samples import table
 from tests.support.tables import bag
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "the", "ING", "a", "'s", "'"]
-PIECES += ["e\u0301", "\u0323", "İ", "Σ", "ß", "×", "日本", "🎓", "12", "!", "<|endoftext|>", "<|", "|>"]
+PIECES = [" ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
+PIECES += ["the", "ING", "a", "'s", "'", "12", "!", "<|endoftext|>", "<|", "|>"]
+PIECES += ["e\u0301", "\u0323", "İ", "Σ", "ß", "×", "日本", "🎓"]
 
 
 @cache
