@@ -5,8 +5,9 @@ The overlap of two sets is counted in each fragment on its own, and summed per p
 
 Two sets can only link if they share a shingle near the start of both. Comparing all pairs that do
 would take the square of the number of near copies. So each set is first compared with one pivot
-per shingle, which joins most copies at a linear cost. Then every remaining candidate pair is
-compared unless its sets are connected already, which makes the groups exact.
+of about its size per shingle, which joins most copies at a linear cost. Then every remaining
+candidate pair is compared, unless its sets are connected already or their bitmaps prove them too
+different (Sandes et al., 2020). That makes the groups exact.
 """
 
 from fractions import Fraction
@@ -16,10 +17,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import bounds_from, list_rows, row_sums, run_starts, window_hashes
+from chalkline.llm.arrays import (
+    bounds_from,
+    list_rows,
+    row_sums,
+    rows_from,
+    run_starts,
+    window_hashes,
+)
 from chalkline.llm.corpus import IDENTITY, Columns, identified, restored
 from chalkline.llm.hash_tables import count_keys, shards_for
 from chalkline.llm.layouts import LogFrequencyFilter
@@ -39,7 +47,10 @@ _FRAGMENT_BITS = _HASH_BITS - 1
 # Links are contracted in parallel until no more than these are left.
 _LINKS_PER_TASK = 10_000
 
-_PROFILES = "size long, digest binary, ranks array<long>"
+# A bitmap has one bit per hash bucket, set if the bucket has an odd number of shared shingles.
+_BITMAP_WORDS = 16
+
+_PROFILES = "size long, digest binary, n_shared long, ranks array<long>, bitmap array<long>"
 _MAY_LINK = "a.size <= b.reach AND b.size <= a.reach"
 
 
@@ -86,7 +97,7 @@ def jaccard_links(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
         profiles = _profiles(docs, shingle_words, share)
         sets = _distinct_sets(profiles)
         apart = _prefix_postings(sets, share).withColumn("root", F.col("node"))
-        links = _links(staged(_unconnected_pairs(apart)), sets, share)
+        links = _links(staged(_unconnected_pairs(apart, sets, share)), sets, share)
         for name in "ab":
             links = links.join(sets.select("node", "leader").toDF(name, f"row_{name}"), name)
         copies = profiles.selectExpr("digest", "leader AS row_a", "1D AS similarity").distinct()
@@ -111,7 +122,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     def passes() -> DataFrame:
         profiles = _profiles(docs, shingle_words, share)
         sets = _distinct_sets(profiles)
-        members = sets.drop("size", "ranks").join(_connect(sets, share), "node", "left")
+        roots = _connect(sets, share)
+        members = sets.select("node", "digest", "leader").join(roots, "node", "left")
         members = staged(members.withColumn("root", F.coalesce("root", "node")))
         leaders = staged(members.groupBy("root").agg(F.min("leader").alias("leader")))
         led = staged(members.drop("leader").join(leaders, "root").select("digest", "leader"))
@@ -122,10 +134,10 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Each row's set as its `size`, its `digest` and the ascending `ranks` of shared shingles.
+    """Each row's set as its `size` and `digest`, and the `ranks` and `bitmap` of `n_shared` of it.
 
-    `ranks` is empty if so many shingles are the row's own that it cannot link. Every row starts as
-    its own `leader`.
+    These are the shingles that other rows have too, in ascending order. They are left out if they
+    are too few for a link. Every row starts as its own `leader`.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
@@ -167,15 +179,30 @@ def _rank_shingles(width: int, share: Fraction, block: pa.RecordBatch) -> Inquir
         for row in np.flatnonzero(may_link):
             ranks[rank_bounds[row] : rank_bounds[row + 1]].sort()
         digests = [xxhash.xxh3_128_digest(own) for own in np.split(shingles, bounds[1:-1])]
-        return {"size": sizes, "digest": digests, "ranks": list_rows(ranks, rank_bounds)}
+        return {
+            "size": sizes,
+            "digest": digests,
+            "n_shared": np.diff(rank_bounds),
+            "ranks": list_rows(ranks, rank_bounds),
+            "bitmap": _bitmaps(ranks, rank_bounds),
+        }
 
     return Inquiry([shingles], conclude)
 
 
+def _bitmaps(ranks: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    word_bounds = _BITMAP_WORDS * np.arange(len(bounds))
+    words = np.zeros(word_bounds[-1], np.int64)
+    places = word_bounds[rows_from(bounds)] + (ranks >> 6) % _BITMAP_WORDS
+    np.bitwise_xor.at(words, places, 1 << (ranks & 63))
+    return list_rows(words, word_bounds)
+
+
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """One numbered `node` for all rows with the same set, if that set can link at all."""
-    copies = profiles.where("size(ranks) > 0").groupBy("digest", "size")
-    sets = copies.agg(F.min("leader").alias("leader"), F.first("ranks").alias("ranks"))
+    copies = profiles.where("n_shared > 0").groupBy("digest", "size", "n_shared")
+    contents = (F.first(name).alias(name) for name in ("ranks", "bitmap"))
+    sets = copies.agg(F.min("leader").alias("leader"), *contents)
     return staged(sets.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -188,7 +215,7 @@ def _connect(sets: DataFrame, share: Fraction) -> DataFrame:
     roots = staged(component_roots(links, max_edges=_LINKS_PER_TASK))
     either_way = tried.union(tried.select("b", "a"))
     rooted = postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    untried = staged(_unconnected_pairs(rooted).join(either_way, ["a", "b"], "anti"))
+    untried = staged(_unconnected_pairs(rooted, sets, share).join(either_way, ["a", "b"], "anti"))
     if untried.isEmpty():
         return roots
     further = staged(_links(untried, sets, share).select("a", "b"))
@@ -205,33 +232,42 @@ def _prefix_postings(sets: DataFrame, share: Fraction) -> DataFrame:
     """
     part, whole = share.numerator, share.denominator
     least_overlap = f"(size * {part} + {whole - 1}) div {whole}"
-    prefix = f"slice(ranks, 1, int(size(ranks) - {least_overlap} + 1))"
-    reach = f"(n_shared - place) * {part + whole} div {part} - size"
-    postings = (
-        sets.selectExpr("node", "size", "bigint(size(ranks)) AS n_shared", f"{prefix} AS prefix")
-        .selectExpr("node", "size", "n_shared", "posexplode(prefix) AS (place, rank)")
-        .selectExpr("rank", "node", "size", f"{reach} AS reach")
+    prefix = f"slice(ranks, 1, int(n_shared - {least_overlap} + 1))"
+    # The borders between size classes differ from shingle to shingle, so they split no group.
+    size_class = "int(log(1.3, size) + rank % 1024 / 1024) AS size_class"
+    postings = sets.selectExpr("*", f"posexplode({prefix}) AS (place, rank)").selectExpr(
+        "rank",
+        size_class,
+        "node",
+        "size",
+        f"(n_shared - place) * {part + whole} div {part} - size AS reach",
     )
     # The set with the fewest rarer shingles is the most typical one: the original among copies.
     most_typical = "shiftleft(reach * 4096 div size, 30) + pmod(xxhash64(node), 1073741824)"
-    shingles = postings.groupBy("rank").agg(
-        F.count("*").alias("n_sets"),
-        F.min("size").alias("least_size"),
-        F.max("reach").alias("most_reach"),
-        F.struct(
-            *(F.expr(f"max_by({x}, {most_typical}) AS {x}") for x in ("node", "size", "reach"))
-        ).alias("pivot"),
+    pivot = (F.expr(f"max_by({x}, {most_typical}) AS {x}") for x in ("node", "size", "reach"))
+    shingle = Window.partitionBy("rank")
+    classes = postings.groupBy("rank", "size_class").agg(
+        F.struct(*pivot).alias("pivot"),
+        F.sum(F.count("*")).over(shingle).alias("n_sets"),
+        F.min(F.min("size")).over(shingle).alias("least_size"),
+        F.max(F.max("reach")).over(shingle).alias("most_reach"),
     )
-    met = postings.join(staged(shingles.where("n_sets > 1")), "rank")
+    met = postings.join(staged(classes.where("n_sets > 1")), ["rank", "size_class"])
     useful = met.where("reach >= least_size AND size <= most_reach")
-    return staged(useful.select(*postings.columns, "pivot"))
+    return staged(useful.select("rank", "node", "size", "reach", "pivot"))
 
 
-def _unconnected_pairs(postings: DataFrame) -> DataFrame:
+def _unconnected_pairs(postings: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
     """All candidates whose sets differ in `root`. Groups are paired before their members."""
     rooted = staged(postings.drop("pivot"))
-    limits = F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("n")
-    groups = staged(rooted.groupBy("rank", "root").agg(*limits))
+    limits = ["min(size) AS size", "max(reach) AS reach", "count(*) AS n", "min(node) AS node"]
+    groups = staged(rooted.groupBy("rank", "root").agg(*map(F.expr, limits)))
+    disputed = staged(groups.groupBy("rank").count().where("count > 1"))
+    bitmaps = sets.select("node", "n_shared", "bitmap")
+    groups, members = (
+        staged(rows.join(disputed, "rank", "semi").join(bitmaps, "node"))
+        for rows in (groups, rooted)
+    )
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         fields = F.struct(*(x for x in rows.columns if x not in ("rank", "root")))
@@ -240,9 +276,17 @@ def _unconnected_pairs(postings: DataFrame) -> DataFrame:
     pairs = side(groups, "a").join(side(groups, "b"), "rank")
     pairs = pairs.where("a.n > b.n OR a.n = b.n AND root_a < root_b")
     for name in "ba":
-        members = side(rooted, name)
-        pairs = pairs.where(_MAY_LINK).drop(name).join(members, ["rank", f"root_{name}"])
-    return _node_pairs(pairs)
+        pairs = pairs.where(f"{_MAY_LINK} AND (a.n > 1 OR {_bitmaps_allow(share)})")
+        pairs = pairs.drop(name).join(side(members, name), ["rank", f"root_{name}"])
+    return _node_pairs(pairs.where(_bitmaps_allow(share)))
+
+
+def _bitmaps_allow(share: Fraction) -> str:
+    """Every bit in which two bitmaps differ stands for a shingle that only one of the sets has."""
+    unlike = " + ".join(f"bit_count(a.bitmap[{x}] ^ b.bitmap[{x}])" for x in range(_BITMAP_WORDS))
+    overlap = f"((a.n_shared + b.n_shared - ({unlike})) div 2)"
+    part, whole = share.numerator, share.denominator
+    return f"{overlap} * {part + whole} >= (a.size + b.size) * {part}"
 
 
 def _node_pairs(postings: DataFrame) -> DataFrame:

@@ -39,20 +39,35 @@ def test_no_link_is_lost_where_most_pairs_are_near_the_threshold(spark, threshol
     assert bag(groups) == Counter(plain.jaccard_groups(docs, 1, threshold))
 
 
-def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
-    rng, compared, links = random.Random(3), [], jaccard_join._links
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs have had their overlap counted, pass by pass."""
+    counts, links = [], jaccard_join._links
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return links(pairs, *others)
 
     monkeypatch.setattr(jaccard_join, "_links", counting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_costs_few_comparisons(spark, compared):
+    rng = random.Random(3)
     original = prose(rng, 200)
     docs = [(number, edited(rng, original, number % 3)) for number in range(1500)]
     assert bag(jaccard_groups(table(spark, docs)).select("component_id")) == {(0,): len(docs)}
     assert sum(compared) < 5 * len(docs)
 
 
+def test_so_does_a_loose_group_without_its_original(spark, compared):
+    rng = random.Random(4)
+    original = prose(rng, 150)
+    docs = [(number, edited(rng, original, 4 + number % 4)) for number in range(400)]
+    assert bag(jaccard_groups(table(spark, docs))) == Counter(plain.jaccard_groups(docs))
+    assert sum(compared) < 10 * len(docs)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     def run_of(start, end):
         return " ".join(f"w{number}" for number in range(start, end))
