@@ -10,7 +10,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import filterfalse, islice
+from itertools import islice
 from pathlib import Path
 from typing import Self
 
@@ -25,6 +25,7 @@ from chalkline.llm.arrays import binary_rows, bytes_of, list_rows, values_of
 ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 500_000
+_REMEMBERED_CHARS = 200
 
 # Normalizers and pre-tokenizers that never look across the space in front of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -118,18 +119,19 @@ class Codec:
         if len(self._remembered) > _REMEMBERED_WORDS:
             # The words that were met first are the frequent ones.
             self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-        known = self._remembered
-        new = unusual = list(filterfalse(known.__contains__, words))
-        if self._by_rank:
-            for word in filterfalse(self._added_token.search, filter(_PLAIN_WORD.fullmatch, new)):
-                known[word] = array("I", self._by_rank.encode_ordinary(word)).tobytes()
-            unusual = list(filterfalse(known.__contains__, new))
-        known.update(zip(unusual, self._by_library(unusual)))
-        ids = pa.array(list(map(known.__getitem__, words)), pa.binary())
-        for word in unusual:
-            if len(word) > 200:
-                del known[word]
-        return ids
+        known, unusual = self._remembered, []
+        ids = list(map(known.get, words))
+        for at in [at for at, found in enumerate(ids) if found is None]:
+            word = words[at]
+            if self._by_rank and _PLAIN_WORD.fullmatch(word) and not self._added_token.search(word):
+                ids[at] = known[word] = array("I", self._by_rank.encode_ordinary(word)).tobytes()
+            else:
+                unusual.append(at)
+        for at, found in zip(unusual, self._by_library([words[at] for at in unusual])):
+            ids[at] = found
+            if len(words[at]) <= _REMEMBERED_CHARS:
+                known[words[at]] = found
+        return pa.array(ids, pa.binary())
 
     def _by_library(self, texts: list[str]) -> list[bytes]:
         return [
