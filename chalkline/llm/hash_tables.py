@@ -55,15 +55,15 @@ def count_keys(
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for found in in_lots(map(keys_of, blocks_of(batches)), len):
-            yield counted_pieces(np.concatenate(found), n_shards)
+            yield counted_pieces(np.concatenate(found), n_shards, layout)
 
     return table_of_counts(map_tasks(texts, count_in_task, PIECES), n_shards, layout)
 
 
-def counted_pieces(keys: np.ndarray, n_shards: int) -> Columns:
+def counted_pieces(keys: np.ndarray, n_shards: int, layout: Layout) -> Columns:
     """The counts of the keys as rows of `PIECES`, one for each shard."""
     distinct, counts = np.unique(keys, return_counts=True)
-    return _pieces(distinct, counts.astype(np.uint32), n_shards)
+    return _pieces(distinct, counts.astype(np.uint32), n_shards, layout)
 
 
 def table_of_counts(pieces: DataFrame, n_shards: int, layout: Layout) -> HashTable:
@@ -73,13 +73,13 @@ def table_of_counts(pieces: DataFrame, n_shards: int, layout: Layout) -> HashTab
 
 def store_entries(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries]) -> HashTable:
     """The key and value that `entries_of` gives for each row, in sorted arrays."""
-    n_shards = rows.count() // ENTRIES_PER_SHARD + 1
+    n_shards, layout = rows.count() // ENTRIES_PER_SHARD + 1, SortedArrays()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield _pieces(*summed([entries_of(batch)]), n_shards)
+            yield _pieces(*summed([entries_of(batch)]), n_shards, layout)
 
-    return _assemble(map_tasks(rows, cut, PIECES), np.float64, n_shards, SortedArrays())
+    return _assemble(map_tasks(rows, cut, PIECES), np.float64, n_shards, layout)
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,19 +119,19 @@ def summed(parts: list[Entries]) -> Entries:
     return keys[starts], np.add.reduceat(values[order], starts, dtype=np.float64)
 
 
-def _pieces(keys: np.ndarray, amounts: np.ndarray, n_shards: int) -> Columns:
+def _pieces(keys: np.ndarray, amounts: np.ndarray, n_shards: int, layout: Layout) -> Columns:
     shards, cuts = by_shard(keys, n_shards)
+    keys = keys.astype(layout.key_type)
     return {"shard": shards, "keys": binary_rows(keys, cuts), "amounts": binary_rows(amounts, cuts)}
 
 
 def _assemble(pieces: DataFrame, amount_type: type, n_shards: int, layout: Layout) -> HashTable:
+    def entries_of(run: pa.RecordBatch) -> Entries:
+        return values_of(run["keys"], layout.key_type)[0], values_of(run["amounts"], amount_type)[0]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, runs in groupby(runs_of(batches, "shard"), itemgetter(0)):
-            parts = (
-                (values_of(run["keys"], np.uint64)[0], values_of(run["amounts"], amount_type)[0])
-                for _, run in runs
-            )
-            so_far = []
+            parts, so_far = (entries_of(run) for _, run in runs), []
             for lot in in_lots(parts, lambda part: len(part[0])):
                 so_far = [summed(so_far + lot)]
             keys, values = so_far[0]

@@ -9,7 +9,13 @@ from chalkline.llm.arrays import GOLDEN, mix
 
 
 class Layout(Protocol):
-    """How one shard of a hash table is stored and read."""
+    """How one shard of a hash table is stored and read.
+
+    Keys travel to their shard cut down to `key_type`, and what is stored returns as `value_type`.
+    """
+
+    key_type: np.typing.DTypeLike
+    value_type: np.typing.DTypeLike
 
     def pack(self, keys: np.ndarray, values: np.ndarray) -> bytes:
         """Store the values of distinct, ascending keys."""
@@ -21,6 +27,9 @@ class Layout(Protocol):
 class SortedArrays:
     """The keys in ascending order beside their exact values, read by binary search."""
 
+    key_type = np.uint64
+    value_type = np.float64
+
     def pack(self, keys: np.ndarray, values: np.ndarray) -> bytes:
         """All keys, then all values."""
         return keys.tobytes() + values.astype(np.float64).tobytes()
@@ -40,6 +49,9 @@ class LogFrequencyFilter:
     (key, 1) to (key, q). Reading tests one event after the other until one is absent, so a level
     may come out too high but never too low. The bits of an event share one 64-bit word, which
     makes each test a single memory access.
+
+    Only the lower half of a key is read, as the upper half has picked the shard. Among a million
+    keys that adds one false hit in 4,000, far fewer than the filter has anyway.
     """
 
     bits_per_event: int = 12
@@ -47,6 +59,13 @@ class LogFrequencyFilter:
     base: float = 2.0
     min_count: int = 1
 
+    key_type = np.uint32
+
+    @property
+    def value_type(self) -> np.dtype:
+        """The narrowest integer that holds every level."""
+        return np.min_scalar_type(len(self._lowest_counts()))
+
     def level(self, counts: np.ndarray) -> np.ndarray:
         """The level of each count, which is 0 below `min_count`."""
         return np.searchsorted(self._lowest_counts(), counts, side="right")
@@ -59,7 +78,7 @@ class LogFrequencyFilter:
 
     def pack(self, keys: np.ndarray, values: np.ndarray) -> bytes:
         """A filter sized for these counts, so that its error rate is the same at any scale."""
-        levels = self.level(values)
+        keys, levels = keys.astype(self.key_type), self.level(values)
         words = np.zeros(int(levels.sum()) * self.bits_per_event // 64 + 1, np.uint64)
         for level in range(1, levels.max(initial=0) + 1):
             reached = levels >= level
@@ -69,8 +88,8 @@ class LogFrequencyFilter:
 
     def probe(self, packed: bytes, keys: np.ndarray) -> np.ndarray:
         """The level of each key."""
-        words = np.frombuffer(packed, np.uint64)
-        levels, present = np.zeros(len(keys)), np.arange(len(keys))
+        keys, words = keys.astype(self.key_type), np.frombuffer(packed, np.uint64)
+        levels, present = np.zeros(len(keys), self.value_type), np.arange(len(keys))
         for level in range(1, len(self._lowest_counts()) + 1):
             keys = mix(keys + GOLDEN)
             places, bits = self._cells(keys, len(words))

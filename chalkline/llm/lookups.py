@@ -19,7 +19,7 @@ from chalkline.llm.arrays import binary_rows, values_of
 from chalkline.llm.corpus import Columns, blocks_of, map_blocks, map_tasks, schema_with
 from chalkline.llm.hash_tables import HashTable, by_shard, runs_of
 from chalkline.llm.layouts import Layout
-from chalkline.llm.staging import staged
+from chalkline.llm.staging import staged, staged_outcome
 
 # Every Python worker holds its own copy of a broadcast. A session may set another limit.
 MAX_BROADCAST_BYTES = 192 << 20
@@ -30,6 +30,7 @@ _ROW_BYTES = 100
 _COPIES_OF_A_JOIN_TABLE = 3
 
 _MESSAGES = "source int, shard int, block long, data binary"
+_ADDRESS = ["source", "shard"]
 # Stands for the source or block that a message has none of, and sorts it to the front.
 _NONE = -1
 
@@ -65,7 +66,7 @@ def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
 
 
 def _probe(layout: Layout, packed: bytes | None, keys: np.ndarray) -> np.ndarray:
-    return layout.probe(packed, keys) if packed else np.zeros(len(keys))
+    return layout.probe(packed, keys) if packed else np.zeros(len(keys), layout.value_type)
 
 
 def _by_broadcast(texts, tables, inquire, added, carry) -> DataFrame:
@@ -77,7 +78,7 @@ def _by_broadcast(texts, tables, inquire, added, carry) -> DataFrame:
     def look_up(source: int, keys: np.ndarray) -> np.ndarray:
         layout, n_shards = forms[source]
         distinct, places = np.unique(keys, return_inverse=True)
-        values = np.empty(len(distinct))
+        values = np.empty(len(distinct), layout.value_type)
         shards, bounds = by_shard(distinct, n_shards)
         for shard, start, end in zip(shards.tolist(), bounds, bounds[1:]):
             values[start:end] = _probe(layout, copies.value[source].get(shard), distinct[start:end])
@@ -102,7 +103,7 @@ def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
                     "source": np.full(len(shards), source),
                     "shard": shards,
                     "block": np.full(len(shards), block),
-                    "data": binary_rows(distinct, bounds),
+                    "data": binary_rows(distinct.astype(layouts[source].key_type), bounds),
                 }
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -110,37 +111,46 @@ def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
         for source, shard, run in runs_of(blocks_of(batches, "data"), "source", "shard"):
             if run["block"][0].as_py() == _NONE:
                 held, run = {(source, shard): run["data"][0].as_py()}, run[1:]
-            keys, bounds = values_of(run["data"], np.uint64)
+            keys, bounds = values_of(run["data"], layouts[source].key_type)
             values = _probe(layouts[source], held.get((source, shard)), keys)
             yield dict(zip(run.column_names, run.columns), data=binary_rows(values, bounds))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, runs in groupby(runs_of(batches, "block", "source"), itemgetter(0)):
             block = _thawed(next(runs)[-1])
-            replies = [[np.zeros(0)] for _ in layouts]
+            replies = [[np.zeros(0, layout.value_type)] for layout in layouts]
             for _, source, run in runs:
-                replies[source].append(values_of(run["data"], np.float64)[0])
+                replies[source].append(values_of(run["data"], layouts[source].value_type)[0])
             keys, conclude = inquire(block)
             places = (np.unique(wanted, return_inverse=True)[1] for wanted in keys)
             values = (np.concatenate(reply)[place] for reply, place in zip(replies, places))
             yield {**{name: block[name] for name in carry}, **conclude(*values)}
 
-    # Blocks are written down with their numbers, so a task that is run again meets the same ones.
+    def passes() -> DataFrame:
+        blocks = _numbered_blocks(texts)
+        inbox = map_tasks(blocks, ask, _MESSAGES)
+        for source, table in enumerate(tables):
+            inbox = inbox.union(table.shards.select(F.lit(source), "shard", F.lit(_NONE), "data"))
+        inbox = inbox.repartition(*_ADDRESS).sortWithinPartitions(*_ADDRESS, "block")
+        # Staging the small replies frees the disk of the questions before any text is shuffled.
+        replies = staged(map_tasks(inbox, answer, _MESSAGES))
+        met = blocks.union(replies).repartition("block").sortWithinPartitions("block", *_ADDRESS)
+        return map_tasks(met, finish, schema_with(texts, carry, added))
+
+    return staged_outcome(texts.sparkSession, passes)
+
+
+def _numbered_blocks(texts: DataFrame) -> DataFrame:
+    """One compressed message per block, written down so that a repeated task meets the same."""
     frozen = map_blocks(texts, lambda block: {"data": [_frozen(block)]}, "data binary")
-    none, number = F.lit(_NONE), F.monotonically_increasing_id().alias("block")
-    blocks = staged(frozen.select(none.alias("source"), none.alias("shard"), number, "data"))
-    inbox = map_tasks(blocks, ask, _MESSAGES)
-    for source, table in enumerate(tables):
-        inbox = inbox.union(table.shards.select(F.lit(source), "shard", none, "data"))
-    inbox = inbox.repartition("source", "shard").sortWithinPartitions("source", "shard", "block")
-    replies = blocks.union(map_tasks(inbox, answer, _MESSAGES)).repartition("block")
-    in_order = replies.sortWithinPartitions("block", "source", "shard")
-    return map_tasks(in_order, finish, schema_with(texts, carry, added))
+    nowhere = (F.lit(_NONE).alias(name) for name in _ADDRESS)
+    return staged(frozen.select(*nowhere, F.monotonically_increasing_id().alias("block"), "data"))
 
 
 def _frozen(block: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, block.schema) as writer:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_batch(block)
     return sink.getvalue().to_pybytes()
 

@@ -90,7 +90,11 @@ def _probe(block_words: int, n_shards: int, texts: pa.RecordBatch) -> Inquiry:
     whole = words.starts_window(block_words)
     probes = window_hashes(words.hashes(), block_words)[whole]
     own_level = (words.positions() % block_words == 0)[whole]
-    return Inquiry([probes], lambda levels: counted_pieces(probes[levels > own_level], n_shards))
+
+    def conclude(levels: np.ndarray) -> Columns:
+        return counted_pieces(probes[levels > own_level], n_shards, _INDEX)
+
+    return Inquiry([probes], conclude)
 
 
 def _extend(block_words: int, min_words: int, rows: pa.RecordBatch) -> Inquiry:

@@ -1,5 +1,6 @@
-"""Word hashing, the two table layouts, and staging."""
+"""Word hashing, the two table layouts, lookups and staging."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chalkline.llm.arrays import mix
+from chalkline.llm.hash_tables import count_keys
 from chalkline.llm.layouts import LogFrequencyFilter, SortedArrays
+from chalkline.llm.lookups import Inquiry, with_lookups
 from chalkline.llm.staging import staged, staged_outcome
 from chalkline.llm.words import Words
 from tests.llm import plain
@@ -50,6 +53,32 @@ def test_the_filter_never_understates_and_rarely_overstates():
     assert layout.typical_count(np.arange(4)).tolist() == [0, 1, 2.5, 5.5]
 
 
+def test_a_fine_base_keeps_levels_beyond_one_byte():
+    layout, counts = LogFrequencyFilter(bits_per_event=64, base=1.05), np.array([1e9])
+    keys = mix(np.ones(1, np.uint64))
+    assert layout.probe(layout.pack(keys, counts), keys)[0] == layout.level(counts)[0] > 255
+    assert LogFrequencyFilter().value_type == np.uint8
+
+
+def test_keys_that_differ_only_in_their_upper_half_lose_no_count(session):
+    keys = [upper << 60 | lower for upper in range(16) for lower in range(3) for _ in range(upper)]
+    texts = session.createDataFrame([(str(key),) for key in keys], "text string")
+
+    def keys_of(block):
+        return block["text"].cast(pa.uint64()).to_numpy()
+
+    def inquire(block):
+        return Inquiry([keys_of(block)] * 2, lambda level, n: {"level": level, "n": n})
+
+    tables = [count_keys(texts, keys_of, 3, x) for x in (LogFrequencyFilter(), SortedArrays())]
+    shared = Path(session.conf.get("spark.checkpoint.dir"))
+    before, counts = set(shared.iterdir()), Counter(keys)
+    found = with_lookups(texts, tables, inquire, "level long, n double", ["text"]).collect()
+    assert sorted((int(row.text), row.n) for row in found) == [(key, counts[key]) for key in keys]
+    assert all(row.level >= int(row.n).bit_length() for row in found)
+    assert len(set(shared.iterdir()) - before) <= 1
+
+
 def test_only_the_outcome_of_several_passes_stays_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
