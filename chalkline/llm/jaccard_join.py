@@ -77,10 +77,10 @@ def drop_near_duplicates(
     A repeated row stays once, also without words. A null text becomes an empty one.
     """
     groups = _groups(docs, shingle_words, threshold)
-    leaders = groups.where("doc = leader.doc AND variant = leader.variant")
-    leaders = staged(leaders.groupBy(IDENTITY).count())
-    kept = identified(docs).join(broadcast_if_small(leaders), IDENTITY, "semi")
-    all_single = leaders.where("count > 1").isEmpty()
+    leads = F.expr("doc = leader.doc AND variant = leader.variant")
+    copies = staged(groups.where(~leads).select(IDENTITY).distinct())
+    kept = identified(docs).join(broadcast_if_small(copies), IDENTITY, "anti")
+    all_single = groups.where(leads).groupBy(IDENTITY).count().where("count > 1").isEmpty()
     return restored(kept if all_single else kept.dropDuplicates(IDENTITY), docs)
 
 
