@@ -3,11 +3,16 @@
 There is one model per language. Working on bytes needs no vocabulary and no white space, and the
 model grows far more slowly than the corpus. An n-gram is a single integer with its last byte
 lowest, so Spark derives contexts and lower orders with shifts and masks.
+
+A text that the model was trained on holds no unseen n-gram. It is scored with one interpolated
+probability per byte, where any other text needs two values of every order.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.llm.arrays import GOLDEN, bytes_of, mix, row_sums
+from chalkline.llm.arrays import GOLDEN, binary_rows, bytes_of, mix, row_sums, values_of
 from chalkline.llm.corpus import Columns, blocks_of, map_tasks
 from chalkline.llm.hash_tables import Entries, HashTable, in_lots, store_entries, summed
-from chalkline.llm.lookups import Inquiry
+from chalkline.llm.layouts import SortedArrays
+from chalkline.llm.lookups import Inquiry, broadcast_limit, with_lookups
 from chalkline.llm.staging import staged
 
 # Two bytes that UTF-8 never holds. All bytes but the first of them can be predicted.
@@ -28,14 +34,36 @@ N_SYMBOLS = 255
 # The discounts for counts of 1, 2 and more, where too few n-grams are there to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Logarithms are stored as negative multiples of this, so that their sum is the same in any order.
+_LOG_STEP = 2.0**-24
+
+Describe = Callable[[pa.RecordBatch], Columns]
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Sorted hash arrays of each n-gram's discounted share and each context's leftover share."""
+    """Staged n-grams of all orders, with the discounted `share` and the context's `leftover`."""
 
-    shares: HashTable
+    grams: DataFrame
     order: int
 
+    @cached_property
+    def shares(self) -> HashTable:
+        """Sorted hash arrays of the shares of all n-grams and the leftovers of all contexts."""
+        both = "stack(2, 0, gram, share, 1, context, leftover) AS (is_context, symbols, value)"
+        entries = self.grams.selectExpr("language", "n", "is_first", both)
+        return store_entries(entries.where("is_context = 0 OR is_first"), _entries)
+
+
+class _Coded(NamedTuple):
+    """The `rows` of a block in one language, with each n-gram as its place among the `distinct`."""
+
+    language: int
+    rows: np.ndarray
+    distinct: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
 
 def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
     """Estimate a model for each `language`, a long integer, from every byte of its `text` rows."""
@@ -56,29 +84,54 @@ def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
             "is_first": F.col("gram") == F.min("gram").over(context),
         }
     )
-    both = "stack(2, 0, gram, share, 1, context, leftover) AS (is_context, symbols, value)"
-    entries = shares.selectExpr("language", "n", "is_first", both)
-    entries = staged(entries.where("is_context = 0 OR is_first"))
-    return KneserNeyModel(store_entries(entries, _entries), order)
+    return KneserNeyModel(staged(shares.drop("discounts", "discount")), order)
+
+
+def score_own_texts(
+    model: KneserNeyModel, texts: DataFrame, describe: Describe, added: str, carry: Sequence[str]
+) -> DataFrame:
+    """Like `map_blocks` with `describe`, and with the `log10_probability` of each training text.
+
+    As many of the commonest n-grams as fit are broadcast. If others are left, only their
+    occurrences are looked up afterwards, so no text moves however large the model is. Where the
+    model is divided changes no result.
+    """
+    longest = staged(_interpolated(model))
+    is_common = F.col("count") > _largest_rare_count(longest)
+    common, rare = (longest.where(part).drop("count") for part in (is_common, ~is_common))
+    inquire = partial(_inquire_common, model.order, describe)
+    added = f"{added}, log10_probability double, rare binary"
+    scored = with_lookups(texts, [store_entries(common, _entries)], inquire, added, carry)
+    if rare.isEmpty():
+        return scored.drop("rare")
+    tables, known = [store_entries(rare, _entries)], scored.columns[:-2]
+    return with_lookups(
+        staged(scored), tables, _inquire_rare, "log10_probability double", known, sized_by="rare"
+    )
+
+
+def score_other_texts(
+    model: KneserNeyModel, texts: DataFrame, describe: Describe, added: str, carry: Sequence[str]
+) -> DataFrame:
+    """Like `score_own_texts`, for any texts. An unknown language has equally likely bytes."""
+    inquire = partial(_inquire_all_orders, model.order, describe)
+    return with_lookups(texts, [model.shares], inquire, f"{added}, log10_probability double", carry)
 
 
 def log_probabilities(order: int, block: pa.RecordBatch) -> Inquiry:
     """Ask a model's `shares` for the `log10_probability` of each `text` in its `language`."""
-    languages, keys = [], []
-    for language, rows, grams, bounds in _ngrams_by_language(order, block):
-        coded = pc.dictionary_encode(pa.array(grams))
-        distinct = coded.dictionary.to_numpy()
-        languages.append((rows, coded.indices.to_numpy(), bounds, len(distinct)))
+    parts, keys = _coded_by_language(order, block), []
+    for language, _, distinct, _, _ in parts:
         for n in range(1, order + 1):
             ending = distinct & np.uint64(256**n - 1)
             keys += [_keys(language, n, 0, ending), _keys(language, n, 1, ending >> 8)]
 
     def conclude(values: np.ndarray) -> Columns:
         totals = np.zeros(len(block))
-        for rows, places, bounds, n_distinct in languages:
-            own, values = np.split(values, [2 * order * n_distinct])
-            probability = np.full(n_distinct, 1 / N_SYMBOLS)
-            for share, leftover in own.reshape(order, 2, n_distinct):
+        for _, rows, distinct, places, bounds in parts:
+            own, values = np.split(values, [2 * order * len(distinct)])
+            probability = np.full(len(distinct), 1 / N_SYMBOLS)
+            for share, leftover in own.reshape(order, 2, len(distinct)):
                 probability = share + np.where(leftover > 0, leftover, 1) * probability
             totals[rows] = row_sums(np.log10(probability).take(places), bounds)
         return {"log10_probability": totals}
@@ -86,6 +139,70 @@ def log_probabilities(order: int, block: pa.RecordBatch) -> Inquiry:
     return Inquiry([np.concatenate(keys)], conclude)
 
 
+def _inquire_all_orders(order: int, describe: Describe, block: pa.RecordBatch) -> Inquiry:
+    keys, conclude = log_probabilities(order, block)
+    return Inquiry(keys, lambda values: {**describe(block), **conclude(values)})
+
+
+def _inquire_common(order: int, describe: Describe, block: pa.RecordBatch) -> Inquiry:
+    """Add up the logarithms of each text's common n-grams, and list the keys of its `rare` ones."""
+    parts = _coded_by_language(order, block)
+    keys = [_keys(part.language, order, 0, part.distinct) for part in parts]
+
+    def conclude(values: np.ndarray) -> Columns:
+        totals, rare = np.zeros(len(block)), []
+        for (_, rows, _, places, bounds), own_keys in zip(parts, keys):
+            own, values = np.split(values, [len(own_keys)])
+            found = own.take(places)
+            totals[rows] = row_sums(found, bounds)
+            missed = np.flatnonzero(found == 0)
+            rare.append(binary_rows(own_keys[places[missed]], np.searchsorted(missed, bounds)))
+        by_row = pa.concat_arrays(rare).take(np.argsort(np.concatenate([x.rows for x in parts])))
+        return {**describe(block), "log10_probability": totals, "rare": by_row}
+
+    return Inquiry([np.concatenate(keys)], conclude)
+
+
+def _inquire_rare(block: pa.RecordBatch) -> Inquiry:
+    keys, bounds = values_of(block["rare"], np.uint64)
+    so_far = block["log10_probability"].to_numpy()
+    return Inquiry([keys], lambda values: {"log10_probability": so_far + row_sums(values, bounds)})
+
+
+def _interpolated(model: KneserNeyModel) -> DataFrame:
+    """The longest n-grams as entries, with their `count` and the logarithm of their probability."""
+    grams = model.grams.withColumn("ending", F.expr("gram % shiftleft(1L, 8 * (n - 1))"))
+    mixed = grams.where("n = 1").withColumn("lower", F.lit(1 / N_SYMBOLS))
+    probability = F.expr("share + leftover * lower")
+    for n in range(2, model.order + 1):
+        # An ending has at most one row per symbol.
+        shorter = mixed.select("language", "gram", probability).toDF("language", "ending", "lower")
+        mixed = grams.where(F.col("n") == n).join(shorter, ["language", "ending"])
+    value = F.least(F.rint(F.log10(probability) / _LOG_STEP), F.lit(-1.0)) * _LOG_STEP
+    entry = ["language", "n", "0 AS is_context", "gram AS symbols", "value"]
+    return mixed.withColumn("value", value).selectExpr(*entry, "count")
+
+
+def _largest_rare_count(entries: DataFrame) -> int:
+    """A count above which all entries fit in one broadcast. The histogram has 505 bars at most."""
+    room = broadcast_limit(entries.sparkSession) // SortedArrays.bytes_per_key
+    bars = entries.groupBy(F.floor(8 * F.log2("count"))).agg(F.max("count"), F.count("*"))
+    for _, largest, n_entries in sorted(bars.collect(), reverse=True):
+        room -= n_entries
+        if room < 0:
+            return largest
+    return 0
+
+
+def _coded_by_language(order: int, block: pa.RecordBatch) -> list[_Coded]:
+    parts = []
+    for language, rows, grams, bounds in _ngrams_by_language(order, block):
+        coded = pc.dictionary_encode(pa.array(grams))
+        distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        parts.append(_Coded(language, rows, distinct, places, bounds))
+    return parts
+
+
 def _ngrams_by_language(order: int, block: pa.RecordBatch) -> Iterator[tuple]:
     """Each language, its rows, the n-gram that ends at each of their bytes, and their bounds."""
     languages, texts = block["language"].to_numpy(), block["text"].cast(pa.binary())

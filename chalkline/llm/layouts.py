@@ -29,6 +29,7 @@ class SortedArrays:
 
     key_type = np.uint64
     value_type = np.float64
+    bytes_per_key = 16
 
     def pack(self, keys: np.ndarray, values: np.ndarray) -> bytes:
         """All keys, then all values."""

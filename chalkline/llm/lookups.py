@@ -48,28 +48,30 @@ def with_lookups(
     inquire: Callable[[pa.RecordBatch], Inquiry],
     added: str,
     carry: Sequence[str] = (),
+    sized_by: str = "text",
 ) -> DataFrame:
     """Like `map_blocks`, for work that reads tables. `inquire` must depend on its block alone."""
-    fits = _may_broadcast(texts.sparkSession, sum(table.n_bytes for table in tables))
-    return (_by_broadcast if fits else _by_shuffle)(texts, tables, inquire, added, carry)
+    fits = sum(table.n_bytes for table in tables) <= broadcast_limit(texts.sparkSession)
+    return (_by_broadcast if fits else _by_shuffle)(texts, tables, inquire, added, carry, sized_by)
 
 
 def broadcast_if_small(verdicts: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     """Mark staged rows for broadcast if they fit. Each has a few numbers and `payload_bytes`."""
     n_bytes = verdicts.agg(F.sum(F.lit(payload_bytes) + _ROW_BYTES)).first()[0] or 0
-    fits = _may_broadcast(verdicts.sparkSession, n_bytes * _COPIES_OF_A_JOIN_TABLE)
+    fits = n_bytes * _COPIES_OF_A_JOIN_TABLE <= broadcast_limit(verdicts.sparkSession)
     return F.broadcast(verdicts) if fits else verdicts
 
 
-def _may_broadcast(spark: SparkSession, n_bytes: int) -> bool:
-    return n_bytes <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes one broadcast may hold in this session."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
 
 def _probe(layout: Layout, packed: bytes | None, keys: np.ndarray) -> np.ndarray:
     return layout.probe(packed, keys) if packed else np.zeros(len(keys), layout.value_type)
 
 
-def _by_broadcast(texts, tables, inquire, added, carry) -> DataFrame:
+def _by_broadcast(texts, tables, inquire, added, carry, sized_by) -> DataFrame:
     forms = [(table.layout, table.n_shards) for table in tables]
     copies = texts.sparkSession.sparkContext.broadcast(
         [dict(table.shards.toLocalIterator()) for table in tables]
@@ -88,10 +90,10 @@ def _by_broadcast(texts, tables, inquire, added, carry) -> DataFrame:
         keys, conclude = inquire(block)
         return conclude(*(look_up(source, wanted) for source, wanted in enumerate(keys)))
 
-    return map_blocks(texts, work, added, carry)
+    return map_blocks(texts, work, added, carry, sized_by)
 
 
-def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
+def _by_shuffle(texts, tables, inquire, added, carry, sized_by) -> DataFrame:
     layouts, shard_counts = [x.layout for x in tables], [x.n_shards for x in tables]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -127,7 +129,7 @@ def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
             yield {**{name: block[name] for name in carry}, **conclude(*values)}
 
     def passes() -> DataFrame:
-        blocks = _numbered_blocks(texts)
+        blocks = _numbered_blocks(texts, sized_by)
         inbox = map_tasks(blocks, ask, _MESSAGES)
         for source, table in enumerate(tables):
             inbox = inbox.union(table.shards.select(F.lit(source), "shard", F.lit(_NONE), "data"))
@@ -140,19 +142,19 @@ def _by_shuffle(texts, tables, inquire, added, carry) -> DataFrame:
     return staged_outcome(texts.sparkSession, passes)
 
 
-def _numbered_blocks(texts: DataFrame) -> DataFrame:
+def _numbered_blocks(texts: DataFrame, sized_by: str) -> DataFrame:
     """One compressed message per block, written down so that a repeated task meets the same."""
-    frozen = map_blocks(texts, lambda block: {"data": [_frozen(block)]}, "data binary")
+    frozen = map_blocks(texts, _frozen, "data binary", sized_by=sized_by)
     nowhere = (F.lit(_NONE).alias(name) for name in _ADDRESS)
     return staged(frozen.select(*nowhere, F.monotonically_increasing_id().alias("block"), "data"))
 
 
-def _frozen(block: pa.RecordBatch) -> bytes:
+def _frozen(block: pa.RecordBatch) -> Columns:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
         writer.write_batch(block)
-    return sink.getvalue().to_pybytes()
+    return {"data": [sink.getvalue().to_pybytes()]}
 
 
 def _thawed(message: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,11 +1,10 @@
 """Rejecting documents that are too short, too repetitive, or unlike the rest of their language.
 
-The last is judged by perplexity under a Kneser-Ney model of the language's own texts. Keyword
-lists and symbol noise are far harder to predict than prose, and filler is far easier.
+The last is judged by perplexity under a Kneser-Ney model of the language's own texts, or of trusted
+ones. Keyword lists and symbol noise are far harder to predict than prose, and filler is far easier.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import GOLDEN, row_sums, rows_from, smeared, window_hashes
 from chalkline.llm.corpus import IDENTITY, Columns, identified, restored
-from chalkline.llm.kneser_ney import log_probabilities, train_kneser_ney
-from chalkline.llm.lookups import Inquiry, broadcast_if_small, with_lookups
+from chalkline.llm.kneser_ney import score_other_texts, score_own_texts, train_kneser_ney
+from chalkline.llm.lookups import broadcast_if_small
 from chalkline.llm.staging import staged, staged_outcome
 from chalkline.llm.words import Words, is_alphanumeric
 
@@ -46,7 +45,9 @@ class QualityRules:
     spread: float = 3.0
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def assess_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """`doc_id`, the measures, the verdict and the perplexity with its band for every row.
 
     - `n_words`, `word_chars` and `n_symbols` count words, their code points, and `SYMBOLS`.
@@ -55,17 +56,21 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - `log_perplexity` is to base 10, and its band runs from `band_lower` to `band_upper`.
     - `base_failed` marks too short or repetitive texts, and `kept` the others within their band.
 
+    The model is trained on the documents themselves, or on the `trusted` ones if they are given.
+
     A null text is empty and fails. A null or missing `lang` is a language of its own, and a
     language's only text is within its band. The bands count each distinct text that passes the
     base rules once. Ids may be null or repeated, and other columns are ignored.
     """
-    verdicts, band = _verdicts(docs, rules), ["log_perplexity", "band_lower", "band_upper"]
+    verdicts, band = _verdicts(docs, rules, trusted), ["log_perplexity", "band_lower", "band_upper"]
     return verdicts.select("doc_id", *_MEASURES, "base_failed", "kept", *band)
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), trusted: DataFrame | None = None
+) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns."""
-    rejected = staged(_verdicts(docs, rules).where("NOT kept").select(_ROW).distinct())
+    rejected = staged(_verdicts(docs, rules, trusted).where("NOT kept").select(_ROW).distinct())
     return restored(_with_language(docs).join(broadcast_if_small(rejected), _ROW, "anti"), docs)
 
 
@@ -74,13 +79,15 @@ def _with_language(docs: DataFrame) -> DataFrame:
     return identified(docs).withColumn("language", F.xxhash64(name.cast("string")))
 
 
-def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -> DataFrame:
+    training, score = (docs, score_own_texts) if trusted is None else (trusted, score_other_texts)
+
     def passes() -> DataFrame:
+        model = train_kneser_ney(_with_language(training).select("language", "text"), rules.order)
         rows = _with_language(docs).select(*_ROW, "rest.doc_id", "text")
-        model = train_kneser_ney(rows.select("language", "text"), rules.order)
-        added = ", ".join([*(f"{name} long" for name in _MEASURES), "log_perplexity double"])
-        inquire = partial(_inquire, model.order)
-        scored = with_lookups(rows, [model.shares], inquire, added, [*_ROW, "doc_id"])
+        added = ", ".join(f"{name} long" for name in [*_MEASURES, "n_predicted"])
+        scored = score(model, rows, _measures, added, [*_ROW, "doc_id"])
+        scored = scored.withColumn("log_perplexity", F.expr("-log10_probability / n_predicted"))
         repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
         base_failed = F.expr(f"n_words < {rules.min_words} OR {repetitive}")
         scored = staged(scored.withColumn("base_failed", base_failed))
@@ -109,19 +116,8 @@ def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _inquire(order: int, block: pa.RecordBatch) -> Inquiry:
-    scoring = log_probabilities(order, block)
-
-    def conclude(shares: np.ndarray) -> Columns:
-        # Only runs of letters and digits count as words here, so separators dilute nothing.
-        n_predicted = Words(block["text"], is_alphanumeric).counts + 1
-        log_perplexity = -scoring.conclude(shares)["log10_probability"] / n_predicted
-        return {**_measures(block["text"]), "log_perplexity": log_perplexity}
-
-    return Inquiry(scoring.keys, conclude)
-
-
-def _measures(texts: pa.Array) -> Columns:
+def _measures(block: pa.RecordBatch) -> Columns:
+    texts = block["text"]
     words = Words(texts)
     n_blanks = np.diff(words.text_bounds) - row_sums(words.ends - words.starts, words.bounds)
     symbols = np.flatnonzero(np.logical_or.reduce([words.data == symbol for symbol in SYMBOLS]))
@@ -131,6 +127,8 @@ def _measures(texts: pa.Array) -> Columns:
         "n_symbols": np.diff(np.searchsorted(symbols, words.text_bounds)),
         "n_dup_lines": _duplicate_lines(texts),
         "n_repeat_words": _repeated_words(words),
+        # Only runs of letters and digits count for the perplexity, so separators dilute nothing.
+        "n_predicted": Words(texts, is_alphanumeric).counts + 1,
     }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm import jobs, kneser_ney
 from chalkline.llm.corpus import read_corpus
-from chalkline.llm.lookups import with_lookups
+from chalkline.llm.lookups import MAX_BROADCAST_SETTING, with_lookups
 from chalkline.llm.quality import assess_quality, drop_low_quality
 from tests.llm import plain
 from tests.llm.samples import table
@@ -71,6 +71,39 @@ def test_the_model_gives_textbook_probabilities_to_seen_and_unseen_texts(session
     assert sum(models[0].probability((*b" th", x)) for x in range(255)) == pytest.approx(1)
 
 
+def test_own_texts_get_the_same_probabilities_however_little_is_broadcast(in_pieces, small_dir):
+    docs = [(row.doc_id, row.text[:400]) for row in read_corpus(in_pieces, small_dir).take(60)]
+    docs += [(1002, ""), (1005, "Rare 🎓 bytes"), (1005, "Rare 🎓 bytes"), (1006, "a" * 300)]
+    in_pieces.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    rows = table(in_pieces, docs).withColumn("language", F.col("doc_id") % 2 - 1)
+    model = kneser_ney.train_kneser_ney(rows, order=4)
+
+    def scores(limit):
+        in_pieces.conf.set(MAX_BROADCAST_SETTING, str(limit))
+        scored = kneser_ney.score_own_texts(model, rows, lambda x: x.to_pydict(), "doc_id long", [])
+        return bag(scored)
+
+    models = [PlainKneserNey([text for n, text in docs if n % 2 == x], 4) for x in range(2)]
+    expected = {
+        n: sum(math.log10(models[n % 2].probability(x)) for x in models[0].ngrams(text))
+        for n, text in docs
+    }
+    whole = scores(1 << 30)
+    assert whole == scores(8_000) == scores(0) and whole.total() == len(docs)
+    assert dict(whole.keys()) == pytest.approx(expected, abs=2e-5)
+
+
+def test_a_model_of_trusted_texts_is_not_taught_by_copies_of_noise(spark, small_dir):
+    prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text")
+    # Made-up noise, so often repeated that a model of all the documents would find it easy.
+    noise = " ".join(f"q{number * 7919 % 9973:x}zk" for number in range(40))
+    docs = prose.union(table(spark, [(-1, noise)] * 200))
+    rows = assess_quality(docs, trusted=prose).where("NOT base_failed").distinct().collect()
+    [row] = [row for row in rows if row.doc_id == -1]
+    assert row.log_perplexity > row.band_upper and not row.kept
+    assert sum(row.kept for row in rows) > 0.8 * len(rows)
+
+
 def test_odd_documents_are_measured_exactly(odd_table, odd):
     languages = F.expr("CASE pmod(doc_id, 3) WHEN 0 THEN 'en' WHEN 1 THEN '' END")
     rows = assess_quality(odd_table.withColumn("lang", languages)).collect()
