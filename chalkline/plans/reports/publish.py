@@ -89,10 +89,12 @@ def run_report(
     if report.logs_malformed:
         folders.require_absent(spark, malformed_log_path(output_path))
     lines = with_fields(read_lines(spark, input_path), options["rules"].layout)
-    rows = materialize(report.plan(lines, **options))
     if report.logs_malformed:
-        broken = utilization.malformed_rows(lines, options["rules"])
+        rows, broken = utilization.utilization_with_log(lines, **options)
         broken.write.mode("errorifexists").parquet(malformed_log_path(output_path))
+    else:
+        rows = report.plan(lines, **options)
+    rows = materialize(rows)
     write_report_text(rows, output_path, report.text)
     return rows
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.places import has_room
 from chalkline.functions.text import integer
-from chalkline.operators.cleaning import CleaningRules, clean
+from chalkline.operators.cleaning import CleaningRules, clean, cleaning_outcome
 from chalkline.operators.derive import with_hall_room
 from chalkline.operators.summaries import group_summary
 from chalkline.plans.reports.rules import UTILIZATION_RULES
+from chalkline.sources.scratch import materialize
 
 # A room needs this many classes before its utilization is reported.
 MIN_SUPPORT = 10
@@ -57,6 +58,15 @@ def room_utilization(stats: DataFrame) -> DataFrame:
     )
 
 
+def summarize_halls(
+    stats: DataFrame, min_rows: int = MIN_SUPPORT, distinct_mean: bool = True
+) -> DataFrame:
+    """The hall report from `room_enrollment_stats`."""
+    rooms = room_utilization(filter_min_support(stats, min_rows))
+    summary = group_summary(rooms, ["hall"], "utilization", "room", distinct_mean)
+    return summary.toDF("hall", "min_util", "min_room", "max_util", "max_room", "avg_util")
+
+
 def utilization_by_hall(
     schedule: DataFrame,
     *,
@@ -71,9 +81,28 @@ def utilization_by_hall(
     peak, and `distinct_mean=False` averages over rooms instead of distinct percentages.
     """
     stats = room_enrollment_stats(schedule, rules=rules, basis=basis)
-    rooms = room_utilization(filter_min_support(stats, min_rows))
-    summary = group_summary(rooms, ["hall"], "utilization", "room", distinct_mean)
-    return summary.toDF("hall", "min_util", "min_room", "max_util", "max_room", "avg_util")
+    return summarize_halls(stats, min_rows, distinct_mean)
+
+
+def utilization_with_log(
+    lines: DataFrame,
+    *,
+    rules: CleaningRules = UTILIZATION_RULES,
+    basis: Basis = "enrolled",
+    **options,
+) -> tuple[DataFrame, DataFrame]:
+    """Both `utilization_by_hall` and `malformed_rows`, from a single pass over the split lines."""
+    fate = F.when(cleaning_outcome(rules) == "kept", "kept").otherwise(malformed_reason(rules))
+    # As part of a generator, the rules are applied once and not again for each use.
+    judged = lines.withColumn("reason", F.explode(F.array(fate))).dropna(subset="reason")
+    is_broken = F.col("reason") != "kept"
+    # Each broken line is a group of its own, so its repeats are neither merged nor a hot key.
+    own_group = {"value": F.col("line"), "serial": F.monotonically_increasing_id()}
+    keys = {name: F.when(is_broken, key) for name, key in own_group.items()}
+    typed = judged.withColumns(keys | {name: integer(name) for name in rules.integers})
+    totals = materialize(room_totals(typed, "reason", *keys, basis=basis))
+    log = totals.where(is_broken).select("value", "reason")
+    return summarize_halls(totals.where(~is_broken), **options), log
 
 
 def malformed_reason(rules: CleaningRules = UTILIZATION_RULES) -> Column:

@@ -6,7 +6,14 @@ import pytest
 
 from chalkline.plans.reports import publish, sizes, usage, utilization
 from chalkline.plans.reports.shared import SharedExports
-from chalkline.sources.exports import DEPT_SCHEDULE, read_lines, scan_dept_schedule, scan_schedule
+from chalkline.sources.exports import (
+    DEPT_SCHEDULE,
+    SCHEDULE,
+    read_lines,
+    scan_dept_schedule,
+    scan_schedule,
+    with_fields,
+)
 from tests.support.duck import assert_as_defined
 from tests.support.examples import (
     DEPT_LINES,
@@ -54,6 +61,18 @@ def test_the_hall_report_logs_broken_lines(spark, tmp_path):
     assert read_text(tmp_path / "out") == EXPECTED["utilization_by_hall"]
 
 
+@pytest.mark.parametrize("options", [{}, {"basis": "capacity", "min_rows": 1}])
+def test_the_hall_report_and_its_log_come_from_one_pass(spark, tmp_path, awkward, options):
+    source = write_text(tmp_path / "in.csv", [row["line"] for row in awkward["schedule_lines"]])
+    lines = with_fields(read_lines(spark, source), SCHEDULE)
+    report = bag(utilization.utilization_by_hall(lines, **options))
+    log = bag(utilization.malformed_rows(lines))
+    both = utilization.utilization_with_log(lines, **options)
+    write_text(tmp_path / "in.csv", [])
+    assert list(map(bag, both)) == [report, log]
+    assert report and max(log.values()) > 1
+
+
 def test_scans_keep_every_line_and_count_its_fields(spark, tmp_path):
     lines = ["a,b,,,", "a,,c", ",a", 'a,"b,c"', "", ",,", "x," * 12]
     source = write_text(tmp_path / "in.csv", lines)
