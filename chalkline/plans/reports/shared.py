@@ -4,36 +4,39 @@ from collections.abc import Callable
 from concurrent.futures import Future
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.functions.dates import year
+from chalkline.functions.sizes import LARGEST_BUCKET, size_bucket
 from chalkline.functions.text import integer
+from chalkline.operators.cleaning import CleaningRules, cleaning_outcome
 from chalkline.operators.derive import MEETING
 from chalkline.plans.reports import sizes, usage, utilization
+from chalkline.plans.reports.rules import ROOM_USAGE_RULES, UTILIZATION_RULES, YEAR_SIZE_RULES
 from chalkline.sources.exports import SCHEDULE, read_lines, scan_dept_schedule, with_fields
 from chalkline.sources.scratch import materialize, scratch_folder
 
 
 class SharedExports:
-    """The five reports over common intermediate tables, for use from several threads.
+    """The five reports, for use from several threads.
 
-    Four read one narrow copy of the nine-field export, and two of them its distinct meetings.
+    Four of them read one tally of the nine-field export, which takes one scan and one shuffle.
     """
 
     def __init__(self, spark: SparkSession, schedule_path: str, dept_schedule_path: str):
-        self._classes = _written_once(spark, lambda: _narrow_copy(read_lines(spark, schedule_path)))
-        meetings = _written_once(
-            spark, lambda: usage.with_strict_flag(usage.distinct_meetings(self._classes()))
-        )
+        self._tally = _written_once(spark, lambda: _tally(read_lines(spark, schedule_path)))
         self._plans = {
             "room_usage_by_semester_day": lambda: usage.summarize_room_days(
-                usage.room_day_counts(meetings())
+                usage.room_day_counts(self._meetings())
             ),
             "slot_usage_by_season": lambda: usage.summarize_season_slots(
-                usage.season_slot_totals(meetings().where("is_strict"))
+                usage.season_slot_totals(self._meetings().where("is_strict"))
+            ),
+            "utilization_by_hall": lambda: utilization.summarize_halls(self._rows_for("room")),
+            "size_share_by_year": lambda: sizes.yearly_shares(
+                self._rows_for("size").selectExpr("year", "size_bucket", "n_rows AS n")
             ),
-            "utilization_by_hall": lambda: utilization.utilization_by_hall(self._classes()),
-            "size_share_by_year": lambda: sizes.size_share_by_year(self._classes()),
             "size_share_by_dept": lambda: sizes.size_share_by_dept(
                 scan_dept_schedule(spark, dept_schedule_path)
             ),
@@ -45,15 +48,47 @@ class SharedExports:
 
     def malformed_rows(self) -> DataFrame:
         """The broken lines that the hall report logs."""
-        return self._classes().where("reason IS NOT NULL").select("value", "reason")
+        broken = self._tally().where("value IS NOT NULL")
+        return broken.select("value", F.col("use").alias("reason"))
+
+    def _rows_for(self, use: str) -> DataFrame:
+        return self._tally().where(F.col("use") == use)
+
+    def _meetings(self) -> DataFrame:
+        meetings = self._rows_for("meeting").select(*(f"meeting_{name}" for name in MEETING))
+        return usage.with_strict_flag(meetings.toDF(*MEETING))
+
+
+def _tally(lines: DataFrame) -> DataFrame:
+    """The totals of the lines by `use`: per `meeting`, per `room`, and per year and `size`.
+
+    A broken line is a group of its own, and has its reason as its use.
+    """
 
+    def if_kept(rules: CleaningRules, use: str) -> Column:
+        return F.when(cleaning_outcome(rules) == "kept", use)
 
-def _narrow_copy(lines: DataFrame) -> DataFrame:
-    """The fields that the reports use, and the whole text only of broken lines."""
-    split = with_fields(lines, SCHEDULE).withColumn("reason", utilization.malformed_reason())
-    numbers = (integer(name).alias(name) for name in ("enrolled", "capacity"))
-    value = F.when(F.isnotnull("reason"), F.col("line")).alias("value")
-    return split.select("n_fields", *MEETING, *numbers, value, "reason")
+    uses = F.array(
+        if_kept(ROOM_USAGE_RULES, "meeting"),
+        if_kept(YEAR_SIZE_RULES, "size"),
+        if_kept(UTILIZATION_RULES, "room").otherwise(utilization.malformed_reason()),
+    )
+    used = with_fields(lines, SCHEDULE).withColumn("use", F.explode(uses)).dropna(subset="use")
+    use, enrolled = F.col("use"), integer("enrolled")
+    is_broken = ~use.isin("meeting", "size", "room")
+    keys = {
+        **{f"meeting_{name}": F.when(use == "meeting", F.col(name)) for name in MEETING},
+        "year": F.when(use == "size", year("semester")),
+        "size_bucket": F.when(use == "size", size_bucket("students", LARGEST_BUCKET)),
+        "value": F.when(is_broken, F.col("line")),
+        "serial": F.when(is_broken, F.monotonically_increasing_id()),
+    }
+    of_rooms = {
+        "location": F.when(use == "room", F.col("location")),
+        "enrolled": F.when(use == "room", F.col("students")),
+    }
+    used = used.withColumn("students", F.when(use.isin("size", "room"), enrolled))
+    return utilization.room_totals(used.withColumns(keys | of_rooms), "use", *keys)
 
 
 def _written_once(spark: SparkSession, plan: Callable[[], DataFrame]) -> Callable[[], DataFrame]:

@@ -62,5 +62,9 @@ def size_share_by_year(
 
     `zero_bucket="000-019"` counts empty classes as small.
     """
-    histogram = year_size_histogram(schedule, rules=rules, zero_bucket=zero_bucket)
+    return yearly_shares(year_size_histogram(schedule, rules=rules, zero_bucket=zero_bucket))
+
+
+def yearly_shares(histogram: DataFrame) -> DataFrame:
+    """The yearly size report from `year_size_histogram`."""
     return percent_of_group(histogram, ["year"]).select("year", "size_bucket", "pct")
