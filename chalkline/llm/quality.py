@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import GOLDEN, row_sums, rows_from, smeared, window_hashes
 from chalkline.llm.corpus import IDENTITY, Columns, identified, restored
+from chalkline.llm.jaccard_join import jaccard_groups
 from chalkline.llm.kneser_ney import score_other_texts, score_own_texts, train_kneser_ney
 from chalkline.llm.lookups import broadcast_if_small
 from chalkline.llm.staging import staged, staged_outcome
@@ -33,8 +34,10 @@ class QualityRules:
 
     It needs `min_words`, of which at most `max_repeat_percent` may lie in repeats. The logarithm of
     its perplexity per word, under a model of byte n-grams of this `order`, must lie in its
-    language's band. That band reaches from `lower_ratio` to `upper_ratio` times the median, and at
-    least `spread` interquartile ranges beyond the quartiles.
+    language's band. That band reaches from `lower_ratio` to `upper_ratio` times the median. For
+    varied texts it widens to `spread` interquartile ranges beyond the quartiles, but no further
+    from the median than `max_widening` times the median. Both quartiles are taken to be as near to
+    the median as the nearer one, so a crowd of similar texts on one side stretches nothing.
     """
 
     min_words: int = 20
@@ -43,6 +46,7 @@ class QualityRules:
     lower_ratio: float = 0.33
     upper_ratio: float = 1.25
     spread: float = 3.0
+    max_widening: float = 0.5
 
 
 def assess_quality(
@@ -59,8 +63,9 @@ def assess_quality(
     The model is trained on the documents themselves, or on the `trusted` ones if they are given.
 
     A null text is empty and fails. A null or missing `lang` is a language of its own, and a
-    language's only text is within its band. The bands count each distinct text that passes the
-    base rules once. Ids may be null or repeated, and other columns are ignored.
+    language's only text is within its band. Of the texts that pass the base rules, a band counts
+    one for each of the `jaccard_groups` of exact and near copies. Ids may be null or repeated, and
+    other columns are ignored.
     """
     verdicts, band = _verdicts(docs, rules, trusted), ["log_perplexity", "band_lower", "band_upper"]
     return verdicts.select("doc_id", *_MEASURES, "base_failed", "kept", *band)
@@ -83,6 +88,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
     training, score = (docs, score_own_texts) if trusted is None else (trusted, score_other_texts)
 
     def passes() -> DataFrame:
+        copies = _copies(docs)
         model = train_kneser_ney(_with_language(training).select("language", "text"), rules.order)
         rows = _with_language(docs).select(*_ROW, "rest.doc_id", "text")
         added = ", ".join(f"{name} long" for name in [*_MEASURES, "n_predicted"])
@@ -91,27 +97,41 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
         repetitive = f"100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
         base_failed = F.expr(f"n_words < {rules.min_words} OR {repetitive}")
         scored = staged(scored.withColumn("base_failed", base_failed))
-        banded = scored.join(staged(_bands(scored, rules)), "language", "left")
+        banded = scored.join(staged(_bands(scored, copies, rules)), "language", "left")
         in_band = F.col("log_perplexity").between(F.col("band_lower"), F.col("band_upper"))
         return banded.withColumn("kept", ~F.col("base_failed") & in_band)
 
     return staged_outcome(docs.sparkSession, passes)
 
 
-def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+def _copies(docs: DataFrame) -> DataFrame:
+    """The `group` and `n_rows` of each `variant` that has an exact or a near copy."""
+    groups = jaccard_groups(identified(docs).selectExpr("variant AS doc_id", "text"))
+    texts = groups.groupBy("doc_id", "component_id").count().toDF("variant", "group", "n_rows")
+    several = staged(texts.where("n_rows > 1 OR variant <> group").select("group").distinct())
+    return staged(staged(texts).join(broadcast_if_small(several), "group", "semi"))
+
+
+def _bands(scored: DataFrame, copies: DataFrame, rules: QualityRules) -> DataFrame:
     """The band of each language, from a histogram, so that no language meets in one task."""
     level = F.round("log_perplexity", 2).alias("level")
     texts = scored.where("NOT base_failed").select("language", "variant", level).distinct()
-    histogram = texts.groupBy("language", "level").count()
+    groups = (
+        texts.join(copies, "variant", "left")
+        .groupBy("language", F.coalesce("group", "variant"))
+        .agg(F.min_by("level", "variant").alias("level"))
+    )
+    histogram = groups.groupBy("language", "level").count()
     quartiles = F.expr("percentile(level, array(0.25, 0.5, 0.75), count) AS q")
-    margin = f"{rules.spread} * (q[2] - q[0])"
+    to_quartile = "least(q[1] - q[0], q[2] - q[1])"
+    reach = f"least({1 + 2 * rules.spread} * {to_quartile}, {rules.max_widening} * q[1])"
     return (
         histogram.groupBy("language")
         .agg(quartiles)
         .selectExpr(
             "language",
-            f"least({rules.lower_ratio} * q[1], q[0] - {margin}) AS band_lower",
-            f"greatest({rules.upper_ratio} * q[1], q[2] + {margin}) AS band_upper",
+            f"least({rules.lower_ratio} * q[1], q[1] - {reach}) AS band_lower",
+            f"greatest({rules.upper_ratio} * q[1], q[1] + {reach}) AS band_upper",
         )
     )
 

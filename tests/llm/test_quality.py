@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chalkline.llm import jobs, kneser_ney
 from chalkline.llm.corpus import read_corpus
 from chalkline.llm.lookups import MAX_BROADCAST_SETTING, with_lookups
-from chalkline.llm.quality import assess_quality, drop_low_quality
+from chalkline.llm.quality import QualityRules, assess_quality, drop_low_quality
 from tests.llm import plain
 from tests.llm.samples import table
 from tests.support.tables import bag
@@ -122,6 +122,36 @@ def test_the_bands_reject_junk_that_the_base_rules_miss_and_keep_prose(spark, me
     assert verdicts.select("band_upper").distinct().count() == 4
 
 
+def test_a_crowd_of_similar_texts_does_not_stretch_the_band(spark, medium_dir):
+    prose = read_corpus(spark, medium_dir).where("lang = 'en'").select("doc_id", "text").collect()
+    labels = dict(read_corpus(spark, medium_dir, "labels").select("doc_id", "quality").collect())
+    clean = [text.split() for n, text in prose if labels.get(n) == 1 and len(text.split()) > 60]
+    start, words = " ".join(clean[0][:40]), [word for text in clean[1:] for word in text]
+    # Made-up crowds of a third of the rows: near copies, and texts too unlike to be near copies.
+    numbers = range(1, len(prose) // 2)
+    near = [(-n, f"{start} {n}") for n in numbers]
+    loose = [(-n, " ".join([start, *words[10 * n : 10 * n + 10]])) for n in numbers]
+    docs = table(spark, prose + near).withColumn("lang", F.lit("near"))
+    others = table(spark, prose + loose).selectExpr("doc_id + 1000000", "text", "'loose'")
+    rows = assess_quality(docs.union(others)).where("NOT base_failed").collect()
+    for offset in (0, 1_000_000):
+        bad, good = ([x.kept for x in rows if labels.get(x.doc_id - offset) == q] for q in (0, 1))
+        assert sum(good) > 0.98 * len(good) and sum(bad) < 0.2 * len(bad)
+
+
+def test_near_copies_count_once_in_the_median_which_bounds_the_band(spark, small_dir):
+    prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text")
+    words = max((row.text.split() for row in prose.collect()), key=lambda x: len(set(x)))
+    # Made-up texts: prose, prose with noise, and fifty near copies of pure noise.
+    noise = [f"q{number * 7919 % 9973:x}zk" for number in range(60)]
+    texts = [words[:40], words[40:60] + noise[40:], *([*noise[:40], str(n)] for n in range(50))]
+    docs = table(spark, list(enumerate(map(" ".join, texts))))
+    _, middle, *copies = sorted(assess_quality(docs, trusted=prose).collect())
+    assert not any(row.base_failed or row.kept for row in copies)
+    widest = (1 + QualityRules().max_widening) * middle.log_perplexity
+    assert middle.band_upper == pytest.approx(widest, abs=0.01)
+
+
 def test_filler_falls_below_the_band_and_kept_rows_have_all_columns(spark, small_dir):
     prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text").collect()
     # Made-up filler: three words, in an order that repeats no window.
