@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chalkline.llm.arrays import GOLDEN, binary_rows, bytes_of, mix, row_sums, values_of
@@ -65,10 +65,16 @@ class _Coded(NamedTuple):
     bounds: np.ndarray
 
 
-def train_kneser_ney(texts: DataFrame, order: int) -> KneserNeyModel:
-    """Estimate a model for each `language`, a long integer, from every byte of its `text` rows."""
+def train_kneser_ney(
+    texts: DataFrame, order: int, is_copy: Column | bool = False
+) -> KneserNeyModel:
+    """Estimate a model for each `language`, a long integer, from every byte of its `text` rows.
+
+    Rows that meet `is_copy` add only the n-grams that no other row has, each with a count of 1.
+    """
     if not 2 <= order <= 7:
         raise ValueError("order must be between 2 and 7")
+    texts = texts.select("language", "text", F.lit(is_copy).alias("is_copy"))
     grams = staged(_with_lower_orders(staged(_count_ngrams(texts, order)), order))
     grams = grams.join(staged(_discounts(grams)), ["language", "n"])
     grams = grams.selectExpr(
@@ -218,12 +224,14 @@ def _ngrams_by_language(order: int, block: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    def count_in_block(block: pa.RecordBatch) -> Iterator[tuple[int, Entries]]:
+        for weight, chosen in (1, pc.invert(block["is_copy"])), (0, block["is_copy"]):
+            for language, _, grams, _ in _ngrams_by_language(order, block.filter(chosen)):
+                distinct, counts = np.unique(grams, return_counts=True)
+                yield language, (distinct, weight * counts)
+
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (
-            (language, np.unique(grams, return_counts=True))
-            for block in blocks_of(batches)
-            for language, _, grams, _ in _ngrams_by_language(order, block)
-        )
+        parts = (part for block in blocks_of(batches) for part in count_in_block(block))
         for lot in in_lots(parts, lambda part: len(part[1][0])):
             by_language = defaultdict(list)
             for language, entries in lot:
@@ -233,7 +241,7 @@ def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
                 yield {"language": np.full(len(grams), language), "gram": grams, "count": counts}
 
     counts = map_tasks(texts, count_in_task, "language long, gram long, count long")
-    return counts.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+    return counts.groupBy("language", "gram").agg(F.expr("greatest(sum(count), 1) AS count"))
 
 
 def _with_lower_orders(top: DataFrame, order: int) -> DataFrame:

@@ -61,6 +61,7 @@ def assess_quality(
     - `base_failed` marks too short or repetitive texts, and `kept` the others within their band.
 
     The model is trained on the documents themselves, or on the `trusted` ones if they are given.
+    It counts each group of copies once per language, so repeating a text makes it no more likely.
 
     A null text is empty and fails. A null or missing `lang` is a language of its own, and a
     language's only text is within its band. Of the texts that pass the base rules, a band counts
@@ -89,7 +90,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
 
     def passes() -> DataFrame:
         copies = _copies(docs)
-        model = train_kneser_ney(_with_language(training).select("language", "text"), rules.order)
+        texts = _training_texts(training, copies if trusted is None else _copies(trusted))
+        model = train_kneser_ney(texts, rules.order, is_copy=F.col("is_copy"))
         rows = _with_language(docs).select(*_ROW, "rest.doc_id", "text")
         added = ", ".join(f"{name} long" for name in [*_MEASURES, "n_predicted"])
         scored = score(model, rows, _measures, added, [*_ROW, "doc_id"])
@@ -105,11 +107,32 @@ def _verdicts(docs: DataFrame, rules: QualityRules, trusted: DataFrame | None) -
 
 
 def _copies(docs: DataFrame) -> DataFrame:
-    """The `group` and `n_rows` of each `variant` that has an exact or a near copy."""
+    """The `group` of each `variant` that has an exact or a near copy."""
     groups = jaccard_groups(identified(docs).selectExpr("variant AS doc_id", "text"))
-    texts = groups.groupBy("doc_id", "component_id").count().toDF("variant", "group", "n_rows")
-    several = staged(texts.where("n_rows > 1 OR variant <> group").select("group").distinct())
-    return staged(staged(texts).join(broadcast_if_small(several), "group", "semi"))
+    texts = groups.selectExpr("doc_id AS variant", "component_id AS group")
+    texts = staged(texts.groupBy("variant", "group").count())
+    several = staged(texts.where("count > 1 OR variant <> group").select("group").distinct())
+    return staged(texts.drop("count").join(broadcast_if_small(several), "group", "semi"))
+
+
+def _training_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """`language`, `text` and `is_copy`, which is false for one row per group and language.
+
+    Only a leading text whose id is repeated too has to move, because nothing tells its rows apart.
+    """
+    rows = _with_language(docs).select(*_ROW, "text")
+    members = rows.select(_ROW).join(broadcast_if_small(copies), "variant")
+    members = staged(members.groupBy(*_ROW, "group").count())
+    member = F.struct("variant", "doc")
+    leaders = staged(members.groupBy("language", "group").agg(F.min(member).alias("leader")))
+    led = members.join(broadcast_if_small(leaders), ["language", "group"])
+    marks = led.withColumn("is_copy", member != F.col("leader")).where("is_copy OR count > 1")
+    marks = staged(marks.select(*_ROW, "is_copy"))
+    marked = rows.join(broadcast_if_small(marks), _ROW, "left")
+    texts = marked.where("is_copy IS NOT false")
+    if not marks.where("NOT is_copy").isEmpty():
+        texts = texts.union(marked.where("NOT is_copy").distinct())
+    return texts.selectExpr("language", "text", "is_copy IS true AS is_copy")
 
 
 def _bands(scored: DataFrame, copies: DataFrame, rules: QualityRules) -> DataFrame:

@@ -152,6 +152,27 @@ def test_near_copies_count_once_in_the_median_which_bounds_the_band(spark, small
     assert middle.band_upper == pytest.approx(widest, abs=0.01)
 
 
+def test_verdicts_are_the_same_with_one_copy_and_with_thousands(spark, small_dir):
+    prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text")
+    alone, texts = assess_quality(prose).collect(), dict(prose.collect())
+    one, other, *_ = sorted((row for row in alone if row.kept), key=lambda row: (row.n_words, row))
+    # One text is copied under new ids, and the other under its own.
+    copies = [(-n, texts[one.doc_id]) for n in range(1, 2001)]
+    repeats = [(other.doc_id, texts[other.doc_id])] * 2000
+    crowded = assess_quality(prose.union(table(spark, copies + repeats)))
+    assert bag(crowded) == Counter([*alone, *((n, *one[1:]) for n, _ in copies), *[other] * 2000])
+
+
+def test_a_clean_text_is_kept_beside_thousands_of_near_copies(spark, small_dir):
+    prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text")
+    good = prose.join(read_corpus(spark, small_dir, "labels").where("quality = 1"), "doc_id")
+    clean = good.where("length(text) > 400").orderBy(F.length("text"), "doc_id").first()
+    # Made-up near copies: the text with a number after it.
+    docs = prose.union(table(spark, [(-1, f"{clean.text} {n}") for n in range(2000)]))
+    group = assess_quality(docs).where(F.col("doc_id").isin(-1, clean.doc_id))
+    assert bag(group.select("kept")) == {(True,): 2001}
+
+
 def test_filler_falls_below_the_band_and_kept_rows_have_all_columns(spark, small_dir):
     prose = read_corpus(spark, small_dir).where("lang = 'en'").select("doc_id", "text").collect()
     # Made-up filler: three words, in an order that repeats no window.
