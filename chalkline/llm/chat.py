@@ -7,7 +7,7 @@ turn, and `read_turns` gets every turn back exactly.
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,12 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 512,
 ) -> DataFrame:
-    """`conv_id`, `part`, the `formatted` text and its `loss_spans`, from rows of turns.
+    """`conv_id`, `part`, the `formatted` text, its `loss_spans` and `open_role`, from turns.
 
     The rows hold `conv_id`, `turn`, `role` and `text`. A span gives the `start` and `length`, in
     code points, of one text of a trained role. A conversation is one row unless it has more than
-    `turns_per_part` turns; then its parts, from 0, each stand alone and can also be concatenated.
+    `turns_per_part` turns; then its parts, from 0, concatenate to the text of the whole. If a part
+    begins inside a message, `open_role` is that message's role, and otherwise null.
 
     A null role or text is empty, and all rows without an id are one conversation. Turns are ordered
     by `turn`, nulls first, then by role and text. A repeated row is a turn of its own, other
@@ -71,17 +72,26 @@ def format_conversations(
     role = F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role")
     rows = turns.select(F.struct("conv_id").alias("conversation"), "turn", role, whole_text())
     ordered = OrderedGroups.of(rows, ["conversation"], ["turn", "role", "text"])
+    # Repeated rows tie in the order, so it is their numbers that say who is whose neighbour.
+    numbered = replace(ordered.with_row_number("number"), order=["number"])
+    placed = numbered.with_previous("previous", F.col("role")).with_next("next", F.col("role"))
     turn = F.struct(
         "number",
         template.escape(F.col("role")).alias("role"),
         template.escape(F.col("text")).alias("text"),
         F.col("role").isin(*trained_roles).alias("trained"),
     )
+    begins_open, ends_open = F.col("open_role").isNotNull(), F.col("ends_open")
     parts = (
-        ordered.with_row_number("number")
-        .rows.groupBy("conversation", F.expr(f"(number - 1) div {turns_per_part}").alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        placed.rows.withColumn("part", F.expr(f"(number - 1) div {turns_per_part}"))
+        .groupBy("conversation", "part")
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("turns"),
+            F.expr("min_by(if(previous = role, role, NULL), number) AS open_role"),
+            F.expr("max_by(next <=> role, number) AS ends_open"),
+        )
         .withColumn("pieces", _pieces(_merged(F.col("turns")), template))
+        .withColumn("pieces", _continued(F.col("pieces"), begins_open, ends_open, template))
     )
     spelled = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return parts.select(
@@ -89,11 +99,17 @@ def format_conversations(
         "part",
         F.array_join(spelled, "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        "open_role",
     )
 
 
-def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The `role` and `text` of each turn of a formatted conversation, as they were given."""
+def read_turns(
+    formatted: Column, template: ChatTemplate = ChatTemplate(), open_role: Column | None = None
+) -> Column:
+    """The `role` and `text` of each turn of a formatted conversation, as they were given.
+
+    To read a single part of a conversation, pass its `open_role` too.
+    """
 
     def split(text: Column, marker: str) -> Column:
         return F.split(text, re.escape(marker))
@@ -103,6 +119,9 @@ def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Co
         texts = F.transform(split(halves[1], template.next_turn), template.unescape)
         return F.transform(texts, lambda text: F.struct(role, text.alias("text")))
 
+    if open_role is not None:
+        header = F.concat(F.lit(template.begin), template.escape(open_role), F.lit(template.body))
+        formatted = F.coalesce(F.overlay(formatted, header, 1, len(template.next_turn)), formatted)
     messages = F.array_remove(split(formatted, template.end), "")
     halved = F.transform(messages, lambda message: split(message, template.body))
     return F.flatten(F.transform(halved, turns_of))
@@ -152,6 +171,19 @@ def _pieces(messages: Column, template: ChatTemplate) -> Column:
     return F.flatten(F.transform(messages, pieces_of))
 
 
+def _continued(
+    pieces: Column, begins_open: Column, ends_open: Column, template: ChatTemplate
+) -> Column:
+    """The pieces of a part, without a header or an end marker where a message crosses a cut."""
+
+    def mended(piece: Column, at: Column) -> Column:
+        before = F.when(begins_open & (at == 0), template.next_turn).otherwise(piece.before)
+        after = F.when(ends_open & (at == F.size(pieces) - 1), "").otherwise(piece.after)
+        return piece.withField("before", before).withField("after", after)
+
+    return F.transform(pieces, mended)
+
+
 def _loss_spans(pieces: Column) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start, length = state.position + F.length(piece.before), F.length(piece.text)

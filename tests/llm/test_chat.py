@@ -47,7 +47,8 @@ def test_odd_turns_are_read_back_exactly(spark, request, turns_per_part):
     turns = spark.createDataFrame(odd_turns(), SCHEMA).withColumns(clashing)
     parts = format_conversations(turns, turns_per_part=turns_per_part)
     trained = read_trained_texts(parts.formatted, parts.loss_spans)
-    read_back = parts.select("part", "conv_id", read_turns(parts.formatted), trained)
+    own_turns = read_turns(parts.formatted, open_role=parts.open_role)
+    read_back = parts.select("part", "conv_id", own_turns, trained)
     actual, expected = defaultdict(list), defaultdict(list)
     for _, conv_id, found, masked in read_back.orderBy("part").collect():
         assert len(found) <= turns_per_part
@@ -62,6 +63,32 @@ def test_odd_turns_are_read_back_exactly(spark, request, turns_per_part):
     assert actual == expected
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 5])
+def test_parts_concatenate_to_the_whole_conversation(spark, request, turns_per_part):
+    turns = spark.createDataFrame(odd_turns(), SCHEMA)
+
+    def concatenated(parts):
+        texts, spans = defaultdict(str), defaultdict(list)
+        for row in sorted(parts.collect(), key=lambda row: row.part):
+            offset = len(texts[row.conv_id])
+            spans[row.conv_id] += [(offset + start, length) for start, length in row.loss_spans]
+            texts[row.conv_id] += row.formatted
+        return texts, spans
+
+    whole = concatenated(format_conversations(turns))
+    if turns_per_part == 5:
+        request.getfixturevalue("tiny_limits")
+    assert concatenated(format_conversations(turns, turns_per_part=turns_per_part)) == whole
+
+
+def test_a_run_of_one_role_stays_one_message_over_several_parts(spark):
+    turns = spark.createDataFrame([(1, n, "assistant", "ok") for n in range(1100)], SCHEMA)
+    parts = [row.formatted for row in format_conversations(turns).orderBy("part").collect()]
+    whole = "<s>assistant<|text|>" + "<|turn|>".join(["ok"] * 1100) + "</s>"
+    assert (len(parts), sum(map(len, parts))) == (3, len(whole))
+    assert "".join(parts) == whole
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert format_conversations(spark.createDataFrame([], SCHEMA)).isEmpty()
 
