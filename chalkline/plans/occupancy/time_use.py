@@ -21,6 +21,7 @@ from chalkline.operators.meetings import (
     explode_weekdays,
     weekly_bookings,
 )
+from chalkline.operators.partitions import partition_for_expansion
 from chalkline.operators.summaries import label_of_max
 from chalkline.operators.timeline import (
     earlier_that_day,
@@ -124,12 +125,13 @@ def peak_rooms_in_use(sections: DataFrame, rooms: DataFrame) -> DataFrame:
 def hourly_occupancy(sections: DataFrame) -> DataFrame:
     """Bookings, rooms and class minutes per semester, hall, weekday and clock hour."""
     times = weekly_bookings(sections).groupBy(*ROOM_SEMESTER, *WEEKLY_TIME).count()
-    by_room = with_hall_room(times).drop("location").repartition("semester", "hall", "room")
+    room = ["semester", "hall", "room"]
+    by_room = partition_for_expansion(with_hall_room(times).drop("location"), room)
     hours = explode_weekdays(by_room).selectExpr(
         "*", "explode(sequence(int(start_minute / 60), int((end_minute - 1) / 60))) AS clock_hour"
     )
     in_hour = "least(end_minute, clock_hour * 60 + 60) - greatest(start_minute, clock_hour * 60)"
-    room_hours = hours.groupBy("semester", "hall", "room", "day_no", "clock_hour").agg(
+    room_hours = hours.groupBy(*room, "day_no", "clock_hour").agg(
         F.expr("sum(count) AS n_bookings"), F.expr(f"sum(count * ({in_hour})) AS class_minutes")
     )
     weekday = weekday_letter("day_no").alias("weekday")

@@ -76,3 +76,32 @@ def test_a_hot_room_is_split_in_the_join_with_the_inventory(cluster, plan_of):
     overfull = seating.overfull_meetings(crowded_sections(cluster), rooms)
     assert overfull.toArrow().num_rows == 100_000 + 500
     assert "skew=true" in plan_of(overfull)
+
+
+@pytest.fixture
+def two_sizes(spark, tmp_path, monkeypatch):
+    """Folders with 2,000 and 8,000 rooms that hold one class each, and tasks to match."""
+    monkeypatch.setattr("chalkline.operators.partitions.INPUT_BYTES_PER_TASK", 5_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    folders = {n_rooms: f"{tmp_path}/{n_rooms} rooms" for n_rooms in (2_000, 8_000)}
+    for n_rooms, folder in folders.items():
+        rooms = spark.range(n_rooms, numPartitions=1).selectExpr(
+            "concat('Ash ', md5(string(id))) AS location", "'North' AS campus", "30 AS seats"
+        )
+        rooms.write.parquet(f"{folder}/rooms.parquet")
+        when = "'Fall 2021' AS semester", "'M-F' AS days", "'09:00-12:00' AS time_slot"
+        sections = rooms.selectExpr("location", *when, "'Algebra' AS course_name", "20 AS enrolled")
+        sections.write.parquet(f"{folder}/sections.parquet")
+    return list(folders.values())
+
+
+def tasks_by_room(plan):
+    """Among how many tasks a plan deals out the rooms before it lays their times on the week."""
+    [n_tasks] = re.findall(r"hashpartitioning\(semester.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    return int(n_tasks)
+
+
+def test_more_rooms_are_split_into_hours_by_more_tasks(spark, two_sizes, plan_of):
+    job = SUBJECTS["occupancy"]["hourly_occupancy"]
+    few, many = (tasks_by_room(plan_of(job(spark, folder))) for folder in two_sizes)
+    assert many >= 3 * few
