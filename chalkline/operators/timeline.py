@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chalkline.operators.meetings import WEEKLY_TIME, explode_weekdays
+from chalkline.operators.partitions import partition_for_expansion
 
 
 def overlap(first: str, second: str) -> str:
@@ -26,7 +27,7 @@ def _edges(times: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, WindowSpec
 
     Ends sort before starts, so back-to-back classes never count as simultaneous.
     """
-    days = explode_weekdays(times.repartition(*keys))
+    days = explode_weekdays(partition_for_expansion(times, keys))
     edges = days.selectExpr("*", "explode(array(1, -1)) AS step").selectExpr(
         "*", "if(step = 1, start_minute, end_minute) AS minute"
     )
@@ -84,5 +85,5 @@ def with_covered_until(times: DataFrame, keys: Sequence[str]) -> DataFrame:
     That is the latest end among the group's times that sort earlier that day, or null for the
     first. A row that starts after it follows a gap; one that starts before it overlaps.
     """
-    days = explode_weekdays(times.repartition(*keys))
+    days = explode_weekdays(partition_for_expansion(times, keys))
     return days.withColumn("covered_until", F.max("end_minute").over(earlier_that_day(keys)))

@@ -105,3 +105,10 @@ def test_more_rooms_are_split_into_hours_by_more_tasks(spark, two_sizes, plan_of
     job = SUBJECTS["occupancy"]["hourly_occupancy"]
     few, many = (tasks_by_room(plan_of(job(spark, folder))) for folder in two_sizes)
     assert many >= 3 * few
+
+
+@pytest.mark.parametrize("name", ["double_bookings", "room_booked_time"])
+def test_more_rooms_are_swept_by_more_tasks(spark, two_sizes, plan_of, name):
+    job = SUBJECTS["occupancy"][name]
+    few, many = (tasks_by_room(plan_of(job(spark, folder))) for folder in two_sizes)
+    assert many >= 3 * few
