@@ -5,6 +5,7 @@ import re
 import pytest
 
 from chalkline.catalog import SUBJECTS
+from chalkline.plans.allocation import jobs
 from chalkline.plans.occupancy import seating, time_use
 from chalkline.plans.reports.publish import REPORTS
 from chalkline.sources.exports import read_export
@@ -112,3 +113,18 @@ def test_more_rooms_are_swept_by_more_tasks(spark, two_sizes, plan_of, name):
     job = SUBJECTS["occupancy"][name]
     few, many = (tasks_by_room(plan_of(job(spark, folder))) for folder in two_sizes)
     assert many >= 3 * few
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """Every table that is written from now on."""
+    kind, tables = type(spark.range(0)), []
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda rows: tables.append(rows) or writer(rows)))
+    return tables
+
+
+def test_more_rooms_are_searched_for_rivals_by_more_tasks(spark, two_sizes, written, plan_of):
+    assert [jobs.room_closure_impact(spark, x).count() for x in two_sizes] == [2_000, 8_000]
+    few, many = (tasks_by_room(plan) for plan in map(plan_of, written) if "day_no" in plan)
+    assert many >= 3 * few
