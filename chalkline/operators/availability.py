@@ -176,7 +176,8 @@ class RoomBook:
         return reduce(DataFrame.unionByName, grants)
 
     def _serve(self, queue: DataFrame) -> DataFrame:
-        tasks = queue.select(_SHARD).distinct()
+        # Once their size is known, a few tasks are joined to the bookings without moving those.
+        tasks = materialize(queue.select(_SHARD).distinct())
         added = "granted_location string, granted_start int"
         served = self._per_task(queue, tasks, self.busy, week_grid.grant_in_turn, added)
         shift = F.expr("coalesce(granted_start - start_minute, 0)")

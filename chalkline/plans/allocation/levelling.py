@@ -36,9 +36,13 @@ def with_planned_start(entries: DataFrame, order: list[str], peak_share: float)
     kind = "array<struct<last_place: bigint, start: int>>"
     schema = counts.selectExpr(*_ALIKE, f"CAST(NULL AS {kind}) AS shares").schema.toNullable()
     shares = counts.groupBy(SITE).applyInArrow(lambda times: _level(peak_share, times), schema)
-    placed = OrderedGroups.of(entries, _ALIKE, order).with_row_number("place").rows
+    # Only at the few times that lose entries does it matter which of them come first.
+    shares = materialize(shares.where("exists(shares, share -> share.start <> start_minute)"))
+    crowded, others = (entries.join(shares, _ALIKE, how) for how in ("semi", "anti"))
+    placed = OrderedGroups.of(crowded, _ALIKE, order, entries).with_row_number("place").rows
     start = "get(filter(shares, share -> place <= share.last_place), 0).start AS planned_start"
-    return placed.join(materialize(shares), _ALIKE).selectExpr(*entries.columns, start)
+    levelled = placed.join(shares, _ALIKE).selectExpr(*entries.columns, start)
+    return levelled.unionByName(others.withColumn("planned_start", others.start_minute))
 
 
 def _level(peak_share: float, times: pa.Table) -> pa.Table:

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chalkline.functions.week import slot_label
+from chalkline.functions.week import slot_end, slot_label, slot_start
 from chalkline.operators.availability import SITE, RoomBook
 from chalkline.operators.meetings import (
     ROOM_SEMESTER,
@@ -27,6 +27,10 @@ from chalkline.sources.scratch import materialize
 # Classes have no request time, and nulls sort first: so classes, largest first, then requests.
 _PRIORITY = [*REQUEST_ORDER, "minus_students", "location", "days", "time_slot", "course_name"]
 
+# Entries are numbered by priority, so the search needs none of the texts that break its ties.
+_TURN = ["entry"]
+_SEARCHED = ["entry", *SITE, "is_request", "location", "seats", "seats_needed", *WEEKLY_TIME]
+
 # Who asks in each round, for how many seats, and whether any start in the opening hours will do.
 # A class that no room seats at any time settles for the seats it had, before requests are served.
 _ROUNDS = [
@@ -50,18 +54,18 @@ def optimize_timetable(
     """
     rooms = rooms.selectExpr("campus", "location", "greatest(seats, 0) AS seats")
     entries = materialize(_entries(sections, rooms, requests))
-    planned = with_planned_start(entries, _PRIORITY, peak_share)
-    planned = materialize(_starting_at(planned, "planned_start"))
+    planned = with_planned_start(entries.select(*_SEARCHED, "minus_students"), _TURN, peak_share)
+    planned = materialize(planned)
     placement = ["entry", *SITE, "location", *WEEKLY_TIME]
     placed = [materialize(_staying(planned).select(placement))]
-    book, waiting = RoomBook.of(rooms, placed[0]), planned
+    book, waiting = RoomBook.of(rooms, placed[0]).materialized(), planned.drop("minus_students")
     for who, seats_needed, any_time in _ROUNDS:
         waiting = materialize(waiting.join(placed[-1], "entry", "anti"))
         wishes = {"seats_needed": F.expr(seats_needed), "any_time": F.expr(any_time)}
         asks = waiting.where(who).withColumns(wishes)
         if not asks.isEmpty():
-            asks = _starting_at(asks, "if(any_time, own_start, planned_start)")
-            grants = book.allocate(asks, _PRIORITY)
+            asks = _starting_at(asks, "if(any_time, start_minute, planned_start)")
+            grants = book.allocate(asks, _TURN)
             placed.append(grants.withColumn("location", grants.granted_location).select(placement))
             book = book.with_bookings(placed[-1])
     return _timetable(entries, reduce(DataFrame.union, placed), rooms)
@@ -96,7 +100,10 @@ def timetable_scorecard(timetable: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def _entries(sections: DataFrame, rooms: DataFrame, requests: DataFrame) -> DataFrame:
-    """Classes and requests in common columns. `entry` numbers them once they are written down."""
+    """Classes and requests in common columns.
+
+    Once they are written down, `entry` numbers those of a campus and semester by priority.
+    """
     largest = rooms.groupBy("campus").agg(F.max("seats").alias("largest"))
     classes = (
         timed_meetings_in_rooms(sections, rooms)
@@ -107,12 +114,15 @@ def _entries(sections: DataFrame, rooms: DataFrame, requests: DataFrame) -> Data
     )
     wishes = valid_requests(requests).withColumn("students", F.col("seats_needed"))
     entries = classes.unionByName(wishes, allowMissingColumns=True)
-    return entries.drop("largest", "dept", "requested_at").selectExpr(
-        "*",
-        "monotonically_increasing_id() AS entry",
-        "request_id IS NOT NULL AS is_request",
-        "-students AS minus_students",
-        "start_minute AS own_start",
+    order = [*SITE, *_PRIORITY]
+    ranked = (
+        entries.withColumn("minus_students", -F.col("students"))
+        .select(*order, "seats", "seats_needed")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+    )
+    return with_weekly_time(ranked).selectExpr(
+        "*", "monotonically_increasing_id() AS entry", "request_id IS NOT NULL AS is_request"
     )
 
 
@@ -127,9 +137,9 @@ def _staying(planned: DataFrame) -> DataFrame:
     One class per weekly time is enough to consider, so the clock bounds the claims on a room.
     """
     fitting = planned.where("NOT is_request AND seats >= greatest(seats_needed, 1)")
-    fitting = fitting.withColumn("is_moved", F.expr("planned_start <> own_start"))
-    order = ["is_moved", "minus_students", "days", "time_slot", "course_name"]
-    best = top_per_group(fitting, [*ROOM_SEMESTER, *WEEKLY_TIME], order, 1)
+    fitting = fitting.withColumn("is_moved", F.expr("planned_start <> start_minute"))
+    fitting = _starting_at(fitting, "planned_start")
+    best = top_per_group(fitting, [*ROOM_SEMESTER, *WEEKLY_TIME], ["is_moved", *_TURN], 1)
     claim = F.struct("is_moved", "minus_students", *WEEKLY_TIME, "entry")
     best_first = F.sort_array(F.collect_list(claim)).alias("claims")
     claims = best.groupBy(*SITE, "location").agg(best_first)
@@ -139,11 +149,12 @@ def _staying(planned: DataFrame) -> DataFrame:
 
 
 def _timetable(entries: DataFrame, placed: DataFrame, rooms: DataFrame) -> DataFrame:
-    places = placed.join(rooms.drop("campus"), "location").select(
-        "entry",
-        F.col("location").alias("new_location"),
-        F.col("seats").alias("new_seats"),
-        slot_label("start_minute", "end_minute").alias("new_time_slot"),
+    places = placed.join(rooms.drop("campus"), "location").selectExpr(
+        "entry", "location AS new_location", "seats AS new_seats", "start_minute AS new_start"
+    )
+    new_end = F.col("new_start") + slot_end("time_slot") - slot_start("time_slot")
+    rebuilt = entries.join(places, "entry", "left").withColumns(
+        {"students": -F.col("minus_students"), "new_time_slot": slot_label("new_start", new_end)}
     )
     outcome = (
         F.when(F.isnull("new_location"), "unplaced")
@@ -152,7 +163,7 @@ def _timetable(entries: DataFrame, placed: DataFrame, rooms: DataFrame) -> DataF
         .when(F.expr("new_location <> location"), "new_room")
         .otherwise("kept")
     )
-    return entries.join(places, "entry", "left").select(
+    return rebuilt.select(
         *SITE,
         "request_id",
         "course_name",

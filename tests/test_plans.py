@@ -10,6 +10,7 @@ from chalkline.plans.occupancy import seating, time_use
 from chalkline.plans.reports.publish import REPORTS
 from chalkline.sources.exports import read_export
 from chalkline.sources.tables import read_table
+from tests.support.tables import room, section, write_tables
 
 
 @pytest.fixture
@@ -128,3 +129,12 @@ def test_more_rooms_are_searched_for_rivals_by_more_tasks(spark, two_sizes, writ
     assert [jobs.room_closure_impact(spark, x).count() for x in two_sizes] == [2_000, 8_000]
     few, many = (tasks_by_room(plan) for plan in map(plan_of, written) if "day_no" in plan)
     assert many >= 3 * few
+
+
+def test_the_search_for_a_timetable_leaves_the_course_names_behind(spark, tmp_path, written):
+    classes = [section(course_name=name, enrolled=20) for name in ("Drama", "Algebra", "Botany")]
+    rooms = [room("Ash 1", 20), room("Ash 2", 30), room("Ash 3", 40)]
+    rebuilt = jobs.optimize_timetable(spark, write_tables(tmp_path, rooms=rooms, sections=classes))
+    places = dict(rebuilt.select("course_name", "new_location").collect())
+    assert places == {"Algebra": "Ash 1", "Botany": "Ash 2", "Drama": "Ash 3"}
+    assert sum("course_name" in table.columns for table in written) == 1
