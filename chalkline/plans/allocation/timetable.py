@@ -77,6 +77,8 @@ def timetable_scorecard(timetable: DataFrame, rooms: DataFrame) -> DataFrame:
     The peak is the most classes at once as published, and with the served requests afterwards.
     """
     is_class = "request_id IS NULL"
+    # The counts and the peaks would each repeat the joins that put the timetable together.
+    timetable = materialize(timetable.drop("course_name", "new_location"))
     seats = rooms.selectExpr("location", "greatest(seats, 0) AS seats")
     counts = (
         timetable.join(seats, "location", "left")

@@ -3,14 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chalkline.catalog import SUBJECTS
-from chalkline.plans.allocation import jobs
+from chalkline.plans.allocation import jobs, timetable
 from chalkline.plans.occupancy import seating, time_use
 from chalkline.plans.reports.publish import REPORTS
 from chalkline.sources.exports import read_export
 from chalkline.sources.tables import read_table
-from tests.support.tables import room, section, write_tables
+from tests.support.tables import bag, room, section, write_tables
 
 
 @pytest.fixture
@@ -138,3 +139,13 @@ def test_the_search_for_a_timetable_leaves_the_course_names_behind(spark, tmp_pa
     places = dict(rebuilt.select("course_name", "new_location").collect())
     assert places == {"Algebra": "Ash 1", "Botany": "Ash 2", "Drama": "Ash 3"}
     assert sum("course_name" in table.columns for table in written) == 1
+
+
+def test_the_scorecard_computes_its_timetable_once(spark, tmp_path):
+    folder = write_tables(tmp_path, rooms=[room("Ash 1", 30)], sections=[section(enrolled=20)])
+    passes = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: passes.add(1) or True, "boolean").asNondeterministic()
+    rebuilt = jobs.optimize_timetable(spark, folder).where(counted())
+    scorecard = timetable.timetable_scorecard(rebuilt, read_table(spark, folder, "rooms"))
+    assert bag(scorecard) == {("North", "Fall 2021", 1, 0, 0, 0, 0, 0, 0, 0, 1, 1): 1}
+    assert passes.value == 1
