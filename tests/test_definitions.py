@@ -16,7 +16,7 @@ def results(request, spark, small_dir, awkward_dir, empty_dir):
     def run(name, tables):
         return JOBS[name](spark, folders[tables]).toArrow(), folders[tables]
 
-    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in cases}
