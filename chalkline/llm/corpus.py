@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chalkline.llm.memory import task_memory, use_small_buffers
 from chalkline.sources.tables import table_path
 
 # The text that a task works on at a time. A longer text is a block of its own.
@@ -94,9 +95,11 @@ def map_tasks(
         return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(filter(len, batches)):
-            yield pa.record_batch({x.name: as_array(columns[x.name], x.type) for x in fields})
+        with task_memory():
+            for columns in work(filter(len, batches)):
+                yield pa.record_batch({x.name: as_array(columns[x.name], x.type) for x in fields})
 
+    use_small_buffers(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 

@@ -10,7 +10,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 from pathlib import Path
 from typing import Self
 
@@ -77,7 +76,9 @@ class Codec:
         self._tokenizer.no_padding()
         n_ids = self._tokenizer.get_vocab_size()
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(n_ids)), pa.string())
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.record_batch(
+            {"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())}
+        )
 
         settings = json.loads(vocabulary.definition)
         steps = [*_steps(settings["normalizer"]), *_steps(settings["pre_tokenizer"])]
@@ -102,7 +103,7 @@ class Codec:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(binary_rows(data, cuts))
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        distinct = words.dictionary.cast(pa.string())
         ids, word_bounds = bytes_of(self._ids_of_words(distinct).take(words.indices))
         return binary_rows(ids, word_bounds[np.searchsorted(cuts, text_bounds)])
 
@@ -115,22 +116,32 @@ class Codec:
         rows = [row.tolist() for row in np.split(flat, bounds[1:-1])]
         return pa.array(self._tokenizer.decode_batch(rows, skip_special_tokens=False), pa.string())
 
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
-        if len(self._remembered) > _REMEMBERED_WORDS:
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. They are remembered in arrays, far smaller than a `dict`."""
+        known = self._remembered
+        if len(known) > _REMEMBERED_WORDS:
             # The words that were met first are the frequent ones.
-            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED_WORDS // 2))
-        known, unusual = self._remembered, []
-        ids = list(map(known.get, words))
-        for at in [at for at, found in enumerate(ids) if found is None]:
-            word = words[at]
+            known = known[: _REMEMBERED_WORDS // 2]
+        places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
+        met = np.flatnonzero(places >= 0)
+        unmet = np.delete(np.arange(len(words)), places[met])
+        new_words = words.take(unmet)
+        new = pa.record_batch({"word": new_words, "ids": self._encode_words(new_words)})
+        is_short = pc.less_equal(pc.utf8_length(new_words), _REMEMBERED_CHARS)
+        self._remembered = pa.concat_batches([known, new.filter(is_short)])
+        ids = pa.concat_arrays([known["ids"].take(met), new["ids"]])
+        return ids.take(np.argsort(np.concatenate([places[met], unmet])))
+
+    def _encode_words(self, distinct: pa.Array) -> pa.Array:
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        ids, unusual = [None] * len(words), []
+        for at, word in enumerate(words):
             if self._by_rank and _PLAIN_WORD.fullmatch(word) and not self._added_token.search(word):
-                ids[at] = known[word] = array("I", self._by_rank.encode_ordinary(word)).tobytes()
+                ids[at] = array("I", self._by_rank.encode_ordinary(word)).tobytes()
             else:
                 unusual.append(at)
         for at, found in zip(unusual, self._by_library([words[at] for at in unusual])):
             ids[at] = found
-            if len(words[at]) <= _REMEMBERED_CHARS:
-                known[words[at]] = found
         return pa.array(ids, pa.binary())
 
     def _by_library(self, texts: list[str]) -> list[bytes]:
