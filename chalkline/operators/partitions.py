@@ -1,10 +1,10 @@
-"""Sizing the tasks of steps that make many rows out of each row that they read."""
+"""Sizing the tasks of steps that hold far more in memory than they read from the shuffle."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chalkline.sources import folders
 
@@ -20,9 +20,29 @@ def partition_for_expansion(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     session's number of shuffle partitions.
     """
     spark = rows.sparkSession
-    files = [folders.resolve(spark, unquote(uri)) for uri in rows.inputFiles()]
+    files = rows.inputFiles()
     if not files:
         return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-    n_bytes = sum(file_system.getFileStatus(path).getLen() for file_system, path in files)
-    n_tasks = math.ceil(n_bytes / INPUT_BYTES_PER_TASK)
+    n_tasks = _tasks_for(spark, files)
     return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def partition_together(
+    first: DataFrame, second: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Deal both sides of a join or cogroup over the same tasks, more the larger their files are.
+
+    Such a task holds both sides sorted, and often its result too. Sides that need no more than one
+    task per core are left to Spark.
+    """
+    spark = first.sparkSession
+    n_tasks = _tasks_for(spark, {*first.inputFiles(), *second.inputFiles()})
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return first, second
+    return first.repartition(n_tasks, *keys), second.repartition(n_tasks, *keys)
+
+
+def _tasks_for(spark: SparkSession, uris: Iterable[str]) -> int:
+    files = (folders.resolve(spark, unquote(uri)) for uri in uris)
+    n_bytes = sum(file_system.getFileStatus(path).getLen() for file_system, path in files)
+    return math.ceil(n_bytes / INPUT_BYTES_PER_TASK)

@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from chalkline.operators.partitions import partition_together
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks, so that executors need no copy of the package."""
@@ -30,7 +32,8 @@ def apply_with_context(
     It returns the columns of `rows`, followed by those that the DDL text `added` declares.
     """
     # Renaming gives the two sides columns of their own, even if they come from one table.
-    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (rows, context))
+    sides = (side.toDF(*side.columns) for side in (rows, context))
+    left, right = (side.groupBy(*keys) for side in partition_together(*sides, keys))
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)])
     return left.cogroup(right).applyInArrow(work, schema)
 

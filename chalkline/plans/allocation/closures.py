@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.availability import ASK, RoomBook
 from chalkline.operators.meetings import ROOM_SEMESTER, WEEKLY_TIME, meetings, with_weekly_time
+from chalkline.operators.partitions import partition_together
 from chalkline.operators.timeline import overlap_counts
 from chalkline.sources.scratch import materialize
 
@@ -27,7 +28,8 @@ def room_closure_impact(sections: DataFrame, rooms: DataFrame) -> DataFrame:
     shared = materialize(shared.select(_ROOM_TIME).distinct())
     alone, rivals = (classes.join(shared, _ROOM_TIME, how) for how in ("anti", "semi"))
     outbid = book.refusals_per_case(rivals.withColumn("case", F.col("location"))).drop("case")
-    stranded = alone.join(book.answers(alone), ASK, "anti").unionByName(outbid)
+    alone, answers = partition_together(alone, book.answers(alone), ASK)
+    stranded = alone.join(answers, ASK, "anti").unionByName(outbid)
     return (
         classes.unionByName(stranded.withColumnRenamed("count", "lost"), allowMissingColumns=True)
         .groupBy("campus", *ROOM_SEMESTER)

@@ -132,6 +132,28 @@ def test_more_rooms_are_searched_for_rivals_by_more_tasks(spark, two_sizes, writ
     assert many >= 3 * few
 
 
+def test_more_classes_look_for_another_room_in_more_tasks(spark, two_sizes, written, plan_of):
+    def tasks_by_campus(folder):
+        written.clear()
+        impact = jobs.room_closure_impact(spark, folder)
+        plans = "".join(map(plan_of, [*written, impact]))
+        return re.findall(r"hashpartitioning\(campus.*, (\d+)\), REPARTITION_BY_NUM", plans)
+
+    few, many = map(tasks_by_campus, two_sizes)
+    # Both sides of serving the rivals, of answering the others and of the join with the answers.
+    assert len(few) == len(many) == 6
+    assert all(int(more) >= 3 * int(less) for less, more in zip(few, many))
+
+
+@pytest.mark.parametrize("name", ["room_closure_impact", "room_request_candidates", "assign_rooms"])
+def test_more_tasks_find_the_same_rooms(spark, awkward_dir, monkeypatch, name):
+    job = SUBJECTS["allocation"][name]
+    expected = bag(job(spark, awkward_dir))
+    monkeypatch.setattr("chalkline.operators.partitions.INPUT_BYTES_PER_TASK", 5_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert expected and bag(job(spark, awkward_dir)) == expected
+
+
 def test_the_search_for_a_timetable_leaves_the_course_names_behind(spark, tmp_path, written):
     classes = [section(course_name=name, enrolled=20) for name in ("Drama", "Algebra", "Botany")]
     rooms = [room("Ash 1", 20), room("Ash 2", 30), room("Ash 3", 40)]
